@@ -36,7 +36,12 @@ def number_sql(name: str) -> str:
 
 def double(value: float | None) -> Column:
     """A fitted parameter as a literal that stays a double when it is undefined."""
-    return F.expr("CAST(NULL AS DOUBLE)") if value is None else F.lit(float(value))
+    return F.expr(double_sql(value))
+
+
+def double_sql(value: float | None) -> str:
+    """``double`` as SQL text, with every digit. A bare fraction would be read as a decimal."""
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
 def can_be_nan(df: DataFrame, name: str) -> bool:
@@ -44,14 +49,21 @@ def can_be_nan(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
 
 
+def present_sql(df: DataFrame, name: str) -> str:
+    """SQL for the column in its own type, null where it is NaN."""
+    if not can_be_nan(df, name):
+        return quoted(name)
+    return f"nanvl({quoted(name)}, CAST(NULL AS {df.schema[name].dataType.simpleString()}))"
+
+
 def is_missing(df: DataFrame, name: str) -> Column:
     """True where the column is null or NaN. Empty text and zero are present."""
-    return F.expr(_missing_sql(df, name))
+    return F.expr(f"{present_sql(df, name)} IS NULL")
 
 
 def missing_count(df: DataFrame, names: Sequence[str]) -> Column:
     """How many of the columns are missing in a row."""
-    return F.expr(_balanced_sum([f"CAST({_missing_sql(df, name)} AS INT)" for name in names] or ["0"]))
+    return F.expr(_balanced_sum([f"int({present_sql(df, name)} IS NULL)" for name in names] or ["0"]))
 
 
 def data_columns(df: DataFrame, key: str | None = None) -> list[str]:
@@ -76,11 +88,6 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"The table lacks these columns: {', '.join(unknown)}")
 
 
-def _missing_sql(df: DataFrame, name: str) -> str:
-    column = quoted(name)
-    return f"({column} IS NULL OR isnan({column}))" if can_be_nan(df, name) else f"({column} IS NULL)"
-
-
 def _balanced_sum(terms: Sequence[str]) -> str:
     """Add terms pairwise: one long chain overflows the analyzer's stack on very wide tables."""
     if len(terms) == 1:

@@ -1,8 +1,8 @@
 """Tail probabilities for the significance tests.
 
-Spark SQL has no error or gamma function. Spark reduces the data to one row per test, and these
-Arrow UDFs turn that row's statistic into a p-value. Section numbers refer to the NIST Digital
-Library of Mathematical Functions.
+Spark SQL has no error or gamma function. Spark reduces the data to one statistic per test, and these
+functions turn that number into a p-value. Section numbers refer to the NIST Digital Library of
+Mathematical Functions.
 """
 
 from __future__ import annotations
@@ -12,32 +12,17 @@ import math
 import sys
 from collections.abc import Callable, Iterable
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# Ship these functions with each task, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SMALLEST_P_VALUE = 1e-300
 _PRECISION = 1e-15
 _NEARLY_NORMAL_DOF = 100_000
 
 
-def normal_p_value(z: Column) -> Column:
-    """Upper tail of the standard normal distribution."""
-    return _p_value_udf(normal_tail)(z)
-
-
-def chi_square_p_value(statistic: Column, dof: Column) -> Column:
-    """Upper tail of the chi-square distribution; 1 without degrees of freedom."""
-    return _p_value_udf(chi_square_tail)(statistic, dof)
-
-
-def correlation_p_value(rho: Column, n: Column) -> Column:
-    """Two-sided p-value of a correlation over ``n`` rows; null for fewer than three."""
-    return _p_value_udf(correlation_tail)(rho, F.when(n >= 3, n - 2))
+def p_value(tail: Callable[..., float], *arguments: float | None) -> float | None:
+    """Apply a tail function. An undefined argument gives ``None``, and a vanishing probability 0."""
+    if None in arguments:
+        return None
+    p = tail(*arguments)
+    return p if p >= SMALLEST_P_VALUE else 0.0
 
 
 def normal_tail(z: float) -> float:
@@ -98,16 +83,3 @@ def _continued_fraction(first: float, terms: Iterable[tuple[float, float]]) -> f
         if not abs(upper * lower - 1) > _PRECISION:
             break
     return value
-
-
-def _p_value_udf(tail: Callable[..., float]) -> Callable[..., Column]:
-    def one(*arguments: float | None) -> float | None:
-        if None in arguments:
-            return None
-        p = tail(*arguments)
-        return p if p >= SMALLEST_P_VALUE else 0.0
-
-    def p_value(*columns):
-        return pa.array(map(one, *(column.to_pylist() for column in columns)), pa.float64())
-
-    return F.arrow_udf(p_value, "double")

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import datetime
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablewright.functions.columns import col, is_missing, require_columns
+from tablewright.functions.columns import can_be_nan, col, quoted, require_columns
 
 
 def is_in(name: str, values: Iterable[object]) -> Column:
@@ -37,7 +35,9 @@ def at_most_or_missing(name: str, limit: float) -> Column:
 def all_present(df: DataFrame, names: Sequence[str]) -> Column:
     """None of the columns is missing."""
     require_columns(df, names)
-    return ~reduce(operator.or_, (is_missing(df, name) for name in names), F.lit(False))
+    not_null = [f"{quoted(name)} IS NOT NULL" for name in names]
+    not_nan = [f"NOT isnan({quoted(name)})" for name in names if can_be_nan(df, name)]
+    return F.expr(" AND ".join([*not_null, *not_nan]) or "true")
 
 
 def in_year(df: DataFrame, name: str, year: int) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
-from tablewright.functions.p_values import chi_square_p_value
+from tablewright.functions.p_values import chi_square_tail, p_value
 from tablewright.operators.joins import attach, join_on
-from tablewright.operators.reshape import NAME, melt_levels, with_every_name
-from tablewright.sources.scratch import pin_summary
+from tablewright.operators.reshape import NAME, melt_levels, with_every_column
+from tablewright.sources.scratch import literal_table, pin_summary
 
 ROW_LEVEL = "row_level"
 COLUMN_LEVEL = "column_level"
@@ -44,7 +44,7 @@ class Contingency:
         """The ``row_count`` of every cell, with the levels as text and totals under the level ``All``."""
         counts = self.cells().select(self._counts.columns)
         if margins:
-            corners = with_every_name(self._grand_totals(), self._variables).groupBy(NAME)
+            corners = with_every_column(self._grand_totals(), self._variables).groupBy(NAME)
             corner_counts = corners.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("observed"))
             counts = counts.unionByName(self._margins()).unionByName(corner_counts, allowMissingColumns=True)
         levels = [F.coalesce(col(name).cast("string"), F.lit(MARGIN)).alias(name) for name in (ROW_LEVEL, COLUMN_LEVEL)]
@@ -66,7 +66,7 @@ class Contingency:
             _exact_product("row_total", "column_total").alias("_covered"),
             _corrected_two_by_two(deviation).alias("_yates"),
         )
-        evidence = with_every_name(terms.unionByName(self._margins(), allowMissingColumns=True), self._variables)
+        evidence = with_every_column(terms.unionByName(self._margins(), allowMissingColumns=True), self._variables)
         sums = evidence.groupBy(NAME).agg(
             F.max("n").alias("n"),
             ((F.count(ROW_LEVEL) - 1) * (F.count(COLUMN_LEVEL) - 1)).alias("dof"),
@@ -78,8 +78,9 @@ class Contingency:
         empty_cells = (_exact_product("n", "n") - col("_covered")).cast("double") / col("n")
         dof = F.when(F.isnotnull("n"), col("dof"))
         chi2 = F.when(dof == 0, 0.0).when(dof == 1, col("_yates")).otherwise(col("_pearson") + empty_cells)
-        tested = sums.select(NAME, F.coalesce("n", F.lit(0)).alias("n"), chi2.alias("chi2"), dof.alias("dof"))
-        return tested.withColumn("p_value", chi_square_p_value(col("chi2"), col("dof")))
+        one_row_per_variable = sums.select(NAME, F.coalesce("n", F.lit(0)), chi2, dof).collect()
+        tests = [(name, n, *result, p_value(chi_square_tail, *result)) for name, n, *result in one_row_per_variable]
+        return literal_table(sums.sparkSession, tests, f"{NAME} string, n bigint, chi2 double, dof bigint, p_value double")
 
     def tested_cells(self) -> DataFrame:
         """Every cell beside the ``chi2``, ``dof`` and ``p_value`` of its variable."""

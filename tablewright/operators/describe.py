@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import col, cols
 from tablewright.operators.joins import join_on
 from tablewright.operators.quantiles import QUARTILES, quantiles, sketched_quantiles
-from tablewright.operators.reshape import NAME, VALUE, melt_numbers, with_every_name
+from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place, with_every_column
 
 # The standard normal quantile for a two-sided 95% interval.
 Z_95 = 1.96
@@ -19,8 +19,9 @@ Z_95 = 1.96
 def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``mean``, sample ``std``, ``min_value`` and ``max_value`` per class and column, in one pass."""
     long = melt_numbers(df, columns, by)
-    groups = (long if by else with_every_name(long, columns)).groupBy(*cols(by), NAME)
-    return groups.agg(*_moment_columns(F.count(VALUE), F.avg(VALUE), F.stddev_samp(VALUE), F.min(VALUE), F.max(VALUE)))
+    groups = (long if by else with_every_column(long.filter(F.isnotnull(VALUE)), columns)).groupBy(*cols(by), PLACE)
+    statistics = _moment_columns(F.count(VALUE), F.avg(VALUE), F.stddev_samp(VALUE), F.min(VALUE), F.max(VALUE))
+    return groups.agg(name_of_place(columns), *statistics).drop(PLACE)
 
 
 def merge_moments(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from tablewright.functions.columns import col, cols
 from tablewright.operators.describe import moments
 from tablewright.operators.joins import attach, join_on
 from tablewright.operators.quantiles import quantiles
-from tablewright.operators.reshape import NAME, VALUE, melt_numbers
+from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place
 from tablewright.sources.scratch import pin_summary
 
 # A density curve runs this many bandwidths past the extremes.
@@ -29,10 +29,10 @@ def letter_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     the tails, down to level ``floor(log2(n)) - 3``. Every row also has the class's ``n`` and ``median``.
     """
     # Counting binary digits gives floor(log2(n)) + 1 without rounding.
-    depth = F.greatest(F.length(F.bin("n")) - 4, F.lit(1))
-    tails = F.transform(F.sequence(F.lit(1), depth), lambda level: F.pow(F.lit(0.5), level + 1))
-    probabilities = F.concat(F.lit([0.5]), tails, F.transform(tails, lambda tail: 1 - tail))
-    levels = quantiles(df, columns, probabilities, by).withColumn("level", F.explode(F.sequence(F.lit(1), depth)))
+    depth = "greatest(length(bin(n)) - 4, 1)"
+    tails = f"transform(sequence(1, {depth}), level -> pow(0.5, level + 1))"
+    found = quantiles(df, columns, f"concat(array(0.5D), {tails}, transform({tails}, tail -> 1 - tail))", by)
+    levels = found.withColumn("level", F.explode(F.expr(f"sequence(1, {depth})")))
     return levels.select(
         NAME,
         *cols(by),
@@ -40,7 +40,7 @@ def letter_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
         "n",
         F.get("quantiles", 0).alias("median"),
         F.get("quantiles", "level").alias("lower_value"),
-        F.get("quantiles", depth + col("level")).alias("upper_value"),
+        F.get("quantiles", F.expr(f"{depth} + level")).alias("upper_value"),
     )
 
 
@@ -59,7 +59,8 @@ def density_curves(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
         raise ValueError("A curve needs at least two points")
     keys = [NAME, *by]
     curves = pin_summary(_curve_layout(moments(df, columns, by), keys, points))
-    counts = melt_numbers(df, columns, by).filter(F.isnotnull(VALUE)).groupBy(*cols(keys), VALUE).count()
+    values = melt_numbers(df, columns, by).filter(F.isnotnull(VALUE))
+    counts = values.groupBy(*cols(by), PLACE, VALUE).agg(name_of_place(columns), F.count("*").alias("count"))
 
     reach = col("bandwidth") * _KERNEL_REACH
     first = F.greatest(F.floor((col(VALUE) - reach - col("_first_x")) / col("_step")), F.lit(0))

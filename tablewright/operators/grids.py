@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols
+from tablewright.functions.columns import col, cols, double
 from tablewright.functions.predicates import all_present
 from tablewright.operators.binning import EqualWidthBins
-from tablewright.operators.joins import attach
-from tablewright.operators.reshape import NAME, VALUE, melt_numbers
-from tablewright.sources.scratch import literal_table
+from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place
 
 AXIS_BINS = ("x_bin", "y_bin", "z_bin")
 
@@ -21,14 +19,14 @@ AXIS_BINS = ("x_bin", "y_bin", "z_bin")
 def histogram_arrays(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Per column with values: its range from ``low`` to ``high`` and the array of bin counts, ``histogram``."""
     grid = EqualWidthBins.fit(df, columns, bins)
-    ranges = [(name, low, high) for name, (low, high) in grid.ranges.items()]
-    range_table = literal_table(df.sparkSession, ranges, f"{NAME} string, low double, high double")
-    values = attach(melt_numbers(df, columns).filter(F.isnotnull(VALUE)), range_table, [NAME], "inner")
-    index = grid.index_between(col(VALUE), col("low"), col("high"))
-    counts = values.groupBy(NAME, "low", "high", index.alias("bin")).count()
+    bounds = zip(*(grid.ranges.get(name, (None, None)) for name in columns))
+    low, high = (F.get(F.array(*map(double, bound)), PLACE) for bound in bounds)
+    values = melt_numbers(df, columns).filter(F.isnotnull(VALUE))
+    counts = values.groupBy(PLACE, grid.index_between(col(VALUE), low, high).alias("bin")).count()
     occupied = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
     every_bin = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda at: F.coalesce(occupied[at], F.lit(0)))
-    return counts.groupBy(NAME, "low", "high").agg(every_bin.alias("histogram"))
+    described = (name_of_place(columns), low.alias("low"), high.alias("high"), every_bin.alias("histogram"))
+    return counts.groupBy(PLACE).agg(*described).drop(PLACE)
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:

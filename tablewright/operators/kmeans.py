@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, number, number_sql, quoted
+from tablewright.functions.columns import col, double_sql, number, quoted
 from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import unit_interval
 from tablewright.operators.joins import join_on
@@ -54,16 +54,22 @@ class KMeansModel:
 
         Both are null for a row that lacks a feature. The input may be a stream.
         """
-        distances = self.squared_distances()
-        number_of_nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        return df.withColumns({name: number_of_nearest, **({distance: F.array_min(distances)} if distance else {})})
+        measured = df.withColumn("_distances", self.squared_distances())
+        nearest = {name: F.expr("CAST(array_position(_distances, array_min(_distances)) - 1 AS INT)")}
+        if distance:
+            nearest[distance] = F.array_min("_distances")
+        return measured.withColumns(nearest).drop("_distances")
 
     def squared_distances(self) -> Column:
-        """The array of a row's squared distances to all centers."""
-        values = [number_sql(name) for name in self.features]
-        gaps = ([f"({value} - {float(at)!r}D)" for value, at in zip(values, center)] for center in self.centers)
-        distances = ", ".join(" + ".join(f"{gap} * {gap}" for gap in center_gaps) for center_gaps in gaps)
-        return F.expr(f"CAST(array({distances}) AS ARRAY<DOUBLE>)")
+        """The array of a row's squared distances to all centers; all null if it lacks a feature."""
+        # Letting NaN stand for null through the arithmetic keeps null checks out of the generated code.
+        values = [f"coalesce(double({quoted(name)}), double('NaN'))" for name in self.features]
+
+        def to_center(center: Sequence[float]) -> str:
+            gaps = (f"({value} - {double_sql(at)})" for value, at in zip(values, center))
+            return f"nanvl({' + '.join(f'{gap} * {gap}' for gap in gaps)}, NULL)"
+
+        return F.expr(f"CAST(array({', '.join(map(to_center, self.centers))}) AS ARRAY<DOUBLE>)")
 
     def centers_table(self, spark: SparkSession) -> DataFrame:
         """A row per ``cluster`` with its center's coordinates under the names of the features."""
@@ -75,7 +81,9 @@ class KMeansModel:
         members = self.transform(df, distance="_distance").groupBy(CLUSTER)
         means = [F.avg(number(name)).alias(f"mean_{name}") for name in columns]
         per_cluster = members.agg(F.count("*").alias("members"), F.sum("_distance").alias("inertia"), *means)
-        profiled = join_on(self.centers_table(df.sparkSession), F.broadcast(per_cluster), [CLUSTER], "left")
+        # A plain equality would make Spark work out every row's cluster once more, to filter out the nulls.
+        centers = self.centers_table(df.sparkSession)
+        profiled = join_on(centers, F.broadcast(per_cluster), [CLUSTER], "left", match_nulls=True)
         return profiled.fillna(0, ["members", "inertia"])
 
 
@@ -113,9 +121,9 @@ def fit_kmeans_from(
 
 def inertia_curve(df: DataFrame, models: Mapping[int, KMeansModel]) -> DataFrame:
     """Per ``k``: the ``n`` rows with all features and their ``inertia``, the summed squared distance to a center."""
-    costs = df.select([F.array_min(model.squared_distances()).alias(f"k{k}") for k, model in models.items()])
-    totals = [f"struct({k} AS k, count(k{k}) AS n, coalesce(sum(k{k}), 0D) AS inertia)" for k in models]
-    return costs.selectExpr(f"array({', '.join(totals)}) AS curve").select(F.inline("curve"))
+    costs = {k: F.array_min(model.squared_distances()) for k, model in models.items()}
+    points = [F.struct(F.lit(k), F.count(cost), F.coalesce(F.sum(cost), F.lit(0.0))) for k, cost in costs.items()]
+    return df.agg(F.array(*points).alias("curve")).select(F.inline("curve").alias("k", "n", "inertia"))
 
 
 def elbow_of(inertias: Mapping[int, float]) -> int:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, is_missing
+from tablewright.functions.columns import col, present_sql, quoted
 from tablewright.operators.joins import attach, join_on
-from tablewright.operators.reshape import NAME, VALUE, melt, melt_levels, with_every_name
+from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_levels, name_of_place, with_every_column
 from tablewright.sources.scratch import pin_summary
 
 LEVEL = "level"
@@ -54,10 +54,11 @@ def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approximate_level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact count ``n`` of present values and an estimate of its distinct ``levels``."""
-    hashes = df.withColumns({name: F.when(~is_missing(df, name), F.xxhash64(col(name))) for name in columns})
-    present = with_every_name(melt(hashes, columns).filter(F.isnotnull(VALUE)), columns)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(VALUE, _SKETCH_BITS))
-    return present.groupBy(NAME).agg(F.count(VALUE).alias("n"), F.least(estimate, F.count(VALUE)).alias("levels"))
+    hashes = ", ".join(f"IF({present_sql(df, name)} IS NULL, NULL, xxhash64({quoted(name)}))" for name in columns)
+    present = df.selectExpr(f"posexplode(array({hashes})) AS ({PLACE}, {VALUE})").filter(F.isnotnull(VALUE))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_sketch_agg(VALUE, _SKETCH_BITS)), F.count(VALUE))
+    per_column = with_every_column(present, columns).groupBy(PLACE)
+    return per_column.agg(name_of_place(columns), F.count(VALUE).alias("n"), estimate.alias("levels")).drop(PLACE)
 
 
 def _level_counts(df: DataFrame, columns: Sequence[str], drop_missing: bool) -> DataFrame:

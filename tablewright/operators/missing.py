@@ -11,7 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols, data_columns, is_missing, missing_count, require_columns
+from tablewright.functions.columns import (
+    col,
+    cols,
+    data_columns,
+    is_missing,
+    missing_count,
+    present_sql,
+    require_columns,
+)
+from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import percent
 from tablewright.operators.joins import join_on
 from tablewright.operators.projection import nan_to_null, select_columns
@@ -26,11 +35,11 @@ def missing_by_column(df: DataFrame, key: str | None = None, by: Sequence[str] =
     Rows whose group is missing form a group of their own. The input may be a stream.
     """
     names = data_columns(df, key)
-    counted = nan_to_null(df, by).groupBy(cols(by)).agg(*_missing_totals(df, names))
-    per_column = F.explode(F.map_from_arrays(F.lit(names), "_missing")).alias(NAME, "missing")
-    return counted.select(*cols(by), "row_count", per_column).select(
-        *cols(by), NAME, "row_count", "missing", percent(col("missing"), col("row_count")).alias("percent_missing")
-    )
+    counted = nan_to_null(df, by).groupBy(cols(by)).agg(*_row_and_value_counts(df, names))
+    per_column = counted.select("*", F.explode(F.map_from_arrays(F.lit(names), "_present")).alias(NAME, "present"))
+    missing = col("row_count") - col("present")
+    share = percent(missing, col("row_count"))
+    return per_column.select(*cols(by), NAME, "row_count", missing.alias("missing"), share.alias("percent_missing"))
 
 
 def is_mostly_missing(max_percent: float = 50) -> Column:
@@ -81,12 +90,9 @@ def row_completeness(df: DataFrame, key: str) -> DataFrame:
     """Per row: the table's ``column_count``, how many are ``present``, and the ``missing_columns`` by name."""
     names = data_columns(df, key)
     absent = F.array(*(F.when(is_missing(df, name), name) for name in names)).cast("array<string>")
-    return df.select(
-        col(key),
-        F.lit(len(names)).alias("column_count"),
-        (len(names) - missing_count(df, names)).alias("present"),
-        F.array_compact(absent).alias("missing_columns"),
-    )
+    listed = df.select(col(key), F.array_compact(absent).alias("missing_columns"))
+    present = len(names) - F.array_size("missing_columns")
+    return listed.select(col(key), F.lit(len(names)).alias("column_count"), present.alias("present"), "missing_columns")
 
 
 def sparse_columns(df: DataFrame, names: Sequence[str], max_missing: float) -> list[str]:
@@ -95,9 +101,8 @@ def sparse_columns(df: DataFrame, names: Sequence[str], max_missing: float) -> l
     return [name for name in names if present[name] < (1 - max_missing) * rows]
 
 
-def is_dense_row(df: DataFrame, key: str | None, max_missing: float) -> Column:
-    """The row has at least ``(1 - max_missing) * columns`` values."""
-    names = data_columns(df, key)
+def is_dense_row(df: DataFrame, names: Sequence[str], max_missing: float) -> Column:
+    """The row has values in at least the share ``1 - max_missing`` of the columns."""
     return len(names) - missing_count(df, names) >= (1 - max_missing) * len(names)
 
 
@@ -105,7 +110,7 @@ def drop_sparse(df: DataFrame, key: str | None, max_missing_in_column: float, ma
     """Drop the columns, and then the rows, whose share of missing values is above a maximum."""
     _check_shares(max_missing_in_column, max_missing_in_row)
     narrow = df.drop(*sparse_columns(df, data_columns(df, key), max_missing_in_column))
-    return narrow.filter(is_dense_row(narrow, key, max_missing_in_row))
+    return narrow.filter(is_dense_row(narrow, data_columns(narrow, key), max_missing_in_row))
 
 
 def require_complete(
@@ -122,14 +127,9 @@ def require_complete(
     return select_columns(df, kept, key).filter(enough)
 
 
-def is_complete_row(df: DataFrame) -> Column:
-    """The row has a value in every column."""
-    return missing_count(df, df.columns) == 0
-
-
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Keep the rows that have a value in every column."""
-    return df.filter(is_complete_row(df))
+    return df.filter(all_present(df, df.columns))
 
 
 def fill_constant(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
@@ -154,15 +154,15 @@ class MedianFill:
         return fill_constant(df, self.medians)
 
 
-def _missing_totals(df: DataFrame, names: Sequence[str]) -> list[Column]:
-    missing = F.array(*(F.count_if(is_missing(df, name)) for name in names))
-    return [F.count("*").alias("row_count"), missing.alias("_missing")]
+def _row_and_value_counts(df: DataFrame, names: Sequence[str]) -> list[Column]:
+    present = ", ".join(f"count({present_sql(df, name)})" for name in names)
+    return [F.count("*").alias("row_count"), F.expr(f"array({present}) AS _present")]
 
 
 def _present_counts(df: DataFrame, names: Sequence[str]) -> tuple[int, dict[str, int]]:
     require_columns(df, names)
-    [(rows, missing)] = df.agg(*_missing_totals(df, names)).collect()
-    return rows, {name: rows - count for name, count in zip(names, missing)}
+    [(rows, present)] = df.agg(*_row_and_value_counts(df, names)).collect()
+    return rows, dict(zip(names, present))
 
 
 def _check_shares(*shares: float) -> None:

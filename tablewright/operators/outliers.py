@@ -12,7 +12,7 @@ from tablewright.functions.columns import col, double, number
 from tablewright.operators.describe import quartiles
 from tablewright.operators.joins import join_on
 from tablewright.operators.quantiles import fit_quantiles
-from tablewright.operators.reshape import NAME, VALUE, melt_numbers, with_every_name
+from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place, with_every_column
 
 # Multiples of the IQR for ordinary and for far outliers.
 INNER_FENCE = 1.5
@@ -86,11 +86,13 @@ def box_summary(
     (``whisker_low``, ``whisker_high``) and the counts strictly beyond (``outliers_low``, ``outliers_high``).
     Pass the columns' ``describe`` table as ``known_quartiles`` to save finding them again.
     """
-    one_row_per_column = F.broadcast(quartiles(df, columns) if known_quartiles is None else known_quartiles)
-    values = join_on(with_every_name(melt_numbers(df, columns), columns), one_row_per_column, [NAME], "left")
+    named = quartiles(df, columns) if known_quartiles is None else known_quartiles
+    place = (F.array_position(F.lit(list(columns)), col(NAME)) - 1).cast("int")
+    one_row_per_column = F.broadcast(named.select(place.alias(PLACE), "p25", "p50", "p75"))
+    values = join_on(with_every_column(melt_numbers(df, columns), columns), one_row_per_column, [PLACE], "left")
     boxes = F.array(*(_box(float(multiplier)) for multiplier in multipliers))
-    summary = values.groupBy(NAME, "p25", "p50", "p75").agg(boxes.alias("_boxes"))
-    return summary.select(NAME, "p25", "p50", "p75", F.inline("_boxes"))
+    summary = values.groupBy(PLACE, "p25", "p50", "p75").agg(boxes.alias("_boxes"))
+    return summary.select(name_of_place(columns), "p25", "p50", "p75", F.inline("_boxes"))
 
 
 def _box(multiplier: float) -> Column:

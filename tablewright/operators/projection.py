@@ -13,6 +13,7 @@ from tablewright.functions.columns import (
     cols,
     data_columns,
     numeric_columns,
+    present_sql,
     quoted,
     require_columns,
     text_columns,
@@ -58,8 +59,7 @@ def nan_to_null(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Replace NaN by null in the listed columns, or in all."""
     names = df.columns if names is None else names
     require_columns(df, names)
-    floats = {name: quoted(name) for name in names if can_be_nan(df, name)}
-    return _replace(df, {name: f"IF(isnan({sql}), NULL, {sql})" for name, sql in floats.items()})
+    return _replace(df, {name: present_sql(df, name) for name in names if can_be_nan(df, name)})
 
 
 def empty_text_to_null(df: DataFrame) -> DataFrame:

@@ -17,12 +17,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols
+from tablewright.functions.columns import cols, double_sql, quoted
 from tablewright.operators.joins import attach
-from tablewright.operators.reshape import NAME, VALUE, melt_numbers, with_every_name
+from tablewright.operators.reshape import (
+    NAME,
+    PLACE,
+    VALUE,
+    classed_numbers,
+    melt_numbers,
+    name_of_place,
+    with_every_column,
+)
 from tablewright.sources.scratch import pin_summary
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -33,50 +41,52 @@ SLOTS_PER_SPAN = 4096
 SORTABLE_ROWS = 100_000
 # One task merges the sketches of a column, so the input is read by at most this many tasks.
 MAX_SKETCHES = 10_000
+MIN_RANK_ERROR = 0.0002
 
-# Below the base-2 exponent of the smallest positive double.
-_LOWEST_EXPONENT = -1080
+# The band never falls as the value rises. Adding 1080 makes the exponent of the smallest double positive.
+_BAND = f"coalesce(bigint(sign({VALUE}) * (log2(abs(double({VALUE}))) + 1080) * {BANDS_PER_DOUBLING}), 0) AS _band"
+_SPAN_IDENTITY = ("_band", "n", "_start", "_first_wanted", "_last_wanted")
+_SPAN_EXTENT = ("count(*) AS _size", f"min({VALUE}) AS _low", f"max({VALUE}) AS _high")
 
 
 def quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] | Column, by: Sequence[str] = ()
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] | str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Exact quantiles, interpolated linearly at the zero-based sorted position ``(n - 1) * p``.
 
     Gives the ``by`` columns, ``column_name``, ``n`` and the array ``quantiles`` for each class and column
-    that has values. ``probabilities`` may be an array expression over the column ``n``.
+    that has values. ``probabilities`` may be SQL for an array that depends on ``n``.
     """
-    wanted = probabilities if isinstance(probabilities, Column) else _probability_array(probabilities)
-    positions = F.transform(wanted, lambda p: (col("n") - 1) * p)
-    neighbours = F.flatten(F.transform(positions, lambda at: F.array(F.floor(at), F.ceil(at))))
-
-    def interpolate(at: Column) -> Column:
-        lower, upper = col("value_at")[F.floor(at)], col("value_at")[F.ceil(at)]
-        return lower + (upper - lower) * (at - F.floor(at))
-
-    keys = [*by, NAME]
-    found = values_at_ranks(melt_numbers(df, columns, by), keys, neighbours)
-    return found.select(*cols(keys), "n", F.transform(positions, interpolate).alias("quantiles"))
+    wanted = probabilities if isinstance(probabilities, str) else _probabilities_sql(probabilities)
+    positions = f"transform({wanted}, p -> (n - 1) * p)"
+    neighbours = f"flatten(transform({positions}, i -> array(floor(i), ceil(i))))"
+    between = "value_at[floor(i)] + (value_at[ceil(i)] - value_at[floor(i)]) * (i - floor(i))"
+    found = values_at_ranks(classed_numbers(df, columns, by), columns, neighbours, by)
+    return found.select(*cols(by), NAME, "n", F.expr(f"transform({positions}, i -> {between}) AS quantiles"))
 
 
 def sketched_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> DataFrame:
-    """Estimate quantiles in one pass. Each is a value whose rank is off by at most ``rank_error * n``.
+    """Estimate quantiles in one pass with a KLL sketch (Karnin, Lang and Liberty, 2016).
 
+    Each estimate is a value whose rank is off by at most ``rank_error * n``, and it may differ between runs.
     Gives ``column_name``, the exact ``n``, ``min_value`` and ``max_value``, and the array ``quantiles``.
     """
-    if not 0 < rank_error < 1:
-        raise ValueError("rank_error must lie strictly between 0 and 1")
-    # The sketch is built finer than asked, which leaves room for the error that merging adds.
-    accuracy = math.ceil(4 / rank_error)
-    values = with_every_name(melt_numbers(df.coalesce(MAX_SKETCHES), columns).filter(F.isnotnull(VALUE)), columns)
-    return values.groupBy(NAME).agg(
+    if not MIN_RANK_ERROR <= rank_error < 1:
+        raise ValueError(f"rank_error must lie between {MIN_RANK_ERROR} and 1; use exact quantiles below that")
+    # At this size the allowed error lies seven standard deviations out.
+    sketch = F.kll_sketch_agg_double(VALUE, math.ceil(8 / rank_error))
+    values = with_every_column(melt_numbers(df.coalesce(MAX_SKETCHES), columns).filter(F.isnotnull(VALUE)), columns)
+    estimates = F.kll_sketch_get_quantile_double(sketch, F.expr(_probabilities_sql(probabilities)))
+    summary = values.groupBy(PLACE).agg(
+        name_of_place(columns),
         F.count(VALUE).alias("n"),
         F.min(VALUE).alias("min_value"),
         F.max(VALUE).alias("max_value"),
-        F.percentile_approx(VALUE, _probability_array(probabilities), accuracy).alias("quantiles"),
+        F.when(F.count(VALUE) > 0, estimates).alias("quantiles"),
     )
+    return summary.drop(PLACE)
 
 
 def fit_quantiles(
@@ -91,61 +101,66 @@ def fit_quantiles(
     return {name: found.get(name) or [None] * len(probabilities) for name in columns}
 
 
-def values_at_ranks(long: DataFrame, keys: Sequence[str], ranks: Column) -> DataFrame:
-    """Find the values at given zero-based ranks in each group of a long table.
+def values_at_ranks(df: DataFrame, columns: Sequence[str], ranks: str, by: Sequence[str] = ()) -> DataFrame:
+    """Find the values at given zero-based ranks of each class and column. Null is a class, but not a value.
 
-    ``long`` holds doubles or integers in ``value``; nulls are skipped. ``ranks`` is an array expression
-    over ``n``, the group's number of values. Gives the keys, ``n`` and the map ``value_at``.
+    The columns hold doubles without NaN, or all hold integers. ``ranks`` is SQL for an array that depends
+    on ``n``, the number of values. Gives the ``by`` columns, ``column_name``, ``n`` and the map ``value_at``.
     """
-    values = long.filter(F.isnotnull(VALUE)).withColumn("_band", _magnitude_band(col(VALUE)))
-    bands = values.groupBy(*cols(keys), "_band").agg(*_span_extent())
-    whole_group = {"n": F.sum("_size").over(Window.partitionBy(cols(keys))), "_start": F.lit(0).cast("bigint")}
-    in_span = F.filter(
-        F.array_distinct(ranks), lambda rank: (rank >= col("_start")) & (rank < col("_start") + col("_size"))
-    )
+    keys = [*by, PLACE]
+    ranks_in_span = f"filter(array_distinct({ranks}), r -> r >= _start AND r < _start + _size)"
 
-    spans = pin_summary(_spans_with_ranks(bands.withColumns(whole_group), keys, in_span))
-    while not spans.filter(f"_low < _high AND _size > {SORTABLE_ROWS}").isEmpty():
-        spans = pin_summary(_spans_with_ranks(_subdivide(spans, values, keys), keys, in_span))
-    single_values = _spans_with_ranks(_subdivide(spans, values, keys), keys, in_span)
+    bands = _banded(df, columns, range(len(columns)), by).groupBy(*cols(keys), "_band").agg(*map(F.expr, _SPAN_EXTENT))
+    n = f"sum(_size) OVER (PARTITION BY {_listed(keys)})"
+    parts = bands.selectExpr("*", f"{n} AS n", "0L AS _start", "0L AS _first_wanted", f"{n} AS _last_wanted")
+    while True:
+        spans = pin_summary(_spans_with_ranks(parts, keys, ranks_in_span))
+        largest = _largest_open_spans(spans)
+        parts = _subdivide(spans, _banded(df, columns, list(largest), by), keys) if largest else spans
+        if max(largest.values(), default=0) <= SORTABLE_ROWS:
+            break
 
-    picks = single_values.select(*cols(keys), "n", F.explode(in_span).alias("_rank"), "_low")
-    value_at = F.map_from_entries(F.collect_list(F.struct("_rank", "_low")))
-    return picks.groupBy(*cols(keys), "n").agg(value_at.alias("value_at"))
+    value_at = f"map_from_entries(flatten(collect_list(transform({ranks_in_span}, r -> struct(r, _low))))) AS value_at"
+    single_values = _spans_with_ranks(parts.repartition(*cols(keys)), keys, ranks_in_span)
+    return single_values.groupBy(*cols(keys), "n").agg(name_of_place(columns), F.expr(value_at)).drop(PLACE)
 
 
-def _magnitude_band(value: Column) -> Column:
-    """A number that never falls as the value rises, and that needs no knowledge of the data."""
-    size = F.floor((F.log2(F.abs(value.cast("double"))) - _LOWEST_EXPONENT) * BANDS_PER_DOUBLING)
-    return F.when(value > 0, size).when(value < 0, -size).otherwise(0)
+def _banded(df: DataFrame, columns: Sequence[str], places: Sequence[int], by: Sequence[str]) -> DataFrame:
+    """The present values of the columns at these places, in long form, each with its ``_band``."""
+    stacked = ", ".join(f"{place}, {quoted(columns[place])}" for place in places)
+    long = df.selectExpr(*map(quoted, by), f"stack({len(places)}, {stacked}) AS ({PLACE}, {VALUE})")
+    return long.filter(F.isnotnull(VALUE)).selectExpr("*", _BAND)
 
 
-def _span_extent() -> list[Column]:
-    return [F.count("*").alias("_size"), F.min(VALUE).alias("_low"), F.max(VALUE).alias("_high")]
+def _largest_open_spans(spans: DataFrame) -> dict[int, int]:
+    """By column place, the rows in the largest span that holds several values. Other columns are done."""
+    sizes = spans.filter("_low < _high").select(PLACE, "_size")
+    return dict(sorted((sizes if spans.isLocal() else sizes.groupBy(PLACE).max("_size")).collect()))
 
 
 def _subdivide(spans: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut large spans into slots of equal width and small ones into their distinct values."""
-    members = attach(values, spans.filter("_low < _high"), [*keys, "_band"], "inner", match_nulls=True)
-    slot = F.expr(
-        f"IF(_size <= {SORTABLE_ROWS}, {VALUE}, floor(({VALUE} - _low) / (_high - _low) * {SLOTS_PER_SPAN})) AS _slot"
-    )
-    parts = (
-        members.filter(f"{VALUE} BETWEEN _low AND _high")
-        .groupBy(*cols(keys), "_band", "n", "_start", slot)
-        .agg(*_span_extent())
-    )
-    return parts.drop("_slot").unionByName(spans.filter("_low = _high")).repartition(*cols(keys))
+    candidates = attach(values, spans.filter("_low < _high"), [*keys, "_band"], "inner", match_nulls=True)
+    members = candidates.filter(f"{VALUE} BETWEEN _low AND _high")
+    slot = f"IF(_size <= {SORTABLE_ROWS}, {VALUE}, floor(({VALUE} - _low) / (_high - _low) * {SLOTS_PER_SPAN}))"
+    slots = members.groupBy(*cols(keys), *_SPAN_IDENTITY, F.expr(f"{slot} AS _slot"))
+    return slots.agg(*map(F.expr, _SPAN_EXTENT)).drop("_slot").unionByName(spans.filter("_low = _high"))
+
+
+def _spans_with_ranks(parts: DataFrame, keys: Sequence[str], ranks_in_span: str) -> DataFrame:
+    """Turn the parts that hold a wanted rank into spans of their own. ``_start`` is a span's first rank."""
+    start = f"_start + sum(_size) OVER (PARTITION BY {_listed(keys)}, _start ORDER BY _low) - _size"
+    # The plain comparisons rule out nearly all parts before their ranks are listed.
+    wanted = f"_start <= _last_wanted AND _start + _size > _first_wanted AND array_size({ranks_in_span}) > 0"
+    bounds = {"_first_wanted": F.array_min(F.expr(ranks_in_span)), "_last_wanted": F.array_max(F.expr(ranks_in_span))}
+    return parts.withColumn("_start", F.expr(start)).filter(wanted).withColumns(bounds)
 
 
-def _spans_with_ranks(parts: DataFrame, keys: Sequence[str], ranks_in_span: Column) -> DataFrame:
-    """Advance ``_start`` from the first rank of each part's span to its own; keep parts with a wanted rank."""
-    span = Window.partitionBy(*cols(keys), "_start").orderBy("_low")
-    placed = parts.withColumn("_start", col("_start") + F.sum("_size").over(span) - col("_size"))
-    return placed.filter(F.size(ranks_in_span) > 0)
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(quoted, names))
 
 
-def _probability_array(probabilities: Sequence[float]) -> Column:
+def _probabilities_sql(probabilities: Sequence[float]) -> str:
     if not probabilities or not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Give at least one probability, each between 0 and 1")
-    return F.lit([float(p) for p in probabilities])
+    return f"array({', '.join(map(double_sql, probabilities))})"

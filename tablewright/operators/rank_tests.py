@@ -1,22 +1,29 @@
 """Significance tests on ranks.
 
 Rows are first counted per distinct value, so a value that a third of the table shares is ranked as
-one row. All variables of a call go through the same jobs.
+one row. All variables of a call go through the same jobs, which end in one row per variable.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, number
-from tablewright.functions.p_values import correlation_p_value, normal_p_value
+from tablewright.functions.columns import col, number, require_columns
+from tablewright.functions.p_values import correlation_tail, normal_tail, p_value
+from tablewright.functions.predicates import all_present
 from tablewright.operators.joins import attach
-from tablewright.operators.ranking import mid_ranks, running_totals
-from tablewright.operators.reshape import NAME, VALUE, melt_numbers, with_every_name
-from tablewright.sources.scratch import pin
+from tablewright.operators.ranking import centred_rank, running_totals
+from tablewright.operators.reshape import NAME, PLACE, VALUE
+from tablewright.sources.scratch import literal_table, pin
+
+_MANN_WHITNEY_SCHEMA = (
+    f"{NAME} string, n0 bigint, n1 bigint, u double, p_two_sided double, p_greater double, p_less double"
+)
+_SPEARMAN_SCHEMA = f"{NAME} string, n bigint, rho double, p_value double"
 
 
 def mann_whitney(df: DataFrame, measure: str, flags: Sequence[str]) -> DataFrame:
@@ -26,59 +33,80 @@ def mann_whitney(df: DataFrame, measure: str, flags: Sequence[str]) -> DataFrame
     ``n1`` and ``u``, the number of pairs in which side 0 is greater, ties counting half. ``p_two_sided``,
     ``p_greater`` and ``p_less`` use the normal approximation with tie and continuity corrections.
     """
-    sides = _paired_with(df, flags, measure).filter(col(VALUE).isin(0, 1))
-    counts = sides.groupBy(NAME, "_target").agg(
-        F.count_if(col(VALUE) == 0).alias("n0"), F.count_if(col(VALUE) == 1).alias("n1")
-    )
-    tied = (col("n0") + col("n1")).cast("double")
-    sums = (
-        with_every_name(running_totals(counts, [NAME], "_target", "n1"), flags)
-        .groupBy(NAME)
-        .agg(
-            F.coalesce(F.sum("n0"), F.lit(0)).alias("n0"),
-            F.coalesce(F.sum("n1"), F.lit(0)).alias("n1"),
-            F.sum(col("n0") * (col("before") + col("n1") / 2)).alias("u"),
-            F.sum(tied * tied * tied - tied).alias("_ties"),
-            F.count("_target").alias("_distinct"),
-        )
-    )
-
-    pairs, n = col("n0").cast("double") * col("n1"), (col("n0") + col("n1")).cast("double")
-    variance = pairs / 12 * (n + 1 - F.try_divide(col("_ties"), n * (n - 1)))
-    deviation = F.when((pairs > 0) & (col("_distinct") > 1), F.sqrt(variance))
-    excess = col("u") - pairs / 2
-    tested = sums.withColumns(
-        {
-            "u": F.when(pairs > 0, col("u")),
-            "p_greater": normal_p_value(F.try_divide(excess - 0.5, deviation)),
-            "p_less": normal_p_value(F.try_divide(-excess - 0.5, deviation)),
-        }
-    )
-    twice_smaller = 2 * F.least("p_greater", "p_less")
-    two_sided = F.when(twice_smaller > 1, 1.0).otherwise(twice_smaller)
-    return tested.select(NAME, "n0", "n1", "u", two_sided.alias("p_two_sided"), "p_greater", "p_less")
+    places = range(len(flags))
+    sizes = (F.expr(f"count_if(x{place} = {side}) AS n{side}_{place}") for place in places for side in (0, 1))
+    counts = _numbered_columns(df, flags, measure).groupBy("target").agg(*sizes)
+    ranked = running_totals(counts, "target", [f"n1_{place}" for place in places])
+    [sums] = ranked.agg(*(_rank_sums(f"n0_{place}", f"n1_{place}") for place in places)).collect()
+    tests = [(flag, *_rank_sum_test(flag_sums)) for flag, flag_sums in zip(flags, sums)]
+    return literal_table(df.sparkSession, tests, _MANN_WHITNEY_SCHEMA)
 
 
 def spearman(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """The rank correlation ``rho`` of each column with the target, its ``n`` and two-sided ``p_value``.
 
-    Each column is ranked, together with the target, over the rows where both are present.
+    Each column is ranked, together with the target, over the rows where both are present. Only the target's
+    ranks go back to the rows. They are then summed per value of the column, and those values are ranked.
     """
-    pairs = _paired_with(df, columns, target).select(NAME, col(VALUE).alias("x"), col("_target").alias("y"))
-    counts = pairs.unpivot(NAME, ["x", "y"], "_axis", VALUE).groupBy(NAME, "_axis", VALUE).count()
-    ranked = mid_ranks(counts, ["_axis", NAME], VALUE, "count")
-    centred = pin(ranked.select("_axis", NAME, VALUE, (col("rank") - (col("total") + 1) / 2).alias("rank")))
-    for axis in ("x", "y"):
-        ranks = centred.filter(col("_axis") == axis).drop("_axis").toDF(NAME, axis, f"{axis}_rank")
-        pairs = attach(pairs, ranks, [NAME, axis], "inner")
-
-    x, y = col("x_rank"), col("y_rank")
-    rho = F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y)))
-    bounded = F.when(F.abs(rho) > 1, F.signum(rho)).otherwise(rho)
-    tested = with_every_name(pairs, columns).groupBy(NAME).agg(F.count(x).alias("n"), bounded.alias("rho"))
-    return tested.withColumn("p_value", correlation_p_value(col("rho"), col("n")))
-
-
-def _paired_with(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """The present values of the columns in long form, each beside its row's present ``_target``."""
-    return melt_numbers(df.withColumn("_target", number(target)), columns, ["_target"]).filter(F.isnotnull(VALUE))
+    pairs = _with_target_ranks(df, columns, target)
+    per_value = pairs.groupBy(PLACE, VALUE).agg(
+        F.count("*").alias("ties"), F.sum("y").alias("y"), F.sum(col("y") * col("y")).alias("yy")
+    )
+    x = centred_rank("ties")
+    rho = F.try_divide(F.sum(x * col("y")), F.sqrt(F.sum(x * x * col("ties")) * F.sum("yy")))
+    per_column = running_totals(per_value, VALUE, ["ties"], by=[PLACE]).groupBy(PLACE)
+    found = {row[PLACE]: row for row in per_column.agg(F.sum("ties").alias("n"), rho.alias("rho")).collect()}
+    tests = [(name, *_correlation_test(found.get(place))) for place, name in enumerate(columns)]
+    return literal_table(df.sparkSession, tests, _SPEARMAN_SCHEMA)
+
+
+def _numbered_columns(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """The rows that have a target, as the doubles ``target``, ``x0``, ``x1`` and so on."""
+    require_columns(df, columns)
+    rows = df.filter(all_present(df, [target])).select(number(target), *map(number, columns))
+    return rows.toDF("target", *(f"x{place}" for place in range(len(columns))))
+
+
+def _with_target_ranks(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """The present values in long form, each beside ``y``: its target's centred rank among that column's rows."""
+    places = range(len(columns))
+    rows = _numbered_columns(df, columns, target)
+    counts = rows.groupBy("target").agg(*(F.expr(f"count(x{place}) AS ties{place}") for place in places))
+    weights = counts.columns[1:]
+    ranks = running_totals(counts, "target", weights).select("target", *map(centred_rank, weights))
+    ranked = attach(rows, pin(ranks.toDF("target", *(f"y{place}" for place in places))), ["target"], "inner")
+
+    stacked = ", ".join(f"{place}, x{place}, y{place}" for place in places)
+    return ranked.selectExpr(f"stack({len(columns)}, {stacked}) AS ({PLACE}, {VALUE}, y)").filter(F.isnotnull(VALUE))
+
+
+def _rank_sums(n0: str, n1: str) -> Column:
+    tied = (col(n0) + col(n1)).cast("double")
+    return F.struct(
+        F.sum(n0).alias("n0"),
+        F.sum(n1).alias("n1"),
+        F.sum(col(n0) * (col(f"{n1}_before") + col(n1) / 2)).alias("u"),
+        F.sum(tied * tied * tied - tied).alias("tie_term"),
+        F.count_if(tied > 0).alias("distinct"),
+    )
+
+
+def _rank_sum_test(sums: Row) -> tuple:
+    n0, n1 = sums.n0 or 0, sums.n1 or 0
+    if n0 == 0 or n1 == 0:
+        return n0, n1, None, None, None, None
+    n = n0 + n1
+    variance = n0 * n1 / 12 * (n + 1 - sums.tie_term / (n * (n - 1)))
+    if sums.distinct == 1 or variance <= 0:
+        return n0, n1, sums.u, None, None, None
+    excess = sums.u - n0 * n1 / 2
+    greater, less = (p_value(normal_tail, (shift - 0.5) / math.sqrt(variance)) for shift in (excess, -excess))
+    return n0, n1, sums.u, min(1.0, 2 * min(greater, less)), greater, less
+
+
+def _correlation_test(sums: Row | None) -> tuple:
+    n, rho = (sums.n, sums.rho) if sums else (0, None)
+    if rho is None:
+        return n, None, None
+    rho = max(-1.0, min(1.0, rho))
+    return n, rho, p_value(correlation_tail, rho, n - 2) if n > 2 else None

@@ -7,16 +7,16 @@ it. The blocks are pinned, because Spark draws their borders from a sample.
 
 from __future__ import annotations
 
-import itertools
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols
+from tablewright.functions.columns import col, cols, quoted
 from tablewright.operators.joins import attach
 from tablewright.operators.projection import nan_to_null
-from tablewright.sources.scratch import literal_table, pin, pin_summary
+from tablewright.sources.scratch import literal_table, pin
 
 
 def sort_rows(df: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
@@ -31,37 +31,43 @@ def head_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
 
 def number_rows(df: DataFrame, order_by: Sequence[str], key: str, name: str = "sort_index") -> DataFrame:
     """Add each row's place, from 0, in the order of ``sort_rows``."""
-    # Within a partition these ids are consecutive, so one shift per block turns them into places.
-    marks = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    # The low 33 bits of this id count the rows within a partition.
+    marks = {"_block": F.spark_partition_id(), "_within": F.monotonically_increasing_id() % 2**33, "_rows": F.lit(1)}
     blocks = pin(sort_rows(df, order_by, key).withColumns(marks))
-    extents = sorted(blocks.groupBy("_block").agg(F.min("_row"), F.count("*")).collect())
-    starts = itertools.accumulate((size for _, _, size in extents), initial=0)
-    shifts = [(block, start - first_row) for (block, first_row, _), start in zip(extents, starts)]
-    shifted = attach(blocks, literal_table(df.sparkSession, shifts, "_block int, _shift bigint"), ["_block"])
-    return shifted.select(*cols(df.columns), (col("_row") + col("_shift")).alias(name))
+    offsets, _ = _block_offsets(blocks, [], ["_rows"])
+    placed = attach(blocks, offsets, ["_block"])
+    return placed.select(*cols(df.columns), (col("_rows_before") + col("_within")).alias(name))
 
 
-def running_totals(counts: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Add ``before``, the weight of the group's smaller values, and ``total``, the group's whole weight.
+def running_totals(counts: DataFrame, value: str, weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """For each weight add ``<weight>_before``, its sum over the smaller values, and ``<weight>_total``.
 
-    ``counts`` has one row per group and distinct value.
+    ``counts`` has one row per distinct value, in each of a few groups such as the columns of a long table.
     """
     blocks = pin(counts.repartitionByRange(*cols([*by, value])).withColumn("_block", F.spark_partition_id()))
-    block_keys = [*by, "_block"]
-
-    group = Window.partitionBy(cols(by))
-    sizes = blocks.groupBy(cols(block_keys)).agg(F.sum(col(weight)).alias("_size"))
-    offsets = sizes.select(
-        *cols(block_keys),
-        (F.sum("_size").over(group.orderBy("_block")) - col("_size")).alias("before"),
-        F.sum("_size").over(group).alias("total"),
+    offsets, block_count = _block_offsets(blocks, by, weights)
+    # Hashing the block numbers would give some tasks several blocks and others none.
+    placed = attach(blocks.repartitionById(block_count, "_block"), offsets, [*by, "_block"])
+    so_far = Window.partitionBy(*cols(by), "_block").orderBy(col(value)).rowsBetween(Window.unboundedPreceding, 0)
+    return placed.withColumns(
+        {f"{name}_before": col(f"{name}_before") + F.sum(col(name)).over(so_far) - col(name) for name in weights}
     )
-    within_block = F.sum(col(weight)).over(Window.partitionBy(cols(block_keys)).orderBy(col(value))) - col(weight)
-    counted = attach(blocks.withColumn("_within", within_block), pin_summary(offsets), block_keys, match_nulls=True)
-    return counted.withColumn("before", col("before") + col("_within")).drop("_block", "_within")
 
 
-def mid_ranks(counts: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Add ``rank``, from 1, with tied rows sharing the average of their places, and the group's ``total``."""
-    totals = running_totals(counts, by, value, weight)
-    return totals.withColumn("rank", col("before") + (col(weight) + 1) / 2).drop("before")
+def centred_rank(weight: str) -> Column:
+    """On rows of ``running_totals``: the average rank of the value's ties, minus the average of all ranks."""
+    return col(f"{weight}_before") + (col(weight) - col(f"{weight}_total")) / 2
+
+
+def _block_offsets(blocks: DataFrame, by: Sequence[str], weights: Sequence[str]) -> tuple[DataFrame, int]:
+    """Each weight's sum over the earlier blocks and over all, per group and block; and the number of blocks."""
+    sizes = blocks.groupBy("_block", *cols(by)).agg(F.array(*(F.sum(col(name)) for name in weights)))
+    totals, starts = defaultdict(lambda: [0] * len(weights)), []
+    for block, *group, size in sorted(sizes.collect()):
+        before = totals[tuple(group)]
+        starts.append((block, group, before))
+        totals[tuple(group)] = [earlier + own for earlier, own in zip(before, size)]
+    rows = [(block, *group, *before, *totals[tuple(group)]) for block, group, before in starts]
+    sums = [f"{quoted(name + suffix)} bigint" for suffix in ("_before", "_total") for name in weights]
+    offsets = literal_table(blocks.sparkSession, rows, ", ".join([sizes.schema[:-1].toDDL(), *sums]))
+    return offsets, rows[-1][0] + 1 if rows else 1

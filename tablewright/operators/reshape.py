@@ -1,6 +1,6 @@
 """Wide to long form.
 
-Most summaries melt their columns first. The column name is then just one more group key, so the
+Most summaries melt their columns first. The column is then just one more group key, so the
 number of Spark jobs does not grow with the number of columns.
 """
 
@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols, number, require_columns
+from tablewright.functions.columns import col, cols, number_sql, quoted, require_columns
 from tablewright.functions.predicates import all_present
 from tablewright.operators.projection import nan_to_null
-from tablewright.sources.scratch import literal_table
 
 NAME = "column_name"
 VALUE = "value"
+PLACE = "_place"
 
 
 def melt(
@@ -26,12 +27,26 @@ def melt(
     return nan_to_null(df, [*ids, *columns]).unpivot(cols(ids), cols(columns), name, value)
 
 
-def melt_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Melt columns as doubles for a summary per class. Rows without a class are left out."""
+def classed_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The class columns ``by`` and the listed columns as doubles. Rows without a class are left out."""
     require_columns(df, columns)
     classed = df.filter(all_present(df, by)) if by else df
-    doubles = classed.withColumns({name: number(name) for name in columns})
-    return doubles.unpivot(cols(by), cols(columns), NAME, VALUE)
+    return classed.selectExpr(*map(quoted, by), *(f"{number_sql(name)} AS {quoted(name)}" for name in columns))
+
+
+def melt_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``classed_numbers`` in long form, for a summary per class and column.
+
+    Each value is marked by its column's ``_place`` in the list, which is much cheaper to group by than a
+    name. ``name_of_place`` restores the names in the summary.
+    """
+    values = f"posexplode(array({', '.join(map(quoted, columns))})) AS ({PLACE}, {VALUE})"
+    return classed_numbers(df, columns, by).selectExpr(*map(quoted, by), values)
+
+
+def name_of_place(columns: Sequence[str]) -> Column:
+    """The ``column_name`` that a row's ``_place`` stands for."""
+    return F.get(F.lit(list(columns)), PLACE).alias(NAME)
 
 
 def melt_levels(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +57,8 @@ def melt_levels(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ())
     return present.unpivot(cols(ids), levels, NAME, VALUE)
 
 
-def with_every_name(long: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a row of nulls per column name, so that grouping by name also reports columns without rows."""
-    names = literal_table(long.sparkSession, ([name] for name in columns), f"{NAME} string")
-    return long.unionByName(names, allowMissingColumns=True)
+def with_every_column(long: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for each column, so that a summary per column also reports those without rows."""
+    places = long.sparkSession.range(0, len(columns), numPartitions=1).selectExpr(f"int(id) AS {PLACE}")
+    blanks = places if PLACE in long.columns else places.select(name_of_place(columns))
+    return long.unionByName(blanks, allowMissingColumns=True)

@@ -13,13 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols
+from tablewright.functions.columns import col, cols, double_sql
 from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import random_draw, unit_interval
 from tablewright.operators.joins import attach
 from tablewright.operators.projection import drop_columns, nan_to_null, select_columns
 from tablewright.operators.quantiles import values_at_ranks
-from tablewright.operators.reshape import NAME, melt
 from tablewright.sources.scratch import pin_summary
 
 SPLIT = "split"
@@ -43,12 +42,12 @@ class SplitShares:
         if len(given) != 1 or not all(0 <= share <= 1 for share in (self.test, *given)):
             raise ValueError("Give a test share and either a train or a validate share, each between 0 and 1")
 
-    def held_out_rows(self, n: Column) -> tuple[Column, Column]:
-        """Of ``n`` rows, how many go to test, and how many to test and validate together."""
-        test = F.ceil(n * float(self.test))
+    def held_out_rows(self) -> tuple[str, str]:
+        """SQL for how many of ``n`` rows go to test, and how many to test and validate together."""
+        test = f"ceil({double_sql(self.test)} * n)"
         if self.train is None:
-            return test, test + F.ceil((n - test) * float(self.validate))
-        return test, n - F.floor((n - test) * float(self.train))
+            return test, f"{test} + ceil({double_sql(self.validate)} * (n - {test}))"
+        return test, f"n - floor({double_sql(self.train)} * (n - {test}))"
 
     def held_out_shares(self) -> tuple[float, float]:
         """The same two amounts as shares of all rows."""
@@ -69,8 +68,8 @@ def split_exact(
     Missing is a class of its own. Rows that share a key stay together, so exact sizes need unique keys.
     """
     rows = nan_to_null(df, stratify).withColumn("_draw", random_draw(key, seed))
-    test, held_out = shares.held_out_rows(col("n"))
-    cut = _with_cutting_draws(rows, stratify, {"_last_test": test - 1, "_last_validate": held_out - 1})
+    test, held_out = shares.held_out_rows()
+    cut = _with_cutting_draws(rows, stratify, {"_last_test": f"{test} - 1", "_last_validate": f"{held_out} - 1"})
     split = _split_name(col("_draw") <= col("_last_test"), col("_draw") <= col("_last_validate"))
     return cut.withColumn(SPLIT, split).drop("_draw", "_last_test", "_last_validate", "_class_size")
 
@@ -106,16 +105,16 @@ def sample_by_class(df: DataFrame, key: str, by: Sequence[str], size: int, seed:
     if size < 1:
         raise ValueError("The sample size must be at least 1")
     rows = df.filter(all_present(df, by)).withColumn("_draw", random_draw(key, seed))
-    cut = _with_cutting_draws(rows, by, {"_last_drawn": F.least(col("n"), F.lit(size)) - 1})
+    cut = _with_cutting_draws(rows, by, {"_last_drawn": f"least(n, {size:d}) - 1"})
     place = F.row_number().over(Window.partitionBy(cols(by)).orderBy("_draw"))
     drawn = cut.filter(col("_draw") <= col("_last_drawn")).withColumn("draw", place).filter(col("draw") <= size)
     return drawn.select(*cols(df.columns), "draw", col("_class_size").alias("group_size"))
 
 
-def _with_cutting_draws(rows: DataFrame, by: Sequence[str], ranks: dict[str, Column]) -> DataFrame:
+def _with_cutting_draws(rows: DataFrame, by: Sequence[str], ranks: dict[str, str]) -> DataFrame:
     """Give each row its ``_class_size`` and the draws that stand at the named ranks of its class."""
-    found = values_at_ranks(melt(rows, ["_draw"], by), [*by, NAME], F.array(*ranks.values()))
-    draws = [col("value_at")[rank].alias(name) for name, rank in ranks.items()]
+    found = values_at_ranks(rows, ["_draw"], f"array({', '.join(ranks.values())})", by)
+    draws = [F.expr(f"value_at[{rank}] AS {name}") for name, rank in ranks.items()]
     cuts = found.select(*cols(by), col("n").alias("_class_size"), *draws)
     if by:
         return attach(rows, pin_summary(cuts), by, match_nulls=True)

@@ -6,18 +6,21 @@ of the same steps leaves.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import operator
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, data_columns, missing_count, require_columns
-from tablewright.functions.predicates import above, at_most_or_missing, below, is_in
+from tablewright.functions.columns import col, data_columns, require_columns
+from tablewright.functions.predicates import above, all_present, at_most_or_missing, below, is_in
 from tablewright.functions.scalars import recode, years_since
 from tablewright.operators.binning import QuantileBins
-from tablewright.operators.missing import fill_constant, is_complete_row, is_dense_row, sparse_columns
+from tablewright.operators.missing import fill_constant, is_dense_row, missing_by_column, sparse_columns
 from tablewright.operators.projection import empty_text_to_null, rename_columns, select_columns, truncate_to_integers
+from tablewright.operators.reshape import NAME
 from tablewright.plans.sales import ESTIMATE_ERROR
 from tablewright.sources.scratch import pin
 from tablewright.sources.tables import PARCEL_KEY
@@ -88,7 +91,10 @@ PLAIN_NAMES = {"bathroomcnt": "bathrooms", "bedroomcnt": "bedrooms", "taxvaluedo
 
 @dataclass(frozen=True)
 class Recipe:
-    """The limits of the cleaning. Areas are in square feet and values in dollars; all bounds are strict."""
+    """The limits of the cleaning. Areas are in square feet and values in dollars.
+
+    All bounds are strict, and apply to a parcel's own values before any gap is filled.
+    """
 
     land_uses: Sequence[int] = SINGLE_UNIT_LAND_USES
     min_area: float = 350
@@ -110,8 +116,8 @@ class Recipe:
 
     def is_within_caps(self) -> Column:
         """The home is below the greatest value, and below the greatest area if there is one."""
-        affordable = below("taxvaluedollarcnt", self.max_value)
-        return affordable if self.max_area is None else affordable & below("calculatedfinishedsquarefeet", self.max_area)
+        capped = below("taxvaluedollarcnt", self.max_value)
+        return capped if self.max_area is None else capped & below("calculatedfinishedsquarefeet", self.max_area)
 
 
 STANDARD_RECIPE = Recipe()
@@ -119,11 +125,16 @@ STANDARD_RECIPE = Recipe()
 
 @dataclass(frozen=True)
 class _Step:
-    """Changes the columns with ``reshape``, then keeps the rows that satisfy ``keep``."""
+    """The rows that a step keeps, the columns that the table has after it, and those that can still have gaps.
+
+    A condition that is ``implied`` removes only rows that a later step would remove anyway.
+    """
 
     name: str
-    reshape: Callable[[DataFrame], DataFrame] = lambda df: df
-    keep: Callable[[DataFrame], Column] = lambda df: F.lit(True)
+    keep: Column
+    columns: Sequence[str]
+    gappy: Sequence[str]
+    implied: bool = False
 
 
 def county_number() -> Column:
@@ -136,13 +147,11 @@ def clean_homes(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFr
 
     The result is pinned, so later passes over it do not assemble or parse the snapshot again.
     """
-    homes = snapshot
-    for step in _plan_steps(snapshot, recipe):
-        homes = step.reshape(homes)
-        homes = homes.filter(step.keep(homes))
-
-    homes = select_columns(homes, [*HOME_COLUMNS, "county"], PARCEL_KEY)
-    homes = homes.withColumn("home_age", years_since("yearbuilt", recipe.current_year))
+    parcels = empty_text_to_null(snapshot)
+    conditions = [step.keep for step in _plan_steps(parcels, recipe) if not step.implied]
+    kept = select_columns(parcels.filter(reduce(operator.and_, conditions)), HOME_COLUMNS, PARCEL_KEY)
+    derived = {"county": county_number(), "home_age": years_since("yearbuilt", recipe.current_year)}
+    homes = fill_constant(kept, recipe.fills).withColumns(derived)
     homes = pin(rename_columns(truncate_to_integers(homes, [*WHOLE_NUMBER_COLUMNS, "home_age"]), PLAIN_NAMES))
     return QuantileBins.fit(homes, ESTIMATE_ERROR).transform(homes, ERROR_QUARTILE)
 
@@ -150,48 +159,54 @@ def clean_homes(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFr
 def measure_funnel(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """The rows, columns and null cells that are left after each cleaning step.
 
-    Rows are marked instead of dropped, so that one pass measures all steps. A row's tally for a step is
-    its number of null cells there, and null once the row is gone.
+    One pass measures all steps: it groups the rows by how many steps they pass and counts each group's gaps.
     """
-    marked, tallies, figures = snapshot, [], []
-    for position, step in enumerate(_plan_steps(snapshot, recipe), start=1):
-        marked = step.reshape(marked)
-        table = marked.drop(*tallies)
-        counted = data_columns(table, PARCEL_KEY)
-        remains = step.keep(table) & F.isnotnull(tallies[-1]) if tallies else step.keep(table)
-        tallies.append(f"_tally_{position}")
-        marked = marked.withColumn(tallies[-1], F.when(remains, missing_count(table, counted)))
-        figures.append(_step_figures(position, step.name, len(counted), col(tallies[-1])))
-    return marked.agg(F.array(*figures).alias("steps")).select(F.inline("steps"))
-
-
-def _plan_steps(snapshot: DataFrame, recipe: Recipe) -> list[_Step]:
+    parcels = empty_text_to_null(snapshot)
+    steps = _plan_steps(parcels, recipe)
+    failures = [F.when(~step.keep.eqNullSafe(True), passed) for passed, step in enumerate(steps)]
+    marked = parcels.withColumn("_passed", F.coalesce(*failures, F.lit(len(steps))))
+    gaps = missing_by_column(marked, PARCEL_KEY, by=["_passed"])
+    figures = F.array(*(_step_figures(position, step) for position, step in enumerate(steps, start=1)))
+    names = ("step", "step_name", "row_count", "column_count", "null_cells")
+    return gaps.agg(figures.alias("steps")).select(F.inline("steps").alias(*names))
+
+
+def _plan_steps(parcels: DataFrame, recipe: Recipe) -> list[_Step]:
     """The steps for this snapshot. Which columns are too sparse is measured on its single-unit homes."""
-    require_columns(snapshot, [PARCEL_KEY, *HOME_COLUMNS, *REDUNDANT_COLUMNS, *recipe.fills])
-    single_units = empty_text_to_null(snapshot.filter(recipe.has_home_land_use() & recipe.is_single_unit()))
-    optional = [name for name in data_columns(snapshot, PARCEL_KEY) if name not in (*HOME_COLUMNS, *recipe.fills)]
-    sparse = sparse_columns(single_units, optional, recipe.max_missing_in_column)
+    require_columns(parcels, [PARCEL_KEY, *HOME_COLUMNS, *REDUNDANT_COLUMNS])
+    land_use, single_unit, every_row = recipe.has_home_land_use(), recipe.is_single_unit(), F.lit(True)
+
+    given = data_columns(parcels, PARCEL_KEY)
+    sparse = sparse_columns(
+        parcels.filter(land_use & single_unit), _without(given, HOME_COLUMNS), recipe.max_missing_in_column
+    )
+    dense = _without(given, sparse)
+    useful = _without(dense, REDUNDANT_COLUMNS)
+    unfilled = _without(useful, recipe.fills)
+    final = [*useful, "county"]
+
+    # Not testing the rows' density spares reading the redundant columns, the long zoning text among them.
+    complete_is_dense = len(unfilled) >= (1 - recipe.max_missing_in_row) * len(dense)
     return [
-        _Step("snapshot", reshape=empty_text_to_null),
-        _Step("land_use", keep=lambda df: recipe.has_home_land_use()),
-        _Step("single_unit", keep=lambda df: recipe.is_single_unit()),
-        _Step(
-            "sparse",
-            reshape=lambda df: df.drop(*sparse),
-            keep=lambda df: is_dense_row(df, PARCEL_KEY, recipe.max_missing_in_row),
-        ),
-        _Step("columns", reshape=lambda df: df.withColumn("county", county_number()).drop(*REDUNDANT_COLUMNS)),
-        _Step("filled", reshape=lambda df: fill_constant(df, recipe.fills)),
-        _Step("value_cap", keep=lambda df: recipe.is_within_caps()),
-        _Step("complete", keep=is_complete_row),
+        _Step("snapshot", every_row, given, given),
+        _Step("land_use", land_use, given, given),
+        _Step("single_unit", single_unit, given, given),
+        _Step("sparse", is_dense_row(parcels, dense, recipe.max_missing_in_row), dense, dense, complete_is_dense),
+        _Step("columns", every_row, final, useful),
+        _Step("filled", every_row, final, unfilled),
+        _Step("value_cap", recipe.is_within_caps(), final, unfilled),
+        _Step("complete", all_present(parcels, unfilled), final, unfilled),
     ]
 
 
-def _step_figures(position: int, name: str, column_count: int, tally: Column) -> Column:
-    return F.struct(
-        F.lit(position).alias("step"),
-        F.lit(name).alias("step_name"),
-        F.count(tally).alias("row_count"),
-        F.lit(column_count).alias("column_count"),
-        F.coalesce(F.sum(tally), F.lit(0)).alias("null_cells"),
-    )
+def _without(names: Sequence[str], unwanted: Container[str]) -> list[str]:
+    return [name for name in names if name not in unwanted]
+
+
+def _step_figures(position: int, step: _Step) -> Column:
+    def total(count: str, columns: Sequence[str]) -> Column:
+        counts = F.when((col("_passed") >= position) & col(NAME).isin(list(columns)), col(count))
+        return F.coalesce(F.sum(counts), F.lit(0))
+
+    rows, null_cells = total("row_count", ["_passed"]), total("missing", step.gappy)
+    return F.struct(F.lit(position), F.lit(step.name), rows, F.lit(len(step.columns)), null_cells)

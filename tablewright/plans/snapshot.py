@@ -15,6 +15,7 @@ from tablewright.functions.predicates import all_present, in_year
 from tablewright.operators.joins import attach, join_aggregate, join_lookups, join_membership
 from tablewright.operators.projection import nan_to_null
 from tablewright.plans.sales import ESTIMATE_ERROR, LOG_ERROR, SALE_DATE, last_sales, sale_history, sale_maxima
+from tablewright.sources.sizes import spread
 from tablewright.sources.tables import ADMITTED_PARCELS, PARCEL_KEY, PROPERTIES, SALES, read_lookups, read_table
 
 STUDY_YEAR = 2017
@@ -44,12 +45,13 @@ class PropertyRoll:
         Parcels that are unknown, not admitted or not located are left out.
         """
         admitted = join_membership(per_parcel, self.admitted, PARCEL_KEY)
-        return nan_to_null(join_lookups(join_aggregate(located(self.properties), admitted, PARCEL_KEY), self.lookups))
+        parcels = join_aggregate(spread(located(self.properties), PARCEL_KEY), admitted, PARCEL_KEY)
+        return join_lookups(parcels, self.lookups)
 
 
 def located(properties: DataFrame) -> DataFrame:
-    """The parcels that have both coordinates."""
-    return properties.filter(all_present(properties, COORDINATES))
+    """The parcels that have both coordinates, with null in place of NaN."""
+    return nan_to_null(properties.filter(all_present(properties, COORDINATES)))
 
 
 def build_snapshot(roll: PropertyRoll, sales: DataFrame, year: int = STUDY_YEAR, latest: bool = False) -> DataFrame:
@@ -70,4 +72,4 @@ def acquire_snapshot(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR,
 def build_history(properties: DataFrame, sales: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """One row per located parcel and distinct error, of any year, with the code descriptions."""
     rows = attach(sale_history(sales), located(properties), [PARCEL_KEY], "inner")
-    return nan_to_null(join_lookups(rows.select(*properties.columns, LOG_ERROR, SALE_DATE), lookups))
+    return join_lookups(rows.select(*properties.columns, LOG_ERROR, SALE_DATE), lookups)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.reshape import NAME, with_every_name
+from tablewright.operators.reshape import NAME, with_every_column
 from tablewright.operators.splitting import SPLIT, separate_splits
 from tablewright.plans.cleaning import clean_homes
 from tablewright.plans.preparation import HOME_SEED, split_and_standardize
@@ -54,5 +54,5 @@ def run_study(spark: SparkSession, data_dir: str, output_dir: str, seed: int = H
 def count_parcels(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``output_name``: its ``row_count`` and ``distinct_parcels``, which agree unless a parcel repeats."""
     keys = reduce(DataFrame.union, (df.select(F.lit(name).alias(NAME), PARCEL_KEY) for name, df in outputs.items()))
-    per_output = with_every_name(keys, list(outputs)).groupBy(F.col(NAME).alias("output_name"))
+    per_output = with_every_column(keys, list(outputs)).groupBy(F.col(NAME).alias("output_name"))
     return per_output.agg(F.count(PARCEL_KEY).alias("row_count"), F.count_distinct(PARCEL_KEY).alias("distinct_parcels"))

@@ -12,6 +12,7 @@ from tablewright.plans.study import snapshot_table
 from tablewright.queries.vocabulary import ASSESSED_VALUE, CITY
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.scratch import scratch_path
+from tablewright.sources.sizes import spread
 from tablewright.sources.tables import ADMITTED_PARCELS, PARCEL_KEY, PROPERTIES, SALES, read_lookups, read_table
 
 
@@ -36,7 +37,7 @@ def property_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the whole roll as CSV and return what the files hold."""
     export = SavedTable(spark, f"{output_dir or scratch_path(spark, 'export')}/{PROPERTIES}")
-    return export.replace(read_table(spark, data_dir, PROPERTIES), "csv").read()
+    return export.replace(spread(read_table(spark, data_dir, PROPERTIES), PARCEL_KEY), "csv").read()
 
 
 def parcel_sale_maxima(spark: SparkSession, data_dir: str) -> DataFrame:

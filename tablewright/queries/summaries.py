@@ -9,6 +9,7 @@ from tablewright.operators import describe, levels
 from tablewright.operators.reshape import NAME
 from tablewright.plans.sales import LOG_ERROR
 from tablewright.queries.vocabulary import ASSESSED_VALUE, CITY, RANK_ERROR, is_delinquent, roll_with_heating
+from tablewright.sources.sizes import spread
 from tablewright.sources.tables import LOOKUPS, PARCEL_KEY, PROPERTIES, SALES, read_table
 
 ERROR_PROBABILITIES = [0, 0.001, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 0.999, 1]
@@ -34,7 +35,7 @@ def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct values in each column, which tells categorical from continuous ones."""
     roll = read_table(spark, data_dir, PROPERTIES)
-    return levels.approximate_level_counts(roll, data_columns(roll, PARCEL_KEY))
+    return levels.approximate_level_counts(spread(roll, PARCEL_KEY), data_columns(roll, PARCEL_KEY))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of every numeric column of the roll, from a single pass."""
     roll = read_table(spark, data_dir, PROPERTIES)
-    return describe.approximate_quartiles(roll, numeric_columns(roll, PARCEL_KEY), RANK_ERROR)
+    return describe.approximate_quartiles(spread(roll, PARCEL_KEY), numeric_columns(roll, PARCEL_KEY), RANK_ERROR)
 
 
 def describe_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import col
-from tablewright.operators.projection import empty_text_to_null, nan_to_null
+from tablewright.operators.projection import nan_to_null
 from tablewright.operators.reshape import NAME, VALUE, melt
 from tablewright.sources.scratch import literal_table
 
@@ -29,8 +29,8 @@ _NARROW_TO_WIDE = ("bigint", "double", "string")
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write the table to a new folder. ``SavedTable`` replaces earlier files safely."""
-    writer = empty_text_to_null(nan_to_null(df)).write.partitionBy(*partition_by)
-    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = nan_to_null(df).write.partitionBy(*partition_by)
+    writer.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

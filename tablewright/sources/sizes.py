@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tablewright.functions.columns import col
+
 # Code tables and summaries up to this size are broadcast even where automatic broadcasts are off.
 ALWAYS_BROADCAST_BYTES = 256 * 1024
 
-# An input up to this size may lie in a single row group, which only one task can read.
-SINGLE_SPLIT_BYTES = 128 * 1024 * 1024
+# An input up to this size is likely to lie in a single row group, which only one task can read.
+SINGLE_SPLIT_BYTES = 32 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -22,8 +24,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores before costly per-row work. A large one is not shuffled."""
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal a small table out to all cores by its row key, before costly per-row work.
+
+    A large table already comes in many partitions and is not shuffled.
+    """
     if estimated_bytes(df) > SINGLE_SPLIT_BYTES:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, col(key))
