@@ -59,8 +59,9 @@ def run_job(
     accepted = inspect.signature(job).parameters
     if seed is not None and "seed" not in accepted:
         raise ValueError(f"{name} involves no randomness and takes no seed")
-    options = {"output_dir": output_dir, "seed": seed}
-    result = job(spark, data_dir, **{key: value for key, value in options.items() if key in accepted and value is not None})
+    offered = {"output_dir": output_dir, "seed": seed}
+    options = {key: value for key, value in offered.items() if key in accepted and value is not None}
+    result = job(spark, data_dir, **options)
     if output_dir:
         save_tables(output_dir, {name: result})
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -72,11 +73,11 @@ class EqualWidthBins:
         """Take the ranges from this table."""
         if bins < 1:
             raise ValueError("There must be at least one bin")
-        ranges = {
-            name: [low, high] if low < high else [low - 0.5, high + 0.5]
-            for name, (low, high) in extremes(df, columns).items()
-            if low is not None
-        }
+        ranges = {}
+        for name, (low, high) in extremes(df, columns).items():
+            if low is not None:
+                margin = 0 if low < high else max(0.5, math.ulp(low))
+                ranges[name] = [low - margin, high + margin]
         return cls(bins, ranges)
 
     def index(self, column: str) -> Column:

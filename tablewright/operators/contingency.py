@@ -17,6 +17,8 @@ ROW_LEVEL = "row_level"
 COLUMN_LEVEL = "column_level"
 MARGIN = "All"
 
+_TEST_SCHEMA = f"{NAME} string, n bigint, chi2 double, dof bigint, p_value double"
+
 
 class Contingency:
     """The counts of each of the ``variables`` (rows) against one other column (columns).
@@ -80,7 +82,7 @@ class Contingency:
         chi2 = F.when(dof == 0, 0.0).when(dof == 1, col("_yates")).otherwise(col("_pearson") + empty_cells)
         one_row_per_variable = sums.select(NAME, F.coalesce("n", F.lit(0)), chi2, dof).collect()
         tests = [(name, n, *result, p_value(chi_square_tail, *result)) for name, n, *result in one_row_per_variable]
-        return literal_table(sums.sparkSession, tests, f"{NAME} string, n bigint, chi2 double, dof bigint, p_value double")
+        return literal_table(sums.sparkSession, tests, _TEST_SCHEMA)
 
     def tested_cells(self) -> DataFrame:
         """Every cell beside the ``chi2``, ``dof`` and ``p_value`` of its variable."""

@@ -26,6 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A sum of squares that shrinks below this share when centred has lost too many digits to be trusted.
 _CANCELLATION_LIMIT = 1e-4
 
+_TASK_SCHEMA = """
+    pair bigint, n bigint, origin_x double, origin_y double, offset_x double, offset_y double,
+    sxx double, syy double, sxy double
+"""
+
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``correlation`` for every ordered pair of columns; null where either is constant."""
@@ -50,19 +55,16 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     require_columns(df, columns)
     width = len(columns)
     values = df.select([number(name) for name in columns]).toDF(*(f"c{position}" for position in range(width)))
-    per_task = values.mapInArrow(
-        _task_moments, "pair bigint, n bigint, mean_x double, mean_y double, sxx double, syy double, sxy double"
-    )
+    per_task = values.mapInArrow(_task_moments, _TASK_SCHEMA)
     every_pair = df.sparkSession.range(0, width * width, numPartitions=1).toDF("pair")
     parts = per_task.unionByName(every_pair, allowMissingColumns=True)
 
     pair = Window.partitionBy("pair")
-    for axis in ("x", "y"):
-        mean = col(f"mean_{axis}")
-        weighted = F.sum(col("n") * mean).over(pair) / F.sum("n").over(pair)
-        pooled = F.when(F.min(mean).over(pair) == F.max(mean).over(pair), mean).otherwise(weighted)
-        parts = parts.withColumn(f"pooled_{axis}", pooled)
-    dx, dy = col("mean_x") - col("pooled_x"), col("mean_y") - col("pooled_y")
+    origins = {f"common_{axis}": F.min(f"origin_{axis}").over(pair) for axis in "xy"}
+    offsets = {f"offset_{axis}": F.expr(f"origin_{axis} - common_{axis} + offset_{axis}") for axis in "xy"}
+    pooled = {f"pooled_{axis}": F.sum(F.expr(f"n * offset_{axis}")).over(pair) / F.sum("n").over(pair) for axis in "xy"}
+    parts = parts.withColumns(origins).withColumns(offsets).withColumns(pooled)
+    dx, dy = col("offset_x") - col("pooled_x"), col("offset_y") - col("pooled_y")
     names = F.lit(list(columns))
     return (
         parts.groupBy("pair")
@@ -70,8 +72,8 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             names[F.floor(col("pair") / width)].alias("x_column"),
             names[col("pair") % width].alias("y_column"),
             F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-            F.max("pooled_x").alias("mean_x"),
-            F.max("pooled_y").alias("mean_y"),
+            F.max(col("common_x") + col("pooled_x")).alias("mean_x"),
+            F.max(col("common_y") + col("pooled_y")).alias("mean_y"),
             F.sum(col("sxx") + col("n") * dx * dx).alias("sxx"),
             F.sum(col("syy") + col("n") * dy * dy).alias("syy"),
             F.sum(col("sxy") + col("n") * (dx * dy)).alias("sxy"),
@@ -81,69 +83,71 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class _Moments(NamedTuple):
-    """Square matrices whose entry [i, j] describes column i on the rows that also have column j."""
+    """Square matrices whose entry [i, j] describes column i on the rows that also have column j.
+
+    The mean is held as an ``offset`` from ``origin``, one of the column's own values. That keeps its digits
+    when the values are huge and close together, and makes every deviation of a constant exactly zero.
+    """
 
     n: np.ndarray
-    mean: np.ndarray
+    origin: np.ndarray
+    offset: np.ndarray
     squares: np.ndarray
     products: np.ndarray
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    matrices = (np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) for batch in batches if len(batch))
-    moments = map(_batch_moments, matrices)
+    moments = (_batch_moments(batch) for batch in batches if len(batch))
     first = next(moments, None)
     if first is None:
         return
-    n, mean, squares, products = reduce(_merge, moments, first)
-    seen = n > 0
-    yield pa.record_batch(
-        {
-            "pair": np.flatnonzero(seen),
-            "n": n[seen].astype(np.int64),
-            "mean_x": mean[seen],
-            "mean_y": mean.T[seen],
-            "sxx": squares[seen],
-            "syy": squares.T[seen],
-            "sxy": products[seen],
-        }
-    )
-
-
-def _batch_moments(values: np.ndarray) -> _Moments:
-    """The moments of a matrix with one row per column of the table and NaN for missing values."""
+    n, origin, offset, squares, products = reduce(_merge, moments, first)
+    matrices = {
+        "n": n.astype(np.int64),
+        "origin_x": origin,
+        "origin_y": origin.T,
+        "offset_x": offset,
+        "offset_y": offset.T,
+        "sxx": squares,
+        "syy": squares.T,
+        "sxy": products,
+    }
+    yield pa.record_batch({"pair": np.flatnonzero(n), **{name: matrix[n > 0] for name, matrix in matrices.items()}})
+
+
+def _batch_moments(batch: pa.RecordBatch) -> _Moments:
+    values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
     present = ~np.isnan(values)
     mask = present.astype(np.float64)
-    # Measuring from one of the column's own values keeps the sums small and makes a constant exactly zero.
-    origin = np.nan_to_num(np.take_along_axis(values, present.argmax(axis=1)[:, None], axis=1))
-    shifted = np.where(present, values - origin, 0.0)
+    first_values = np.nan_to_num(np.take_along_axis(values, present.argmax(axis=1)[:, None], axis=1))
+    shifted = np.where(present, values - first_values, 0.0)
 
     n, sums, raw_squares = mask @ mask.T, shifted @ mask.T, (shifted * shifted) @ mask.T
-    offset = sums / np.maximum(n, 1)
-    moments = _Moments(n, origin + offset, raw_squares - sums * offset, shifted @ shifted.T - n * (offset * offset.T))
+    origin, offset = first_values.repeat(len(values), axis=1), sums / np.maximum(n, 1)
+    squares, products = raw_squares - sums * offset, shifted @ shifted.T - n * (offset * offset.T)
 
-    doubtful = moments.squares < _CANCELLATION_LIMIT * raw_squares
+    # A pair whose shared rows lie far from the origin is measured again, from the first of those rows.
+    doubtful = squares < _CANCELLATION_LIMIT * raw_squares
     for i, j in np.argwhere(np.triu(doubtful | doubtful.T)):
-        both = present[i] & present[j]
-        (moments.mean[i, j], x), (moments.mean[j, i], y) = _centred(values[i, both]), _centred(values[j, both])
-        moments.squares[i, j], moments.squares[j, i] = x @ x, y @ y
-        moments.products[i, j] = moments.products[j, i] = x @ y
-    return moments
-
-
-def _centred(values: np.ndarray) -> tuple[float, np.ndarray]:
-    shifted = values - values[0]
-    return values[0] + shifted.mean(), shifted - shifted.mean()
+        shared = values[[i, j]][:, present[i] & present[j]]
+        from_first = shared - shared[:, :1]
+        x, y = from_first - from_first.mean(axis=1, keepdims=True)
+        both_ways = ([i, j], [j, i])
+        origin[both_ways], offset[both_ways] = shared[:, 0], from_first.mean(axis=1)
+        squares[both_ways], products[both_ways] = (x @ x, y @ y), x @ y
+    return _Moments(n, origin, offset, squares, products)
 
 
 def _merge(a: _Moments, b: _Moments) -> _Moments:
     """The pairwise update of Chan, Golub and LeVeque (1983)."""
     n = a.n + b.n
     share = b.n / np.maximum(n, 1)
-    step = b.mean - a.mean
+    origin = np.where(a.n > 0, a.origin, b.origin)
+    step = b.origin - origin + b.offset - a.offset
     return _Moments(
         n,
-        np.where(a.n > 0, a.mean + step * share, b.mean),
+        origin,
+        a.offset + step * share,
         a.squares + b.squares + step * step * (a.n * share),
         a.products + b.products + step * step.T * (a.n * share),
     )

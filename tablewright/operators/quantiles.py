@@ -60,7 +60,10 @@ def quantiles(
     wanted = probabilities if isinstance(probabilities, str) else _probabilities_sql(probabilities)
     positions = f"transform({wanted}, p -> (n - 1) * p)"
     neighbours = f"flatten(transform({positions}, i -> array(floor(i), ceil(i))))"
-    between = "value_at[floor(i)] + (value_at[ceil(i)] - value_at[floor(i)]) * (i - floor(i))"
+    lower, upper, share = "value_at[floor(i)]", "value_at[ceil(i)]", "(i - floor(i))"
+    gap = f"({upper} - {lower})"
+    # Stepping from the nearer neighbour rounds as pandas does, which matters to a value right on a fence.
+    between = f"IF({share} < 0.5, {lower} + {gap} * {share}, {upper} - {gap} * (1 - {share}))"
     found = values_at_ranks(classed_numbers(df, columns, by), columns, neighbours, by)
     return found.select(*cols(by), NAME, "n", F.expr(f"transform({positions}, i -> {between}) AS quantiles"))
 

@@ -55,4 +55,6 @@ def count_parcels(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``output_name``: its ``row_count`` and ``distinct_parcels``, which agree unless a parcel repeats."""
     keys = reduce(DataFrame.union, (df.select(F.lit(name).alias(NAME), PARCEL_KEY) for name, df in outputs.items()))
     per_output = with_every_column(keys, list(outputs)).groupBy(F.col(NAME).alias("output_name"))
-    return per_output.agg(F.count(PARCEL_KEY).alias("row_count"), F.count_distinct(PARCEL_KEY).alias("distinct_parcels"))
+    return per_output.agg(
+        F.count(PARCEL_KEY).alias("row_count"), F.count_distinct(PARCEL_KEY).alias("distinct_parcels")
+    )

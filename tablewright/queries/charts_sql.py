@@ -23,7 +23,9 @@ HISTOGRAMS = f"""
     )
     SELECT column_name, bin::INT AS bin, low + bin * (high - low) / 20 AS bin_start,
         low + (bin + 1) * (high - low) / 20 AS bin_end, row_count
-    FROM (SELECT column_name, unnest(range(20)) AS bin, unnest(histogram) AS row_count FROM {histogram_lists("cells", 20)})
+    FROM (
+        SELECT column_name, unnest(range(20)) AS bin, unnest(histogram) AS row_count FROM {histogram_lists("cells", 20)}
+    )
     JOIN ranges USING (column_name)
 """
 

@@ -77,7 +77,9 @@ def elbow_mall_customers(
     return _sweep(read_table(spark, data_dir, SHOPPERS), SHOPPER_FEATURES, output_dir, seed).curve()
 
 
-def elbow_iris(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def elbow_iris(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The inertia of the flowers for 2 to 11 clusters. Delivers the centers behind each."""
     return _sweep(read_table(spark, data_dir, FLOWERS), FLOWER_WIDTHS, output_dir, seed).curve()
 

@@ -3,7 +3,13 @@
 from tablewright.queries.study_sql import CLEAN_HOMES
 from tablewright.queries.summaries_sql import frequency_rows
 from tablewright.queries.vocabulary import HOME_MEASURES
-from tablewright.queries.vocabulary_sql import STATISTIC_COLUMNS, box_rows, histogram_lists, letter_value_rows, long_form
+from tablewright.queries.vocabulary_sql import (
+    STATISTIC_COLUMNS,
+    box_rows,
+    histogram_lists,
+    letter_value_rows,
+    long_form,
+)
 
 _HOMES = f"homes AS MATERIALIZED ({CLEAN_HOMES})"
 _CATEGORIES = ["county", "propertylandusetypeid", "buildingqualitytypeid", "heatingorsystemdesc", "error_quartile"]

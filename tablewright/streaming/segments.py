@@ -11,7 +11,9 @@ from tablewright.plans.segments import Segmenter
 from tablewright.streaming.sinks import start_appends
 
 
-def append_segments(rows: DataFrame, key: str, model_path: str, path: str, interval: str | None = None) -> StreamingQuery:
+def append_segments(
+    rows: DataFrame, key: str, model_path: str, path: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each row's key, scaled features and label to the Parquet folder at ``path``.
 
     The ``Segmenter`` saved at ``model_path`` is read once, when the stream starts.

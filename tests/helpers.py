@@ -69,7 +69,8 @@ def _plain(data_type: pa.DataType) -> str:
 
 
 def _sort_key(row: Sequence[object]) -> list[tuple]:
-    return [(0,) if value is None else (1, float(f"{value:.11g}") if isinstance(value, float) else value) for value in row]
+    rounded = (float(f"{value:.11g}") if isinstance(value, float) else value for value in row)
+    return [(0,) if value is None else (1, value) for value in rounded]
 
 
 def _close(a: object, b: object, tolerance: float) -> bool:

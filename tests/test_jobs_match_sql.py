@@ -122,3 +122,8 @@ each_job = pytest.mark.parametrize(
 @each_job
 def test_on_the_sample_tables(spark, sample_dir, job, sql):
     assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+
+
+@each_job
+def test_on_odd_tables(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
