@@ -37,7 +37,10 @@ class Contingency:
         self._counts = pin_summary(grouped.agg(F.sum("count").alias("observed")))
 
     def cells(self) -> DataFrame:
-        """Every cell, also the empty ones: ``observed``, ``expected``, ``row_total``, ``column_total`` and ``n``."""
+        """Every cell, also the empty ones: ``observed``, ``expected``, ``row_total``, ``column_total`` and ``n``.
+
+        The result has a row for each pair of levels, so it suits columns of which one has few levels.
+        """
         grid = attach(self._row_totals(), self._column_totals(), [NAME], "inner")
         counted = join_on(grid, self._occupied(), [NAME, ROW_LEVEL, COLUMN_LEVEL], "left").fillna(0, ["observed"])
         return self._with_expected(counted)

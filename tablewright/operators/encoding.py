@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewright.functions.columns import col
 from tablewright.functions.predicates import all_present
@@ -46,16 +47,15 @@ class OneHotEncoder:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add one named column per level."""
-        return df.withColumns(dict(zip(self.names, self._indicators())))
+        indicators = (indicator(col(self.column) == level) for level in self.levels)
+        return df.withColumns(dict(zip(self.names, indicators)))
 
     def transform_to_array(self, df: DataFrame) -> DataFrame:
         """Add the array ``indicators`` and ``hot_column``, the name of the one that is 1, if any.
 
         Unlike with ``transform``, the schema does not depend on the levels found.
         """
-        packed = df.withColumn("indicators", F.array(*self._indicators()).cast("array<int>"))
+        levels = F.lit(self.levels).cast(ArrayType(df.schema[self.column].dataType))
+        packed = df.withColumn("indicators", F.transform(levels, lambda level: indicator(col(self.column) == level)))
         hot = F.array_position("indicators", 1).cast("int") - 1
         return packed.withColumn("hot_column", F.get(F.lit(self.names).cast("array<string>"), hot))
-
-    def _indicators(self) -> list[Column]:
-        return [indicator(col(self.column) == level) for level in self.levels]

@@ -6,7 +6,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols
@@ -31,26 +31,34 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, matc
 
 
 def attach(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    hot_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many fact rows to the one or few dimension rows with their key.
 
-    A dimension within the broadcast limit is broadcast, and the facts are not shuffled. Beyond it,
-    both sides are shuffled, with the rows of each hot key spread over many tasks.
+    A dimension within the broadcast limit is broadcast, and the facts are not shuffled. Beyond it, both
+    sides are shuffled, with the rows of each hot key spread over many tasks. Finding those keys reads the
+    facts once more, unless ``hot_keys_from`` gives a cheaper table that has the same ones.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"attach supports inner, left and left_semi joins, not {how!r}")
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), on, how, match_nulls)
 
-    hot_keys = F.broadcast(_hot_keys(facts, on))
+    hot_keys = F.broadcast(_hot_keys(facts if hot_keys_from is None else hot_keys_from, on))
     salts = F.coalesce(col("_salts"), F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return join_on(side, hot_keys, on, "left", match_nulls=True).withColumn("_salt", salt).drop("_salts")
+
     # The input partition picks the salt: it tells equal rows apart and is the same when a task is retried.
-    salted = join_on(facts, hot_keys, on, "left", True).withColumn("_salt", F.spark_partition_id() % salts)
-    copies = join_on(dimension, hot_keys, on, "left", True).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return join_on(salted.drop("_salts"), copies.drop("_salts"), [*on, "_salt"], how, match_nulls).drop("_salt")
+    salted = with_salt(facts, F.spark_partition_id() % salts)
+    one_copy_per_salt = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, one_copy_per_salt, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
 def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:

@@ -35,6 +35,7 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 # The sample for the restarts is expected to hold between one and three times this many points.
 SAMPLE_POINTS = 2_048
+POINTS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,8 @@ def _weighted_points(df: DataFrame, features: Sequence[str]) -> Iterator[DataFra
     points = df.filter(all_present(df, features)).groupBy(axes).agg(F.count("*").cast("double").alias("weight"))
     points.persist()
     try:
-        yield points
+        # Spark does not merge the small partitions of a cached table, and each would cost a task per iteration.
+        yield points.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, points.count() // POINTS_PER_TASK))
     finally:
         points.unpersist()
 

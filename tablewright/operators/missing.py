@@ -27,6 +27,7 @@ from tablewright.operators.projection import nan_to_null, select_columns
 from tablewright.operators.quantiles import fit_quantiles
 from tablewright.operators.ranking import sort_rows
 from tablewright.operators.reshape import NAME
+from tablewright.sources.scratch import pin
 
 
 def missing_by_column(df: DataFrame, key: str | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -73,17 +74,16 @@ def missing_flags(df: DataFrame, key: str) -> DataFrame:
 def missing_distribution(df: DataFrame, key: str | None = None) -> DataFrame:
     """How many rows (``num_rows``) miss each number and percentage of the columns."""
     names = data_columns(df, key)
-    counts = df.groupBy(missing_count(df, names).alias("num_cols_missing")).agg(F.count("*").alias("num_rows"))
-    share = percent(col("num_cols_missing"), F.lit(len(names)))
-    return counts.select("num_cols_missing", share.alias("pct_cols_missing"), "num_rows")
+    return _rows_per_gap_count(df.select(missing_count(df, names).alias("num_cols_missing")), len(names))
 
 
 def missing_by_row(df: DataFrame, key: str) -> DataFrame:
-    """Each row's entry of ``missing_distribution``, the most complete rows first."""
-    rows = df.select(col(key), missing_count(df, data_columns(df, key)).alias("num_cols_missing"))
+    """Each row's entry of ``missing_distribution``, the most complete rows first. The table is read once."""
+    names = data_columns(df, key)
+    rows = pin(df.select(col(key), missing_count(df, names).alias("num_cols_missing")))
     # The distribution has at most one row more than the table has columns.
-    profiled = join_on(rows, F.broadcast(missing_distribution(df, key)), ["num_cols_missing"], "left")
-    return sort_rows(profiled, ["num_cols_missing"], key)
+    distribution = F.broadcast(_rows_per_gap_count(rows, len(names)))
+    return sort_rows(join_on(rows, distribution, ["num_cols_missing"], "left"), ["num_cols_missing"], key)
 
 
 def row_completeness(df: DataFrame, key: str) -> DataFrame:
@@ -154,6 +154,11 @@ class MedianFill:
         return fill_constant(df, self.medians)
 
 
+def _rows_per_gap_count(rows: DataFrame, column_count: int) -> DataFrame:
+    share = percent(col("num_cols_missing"), F.lit(column_count))
+    return rows.groupBy("num_cols_missing").agg(share.alias("pct_cols_missing"), F.count("*").alias("num_rows"))
+
+
 def _row_and_value_counts(df: DataFrame, names: Sequence[str]) -> list[Column]:
     present = ", ".join(f"count({present_sql(df, name)})" for name in names)
     return [F.count("*").alias("row_count"), F.expr(f"array({present}) AS _present")]

@@ -1,15 +1,7 @@
-"""Exact quantiles without sorting the data, and sketched ones for when a single pass must do.
+"""Exact quantiles, and sketched ones for when a single pass must do.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here the values stay where
-they are, and only counts are shuffled:
-
-1. Count the values in narrow bands of magnitude. Running totals show which bands hold a wanted rank.
-2. While such a span still holds many values, count them again in finer slots, and keep the slots
-   that hold a wanted rank.
-3. Count the distinct values of the remaining spans, and read off the wanted ranks.
-
-That takes two scans up to some millions of values per group, and one more for each factor of 4096.
-A span of one repeated value is finished at once, however many rows it has. Pin a costly input first.
+Spark's own ``percentile`` gathers all distinct values of a group in one task. These exact quantiles
+look up just the two neighbouring values instead, which takes a few scans. Pin a costly input first.
 """
 
 from __future__ import annotations
@@ -20,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols, double_sql, quoted
-from tablewright.operators.joins import attach
+from tablewright.functions.columns import cols, double_sql
+from tablewright.operators.order_statistics import values_at_ranks
 from tablewright.operators.reshape import (
     NAME,
     PLACE,
@@ -31,22 +23,21 @@ from tablewright.operators.reshape import (
     name_of_place,
     with_every_column,
 )
-from tablewright.sources.scratch import pin_summary
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-BANDS_PER_DOUBLING = 128
-SLOTS_PER_SPAN = 4096
-# The distinct values of a span are sorted in one task once it holds at most this many rows.
-SORTABLE_ROWS = 100_000
 # One task merges the sketches of a column, so the input is read by at most this many tasks.
 MAX_SKETCHES = 10_000
 MIN_RANK_ERROR = 0.0002
 
-# The band never falls as the value rises. Adding 1080 makes the exponent of the smallest double positive.
-_BAND = f"coalesce(bigint(sign({VALUE}) * (log2(abs(double({VALUE}))) + 1080) * {BANDS_PER_DOUBLING}), 0) AS _band"
-_SPAN_IDENTITY = ("_band", "n", "_start", "_first_wanted", "_last_wanted")
-_SPAN_EXTENT = ("count(*) AS _size", f"min({VALUE}) AS _low", f"max({VALUE}) AS _high")
+# The value at the fractional position i. Stepping from the nearer neighbour gives the same last digit as
+# pandas, which matters to a value right on a fence.
+_INTERPOLATED = """
+    CASE WHEN i - floor(i) < 0.5
+        THEN value_at[floor(i)] + (value_at[ceil(i)] - value_at[floor(i)]) * (i - floor(i))
+        ELSE value_at[ceil(i)] - (value_at[ceil(i)] - value_at[floor(i)]) * (ceil(i) - i)
+    END
+"""
 
 
 def quantiles(
@@ -60,12 +51,8 @@ def quantiles(
     wanted = probabilities if isinstance(probabilities, str) else _probabilities_sql(probabilities)
     positions = f"transform({wanted}, p -> (n - 1) * p)"
     neighbours = f"flatten(transform({positions}, i -> array(floor(i), ceil(i))))"
-    lower, upper, share = "value_at[floor(i)]", "value_at[ceil(i)]", "(i - floor(i))"
-    gap = f"({upper} - {lower})"
-    # Stepping from the nearer neighbour rounds as pandas does, which matters to a value right on a fence.
-    between = f"IF({share} < 0.5, {lower} + {gap} * {share}, {upper} - {gap} * (1 - {share}))"
     found = values_at_ranks(classed_numbers(df, columns, by), columns, neighbours, by)
-    return found.select(*cols(by), NAME, "n", F.expr(f"transform({positions}, i -> {between}) AS quantiles"))
+    return found.select(*cols(by), NAME, "n", F.expr(f"transform({positions}, i -> {_INTERPOLATED}) AS quantiles"))
 
 
 def sketched_quantiles(
@@ -104,65 +91,6 @@ def fit_quantiles(
     return {name: found.get(name) or [None] * len(probabilities) for name in columns}
 
 
-def values_at_ranks(df: DataFrame, columns: Sequence[str], ranks: str, by: Sequence[str] = ()) -> DataFrame:
-    """Find the values at given zero-based ranks of each class and column. Null is a class, but not a value.
-
-    The columns hold doubles without NaN, or all hold integers. ``ranks`` is SQL for an array that depends
-    on ``n``, the number of values. Gives the ``by`` columns, ``column_name``, ``n`` and the map ``value_at``.
-    """
-    keys = [*by, PLACE]
-    ranks_in_span = f"filter(array_distinct({ranks}), r -> r >= _start AND r < _start + _size)"
-
-    bands = _banded(df, columns, range(len(columns)), by).groupBy(*cols(keys), "_band").agg(*map(F.expr, _SPAN_EXTENT))
-    n = f"sum(_size) OVER (PARTITION BY {_listed(keys)})"
-    parts = bands.selectExpr("*", f"{n} AS n", "0L AS _start", "0L AS _first_wanted", f"{n} AS _last_wanted")
-    while True:
-        spans = pin_summary(_spans_with_ranks(parts, keys, ranks_in_span))
-        largest = _largest_open_spans(spans)
-        parts = _subdivide(spans, _banded(df, columns, list(largest), by), keys) if largest else spans
-        if max(largest.values(), default=0) <= SORTABLE_ROWS:
-            break
-
-    value_at = f"map_from_entries(flatten(collect_list(transform({ranks_in_span}, r -> struct(r, _low))))) AS value_at"
-    single_values = _spans_with_ranks(parts.repartition(*cols(keys)), keys, ranks_in_span)
-    return single_values.groupBy(*cols(keys), "n").agg(name_of_place(columns), F.expr(value_at)).drop(PLACE)
-
-
-def _banded(df: DataFrame, columns: Sequence[str], places: Sequence[int], by: Sequence[str]) -> DataFrame:
-    """The present values of the columns at these places, in long form, each with its ``_band``."""
-    stacked = ", ".join(f"{place}, {quoted(columns[place])}" for place in places)
-    long = df.selectExpr(*map(quoted, by), f"stack({len(places)}, {stacked}) AS ({PLACE}, {VALUE})")
-    return long.filter(F.isnotnull(VALUE)).selectExpr("*", _BAND)
-
-
-def _largest_open_spans(spans: DataFrame) -> dict[int, int]:
-    """By column place, the rows in the largest span that holds several values. Other columns are done."""
-    sizes = spans.filter("_low < _high").select(PLACE, "_size")
-    return dict(sorted((sizes if spans.isLocal() else sizes.groupBy(PLACE).max("_size")).collect()))
-
-
-def _subdivide(spans: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut large spans into slots of equal width and small ones into their distinct values."""
-    candidates = attach(values, spans.filter("_low < _high"), [*keys, "_band"], "inner", match_nulls=True)
-    members = candidates.filter(f"{VALUE} BETWEEN _low AND _high")
-    slot = f"IF(_size <= {SORTABLE_ROWS}, {VALUE}, floor(({VALUE} - _low) / (_high - _low) * {SLOTS_PER_SPAN}))"
-    slots = members.groupBy(*cols(keys), *_SPAN_IDENTITY, F.expr(f"{slot} AS _slot"))
-    return slots.agg(*map(F.expr, _SPAN_EXTENT)).drop("_slot").unionByName(spans.filter("_low = _high"))
-
-
-def _spans_with_ranks(parts: DataFrame, keys: Sequence[str], ranks_in_span: str) -> DataFrame:
-    """Turn the parts that hold a wanted rank into spans of their own. ``_start`` is a span's first rank."""
-    start = f"_start + sum(_size) OVER (PARTITION BY {_listed(keys)}, _start ORDER BY _low) - _size"
-    # The plain comparisons rule out nearly all parts before their ranks are listed.
-    wanted = f"_start <= _last_wanted AND _start + _size > _first_wanted AND array_size({ranks_in_span}) > 0"
-    bounds = {"_first_wanted": F.array_min(F.expr(ranks_in_span)), "_last_wanted": F.array_max(F.expr(ranks_in_span))}
-    return parts.withColumn("_start", F.expr(start)).filter(wanted).withColumns(bounds)
-
-
-def _listed(names: Sequence[str]) -> str:
-    return ", ".join(map(quoted, names))
-
-
 def _probabilities_sql(probabilities: Sequence[float]) -> str:
     if not probabilities or not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Give at least one probability, each between 0 and 1")

@@ -1,4 +1,4 @@
-"""Wide to long form.
+"""Between wide and long form.
 
 Most summaries melt their columns first. The column is then just one more group key, so the
 number of Spark jobs does not grow with the number of columns.
@@ -27,6 +27,12 @@ def melt(
     return nan_to_null(df, [*ids, *columns]).unpivot(cols(ids), cols(columns), name, value)
 
 
+def to_matrix(long: DataFrame, row: str, column: str, value: str) -> DataFrame:
+    """Lay a crosstab or correlation table out for reading, with one column per level of ``column``."""
+    cells = long.select(col(row), col(column).alias("_column"), col(value).alias("_cell"))
+    return cells.groupBy(col(row)).pivot("_column").agg(F.max("_cell")).orderBy(col(row))
+
+
 def classed_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The class columns ``by`` and the listed columns as doubles. Rows without a class are left out."""
     require_columns(df, columns)

@@ -17,8 +17,8 @@ from tablewright.functions.columns import col, cols, double_sql
 from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import random_draw, unit_interval
 from tablewright.operators.joins import attach
+from tablewright.operators.order_statistics import values_at_ranks
 from tablewright.operators.projection import drop_columns, nan_to_null, select_columns
-from tablewright.operators.quantiles import values_at_ranks
 from tablewright.sources.scratch import pin_summary
 
 SPLIT = "split"

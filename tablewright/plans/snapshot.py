@@ -71,5 +71,5 @@ def acquire_snapshot(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR,
 
 def build_history(properties: DataFrame, sales: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """One row per located parcel and distinct error, of any year, with the code descriptions."""
-    rows = attach(sale_history(sales), located(properties), [PARCEL_KEY], "inner")
+    rows = attach(sale_history(sales), located(properties), [PARCEL_KEY], "inner", hot_keys_from=sales)
     return join_lookups(rows.select(*properties.columns, LOG_ERROR, SALE_DATE), lookups)

@@ -38,7 +38,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
-        draft = self._entry(self.new_name(".draft"))
+        draft = self._entry(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -46,6 +46,7 @@ class Folder:
             stream.close()
         if self._files.exists(self._entry(name)) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.child(name)} was written by someone else")
+        self._made_here.add(name)
 
     def new_name(self, prefix: str) -> str:
         """A name for a new entry, which nothing else uses."""
@@ -54,7 +55,7 @@ class Folder:
         return name
 
     def discard(self, name: str) -> None:
-        """Remove an entry if this object named it with ``new_name``. Any other entry is left alone."""
+        """Remove an entry if it was made through this object. Any other entry is left alone."""
         if name in self._made_here:
             self._made_here.remove(name)
             self._files.delete(self._entry(name), True)

@@ -23,6 +23,8 @@ from tablewright.sources.files import Folder
 
 # Upserts write only the changed rows. After this many, the next one rewrites the table in one piece.
 MAX_PENDING_UPSERTS = 8
+# A long-running writer keeps this many of its own versions for the readers that are still using them.
+KEPT_VERSIONS = 10
 
 _REMOVED = "_removed"
 
@@ -37,6 +39,10 @@ class _Manifest:
     key: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.number:010d}.json"
+
     @property
     def folders(self) -> set[str]:
         return {self.base, *self.upserts}
@@ -49,7 +55,7 @@ class SavedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._versions = Folder(spark, self._folder.child("_versions"))
-        self._superseded: set[str] = set()
+        self._own_versions: list[_Manifest] = []
 
     @property
     def path(self) -> str:
@@ -83,7 +89,7 @@ class SavedTable:
         current = self._current()
         number = current.number + 1 if current else 1
         base = self._write(df, f"v{number}", file_format, partition_by)
-        self._commit(_Manifest(number, df.schema.jsonValue(), file_format, base, batch_id=batch_id), current)
+        self._commit(_Manifest(number, df.schema.jsonValue(), file_format, base, batch_id=batch_id))
         return self
 
     def upsert(self, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> SavedTable:
@@ -103,7 +109,7 @@ class SavedTable:
         number = current.number + 1
         upserts = [*current.upserts, self._write(changes, f"v{number}-changes", current.file_format)]
         updated = _Manifest(number, current.schema, current.file_format, current.base, upserts, list(key))
-        self._commit(updated, current)
+        self._commit(updated)
         if len(upserts) > MAX_PENDING_UPSERTS:
             self.replace(self._rows(updated), current.file_format)
         return self
@@ -112,12 +118,14 @@ class SavedTable:
         names = [name for name in self._versions.names() if name.endswith(".json")]
         return _Manifest(**json.loads(self._versions.read_text(names[-1]))) if names else None
 
-    def _commit(self, manifest: _Manifest, previous: _Manifest | None) -> None:
-        """Publish a version. The previous one stays for its readers; older ones written by this object go."""
-        self._versions.write_text(f"{manifest.number:010d}.json", json.dumps(asdict(manifest)))
-        for name in self._superseded:
-            self._folder.discard(name)
-        self._superseded = previous.folders - manifest.folders if previous else set()
+    def _commit(self, manifest: _Manifest) -> None:
+        self._versions.write_text(manifest.file_name, json.dumps(asdict(manifest)))
+        self._own_versions.append(manifest)
+        if len(self._own_versions) > KEPT_VERSIONS:
+            oldest = self._own_versions.pop(0)
+            self._versions.discard(oldest.file_name)
+            for name in oldest.folders - self._own_versions[0].folders:
+                self._folder.discard(name)
 
     def _write(self, df: DataFrame, prefix: str, file_format: str, partition_by: Sequence[str] = ()) -> str:
         name = self._folder.new_name(prefix)

@@ -12,11 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.sources.files import Folder
+from tablewright.sources.sizes import estimated_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A summary of at most this many rows is held in the query plan instead of in files.
 INLINE_SUMMARY_ROWS = 10_000
+# A summary of less input than this may be computed a second time if it turns out not to be small.
+CHEAP_INPUT_BYTES = 1024**3
 
 _own_folders: dict[str, str] = {}
 
@@ -51,10 +54,12 @@ def pin(df: DataFrame) -> DataFrame:
 
 def pin_summary(summary: DataFrame) -> DataFrame:
     """Like ``pin``, for a table with a few rows per group, which is usually too small to be worth a file."""
-    head = summary.limit(INLINE_SUMMARY_ROWS + 1).toArrow()
-    if head.num_rows > INLINE_SUMMARY_ROWS:
-        return pin(summary)
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    costly = estimated_bytes(summary) > CHEAP_INPUT_BYTES
+    rows = pin(summary) if costly else summary
+    head = rows.limit(INLINE_SUMMARY_ROWS + 1).toArrow()
+    if head.num_rows <= INLINE_SUMMARY_ROWS:
+        return summary.sparkSession.createDataFrame(head, rows.schema)
+    return rows if costly else pin(summary)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tablewright.operators import joins, quantiles
+from tablewright.operators import joins, order_statistics, quantiles
 from tablewright.operators.describe import describe, merge_moments, moments, rate_by_class
 from tablewright.operators.ranking import centred_rank, head_rows, number_rows, running_totals
 from tablewright.sources import scratch
@@ -47,9 +47,9 @@ def test_describe_keeps_classes_without_values_and_drops_rows_without_a_class(ta
     assert sorted(describe(df, ["x"], ["kind"]).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("sortable_rows", [quantiles.SORTABLE_ROWS, 3])
+@pytest.mark.parametrize("sortable_rows", [order_statistics.SORTABLE_ROWS, 3])
 def test_quantiles_are_exact_on_hard_distributions(spark, monkeypatch, sortable_rows):
-    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", sortable_rows)
+    monkeypatch.setattr(order_statistics, "SORTABLE_ROWS", sortable_rows)
     df = spark.createDataFrame(pd.DataFrame(HARD_COLUMNS))
     found = quantiles.fit_quantiles(df, df.columns, PROBABILITIES)
     for name, values in HARD_COLUMNS.items():
@@ -58,7 +58,7 @@ def test_quantiles_are_exact_on_hard_distributions(spark, monkeypatch, sortable_
 
 def test_quantiles_of_more_groups_than_can_be_inlined_or_broadcast(table, monkeypatch):
     monkeypatch.setattr(scratch, "INLINE_SUMMARY_ROWS", 5)
-    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 50)
+    monkeypatch.setattr(order_statistics, "SORTABLE_ROWS", 50)
     monkeypatch.setattr(joins, "fits_broadcast", lambda df: False)
     rows = pd.DataFrame({"kind": np.maximum(np.arange(3000) % 60, 20), "x": HARD_COLUMNS["far_from_zero"]})
     found = quantiles.quantiles(table("kind bigint, x double", rows.itertuples(index=False)), ["x"], [0.5], ["kind"])
@@ -66,9 +66,9 @@ def test_quantiles_of_more_groups_than_can_be_inlined_or_broadcast(table, monkey
 
 
 def test_ranks_tell_apart_integers_that_doubles_cannot(table, monkeypatch):
-    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 3)
+    monkeypatch.setattr(order_statistics, "SORTABLE_ROWS", 3)
     values = [-(2**63), *range(2**63 - 20, 2**63)]
-    found = quantiles.values_at_ranks(table("x bigint", zip(values)), ["x"], "array(0L, 7L, n - 1)").first()
+    found = order_statistics.values_at_ranks(table("x bigint", zip(values)), ["x"], "array(0L, 7L, n - 1)").first()
     assert found.value_at == {0: values[0], 7: values[7], 20: values[20]}
 
 

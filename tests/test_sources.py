@@ -147,6 +147,7 @@ def test_partitioned_tables_keep_their_column_order_even_when_empty(keyed, saved
 @pytest.mark.parametrize("max_pending", [saved.MAX_PENDING_UPSERTS, 1])
 def test_upserts_insert_overwrite_and_remove(keyed, saved_table, monkeypatch, max_pending):
     monkeypatch.setattr(saved, "MAX_PENDING_UPSERTS", max_pending)
+    monkeypatch.setattr(saved, "KEPT_VERSIONS", 1)
     expected = {}
     for batch in ({1: "a", None: "b", 2: "gone"}, {None: "c", 3: None}, {1: "gone", 4: "d"}, {1: "back", 4: "gone"}):
         saved_table.upsert(keyed(batch.items()), ["key"], remove=F.col("text") == "gone")
@@ -159,7 +160,8 @@ def test_an_upsert_with_other_columns_is_refused(keyed, column, saved_table):
         saved_table.replace(keyed([])).upsert(column([1.0]), ["id"])
 
 
-def test_a_writer_removes_only_its_own_old_versions(spark, keyed, tmp_path):
+def test_a_writer_removes_only_its_own_old_versions(spark, keyed, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "KEPT_VERSIONS", 2)
     (tmp_path / "notes.txt").write_text("not the table's")
     SavedTable(spark, str(tmp_path)).replace(keyed([(1, "by an earlier run")]))
     writer = SavedTable(spark, str(tmp_path))

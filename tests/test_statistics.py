@@ -11,6 +11,7 @@ from tablewright.operators import levels
 from tablewright.operators.contingency import Contingency
 from tablewright.operators.correlation import correlation_matrix, pair_regression
 from tablewright.operators.rank_tests import mann_whitney, spearman
+from tablewright.operators.reshape import to_matrix
 from tablewright.sources import scratch
 from tests import brute_force
 from tests.helpers import NAN, assert_rows
@@ -83,9 +84,10 @@ def test_chi_square_accounts_for_empty_cells(counted, counts):
 @pytest.mark.parametrize("inline_rows", [scratch.INLINE_SUMMARY_ROWS, 1])
 def test_crosstab_has_empty_cells_and_margins(counted, monkeypatch, inline_rows):
     monkeypatch.setattr(scratch, "INLINE_SUMMARY_ROWS", inline_rows)
-    counts = {(a, b): count for _, a, b, count in counted([[2, 0], [1, 3]]).crosstab().collect()}
-    names = ("0", "1", "All")
-    assert len(counts) == 9 and [[counts[a, b] for b in names] for a in names] == [[2, 0, 2], [1, 3, 4], [3, 3, 6]]
+    crosstab = counted([[2, 0], [1, 3]]).crosstab()
+    matrix = to_matrix(crosstab, "row_level", "column_level", "row_count")
+    assert crosstab.count() == 9 and matrix.columns == ["row_level", "0", "1", "All"]
+    assert matrix.collect() == [("0", 2, 0, 2), ("1", 1, 3, 4), ("All", 3, 3, 6)]
 
 
 def test_rank_sum_with_ties(two_sides):
