@@ -81,7 +81,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = parser.parse_args(arguments)
 
     if chosen.command == "list":
-        for name, job in available_jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in available_jobs().items()))
     else:
         run_job(build_session(), chosen.job, chosen.data, chosen.output, chosen.seed)

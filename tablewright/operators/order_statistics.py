@@ -8,6 +8,7 @@ The values stay where they are, and only counts are shuffled:
 3. Count the distinct values of the remaining spans, and read off the wanted ranks.
 
 That takes two scans up to some millions of values per group, and one more for each factor of 4096.
+The running totals are bounded however large a group is: all doubles fit in about half a million bands.
 
 A span is one row: the ``_size`` values from ``_low`` to ``_high``, the first of which has the rank
 ``_start``, and the wanted ``_ranks`` among them. It is open while it holds different values. A span of

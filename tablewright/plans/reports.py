@@ -162,7 +162,7 @@ class FlagsAgainstTarget(Report):
             self.mann_whitney.select(NAME, "u", col("p_two_sided").alias("u_p")),
         )
 
-    @cached_property
+    @property
     def tests(self) -> DataFrame:
         """Both tests of each flag in the common layout of ``BivariateReport.tests``."""
         independence = _test_rows(self.chi_square, "chi_square", col("n"), "chi2", "p_value", col("dof"))
@@ -205,7 +205,7 @@ class MeasuresAgainstTarget(Report):
         """The class statistics beside the measure's rank correlation."""
         return _beside(self.class_statistics, self.spearman.drop("n"))
 
-    @cached_property
+    @property
     def tests(self) -> DataFrame:
         """The rank correlations in the common layout of ``BivariateReport.tests``."""
         return _test_rows(self.spearman, "spearman", col("n"), "rho", "p_value")

@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # The JVM only interprets larger methods, so Spark should split the code of very wide stages instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A report runs more distinct stages than the default of 100 would keep compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for each column expression is slow on wide tables.
