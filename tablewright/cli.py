@@ -1,10 +1,12 @@
-"""Run the ready-made jobs from the command line."""
+"""The command line: fetch source tables and run the ready-made jobs."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,9 @@ from tablewright.queries import (
     summaries,
 )
 from tablewright.session import build_session
+from tablewright.sources.database import Database
 from tablewright.sources.saved import save_tables
+from tablewright.sources.tables import SCHEMAS, extract_table
 
 _TOPICS = (
     acquisition,
@@ -70,17 +74,30 @@ def run_job(
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Entry point of ``python -m tablewright``."""
+    chosen = _parser().parse_args(arguments)
+    if chosen.command == "list":
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in available_jobs().items()))
+    elif chosen.command == "run":
+        run_job(build_session(), chosen.job, chosen.data, chosen.output, chosen.seed)
+    else:
+        database = Database(**json.loads(chosen.connection.read_text()))
+        extract_table(build_session(), database, chosen.data, chosen.table, chosen.source)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description="Prepare, explore and segment large tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
+
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=available_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder that holds the source tables")
     run.add_argument("--output", help="folder to save the results in; without it the first rows are printed")
     run.add_argument("--seed", type=int, help="seed of a job that splits, samples or clusters")
-    chosen = parser.parse_args(arguments)
 
-    if chosen.command == "list":
-        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in available_jobs().items()))
-    else:
-        run_job(build_session(), chosen.job, chosen.data, chosen.output, chosen.seed)
+    extract = commands.add_parser("extract", help="copy a source table from a SQL database into a data folder")
+    extract.add_argument("table", choices=SCHEMAS, metavar="table")
+    extract.add_argument("--data", required=True, help="folder to copy the table into")
+    extract.add_argument("--connection", required=True, type=Path, help="JSON file with the JDBC url and its options")
+    extract.add_argument("--source", help="the table's name in the database, if it differs")
+    return parser

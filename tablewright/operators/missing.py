@@ -89,8 +89,8 @@ def missing_by_row(df: DataFrame, key: str) -> DataFrame:
 def row_completeness(df: DataFrame, key: str) -> DataFrame:
     """Per row: the table's ``column_count``, how many are ``present``, and the ``missing_columns`` by name."""
     names = data_columns(df, key)
-    absent = F.array(*(F.when(is_missing(df, name), name) for name in names)).cast("array<string>")
-    listed = df.select(col(key), F.array_compact(absent).alias("missing_columns"))
+    absent = F.array(*(F.when(is_missing(df, name), name).otherwise("") for name in names)).cast("array<string>")
+    listed = df.select(col(key), F.array_remove(absent, "").alias("missing_columns"))
     present = len(names) - F.array_size("missing_columns")
     return listed.select(col(key), F.lit(len(names)).alias("column_count"), present.alias("present"), "missing_columns")
 

@@ -17,7 +17,7 @@ one repeated value is finished at once, however many rows it has.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,31 +38,32 @@ _EXTENT = ("count(*) AS _size", f"min({VALUE}) AS _low", f"max({VALUE}) AS _high
 _IS_OPEN = "_low < _high"
 
 
-def values_at_ranks(df: DataFrame, columns: Sequence[str], ranks: str, by: Sequence[str] = ()) -> DataFrame:
+def values_at_ranks(df: DataFrame, columns: Mapping[str, str], ranks: str, by: Sequence[str] = ()) -> DataFrame:
     """The values at given zero-based ranks of each class and column. Null is a class, but not a value.
 
-    The columns hold doubles without NaN, or all hold integers, and are the same in every scan. ``ranks`` is
-    SQL for an array that depends on ``n``, the number of values. Gives the ``by`` columns, ``column_name``,
-    ``n`` and the map ``value_at``.
+    ``columns`` maps each name to SQL for its values: doubles without NaN, or integers in all columns, that
+    are the same in every scan. ``ranks`` is SQL for an array that depends on ``n``, the number of values.
+    Gives the ``by`` columns, ``column_name``, ``n`` and the map ``value_at``.
     """
-    keys = [*by, PLACE]
-    parts = _bands(_banded_values(df, columns, range(len(columns)), by), keys, ranks)
+    keys, unfinished = [*by, PLACE], dict(enumerate(columns.values()))
+    parts = _bands(_banded_values(df, unfinished, by), keys, ranks)
     while True:
         spans = pin_summary(_wanted_spans(parts, keys))
         largest = _largest_open_spans(spans)
-        parts = _subdivide(spans, _banded_values(df, columns, list(largest), by), keys) if largest else spans
+        unfinished = {place: unfinished[place] for place in largest}
+        parts = _subdivide(spans, _banded_values(df, unfinished, by), keys) if unfinished else spans
         if max(largest.values(), default=0) <= SORTABLE_ROWS:
             break
 
     single_values = _wanted_spans(parts.repartition(*cols(keys)), keys)
     value_at = F.expr("map_from_entries(flatten(collect_list(transform(_ranks, r -> struct(r, _low))))) AS value_at")
-    return single_values.groupBy(*cols(keys), "n").agg(name_of_place(columns), value_at).drop(PLACE)
+    return single_values.groupBy(*cols(keys), "n").agg(name_of_place(list(columns)), value_at).drop(PLACE)
 
 
-def _banded_values(df: DataFrame, columns: Sequence[str], places: Sequence[int], by: Sequence[str]) -> DataFrame:
-    """The present values of the columns at these places, in long form, each with its ``_band``."""
-    stacked = ", ".join(f"{place}, {quoted(columns[place])}" for place in places)
-    long = df.selectExpr(*map(quoted, by), f"stack({len(places)}, {stacked}) AS ({PLACE}, {VALUE})")
+def _banded_values(df: DataFrame, by_place: Mapping[int, str], by: Sequence[str]) -> DataFrame:
+    """The present values of these columns in long form, each with its ``_band``."""
+    stacked = ", ".join(f"{place}, {values}" for place, values in by_place.items())
+    long = df.selectExpr(*map(quoted, by), f"stack({len(by_place)}, {stacked}) AS ({PLACE}, {VALUE})")
     return long.filter(F.isnotnull(VALUE)).selectExpr("*", _BAND)
 
 

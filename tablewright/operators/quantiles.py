@@ -12,17 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import cols, double_sql
+from tablewright.functions.columns import cols, double_sql, number_sql, require_columns
+from tablewright.functions.predicates import all_present
 from tablewright.operators.order_statistics import values_at_ranks
-from tablewright.operators.reshape import (
-    NAME,
-    PLACE,
-    VALUE,
-    classed_numbers,
-    melt_numbers,
-    name_of_place,
-    with_every_column,
-)
+from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place, with_every_column
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -48,10 +41,12 @@ def quantiles(
     Gives the ``by`` columns, ``column_name``, ``n`` and the array ``quantiles`` for each class and column
     that has values. ``probabilities`` may be SQL for an array that depends on ``n``.
     """
+    require_columns(df, columns)
+    numbers = {name: number_sql(name) for name in columns}
     wanted = probabilities if isinstance(probabilities, str) else _probabilities_sql(probabilities)
     positions = f"transform({wanted}, p -> (n - 1) * p)"
     neighbours = f"flatten(transform({positions}, i -> array(floor(i), ceil(i))))"
-    found = values_at_ranks(classed_numbers(df, columns, by), columns, neighbours, by)
+    found = values_at_ranks(df.filter(all_present(df, by)), numbers, neighbours, by)
     return found.select(*cols(by), NAME, "n", F.expr(f"transform({positions}, i -> {_INTERPOLATED}) AS quantiles"))
 
 

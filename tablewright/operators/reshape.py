@@ -33,21 +33,15 @@ def to_matrix(long: DataFrame, row: str, column: str, value: str) -> DataFrame:
     return cells.groupBy(col(row)).pivot("_column").agg(F.max("_cell")).orderBy(col(row))
 
 
-def classed_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The class columns ``by`` and the listed columns as doubles. Rows without a class are left out."""
-    require_columns(df, columns)
-    classed = df.filter(all_present(df, by)) if by else df
-    return classed.selectExpr(*map(quoted, by), *(f"{number_sql(name)} AS {quoted(name)}" for name in columns))
-
-
 def melt_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``classed_numbers`` in long form, for a summary per class and column.
+    """Melt columns as doubles, for a summary per class and column. Rows without a class are left out.
 
     Each value is marked by its column's ``_place`` in the list, which is much cheaper to group by than a
     name. ``name_of_place`` restores the names in the summary.
     """
-    values = f"posexplode(array({', '.join(map(quoted, columns))})) AS ({PLACE}, {VALUE})"
-    return classed_numbers(df, columns, by).selectExpr(*map(quoted, by), values)
+    require_columns(df, columns)
+    values = f"posexplode(array({', '.join(map(number_sql, columns))})) AS ({PLACE}, {VALUE})"
+    return df.filter(all_present(df, by)).selectExpr(*map(quoted, by), values)
 
 
 def name_of_place(columns: Sequence[str]) -> Column:

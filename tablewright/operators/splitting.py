@@ -113,7 +113,7 @@ def sample_by_class(df: DataFrame, key: str, by: Sequence[str], size: int, seed:
 
 def _with_cutting_draws(rows: DataFrame, by: Sequence[str], ranks: dict[str, str]) -> DataFrame:
     """Give each row its ``_class_size`` and the draws that stand at the named ranks of its class."""
-    found = values_at_ranks(rows, ["_draw"], f"array({', '.join(ranks.values())})", by)
+    found = values_at_ranks(rows, {"draw": "_draw"}, f"array({', '.join(ranks.values())})", by)
     draws = [F.expr(f"value_at[{rank}] AS {name}") for name, rank in ranks.items()]
     cuts = found.select(*cols(by), col("n").alias("_class_size"), *draws)
     if by:

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tablewright.functions.columns import col
+from tablewright.sources.database import Database
 
 PROPERTIES = "properties_2017"
 SALES = "predictions_2017"
@@ -63,6 +67,19 @@ def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {code: read_table(spark, data_dir, name) for name, (code, _) in LOOKUPS.items()}
 
 
+def extract_table(
+    spark: SparkSession, database: Database, data_dir: str, name: str, name_in_database: str | None = None
+) -> None:
+    """Copy a source table from a database into a data folder, with its declared columns and types.
+
+    Jobs read their tables many times, which files bear better than a database. The copy must not exist yet.
+    """
+    schema = StructType.fromDDL(SCHEMAS[name])
+    rows = database.read_table(spark, name_in_database or name, split_column=schema.names[0])
+    declared = rows.select([col(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    declared.write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a source table as a stream in which each Parquet file is a delivery."""
     # As a pattern, the path may match a single file as well as a folder of files.

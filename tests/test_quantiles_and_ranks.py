@@ -47,6 +47,10 @@ def test_describe_keeps_classes_without_values_and_drops_rows_without_a_class(ta
     assert sorted(describe(df, ["x"], ["kind"]).collect()) == sorted(expected)
 
 
+def test_a_column_can_be_its_own_class(column):
+    assert_rows(describe(column([1.0, 1.0, 2.0]), ["x"], ["x"]).select("x", "n", "p50"), [(1, 2, 1), (2, 1, 2)])
+
+
 @pytest.mark.parametrize("sortable_rows", [order_statistics.SORTABLE_ROWS, 3])
 def test_quantiles_are_exact_on_hard_distributions(spark, monkeypatch, sortable_rows):
     monkeypatch.setattr(order_statistics, "SORTABLE_ROWS", sortable_rows)
@@ -68,8 +72,8 @@ def test_quantiles_of_more_groups_than_can_be_inlined_or_broadcast(table, monkey
 def test_ranks_tell_apart_integers_that_doubles_cannot(table, monkeypatch):
     monkeypatch.setattr(order_statistics, "SORTABLE_ROWS", 3)
     values = [-(2**63), *range(2**63 - 20, 2**63)]
-    found = order_statistics.values_at_ranks(table("x bigint", zip(values)), ["x"], "array(0L, 7L, n - 1)").first()
-    assert found.value_at == {0: values[0], 7: values[7], 20: values[20]}
+    found = order_statistics.values_at_ranks(table("x bigint", zip(values)), {"x": "x"}, "array(0L, 7L, n - 1)")
+    assert found.first().value_at == {0: values[0], 7: values[7], 20: values[20]}
 
 
 @given(st.lists(st.floats(-1e9, 1e9), min_size=1, max_size=40), st.floats(0, 1))

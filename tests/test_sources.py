@@ -19,6 +19,7 @@ from tablewright.sources.csv import infer_csv, read_csv
 from tablewright.sources.database import Database
 from tablewright.sources.models import load_models, save_models
 from tablewright.sources.saved import SavedTable
+from tablewright.sources.tables import SHOPPERS, extract_table, read_table
 from tests.helpers import NAN, assert_rows
 
 # Text made up to trip a CSV parser.
@@ -114,6 +115,13 @@ def test_database_evaluates_a_query_in_parallel_ranges(spark, database):
     assert_rows(result, [(kind, 10) for kind in range(10)])
 
 
+def test_an_extracted_table_has_the_declared_columns_and_types(spark, table, database, tmp_path):
+    schema = "AGE smallint, CUSTOMER_ID int, GENDER string, ANNUAL_INCOME int, SPENDING_SCORE int, EXTRA int"
+    table(schema, [(30, 1, "", 40, None, 0), (None, 70, "Male", 50, 9, 0)]).write.jdbc(database.url, "customers")
+    extract_table(spark, database, str(tmp_path), SHOPPERS, "customers")
+    assert_rows(read_table(spark, str(tmp_path), SHOPPERS), [(1, "", 30, 40, None), (70, "Male", None, 50, 9)])
+
+
 def test_database_hides_its_credentials_when_printed():
     # The password is made up for the test.
     assert "opensesame" not in repr(Database("jdbc:x://host?password=opensesame", {"password": "opensesame"}))
