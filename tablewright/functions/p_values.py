@@ -51,7 +51,7 @@ def correlation_tail(rho: float, dof: int) -> float:
     if explained == 0:
         return 1.0
     if dof > _NEARLY_NORMAL_DOF:
-        # Hill's normalising expansion (1970); log-gamma differences lose their digits out here.
+        # Hill's normalizing expansion (1970); log-gamma differences lose their digits out here.
         a = dof - 0.5
         y = -a * math.log1p(-explained)
         return 2 * normal_tail(math.sqrt(y) * (1 + (y + 3) / (48 * a * a)))
@@ -61,7 +61,7 @@ def correlation_tail(rho: float, dof: int) -> float:
 
 
 def _incomplete_beta(x: float, a: float, b: float) -> float:
-    """Regularised I_x(a, b) by its fraction (8.17.22), which converges fast below the mean."""
+    """Regularized I_x(a, b) by its fraction (8.17.22), which converges fast below the mean."""
 
     def numerator(i: int) -> float:
         m = i // 2

@@ -18,12 +18,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, number, require_columns
+from tablewright.functions.columns import col, quoted, require_columns
 
 # Ship these functions with each task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A sum of squares that shrinks below this share when centred has lost too many digits to be trusted.
+# A sum of squares that shrinks below this share when centered has lost too many digits to be trusted.
 _CANCELLATION_LIMIT = 1e-4
 
 _TASK_SCHEMA = """
@@ -48,13 +48,13 @@ def pair_regression(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ordered pair: ``n``, ``mean_x``, ``mean_y`` and the centred sums ``sxx``, ``syy`` and ``sxy``.
+    """Per ordered pair: ``n``, ``mean_x``, ``mean_y`` and the centered sums ``sxx``, ``syy`` and ``sxy``.
 
     The sums of a column that is constant on the pair's rows are exactly zero.
     """
     require_columns(df, columns)
     width = len(columns)
-    values = df.select([number(name) for name in columns]).toDF(*(f"c{position}" for position in range(width)))
+    values = df.selectExpr(*(f"double({quoted(name)}) AS x{place}" for place, name in enumerate(columns)))
     per_task = values.mapInArrow(_task_moments, _TASK_SCHEMA)
     every_pair = df.sparkSession.range(0, width * width, numPartitions=1).toDF("pair")
     parts = per_task.unionByName(every_pair, allowMissingColumns=True)

@@ -166,7 +166,7 @@ class _PointCloud:
         return cls(distinct, weight, mean, scatter / weight)
 
     def sample(self, points: DataFrame, seed: int) -> DataFrame:
-        """A lightweight coreset (Bachem, Lucic and Krause, 2018): heavy and remote points are favoured.
+        """A lightweight coreset (Bachem, Lucic and Krause, 2018): heavy and remote points are favored.
 
         Weights are divided by the chance of being drawn, so costs on the sample estimate those on all points.
         """

@@ -1,7 +1,7 @@
 """Exact quantiles, and sketched ones for when a single pass must do.
 
 Spark's own ``percentile`` gathers all distinct values of a group in one task. These exact quantiles
-look up just the two neighbouring values instead, which takes a few scans. Pin a costly input first.
+look up just the two neighboring values instead, which takes a few scans. Pin a costly input first.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 MAX_SKETCHES = 10_000
 MIN_RANK_ERROR = 0.0002
 
-# The value at the fractional position i. Stepping from the nearer neighbour gives the same last digit as
+# The value at the fractional position i. Stepping from the nearer neighbor gives the same last digit as
 # pandas, which matters to a value right on a fence.
 _INTERPOLATED = """
     CASE WHEN i - floor(i) < 0.5
@@ -45,8 +45,8 @@ def quantiles(
     numbers = {name: number_sql(name) for name in columns}
     wanted = probabilities if isinstance(probabilities, str) else _probabilities_sql(probabilities)
     positions = f"transform({wanted}, p -> (n - 1) * p)"
-    neighbours = f"flatten(transform({positions}, i -> array(floor(i), ceil(i))))"
-    found = values_at_ranks(df.filter(all_present(df, by)), numbers, neighbours, by)
+    neighbors = f"flatten(transform({positions}, i -> array(floor(i), ceil(i))))"
+    found = values_at_ranks(df.filter(all_present(df, by)), numbers, neighbors, by)
     return found.select(*cols(by), NAME, "n", F.expr(f"transform({positions}, i -> {_INTERPOLATED}) AS quantiles"))
 
 

@@ -16,7 +16,7 @@ from tablewright.functions.columns import col, number, require_columns
 from tablewright.functions.p_values import correlation_tail, normal_tail, p_value
 from tablewright.functions.predicates import all_present
 from tablewright.operators.joins import attach
-from tablewright.operators.ranking import centred_rank, running_totals
+from tablewright.operators.ranking import centered_rank, running_totals
 from tablewright.operators.reshape import NAME, PLACE, VALUE
 from tablewright.sources.scratch import literal_table, pin
 
@@ -52,7 +52,7 @@ def spearman(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     per_value = pairs.groupBy(PLACE, VALUE).agg(
         F.count("*").alias("ties"), F.sum("y").alias("y"), F.sum(col("y") * col("y")).alias("yy")
     )
-    x = centred_rank("ties")
+    x = centered_rank("ties")
     rho = F.try_divide(F.sum(x * col("y")), F.sqrt(F.sum(x * x * col("ties")) * F.sum("yy")))
     per_column = running_totals(per_value, VALUE, ["ties"], by=[PLACE]).groupBy(PLACE)
     found = {row[PLACE]: row for row in per_column.agg(F.sum("ties").alias("n"), rho.alias("rho")).collect()}
@@ -68,12 +68,12 @@ def _numbered_columns(df: DataFrame, columns: Sequence[str], target: str) -> Dat
 
 
 def _with_target_ranks(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """The present values in long form, each beside ``y``: its target's centred rank among that column's rows."""
+    """The present values in long form, each beside ``y``: its target's centered rank among that column's rows."""
     places = range(len(columns))
     rows = _numbered_columns(df, columns, target)
     counts = rows.groupBy("target").agg(*(F.expr(f"count(x{place}) AS ties{place}") for place in places))
     weights = counts.columns[1:]
-    ranks = running_totals(counts, "target", weights).select("target", *map(centred_rank, weights))
+    ranks = running_totals(counts, "target", weights).select("target", *map(centered_rank, weights))
     ranked = attach(rows, pin(ranks.toDF("target", *(f"y{place}" for place in places))), ["target"], "inner")
 
     stacked = ", ".join(f"{place}, x{place}, y{place}" for place in places)

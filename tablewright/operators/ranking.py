@@ -54,7 +54,7 @@ def running_totals(counts: DataFrame, value: str, weights: Sequence[str], by: Se
     )
 
 
-def centred_rank(weight: str) -> Column:
+def centered_rank(weight: str) -> Column:
     """On rows of ``running_totals``: the average rank of the value's ties, minus the average of all ranks."""
     return col(f"{weight}_before") + (col(weight) - col(f"{weight}_total")) / 2
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import joins
-from tablewright.operators.projection import nan_to_null, select_columns
+from tablewright.operators.projection import empty_text_to_null, nan_to_null, select_columns
 from tablewright.plans.sales import ESTIMATE_ERROR, audit_repeat_sales, last_sales, sale_history, sale_maxima
 from tablewright.plans.snapshot import acquire_snapshot, build_history
 from tablewright.plans.study import snapshot_table
@@ -18,9 +18,8 @@ from tablewright.sources.tables import ADMITTED_PARCELS, PARCEL_KEY, PROPERTIES,
 
 def property_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble the analysis table of located, admitted parcels last sold in 2017, and save it as CSV."""
-    snapshot = acquire_snapshot(spark, data_dir)
-    snapshot_table(spark, output_dir or scratch_path(spark, "study")).replace(snapshot, "csv")
-    return snapshot
+    snapshot = snapshot_table(spark, output_dir or scratch_path(spark, "study"))
+    return snapshot.replace(acquire_snapshot(spark, data_dir), "csv").read()
 
 
 def property_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +34,10 @@ def property_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the whole roll as CSV and return what the files hold."""
+    """Export the whole roll as CSV and return what the files hold, with null for every empty field."""
     export = SavedTable(spark, f"{output_dir or scratch_path(spark, 'export')}/{PROPERTIES}")
-    return export.replace(spread(read_table(spark, data_dir, PROPERTIES), PARCEL_KEY), "csv").read()
+    export.replace(spread(read_table(spark, data_dir, PROPERTIES), PARCEL_KEY), "csv")
+    return empty_text_to_null(export.read())
 
 
 def parcel_sale_maxima(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.projection import empty_text_to_null
 from tablewright.operators.reshape import NAME
 from tablewright.plans.cleaning import clean_homes, measure_funnel
 from tablewright.plans.preparation import HOME_SEED, split_and_standardize
@@ -24,7 +25,7 @@ PLOTTED_MEASURES = ["bedroomcnt", AREA, ESTIMATE_ERROR, ASSESSED_VALUE]
 def snapshot_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shape, column kinds and gaps of the saved snapshot, with histograms of four main measures."""
     snapshot = saved_snapshot(spark, data_dir, output_dir or scratch_path(spark, "study"))
-    return TableOverview(snapshot, PARCEL_KEY, PLOTTED_MEASURES).columns.select(
+    return TableOverview(empty_text_to_null(snapshot), PARCEL_KEY, PLOTTED_MEASURES).columns.select(
         NAME, "kind", "row_count", "column_count", "present", "missing", "percent_missing", "histogram"
     )
 

@@ -1,10 +1,11 @@
 """CSV files with a header that carry any text and any number without damage (RFC 4180 quoting).
 
-CSV has one empty field for all that is absent, so null, NaN and empty text all come back as null.
+Null and NaN are written as an empty field, and empty text as an empty field in quotes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,14 @@ from tablewright.sources.scratch import literal_table
 # A file whose fields may hold line breaks is read by one task, so files are kept to a task's size.
 ROWS_PER_FILE = 500_000
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -30,12 +38,19 @@ _NARROW_TO_WIDE = ("bigint", "double", "string")
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write the table to a new folder. ``SavedTable`` replaces earlier files safely."""
     writer = nan_to_null(df).write.partitionBy(*partition_by)
-    writer.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files, as text if no schema is given. A header or field that does not fit is an error."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, keep_empty_text: bool = False
+) -> DataFrame:
+    """Read CSV files, as text if no schema is given. A header or field that does not fit is an error.
+
+    Every empty field is null, unless ``keep_empty_text`` is set and the field is in quotes.
+    """
+    # Spark turns a field into null if it equals this marker, which it also puts in for unquoted empty fields.
+    marker = uuid.uuid4().hex if keep_empty_text else ""
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=marker)
     return reader.csv(path, schema=schema)
 
 

@@ -137,7 +137,7 @@ class SavedTable:
 
     def _scan(self, name: str, file_format: str, schema: StructType) -> DataFrame:
         if file_format == "csv":
-            return read_csv(self._spark, self._folder.child(name), schema)
+            return read_csv(self._spark, self._folder.child(name), schema, keep_empty_text=True)
         return self._spark.read.load(self._folder.child(name), file_format, schema)
 
     def _rows(self, manifest: _Manifest) -> DataFrame:

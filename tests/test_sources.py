@@ -1,11 +1,10 @@
 """CSV, databases, saved tables, saved models and scratch space."""
 
+import itertools
 import sys
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -73,16 +72,22 @@ def test_csv_returns_any_text_unchanged(table, saved_table):
     assert_rows(result.select("id"), zip(range(len(rows))))
 
 
-@given(st.lists(st.text(' ,"\\\r\n#a', min_size=1, max_size=6), min_size=100, max_size=200))
-def test_csv_survives_any_mix_of_special_characters(keyed, saved_table, texts):
+def test_csv_survives_every_mix_of_special_characters(keyed, saved_table):
+    mixes = (itertools.product(' ,"\\\r\n\t\x00#a', repeat=length) for length in range(5))
+    texts = [None, *map("".join, itertools.chain(*mixes))]
     assert_rows(saved_table.replace(keyed(enumerate(texts)), "csv").read(), enumerate(texts))
 
 
-def test_csv_returns_numbers_exactly_and_gaps_as_null(table, saved_table):
+def test_csv_returns_numbers_exactly_and_tells_gaps_from_empty_text(table, saved_table):
     exact = [(2**63 - 1, 0.1 + 0.2, "a"), (-(2**63), 5e-324, "b"), (0, sys.float_info.max, "c")]
     df = table("whole bigint, fraction double, text string", [*exact, (None, NAN, ""), (None, None, None)])
     result = saved_table.replace(df, "csv").read().collect()
-    assert len(result) == 5 and set(result) == {*exact, (None, None, None)}
+    assert len(result) == 5 and set(result) == {*exact, (None, None, ""), (None, None, None)}
+
+
+def test_quoted_empty_fields_of_a_foreign_export_are_null(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('"key","size","text"\n"1","",""\n')
+    assert_rows(read_csv(spark, str(tmp_path), "key int, size double, text string"), [(1, None, None)])
 
 
 def test_csv_with_another_header_is_refused(spark, tmp_path):
