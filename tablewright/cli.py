@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -75,6 +76,8 @@ def run_job(
 def main(arguments: Sequence[str] | None = None) -> None:
     """Entry point of ``python -m tablewright``."""
     chosen = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
     if chosen.command == "list":
         print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in available_jobs().items()))
     elif chosen.command == "run":

@@ -62,9 +62,9 @@ def values_at_ranks(df: DataFrame, columns: Mapping[str, str], ranks: str, by: S
 
 def _banded_values(df: DataFrame, by_place: Mapping[int, str], by: Sequence[str]) -> DataFrame:
     """The present values of these columns in long form, each with its ``_band``."""
-    stacked = ", ".join(f"{place}, {values}" for place, values in by_place.items())
-    long = df.selectExpr(*map(quoted, by), f"stack({len(by_place)}, {stacked}) AS ({PLACE}, {VALUE})")
-    return long.filter(F.isnotnull(VALUE)).selectExpr("*", _BAND)
+    long = df.selectExpr(*map(quoted, by), f"posexplode(array({', '.join(by_place.values())})) AS (_nth, {VALUE})")
+    place = f"array({', '.join(map(str, by_place))})[_nth] AS {PLACE}"
+    return long.filter(F.isnotnull(VALUE)).selectExpr(*map(quoted, by), place, VALUE, _BAND)
 
 
 def _bands(values: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:

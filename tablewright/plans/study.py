@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -17,6 +18,8 @@ from tablewright.sources.models import save_models
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.tables import PARCEL_KEY
 
+_log = logging.getLogger(__name__)
+
 
 def snapshot_table(spark: SparkSession, output_dir: str) -> SavedTable:
     """Where the snapshot of a study is kept."""
@@ -26,7 +29,9 @@ def snapshot_table(spark: SparkSession, output_dir: str) -> SavedTable:
 def saved_snapshot(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Read the study's CSV snapshot. The sources are touched only if no finished snapshot is there."""
     snapshot = snapshot_table(spark, output_dir)
-    if not snapshot.exists():
+    if snapshot.exists():
+        _log.info("Reusing the finished snapshot in %s", snapshot.path)
+    else:
         snapshot.replace(acquire_snapshot(spark, data_dir), "csv")
     return snapshot.read()
 

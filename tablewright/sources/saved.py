@@ -8,6 +8,7 @@ and can simply be run again. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -28,6 +29,8 @@ KEPT_VERSIONS = 10
 
 _REMOVED = "_removed"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -120,6 +123,7 @@ class SavedTable:
 
     def _commit(self, manifest: _Manifest) -> None:
         self._versions.write_text(manifest.file_name, json.dumps(asdict(manifest)))
+        _log.info("Saved version %d of %s", manifest.number, self.path)
         self._own_versions.append(manifest)
         if len(self._own_versions) > KEPT_VERSIONS:
             oldest = self._own_versions.pop(0)

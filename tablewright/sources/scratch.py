@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the cluster's shared folder. What is written there lasts until the application exits."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).make_temporary_folder("tablewright")
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex[:16]}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex[:16]}"
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -47,9 +45,18 @@ def pin(df: DataFrame) -> DataFrame:
 
     Later passes then read only the columns they need, and Spark knows the table's true size.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_path(df.sparkSession, "table"))
+
+
+@contextmanager
+def pinned(df: DataFrame) -> Iterator[DataFrame]:
+    """``pin`` for the length of a block, so that a stream's batches leave nothing behind."""
+    folder = Folder(df.sparkSession, _own_folder(df.sparkSession))
+    name = folder.new_name("table")
+    try:
+        yield _written(df, folder.child(name))
+    finally:
+        folder.discard(name)
 
 
 def pin_summary(summary: DataFrame) -> DataFrame:
@@ -67,3 +74,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Folder(spark, shared).make_temporary_folder("tablewright")
+    return _own_folders[shared]
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

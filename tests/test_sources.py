@@ -16,6 +16,7 @@ from tablewright.operators.scaling import StandardScaler
 from tablewright.sources import saved, scratch
 from tablewright.sources.csv import infer_csv, read_csv
 from tablewright.sources.database import Database
+from tablewright.sources.files import Folder
 from tablewright.sources.models import load_models, save_models
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.tables import SHOPPERS, extract_table, read_table
@@ -201,7 +202,16 @@ def test_pinned_tables_lie_in_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark) in path for path in scratch.pin(spark.range(3)).inputFiles())
 
 
-def test_a_large_summary_is_written_instead_of_collected(spark):
+def test_a_table_pinned_for_a_block_is_gone_after_it(spark):
+    with scratch.pinned(spark.range(3)) as rows:
+        folder = Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
+        assert rows.count() == 3 and folder.names()
+    assert not folder.names()
+
+
+@pytest.mark.parametrize("cheap_bytes", [scratch.CHEAP_INPUT_BYTES, 0])
+def test_a_large_summary_is_written_instead_of_collected(spark, monkeypatch, cheap_bytes):
+    monkeypatch.setattr(scratch, "CHEAP_INPUT_BYTES", cheap_bytes)
     assert scratch.pin_summary(spark.range(scratch.INLINE_SUMMARY_ROWS)).isLocal()
     large = scratch.pin_summary(spark.range(scratch.INLINE_SUMMARY_ROWS + 5))
     assert large.inputFiles() and large.count() == scratch.INLINE_SUMMARY_ROWS + 5
