@@ -14,12 +14,13 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, double_sql, number, quoted
+from tablewright.functions.columns import col, cols, double_sql, number, quoted
 from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import unit_interval
 from tablewright.operators.joins import join_on
@@ -94,18 +95,29 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = DEFAU
 
 
 def sweep_kmeans(
-    df: DataFrame, features: Sequence[str], ks: Iterable[int], seed: int = DEFAULT_SEED, restarts: int = RESTARTS
+    df: DataFrame,
+    features: Sequence[str],
+    ks: Iterable[int],
+    seed: int = DEFAULT_SEED,
+    restarts: int = RESTARTS,
+    draw_by: Sequence[str] | None = None,
 ) -> dict[int, KMeansModel]:
-    """Fit one model per number of clusters, all in the same passes over the data."""
+    """Fit one model per number of clusters, all in the same passes over the data.
+
+    The sample is drawn by a hash of the features. The last digits of freshly scaled features can differ
+    between runs, so name the unscaled ones in ``draw_by`` to keep the fit repeatable.
+    """
     ks = sorted(set(ks))
     if not ks or ks[0] < 1 or restarts < 1:
         raise ValueError("Ask for at least one cluster and one start")
-    with _weighted_points(df, features) as points:
-        cloud = _PointCloud.measure(points)
+    draw = F.min(F.xxhash64(F.lit(seed).cast("bigint"), *cols(draw_by or features))).alias("draw")
+    with _weighted_points(df, features, draw) as points:
+        cloud = _PointCloud.measure(points, axes=points.columns[: len(features)])
         if cloud is None:
             return {k: KMeansModel(list(features), []) for k in ks}
-        starts = _best_starts(cloud.sample(points, seed), ks, seed, restarts)
-        return _iterate(points, features, starts, TOLERANCE * cloud.variance / len(features), MAX_ITERATIONS)
+        trials = _best_trials(cloud.sample(points), ks, seed, restarts)
+        starts = {k: _Start(trial.centers, cloud.tolerance(trial.cost)) for k, trial in trials.items()}
+        return _iterate(points.drop("draw"), features, starts, MAX_ITERATIONS)
 
 
 def fit_kmeans_from(
@@ -117,7 +129,7 @@ def fit_kmeans_from(
     their numbers, and one without members keeps its center.
     """
     with _weighted_points(df, start.features) as points:
-        return _iterate(points, start.features, {0: start.centers}, tolerance, max_iterations)[0]
+        return _iterate(points, start.features, {0: _Start(start.centers, tolerance)}, max_iterations)[0]
 
 
 def inertia_curve(df: DataFrame, models: Mapping[int, KMeansModel]) -> DataFrame:
@@ -134,11 +146,17 @@ def elbow_of(inertias: Mapping[int, float]) -> int:
     return max(sorted(inertias), key=lambda k: inertias[first] + slope * (k - first) - inertias[k])
 
 
+class _Start(NamedTuple):
+    centers: Sequence[Sequence[float]]
+    tolerance: float
+
+
 @contextmanager
-def _weighted_points(df: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
+def _weighted_points(df: DataFrame, features: Sequence[str], *aggregates: Column) -> Iterator[DataFrame]:
     """The distinct complete points as ``x0``, ``x1``, ... with a ``weight``, cached while they are in use."""
     axes = [number(name).alias(f"x{position}") for position, name in enumerate(features)]
-    points = df.filter(all_present(df, features)).groupBy(axes).agg(F.count("*").cast("double").alias("weight"))
+    weight = F.count("*").cast("double").alias("weight")
+    points = df.filter(all_present(df, features)).groupBy(axes).agg(weight, *aggregates)
     points.persist()
     try:
         # Spark does not merge the small partitions of a cached table, and each would cost a task per iteration.
@@ -151,40 +169,44 @@ def _weighted_points(df: DataFrame, features: Sequence[str]) -> Iterator[DataFra
 class _PointCloud:
     """The number of distinct points, their weight, their mean, and their variance summed over the features."""
 
+    axes: list[str]
     distinct: int
     weight: float
     mean: list[float]
     variance: float
 
     @classmethod
-    def measure(cls, points: DataFrame) -> _PointCloud | None:
-        means = F.array(*(F.sum(col(axis) * col("weight")) / F.sum("weight") for axis in points.columns[:-1]))
+    def measure(cls, points: DataFrame, axes: list[str]) -> _PointCloud | None:
+        means = F.array(*(F.sum(col(axis) * col("weight")) / F.sum("weight") for axis in axes))
         [(distinct, weight, mean)] = points.agg(F.count("*"), F.sum("weight"), means).collect()
         if distinct == 0:
             return None
-        [(scatter,)] = points.agg(F.sum(_squared_distance_to(points, mean) * col("weight"))).collect()
-        return cls(distinct, weight, mean, scatter / weight)
+        [(scatter,)] = points.agg(F.sum(_squared_distance_to(axes, mean) * col("weight"))).collect()
+        return cls(axes, distinct, weight, mean, scatter / weight)
 
-    def sample(self, points: DataFrame, seed: int) -> DataFrame:
+    def sample(self, points: DataFrame) -> DataFrame:
         """A lightweight coreset (Bachem, Lucic and Krause, 2018): heavy and remote points are favored.
 
         Weights are divided by the chance of being drawn, so costs on the sample estimate those on all points.
         """
         share = col("weight") / self.weight
-        remoteness = _squared_distance_to(points, self.mean) / (self.variance or 1.0)
+        remoteness = _squared_distance_to(self.axes, self.mean) / (self.variance or 1.0)
         importance = F.greatest(share, share * remoteness, F.lit(1 / self.distinct))
         chance = F.least(importance * SAMPLE_POINTS, F.lit(1.0))
-        # Single precision hides the last digits of scaled features, which depend on summation order.
-        draw = F.xxhash64(F.lit(seed).cast("bigint"), *(col(axis).cast("float") for axis in points.columns[:-1]))
-        return points.filter(unit_interval(draw) < chance).withColumn("weight", col("weight") / chance)
+        drawn = points.filter(unit_interval(col("draw")) < chance)
+        return drawn.select(*self.axes, (col("weight") / chance).alias("weight"))
+
+    def tolerance(self, cost: float) -> float:
+        """``TOLERANCE`` in the points' units. A few wild points inflate the variance, so the cost also limits it."""
+        return TOLERANCE * min(self.variance / len(self.axes), 10 * cost / self.weight)
 
 
-def _squared_distance_to(points: DataFrame, center: list[float]) -> Column:
-    return KMeansModel(points.columns[:-1], [center]).squared_distances()[0]
+def _squared_distance_to(axes: list[str], center: list[float]) -> Column:
+    return KMeansModel(axes, [center]).squared_distances()[0]
 
 
-def _best_starts(sample: DataFrame, ks: Sequence[int], seed: int, restarts: int) -> dict[int, list[list[float]]]:
-    """Try all restarts for all k side by side, and keep the cheapest outcome of each k."""
+def _best_trials(sample: DataFrame, ks: Sequence[int], seed: int, restarts: int) -> dict[int, Row]:
+    """Try all restarts for all k side by side, and keep the ``cost`` and ``centers`` of each k's cheapest."""
     trials = sample.withColumn("k", F.explode(F.lit(ks))).withColumn("trial", F.explode(F.lit(list(range(restarts)))))
     tasks = min(len(ks) * restarts, sample.sparkSession.sparkContext.defaultParallelism)
     outcomes = (
@@ -193,23 +215,19 @@ def _best_starts(sample: DataFrame, ks: Sequence[int], seed: int, restarts: int)
         .applyInArrow(lambda rows: try_start(seed, rows), START_SCHEMA)
         .collect()
     )
-    return {k: min(outcome for outcome in outcomes if outcome.k == k).centers for k in ks}
+    return {k: min(outcome for outcome in outcomes if outcome.k == k) for k in ks}
 
 
 def _iterate(
-    points: DataFrame,
-    features: Sequence[str],
-    starts: Mapping[int, Sequence[Sequence[float]]],
-    tolerance: float,
-    max_iterations: int,
+    points: DataFrame, features: Sequence[str], starts: Mapping[int, _Start], max_iterations: int
 ) -> dict[int, KMeansModel]:
-    moving = {model: np.array(centers, dtype=float) for model, centers in starts.items()}
+    moving = {model: np.array(start.centers, dtype=float) for model, start in starts.items()}
     fitted, iterations = {}, 0
     while moving:
         iterations += 1
         for model, move in _moves(points, moving).items():
-            moving[model] = moving[model] + move
-            if (move * move).sum() <= tolerance or iterations >= max_iterations:
+            before, moving[model] = moving[model], moving[model] + move
+            if np.square(moving[model] - before).sum() <= starts[model].tolerance or iterations >= max_iterations:
                 fitted[model] = KMeansModel(list(features), moving.pop(model).tolist(), iterations)
     return {model: fitted[model] for model in starts}
 

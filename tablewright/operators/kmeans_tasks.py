@@ -51,13 +51,13 @@ def try_start(seed: int, sample: pa.Table) -> pa.Table:
     points, weights = np.ascontiguousarray(points[:, order]), weights[order]
 
     centers = _spread_centers(points, weights, k, np.random.default_rng([seed % 2**64, k, trial]))
-    settled = 1e-12 * points.var(axis=1).sum()
+    sizes = None
     for _ in range(_MAX_TRIAL_ITERATIONS):
         totals = _member_totals(points, weights, centers)
-        moves = totals[:, 1:] / np.maximum(totals[:, :1], 1)
-        centers = centers + moves
-        if (moves * moves).sum() <= settled:
+        centers = centers + totals[:, 1:] / np.maximum(totals[:, :1], 1)
+        if np.array_equal(totals[:, 0], sizes):
             break
+        sizes = totals[:, 0]
     cost = float((_squared_distances(points, centers).min(axis=0) * weights).sum())
     return pa.table({"k": pa.array([k], pa.int32()), "cost": [cost], "centers": [sorted(centers.tolist())]})
 

@@ -160,7 +160,8 @@ class ElbowSweep:
         """Standardize the rows that have all features and fit every k."""
         rows, scaler = standardize_complete_rows(df, features)
         scaled_features = [name + SCALED for name in features]
-        return cls(rows, scaler, sweep_kmeans(scaler.transform(rows, SCALED), scaled_features, ks, seed))
+        models = sweep_kmeans(scaler.transform(rows, SCALED), scaled_features, ks, seed, draw_by=features)
+        return cls(rows, scaler, models)
 
     def curve(self) -> DataFrame:
         """The ``inertia`` of each ``k`` over all ``n`` rows."""

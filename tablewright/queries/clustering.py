@@ -87,11 +87,14 @@ def elbow_iris(
 def choose_cluster_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The shoppers segmented with the ``k`` at the elbow of their inertia curve. Delivers the curve."""
+    """The shoppers segmented with the ``k`` at the elbow of their inertia curve. Delivers curve and segments."""
     shoppers = select_columns(read_table(spark, data_dir, SHOPPERS), SHOPPER_FEATURES, SHOPPER_KEY)
-    sweep = _sweep(shoppers, SHOPPER_FEATURES, output_dir, seed)
+    sweep = ElbowSweep.fit(shoppers, SHOPPER_FEATURES, seed=seed)
     k = sweep.best_k()
-    return sweep.segments(k).labelled().withColumn("k", F.lit(k))
+    segments = sweep.segments(k)
+    if output_dir:
+        save_tables(output_dir, {"curve": sweep.curve(), **segments.tables()})
+    return segments.labelled().withColumn("k", F.lit(k))
 
 
 def flower_cluster_centers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

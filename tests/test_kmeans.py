@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.operators import kmeans
 from tablewright.operators.kmeans import KMeansModel, elbow_of, fit_kmeans, fit_kmeans_from, inertia_curve, sweep_kmeans
-from tablewright.plans.segments import ElbowSweep
+from tablewright.plans.segments import ElbowSweep, Segments
 from tests.brute_force import best_inertia, squared_distances
 from tests.helpers import NAN, assert_rows
 
@@ -61,6 +61,15 @@ def test_a_small_sample_still_finds_a_tiny_remote_cluster(spark, monkeypatch):
     np.testing.assert_allclose(model.centers, fit_kmeans(df.repartition(3), XY, 4).centers)
 
 
+def test_one_wild_point_does_not_hide_the_groups_among_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SAMPLE_POINTS", 100)
+    values = blobs([(0, 0), (3, 0), (1e12, 1e12)], [3000, 3000, 1])
+    labelled = Segments.fit(spark.createDataFrame(pd.DataFrame(values, columns=XY)), XY, 3).labelled().toPandas()
+    means = labelled.groupby("cluster")[XY].mean()
+    nearest = means.index[squared_distances(labelled[XY].to_numpy(), means).argmin(axis=1)]
+    assert len(means) == 3 and (nearest == labelled.cluster).mean() >= 0.99
+
+
 def test_fitting_leaves_nothing_cached(spark, points):
     fit_kmeans(points([(0, 0), (1, 1)]), XY, 2)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
