@@ -67,10 +67,10 @@ def run_job(
     offered = {"output_dir": output_dir, "seed": seed}
     options = {key: value for key, value in offered.items() if key in accepted and value is not None}
     result = job(spark, data_dir, **options)
-    if output_dir:
-        save_tables(output_dir, {name: result})
-    else:
+    if not output_dir:
         result.show()
+    elif not _returns_its_saved_table(job):
+        save_tables(output_dir, {name: result})
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -87,6 +87,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         extract_table(build_session(), database, chosen.data, chosen.table, chosen.source)
 
 
+def _returns_its_saved_table(job: Callable[..., DataFrame]) -> bool:
+    return job in (acquisition.property_snapshot, acquisition.csv_round_trip) or job.__module__ == streams.__name__
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description="Prepare, explore and segment large tables.")
     commands = parser.add_subparsers(dest="command", required=True)

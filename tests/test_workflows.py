@@ -138,6 +138,11 @@ def test_the_command_line_lists_every_job_with_its_purpose(capsys):
     assert all(len(line.split()) > 3 for line in lines)
 
 
+def test_a_result_that_is_already_saved_is_not_copied(spark, sample_dir, tmp_path):
+    cli.run_job(spark, "stream_transaction_maxima", sample_dir, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["sale_maxima"]
+
+
 def test_a_job_run_saves_its_result_and_what_it_delivers(spark, sample_dir, tmp_path):
     cli.run_job(spark, "drop_sparse", sample_dir, str(tmp_path))
     result, pruned = (SavedTable(spark, f"{tmp_path}/{name}").read() for name in ("drop_sparse", "pruned"))
