@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # One session needs no class loader of its own, which would slow down the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A report runs more distinct stages than the default of 100 would keep compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for each column expression is slow on wide tables.
