@@ -88,6 +88,14 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"The table lacks these columns: {', '.join(unknown)}")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column, with as many leading underscores as it takes to clash with none of the table's."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def _balanced_sum(terms: Sequence[str]) -> str:
     """Add terms pairwise: one long chain overflows the analyzer's stack on very wide tables."""
     if len(terms) == 1:

@@ -92,7 +92,11 @@ def attach_group_size(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    sample = facts.select(cols(on)).sample(HOT_KEY_SAMPLE, seed=0)
-    salts = F.ceil(F.count("*") / (HOT_KEY_SAMPLE * ROWS_PER_SALT)).cast("int")
+    """The hot keys with their number of ``_salts``: no more than the partitions they come from, or can go to."""
+    sample = facts.select(*cols(on), F.spark_partition_id().alias("_partition")).sample(HOT_KEY_SAMPLE, seed=0)
+    needed = F.ceil(F.count("*") / (HOT_KEY_SAMPLE * ROWS_PER_SALT))
+    senders = F.max("_partition") - F.min("_partition") + 1
+    receivers = F.lit(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = F.least(needed, senders, receivers).cast("int")
     hot = sample.groupBy(cols(on)).agg(salts.alias("_salts")).filter(col("_salts") > 1)
     return pin_summary(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,26 +12,32 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.sources.files import Folder
-from tablewright.sources.sizes import estimated_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A summary of at most this many rows is held in the query plan instead of in files.
 INLINE_SUMMARY_ROWS = 10_000
-# A summary of less input than this may be computed a second time if it turns out not to be small.
-CHEAP_INPUT_BYTES = 1024**3
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, str] = {}
+_local_folder: str | None = None
+
+
+def use_in_local_sessions(folder: str) -> None:
+    """Name the scratch folder of local sessions that were started without one."""
+    global _local_folder
+    _local_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. A local session that names none uses its warehouse."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return _local_folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -41,32 +46,52 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Write the table to scratch space and read it from there.
+    """Write the table to scratch space and read it from there, until the application exits.
 
     Later passes then read only the columns they need, and Spark knows the table's true size.
+    A table that the caller's result does not read belongs in a ``Scratch`` instead.
     """
     return _written(df, scratch_path(df.sparkSession, "table"))
 
 
-@contextmanager
-def pinned(df: DataFrame) -> Iterator[DataFrame]:
-    """``pin`` for the length of a block, so that a stream's batches leave nothing behind."""
-    folder = Folder(df.sparkSession, _own_folder(df.sparkSession))
-    name = folder.new_name("table")
-    try:
-        yield _written(df, folder.child(name))
-    finally:
-        folder.discard(name)
+class Scratch:
+    """Pins tables for the length of a ``with`` block, and removes their files at its end."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, _own_folder(spark))
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for name in self._tables:
+            self._folder.discard(name)
+
+    def pin(self, df: DataFrame) -> DataFrame:
+        """Write the table and read it from its files."""
+        name = self._folder.new_name("table")
+        self._tables[name] = None
+        self._tables[name] = _written(df, self._folder.child(name))
+        return self._tables[name]
+
+    def release(self, pinned: DataFrame) -> None:
+        """Remove a table that ``pin`` returned before the block ends."""
+        for name, table in self._tables.items():
+            if table is pinned:
+                self._folder.discard(name)
 
 
 def pin_summary(summary: DataFrame) -> DataFrame:
     """Like ``pin``, for a table with a few rows per group, which is usually too small to be worth a file."""
-    costly = estimated_bytes(summary) > CHEAP_INPUT_BYTES
-    rows = pin(summary) if costly else summary
-    head = rows.limit(INLINE_SUMMARY_ROWS + 1).toArrow()
-    if head.num_rows <= INLINE_SUMMARY_ROWS:
-        return summary.sparkSession.createDataFrame(head, rows.schema)
-    return rows if costly else pin(summary)
+    summary.persist()
+    try:
+        head = summary.limit(INLINE_SUMMARY_ROWS + 1).toArrow()
+        if head.num_rows > INLINE_SUMMARY_ROWS:
+            return pin(summary)
+        return summary.sparkSession.createDataFrame(head, summary.schema)
+    finally:
+        summary.unpersist()
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -84,5 +109,17 @@ def _own_folder(spark: SparkSession) -> str:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    with _dropping_shuffle_files(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Once a table is written, the shuffles behind it need not wait on the executors' disks for a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -12,7 +12,7 @@ from tablewright.operators.reshape import NAME
 from tablewright.plans.sales import LOG_ERROR, SALE_DATE, sale_maxima, sales_with_parcels
 from tablewright.plans.snapshot import STUDY_YEAR, PropertyRoll
 from tablewright.sources.saved import SavedTable
-from tablewright.sources.scratch import pinned
+from tablewright.sources.scratch import Scratch
 from tablewright.sources.tables import PARCEL_KEY
 from tablewright.streaming.sinks import start_batches, start_upserts
 
@@ -35,8 +35,8 @@ def maintain_snapshot(
 
     def apply_changes(table: SavedTable, changed: DataFrame, batch_id: int) -> None:
         # Pinning reads the state exactly once, and lets a small batch be broadcast instead of shuffling the roll.
-        with pinned(changed) as maxima:
-            rows = roll.describe(maxima)
+        with Scratch(changed.sparkSession) as scratch:
+            rows = roll.describe(scratch.pin(changed))
             table.upsert(rows, [PARCEL_KEY], remove=~in_year(rows, SALE_DATE, year).eqNullSafe(True))
 
     return start_batches(sale_maxima(sales), path, apply_changes, interval)

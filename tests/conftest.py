@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tablewright.session import build_session
-from tablewright.sources.scratch import literal_table
+from tablewright.sources.scratch import SHARED_FOLDER_SETTING, literal_table
 from tests import made_up_tables
 
 SETTINGS = {
@@ -26,8 +26,8 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory):
+    session = build_session("local[*]", {**SETTINGS, SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("scratch"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -202,16 +202,16 @@ def test_pinned_tables_lie_in_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark) in path for path in scratch.pin(spark.range(3)).inputFiles())
 
 
-def test_a_table_pinned_for_a_block_is_gone_after_it(spark):
-    with scratch.pinned(spark.range(3)) as rows:
-        folder = Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
-        assert rows.count() == 3 and folder.names()
-    assert not folder.names()
+def test_tables_pinned_for_a_block_are_gone_after_it(spark):
+    with scratch.Scratch(spark) as space:
+        tables = [space.pin(spark.range(3)) for _ in range(2)]
+        released, kept = (Folder(spark, rows.inputFiles()[0].rpartition("/")[0]) for rows in tables)
+        space.release(tables[0])
+        assert not released.names() and kept.names() and tables[1].count() == 3
+    assert not kept.names()
 
 
-@pytest.mark.parametrize("cheap_bytes", [scratch.CHEAP_INPUT_BYTES, 0])
-def test_a_large_summary_is_written_instead_of_collected(spark, monkeypatch, cheap_bytes):
-    monkeypatch.setattr(scratch, "CHEAP_INPUT_BYTES", cheap_bytes)
+def test_a_large_summary_is_written_instead_of_collected(spark):
     assert scratch.pin_summary(spark.range(scratch.INLINE_SUMMARY_ROWS)).isLocal()
     large = scratch.pin_summary(spark.range(scratch.INLINE_SUMMARY_ROWS + 5))
     assert large.inputFiles() and large.count() == scratch.INLINE_SUMMARY_ROWS + 5
