@@ -48,6 +48,13 @@ class Folder:
             raise FileExistsError(f"{self.child(name)} was written by someone else")
         self._made_here.add(name)
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the entries that end in ``old``, for files whose format Spark's writers have no name for."""
+        for name in self.names():
+            renamed = self._entry(name.removesuffix(old) + new)
+            if name.endswith(old) and not self._files.rename(self._entry(name), renamed):
+                raise OSError(f"Could not rename {self.child(name)}")
+
     def new_name(self, prefix: str) -> str:
         """A name for a new entry, which nothing else uses."""
         name = f"{prefix}-{uuid.uuid4().hex[:16]}"
