@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,15 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.select(*cols(others), F.inline(F.array(struct)))
 
 
+def on_columns(df: DataFrame, names: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that reads or sets only these columns, and return the table's own columns.
+
+    The others pass through under neutral names, so the step's additions cannot replace them.
+    """
+    neutral = [name if name in names else f"_passenger_{place}" for place, name in enumerate(df.columns)]
+    return step(df.toDF(*neutral)).select(cols(neutral)).toDF(*df.columns)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing the value once per row where a lambda would compute it once per element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -80,13 +89,17 @@ def with_findings(
     id_column: str,
     text_column: str,
     derive: Callable[[Column], Mapping[str, Column]],
+    once_per_key: bool = False,
 ) -> DataFrame:
     """Join a table with one row per ``ROW_KEY`` to the documents, and set the columns that ``derive`` makes of it.
 
-    ``derive`` gets a document's row of ``findings`` as a struct, or null if it has none.
+    ``derive`` gets a document's row of ``findings`` as a struct, or null if it has none. With ``once_per_key``, only
+    one of the rows that agree in both id and text stays.
     """
     found, *keys = (unused_name(docs, f"_{name}") for name in ("found", *ROW_KEY))
     keyed = docs.withColumns(dict(zip(keys, row_key(id_column, text_column))))
+    if once_per_key:
+        keyed = keyed.dropDuplicates(keys)
     packed = findings.select(*ROW_KEY, F.struct("*")).toDF(*keys, found)
     return keyed.join(packed, keys, "left").withColumns(dict(derive(col(found)))).drop(found, *keys)
 

@@ -10,9 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import find_benchmark_passages
+from tablewright.llm.html_extraction import extract_main_text
 from tablewright.llm.line_dedup import remove_cross_site_lines
+from tablewright.llm.mixing import Mix
+from tablewright.llm.near_dedup import near_duplicate_groups
 from tablewright.llm.quality_classifier import QualityClassifier
 from tablewright.llm.quality_rules import apply_quality_rules
+from tablewright.llm.shingles import Similarity
+from tablewright.llm.substring_dedup import remove_repeated_substrings
+from tablewright.llm.url_filter import ALLOW, BLOCK, filter_urls, rules_by_host
+from tablewright.llm.urls import url_host
+from tablewright.llm.warc import read_archives, write_archives
+from tablewright.operators.ranking import number_rows
+from tablewright.sources.scratch import literal_table, pin, scratch_path
+
+# The weights of the sources in the order of their names, repeated as often as needed.
+SOURCE_WEIGHTS = [5, 2, 1]
+
+# Rules of host, path and verdict, and the words in a host's name that make it a blocked seed.
+URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+BLOCKED_HOST_WORDS = ["adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "warez", "xxx"]
+
+CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.85)
 
 # One of this many folds of the documents is held out from the fit of the quality classifier.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -24,6 +43,68 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_weights(docs: DataFrame) -> DataFrame:
+    """Each ``source`` with its ``weight`` from ``SOURCE_WEIGHTS``. Sources go by code point, and null comes last."""
+    numbered = number_rows(docs.select("source").distinct(), [], key="source", name="place")
+    return numbered.select("source", F.lit(SOURCE_WEIGHTS)[F.col("place") % len(SOURCE_WEIGHTS)].alias("weight"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, on one line, without its site's template and other surroundings."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"), separator=" ")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by ``URL_RULES`` or else by its host's standing in the link graph.
+
+    Trust starts at the hosts that a rule allows some path of, and distrust at those named with a blocked word.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    hosts = pin(pages.select(url_host(F.col("url")).alias("host")).distinct())
+    trusted = rules_by_host(hosts, rules.filter(F.col("verdict") == ALLOW))
+    blocked = hosts.filter(F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(BLOCKED_HOST_WORDS)))
+    judged = filter_urls(pages, rules, trusted, blocked)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in scratch space and index the records read back. A damaged one is an error."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    problem = F.format_string("%s at byte %d: %s", "archive", "offset", "error")
+    records = read_archives(spark, folder).filter(F.assert_true(F.isnull("error"), problem).isNull())
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in 400-byte strings that occur again, and a digest of what is left."""
+    deduplicated = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return deduplicated.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by three-word shingles and a similarity of 0.85."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+def mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words a mix of the sources by ``SOURCE_WEIGHTS`` takes."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    usage = Mix.plan(docs, source_weights(docs)).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word windows of benchmark items, and a digest of those items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
