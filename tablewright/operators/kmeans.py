@@ -1,11 +1,12 @@
 """Euclidean k-means over all rows of a table.
 
-Equal points are first merged into one weighted point. In each iteration of Lloyd's algorithm, every
-task sums its points per nearest center, Spark adds those sums up, and the centers move. Several
-models share one pass, so a sweep over k takes no more passes than its slowest fit.
+In each iteration of Lloyd's algorithm, every task sums its points per nearest center, Spark adds those
+sums up, and the centers move. Several models share one pass, so a sweep over k takes no more passes than
+its slowest fit.
 
-Random restarts would multiply those passes. They run on a bounded, weighted sample instead, which
-only chooses where the iterations over all rows begin.
+Starts come from k-means|| (Bahmani and others, 2012): a few passes draw candidates from all rows, and one
+more weighs each by the rows nearest to it. Every restart reduces the candidates to k centers. The restarts
+are then ranked by their cost on all rows, and the best is iterated to the end.
 """
 
 from __future__ import annotations
@@ -17,14 +18,20 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols, double_sql, number, quoted
+from tablewright.functions.columns import cols, double_sql, number, quoted
 from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import unit_interval
 from tablewright.operators.joins import join_on
-from tablewright.operators.kmeans_tasks import PULL_SCHEMA, START_SCHEMA, center_pulls, try_start
+from tablewright.operators.kmeans_tasks import (
+    CANDIDATE_SCHEMA,
+    PULL_SCHEMA,
+    center_pulls,
+    cluster_candidates,
+    draw_candidates,
+)
 from tablewright.sources.scratch import literal_table
 
 CLUSTER = "cluster"
@@ -34,9 +41,10 @@ RESTARTS = 16
 MAX_ITERATIONS = 300
 # Iterations stop once the centers' squared movements sum to no more than this, for features of variance 1.
 TOLERANCE = 1e-4
-# The sample for the restarts is expected to hold between one and three times this many points.
-SAMPLE_POINTS = 2_048
-POINTS_PER_TASK = 1_000_000
+# Each round of k-means|| draws this many candidates per cluster. The first draws by weight alone.
+SEEDING_ROUNDS = 3
+OVERSAMPLING = 16
+POINTS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -89,9 +97,11 @@ class KMeansModel:
         return profiled.fillna(0, ["members", "inertia"])
 
 
-def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED) -> KMeansModel:
+def fit_kmeans(
+    df: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED, merge_equal: bool = True
+) -> KMeansModel:
     """Fit ``k`` centers to the rows that have all features."""
-    return sweep_kmeans(df, features, [k], seed)[k]
+    return sweep_kmeans(df, features, [k], seed, merge_equal=merge_equal)[k]
 
 
 def sweep_kmeans(
@@ -101,34 +111,44 @@ def sweep_kmeans(
     seed: int = DEFAULT_SEED,
     restarts: int = RESTARTS,
     draw_by: Sequence[str] | None = None,
+    merge_equal: bool = True,
 ) -> dict[int, KMeansModel]:
     """Fit one model per number of clusters, all in the same passes over the data.
 
-    The sample is drawn by a hash of the features. The last digits of freshly scaled features can differ
+    Candidates are drawn by a hash of the features. The last digits of freshly scaled features can differ
     between runs, so name the unscaled ones in ``draw_by`` to keep the fit repeatable.
+
+    ``merge_equal`` spends one shuffle on turning equal points into one weighted point. That shortens every pass
+    over features with few values, such as ages and scores. Turn it off for the likes of coordinates.
     """
     ks = sorted(set(ks))
     if not ks or ks[0] < 1 or restarts < 1:
         raise ValueError("Ask for at least one cluster and one start")
-    draw = F.min(F.xxhash64(F.lit(seed).cast("bigint"), *cols(draw_by or features))).alias("draw")
-    with _weighted_points(df, features, draw) as points:
-        cloud = _PointCloud.measure(points, axes=points.columns[: len(features)])
-        if cloud is None:
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), *cols(draw_by or features))
+    with _weighted_points(df, features, draw, merge_equal) as points:
+        drawn = _oversample(points, len(features), OVERSAMPLING * ks[-1])
+        if not len(drawn):
             return {k: KMeansModel(list(features), []) for k in ks}
-        trials = _best_trials(cloud.sample(points), ks, seed, restarts)
-        starts = {k: _Start(trial.centers, cloud.tolerance(trial.cost)) for k, trial in trials.items()}
-        return _iterate(points.drop("draw"), features, starts, MAX_ITERATIONS)
+        [candidates] = _steps(points, [drawn])
+        trials = _steps(points, [start for k in ks for start in _restarts(candidates, k, seed, restarts)])
+        best = {k: min((trial for trial in trials if len(trial.centers) == k), key=_Step.cost) for k in ks}
+        starts = {k: _Start(trial.centers, _tolerance(candidates, trial.cost())) for k, trial in best.items()}
+        return _iterate(points, features, starts, MAX_ITERATIONS)
 
 
 def fit_kmeans_from(
-    df: DataFrame, start: KMeansModel, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+    df: DataFrame,
+    start: KMeansModel,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+    merge_equal: bool = True,
 ) -> KMeansModel:
     """Iterate from given centers, which makes the outcome reproducible by any other tool.
 
     The last iteration is the first whose squared movements sum to at most ``tolerance``. Clusters keep
     their numbers, and one without members keeps its center.
     """
-    with _weighted_points(df, start.features) as points:
+    with _weighted_points(df, start.features, F.lit(0), merge_equal) as points:
         return _iterate(points, start.features, {0: _Start(start.centers, tolerance)}, max_iterations)[0]
 
 
@@ -151,71 +171,58 @@ class _Start(NamedTuple):
     tolerance: float
 
 
+class _Step(NamedTuple):
+    """One iteration: per center, its members' mean, their weight, and their summed squared distance to that mean."""
+
+    centers: np.ndarray
+    weights: np.ndarray
+    scatter: np.ndarray
+
+    def cost(self) -> float:
+        return float(self.scatter.sum())
+
+
 @contextmanager
-def _weighted_points(df: DataFrame, features: Sequence[str], *aggregates: Column) -> Iterator[DataFrame]:
-    """The distinct complete points as ``x0``, ``x1``, ... with a ``weight``, cached while they are in use."""
+def _weighted_points(df: DataFrame, features: Sequence[str], draw: Column, merge_equal: bool) -> Iterator[DataFrame]:
+    """The complete points as ``x0``, ``x1``, ... with a ``weight`` and a ``draw``, cached while they are in use."""
     axes = [number(name).alias(f"x{position}") for position, name in enumerate(features)]
-    weight = F.count("*").cast("double").alias("weight")
-    points = df.filter(all_present(df, features)).groupBy(axes).agg(weight, *aggregates)
+    complete = df.filter(all_present(df, features))
+    if merge_equal:
+        points = complete.groupBy(axes).agg(F.count("*").cast("double").alias("weight"), F.min(draw).alias("draw"))
+    else:
+        points = complete.select(*axes, F.lit(1.0).alias("weight"), draw.alias("draw"))
     points.persist()
     try:
         # Spark does not merge the small partitions of a cached table, and each would cost a task per iteration.
-        yield points.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, points.count() // POINTS_PER_TASK))
+        yield points.coalesce(1 + points.count() // POINTS_PER_TASK)
     finally:
         points.unpersist()
 
 
-@dataclass(frozen=True)
-class _PointCloud:
-    """The number of distinct points, their weight, their mean, and their variance summed over the features."""
-
-    axes: list[str]
-    distinct: int
-    weight: float
-    mean: list[float]
-    variance: float
-
-    @classmethod
-    def measure(cls, points: DataFrame, axes: list[str]) -> _PointCloud | None:
-        means = F.array(*(F.sum(col(axis) * col("weight")) / F.sum("weight") for axis in axes))
-        [(distinct, weight, mean)] = points.agg(F.count("*"), F.sum("weight"), means).collect()
-        if distinct == 0:
-            return None
-        [(scatter,)] = points.agg(F.sum(_squared_distance_to(axes, mean) * col("weight"))).collect()
-        return cls(axes, distinct, weight, mean, scatter / weight)
-
-    def sample(self, points: DataFrame) -> DataFrame:
-        """A lightweight coreset (Bachem, Lucic and Krause, 2018): heavy and remote points are favored.
-
-        Weights are divided by the chance of being drawn, so costs on the sample estimate those on all points.
-        """
-        share = col("weight") / self.weight
-        remoteness = _squared_distance_to(self.axes, self.mean) / (self.variance or 1.0)
-        importance = F.greatest(share, share * remoteness, F.lit(1 / self.distinct))
-        chance = F.least(importance * SAMPLE_POINTS, F.lit(1.0))
-        drawn = points.filter(unit_interval(col("draw")) < chance)
-        return drawn.select(*self.axes, (col("weight") / chance).alias("weight"))
-
-    def tolerance(self, cost: float) -> float:
-        """``TOLERANCE`` in the points' units. A few wild points inflate the variance, so the cost also limits it."""
-        return TOLERANCE * min(self.variance / len(self.axes), 10 * cost / self.weight)
+def _oversample(points: DataFrame, dimensions: int, per_round: int) -> np.ndarray:
+    """The distinct candidates of k-means||: each round favors the points that are far from all drawn so far."""
+    chosen = np.empty((0, dimensions))
+    for turn in range(SEEDING_ROUNDS):
+        lottery = points.withColumn("draw", unit_interval(F.xxhash64("draw", F.lit(turn))))
+        entries = lottery.mapInArrow(partial(draw_candidates, chosen, per_round), CANDIDATE_SCHEMA)
+        winners = dict.fromkeys(tuple(row.point) for row in entries.orderBy("wait").limit(per_round).collect())
+        chosen = np.vstack([chosen, *winners])
+    return chosen
 
 
-def _squared_distance_to(axes: list[str], center: list[float]) -> Column:
-    return KMeansModel(axes, [center]).squared_distances()[0]
+def _restarts(candidates: _Step, k: int, seed: int, restarts: int) -> list[np.ndarray]:
+    """The different sets of ``k`` centers that the restarts reduce the candidates to."""
+    points = np.ascontiguousarray(candidates.centers.T)
+    generators = (np.random.default_rng([seed % 2**64, k, trial]) for trial in range(restarts))
+    outcomes = [cluster_candidates(points, candidates.weights, k, random) for random in generators]
+    return list({centers.tobytes(): centers for centers in outcomes}.values())
 
 
-def _best_trials(sample: DataFrame, ks: Sequence[int], seed: int, restarts: int) -> dict[int, Row]:
-    """Try all restarts for all k side by side, and keep the ``cost`` and ``centers`` of each k's cheapest."""
-    trials = sample.withColumn("k", F.explode(F.lit(ks))).withColumn("trial", F.explode(F.lit(list(range(restarts)))))
-    tasks = min(len(ks) * restarts, sample.sparkSession.sparkContext.defaultParallelism)
-    outcomes = (
-        trials.repartition(tasks, "k", "trial")
-        .groupBy("k", "trial")
-        .applyInArrow(lambda rows: try_start(seed, rows), START_SCHEMA)
-        .collect()
-    )
-    return {k: min(outcome for outcome in outcomes if outcome.k == k) for k in ks}
+def _tolerance(candidates: _Step, cost: float) -> float:
+    """``TOLERANCE`` in the points' units. A few wild points inflate the variance, so the cost also limits it."""
+    offsets = candidates.centers - np.average(candidates.centers, axis=0, weights=candidates.weights)
+    scatter = candidates.cost() + candidates.weights @ np.square(offsets).sum(axis=1)
+    return TOLERANCE * min(scatter / offsets.shape[1], 10 * cost) / candidates.weights.sum()
 
 
 def _iterate(
@@ -225,18 +232,20 @@ def _iterate(
     fitted, iterations = {}, 0
     while moving:
         iterations += 1
-        for model, move in _moves(points, moving).items():
-            before, moving[model] = moving[model], moving[model] + move
-            if np.square(moving[model] - before).sum() <= starts[model].tolerance or iterations >= max_iterations:
+        for model, step in zip(list(moving), _steps(points, list(moving.values()))):
+            before, moving[model] = moving[model], step.centers
+            if np.square(step.centers - before).sum() <= starts[model].tolerance or iterations >= max_iterations:
                 fitted[model] = KMeansModel(list(features), moving.pop(model).tolist(), iterations)
     return {model: fitted[model] for model in starts}
 
 
-def _moves(points: DataFrame, models: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """One pass over all points: the step from each center to the mean of its members."""
-    pulls = points.mapInArrow(partial(center_pulls, models), PULL_SCHEMA)
-    steps = pulls.filter("weight > 0").groupBy("model", "cluster", "feature").agg(F.expr("sum(pull) / sum(weight)"))
-    moves = {model: np.zeros_like(centers) for model, centers in models.items()}
-    for model, cluster, feature, step in steps.collect():
-        moves[model][cluster, feature] = step
-    return moves
+def _steps(points: DataFrame, models: Sequence[np.ndarray]) -> list[_Step]:
+    """One iteration of every model, in one pass over all points."""
+    pulls = points.drop("draw").mapInArrow(partial(center_pulls, dict(enumerate(models))), PULL_SCHEMA)
+    totals = pulls.filter("weight > 0").groupBy("model", "cluster", "feature").sum("weight", "pull", "cost")
+    steps = [_Step(centers.copy(), np.zeros(len(centers)), np.zeros(len(centers))) for centers in models]
+    for model, cluster, feature, weight, pull, cost in totals.collect():
+        steps[model].centers[cluster, feature] += pull / weight
+        steps[model].weights[cluster] = weight
+        steps[model].scatter[cluster] += max(cost - pull * pull / weight, 0)
+    return steps

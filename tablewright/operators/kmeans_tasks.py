@@ -1,4 +1,4 @@
-"""The array arithmetic that k-means runs inside Spark tasks.
+"""The array arithmetic of k-means.
 
 Points come as a matrix with one row per feature and one column per point, with a weight per point.
 Centers have one row per cluster.
@@ -17,49 +17,54 @@ from pyspark import cloudpickle
 # Ship these functions with each task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PULL_SCHEMA = "model int, cluster int, feature int, weight double, pull double"
-START_SCHEMA = "k int, cost double, centers array<array<double>>"
+PULL_SCHEMA = "model int, cluster int, feature int, weight double, pull double, cost double"
+CANDIDATE_SCHEMA = "wait double, point array<double>"
 
 _MAX_TRIAL_ITERATIONS = 300
+# Distances are worked out for this many points at a time, which keeps them in the CPU's cache.
+_POINTS_AT_ONCE = 2_048
 
 
 def center_pulls(models: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each center of each model: its members' weight in this task, and their summed offsets from it."""
-    totals = {model: np.zeros((len(centers), centers.shape[1] + 1)) for model, centers in models.items()}
-    for batch in batches:
-        points, weights = _points_and_weights(batch)
+    """For each center of each model: its members' weight in this task, their summed offsets, and squared offsets."""
+    totals = {model: np.zeros((3, *centers.shape)) for model, centers in models.items()}
+    for *features, weights in _columns(batches):
+        points = np.stack(features)
         for model, centers in models.items():
             totals[model] += _member_totals(points, weights, centers)
-    for model, total in totals.items():
-        clusters, features = np.indices(total[:, 1:].shape, dtype=np.int32).reshape(2, -1)
-        yield pa.record_batch(
-            {
-                "model": np.full_like(clusters, model),
-                "cluster": clusters,
-                "feature": features,
-                "weight": total[clusters, 0],
-                "pull": total[clusters, features + 1],
-            }
-        )
-
-
-def try_start(seed: int, sample: pa.Table) -> pa.Table:
-    """Cluster the bounded sample from one random start. The columns ``k`` and ``trial`` say which."""
-    k, trial = sample["k"][0].as_py(), sample["trial"][0].as_py()
-    points, weights = _points_and_weights(sample.drop_columns(["k", "trial"]))
-    order = np.lexsort(points)
-    points, weights = np.ascontiguousarray(points[:, order]), weights[order]
-
-    centers = _spread_centers(points, weights, k, np.random.default_rng([seed % 2**64, k, trial]))
-    sizes = None
+    places = [(model, *place) for model, centers in models.items() for place in np.ndindex(centers.shape)]
+    sums = np.concatenate([total.reshape(3, -1) for total in totals.values()], axis=1)
+    names = ["model", "cluster", "feature", "weight", "pull", "cost"]
+    yield pa.record_batch([*np.array(places, np.int32).T, *sums], names)
+
+
+def draw_candidates(chosen: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """This task's entries for a draw of ``count`` points by weight times squared distance to the ``chosen`` ones.
+
+    Each point waits an exponential time at that rate, from its last column, a uniform number. The shortest waits
+    over all tasks are a weighted sample without replacement (Efraimidis and Spirakis, 2006).
+    """
+    earliest = np.empty((0, 1 + chosen.shape[1]))
+    for *features, weights, uniforms in _columns(batches):
+        points = np.stack(features)
+        rates = weights * _squared_distances(points, chosen).min(axis=0) if len(chosen) else weights
+        eligible = rates > 0
+        entries = np.column_stack([-np.log1p(-uniforms[eligible]) / rates[eligible], points.T[eligible]])
+        pooled = np.concatenate([earliest, entries])
+        earliest = pooled[np.unique(pooled[:, 0], return_index=True)[1][:count]]
+    yield pa.record_batch({"wait": earliest[:, 0], "point": pa.array(earliest[:, 1:].tolist(), pa.list_(pa.float64()))})
+
+
+def cluster_candidates(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Reduce the few weighted candidates of k-means|| to ``k`` sorted centers, from one random start."""
+    centers, sizes = _spread_centers(points, weights, k, random), None
     for _ in range(_MAX_TRIAL_ITERATIONS):
-        totals = _member_totals(points, weights, centers)
-        centers = centers + totals[:, 1:] / np.maximum(totals[:, :1], 1)
-        if np.array_equal(totals[:, 0], sizes):
+        members, pulls, _ = _member_totals(points, weights, centers)
+        centers = centers + pulls / np.maximum(members, 1)
+        if np.array_equal(members, sizes):
             break
-        sizes = totals[:, 0]
-    cost = float((_squared_distances(points, centers).min(axis=0) * weights).sum())
-    return pa.table({"k": pa.array([k], pa.int32()), "cost": [cost], "centers": [sorted(centers.tolist())]})
+        sizes = members
+    return np.array(sorted(centers.tolist()))
 
 
 def _spread_centers(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -77,10 +82,16 @@ def _spread_centers(points: np.ndarray, weights: np.ndarray, k: int, random: np.
 
 
 def _member_totals(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """A row per center: the weight of the points nearest to it, then their weighted offset per feature."""
+    """Per center and feature, over the points nearest to it: their weight, weighted offset and squared offset."""
     nearest = _squared_distances(points, centers).argmin(axis=0)
-    offsets = [(values - coordinates[nearest]) * weights for values, coordinates in zip(points, centers.T)]
-    return np.column_stack([np.bincount(nearest, terms, len(centers)) for terms in (weights, *offsets)])
+    totals = np.empty((3, *centers.shape))
+    totals[0] = np.bincount(nearest, weights, len(centers))[:, None]
+    for feature, (values, coordinates) in enumerate(zip(points, centers.T)):
+        offsets = values - coordinates[nearest]
+        pulls = offsets * weights
+        totals[1, :, feature] = np.bincount(nearest, pulls, len(centers))
+        totals[2, :, feature] = np.bincount(nearest, pulls * offsets, len(centers))
+    return totals
 
 
 def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -91,6 +102,7 @@ def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _points_and_weights(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    *features, weights = (column.to_numpy() for column in rows.columns)
-    return np.stack(features), weights
+def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        for first in range(0, len(batch), _POINTS_AT_ONCE):
+            yield [column.to_numpy() for column in batch.slice(first, _POINTS_AT_ONCE).columns]

@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.operators import kmeans
 from tablewright.operators.kmeans import KMeansModel, elbow_of, fit_kmeans, fit_kmeans_from, inertia_curve, sweep_kmeans
 from tablewright.plans.segments import ElbowSweep, Segments
 from tests.brute_force import best_inertia, squared_distances
@@ -52,17 +51,16 @@ def test_a_model_of_no_rows_assigns_nothing(points):
     assert_rows(model.transform(points([(1, 1)])), [(1, 1, None)])
 
 
-def test_a_small_sample_still_finds_a_tiny_remote_cluster(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_POINTS", 100)
+@pytest.mark.parametrize("merge_equal", [True, False])
+def test_seeding_finds_a_tiny_remote_cluster(spark, merge_equal):
     values = blobs([(0, 0), (6, 0), (3, 5), (400, 400)], [4000, 3000, 3000, 3])
     df = spark.createDataFrame(pd.DataFrame(values, columns=XY))
-    model = fit_kmeans(df, XY, 4)
+    model = fit_kmeans(df, XY, 4, merge_equal=merge_equal)
     assert squared_distances(values, model.centers).min(axis=1).sum() < 1.01 * best_inertia(values[:-3], 3, starts=3)
     np.testing.assert_allclose(model.centers, fit_kmeans(df.repartition(3), XY, 4).centers)
 
 
-def test_one_wild_point_does_not_hide_the_groups_among_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_POINTS", 100)
+def test_one_wild_point_does_not_hide_the_groups_among_the_rest(spark):
     values = blobs([(0, 0), (3, 0), (1e12, 1e12)], [3000, 3000, 1])
     labelled = Segments.fit(spark.createDataFrame(pd.DataFrame(values, columns=XY)), XY, 3).labelled().toPandas()
     means = labelled.groupby("cluster")[XY].mean()
