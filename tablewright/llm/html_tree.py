@@ -109,7 +109,7 @@ class _PageBuilder:
     def add_text(self, raw: str) -> None:
         if self._stack[-1].is_hidden:
             return
-        text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+        text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         self._pieces.append(text)
         if self._open_tags["a"]:
             self._link_chars += len(text.strip())

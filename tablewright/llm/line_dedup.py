@@ -34,7 +34,7 @@ def remove_cross_site_lines(
     text_column: str = "text",
     sketch_precision: int = SKETCH_PRECISION,
 ) -> DataFrame:
-    """Add ``kept_text``, the text without the lines found on ``min_sites`` or more sites, ``n_lines`` and ``n_removed``.
+    """Add ``kept_text``, without the lines found on ``min_sites`` or more sites, and ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared without their outer white space. Every occurrence goes, the other
     lines keep their order and spacing, and blank lines always stay.
@@ -71,7 +71,8 @@ def _line_hash(line: Column) -> Column:
 
 def _widespread_lines(occurrences: DataFrame, min_sites: int, precision: int, scratch: Scratch) -> DataFrame:
     doubt = math.ceil(min_sites * DOUBT_IN_STANDARD_ERRORS * 1.04 / math.sqrt(2**precision))
-    estimates = occurrences.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("sites"))
+    sketch = F.hll_sketch_agg("site", precision)
+    estimates = occurrences.groupBy("line").agg(F.hll_sketch_estimate(sketch).alias("sites"))
     contenders = scratch.pin(estimates.filter(F.col("sites") >= min_sites - doubt))
     is_certain = F.col("sites") >= min_sites + doubt
     doubtful = attach(occurrences.select("line", "site"), contenders.filter(~is_certain), ["line"], "left_semi")

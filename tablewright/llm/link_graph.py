@@ -47,8 +47,8 @@ def host_reputation(
     a score of 1, so that a threshold means the same in a graph of any size. In each step a host passes ``damping``
     times what it just received to its neighbors, in equal parts. A host without neighbors passes nothing on.
     """
-    marked = [seeds.select("host", F.lit(flag).alias("distrusts")) for seeds, flag in ((trusted, False), (blocked, True))]
-    seeds = marked[0].unionByName(marked[1]).filter("host <> ''").groupBy(lower_ascii(F.col("host")).alias("host"))
+    marked = trusted.selectExpr("host", "false AS distrusts").union(blocked.selectExpr("host", "true AS distrusts"))
+    seeds = marked.filter("host <> ''").groupBy(lower_ascii(F.col("host")).alias("host"))
     start = seeds.agg(F.max("distrusts").alias("distrusts")).withColumn("mass", F.lit(1.0))
     with Scratch(links.sparkSession) as scratch:
         moves = _moves(scratch.pin(links), scratch)

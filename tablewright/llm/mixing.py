@@ -158,7 +158,7 @@ def _drawn_blocks(sources: DataFrame, settings: MixSettings) -> DataFrame:
     the target.
     """
     width = settings.block_words
-    streams = sources.filter("target > 0").selectExpr("source", "source_size AS size", "bigint(round(target)) AS wanted")
+    streams = sources.selectExpr("source", "source_size AS size", "bigint(round(target)) AS wanted").filter("size > 0")
     quota = f"wanted div size * ceil(size / {width}) + ceil(wanted % size / {width})"
     quotas = streams.selectExpr("struct(source, size, wanted) AS source", f"{quota} AS blocks")
     [(total,)] = quotas.agg(F.sum("blocks")).collect()

@@ -64,11 +64,15 @@ def drop_near_duplicates(
     groups = _groups(docs, similarity, id_column, text_column, CROWDED_BUCKET)
     firsts = groups.filter("own <=> first").select([f"own.{name}" for name in ROW_KEY]).distinct()
     flag = unused_name(docs, "_is_first")
-    marked = with_findings(docs, firsts, id_column, text_column, lambda found: {flag: found.isNotNull()}, once_per_key=True)
+    marked = with_findings(
+        docs, firsts, id_column, text_column, lambda found: {flag: found.isNotNull()}, once_per_key=True
+    )
     return marked.filter(col(flag)).drop(flag)
 
 
-def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, crowded_bucket: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, crowded_bucket: int
+) -> DataFrame:
     """Per row: the ``size`` of its set, its ``own`` identity, and the ``first`` identity of its group."""
     key = row_key(id_column, text_column)
     identity = F.struct(col(id_column).isNull().alias("lacks_id"), col(id_column).alias("id"), *key)
@@ -76,8 +80,7 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.pin(with_fields(identified, similarity.sketch(F.col("text"))).drop("text"))
         # Equal sets become one node, so a group of exact copies costs nothing from here on.
-        per_set = [F.min("own").alias("first"), F.any_value("size").alias("size"), F.any_value("registers").alias("registers")]
-        merged = rows.filter("size > 0").groupBy("digest").agg(*per_set)
+        merged = rows.filter("size > 0").groupBy("digest", "size", "registers").agg(F.min("own").alias("first"))
         sets = scratch.pin(merged.withColumn("node", F.monotonically_increasing_id()))
 
         texts = docs.select(*key, col(text_column).alias("text"))
@@ -93,7 +96,8 @@ def _components(
     sets: DataFrame, texts: DataFrame, similarity: Similarity, crowded_bucket: int, scratch: Scratch
 ) -> DataFrame:
     buckets = shared_buckets(sets, similarity, scratch)
-    involved = sets.join(buckets, "node", "left_semi").select("node", "size", "registers", *(f"first.{n}" for n in ROW_KEY))
+    located = sets.select("node", "size", "registers", *(f"first.{name}" for name in ROW_KEY))
+    involved = located.join(buckets, "node", "left_semi")
     candidates = scratch.pin(texts.join(involved, ROW_KEY).drop(*ROW_KEY).dropDuplicates(["node"]))
 
     tried = scratch.pin(pairs_with_centers(buckets))

@@ -42,7 +42,8 @@ def document_features(texts: list[bytes], metadata_hashes: list[np.ndarray]) ->
     places = _statistics(words, owners, shares) * (KNOTS - 1)
     lower = np.minimum(places.astype(np.int64), KNOTS - 2)
     knots = _FIRST_KNOT + KNOTS * np.arange(_STATISTICS) + lower
-    indicators = [np.full(len(texts), _CONSTANT), *(WORD_FEATURES + hashes % METADATA_FEATURES for hashes in metadata_hashes)]
+    metadata = [WORD_FEATURES + hashes % METADATA_FEATURES for hashes in metadata_hashes]
+    indicators = [np.full(len(texts), _CONSTANT), *metadata]
     fixed_features = np.column_stack([knots, knots + 1, *indicators])
     fixed_values = np.column_stack([1 + lower - places, places - lower, np.ones((len(texts), len(indicators)))])
 

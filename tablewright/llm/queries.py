@@ -28,7 +28,12 @@ from tablewright.sources.scratch import literal_table, pin, scratch_path
 SOURCE_WEIGHTS = [5, 2, 1]
 
 # Rules of host, path and verdict, and the words in a host's name that make it a blocked seed.
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 BLOCKED_HOST_WORDS = ["adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "warez", "xxx"]
 
 CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.85)

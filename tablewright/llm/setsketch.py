@@ -47,7 +47,9 @@ class JointLikelihood:
     It uses how often each sketch has the greater register, which tells more than the equal registers alone.
     """
 
-    def __init__(self, first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray) -> None:
+    def __init__(
+        self, first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray
+    ) -> None:
         self._greater, self._smaller = (first > second).sum(axis=1), (first < second).sum(axis=1)
         self._first_share = first_sizes / (first_sizes + second_sizes)
         self.upper_bound = np.minimum(first_sizes, second_sizes) / np.maximum(first_sizes, second_sizes)
@@ -90,6 +92,7 @@ def _sketch(elements: np.ndarray, owners: np.ndarray) -> np.ndarray:
         registers = owners * REGISTERS + (bits & np.uint64(REGISTERS - 1)).view(np.int64)
         np.minimum.at(minima.ravel(), registers.ravel(), values.ravel())
         hopeful = np.flatnonzero(values[-1] < minima.max(axis=1)[owners])
-        elements, owners, reached, emitted = elements[hopeful], owners[hopeful], values[-1, hopeful], emitted + len(turns)
+        elements, owners, reached = elements[hopeful], owners[hopeful], values[-1, hopeful]
+        emitted += len(turns)
     levels = np.floor(1 - np.log(minima / (RATE * REGISTERS)) / math.log(BASE))
     return np.clip(levels, 0, MAX_REGISTER).astype(np.uint16)

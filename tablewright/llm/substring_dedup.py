@@ -80,7 +80,8 @@ def _repeated_windows(
     marked = attach(pieces, oversized, ["bucket"])
 
     sortable = marked.filter("bucket_bytes IS NULL").select(*_PIECE_KEY, "copies", "data")
-    ties = sortable.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(find_ties, length), TIES_SCHEMA)
+    bucket_by_bucket = sortable.repartition("bucket").sortWithinPartitions("bucket")
+    ties = bucket_by_bucket.mapInArrow(partial(find_ties, length), TIES_SCHEMA)
     if not oversized.isEmpty():
         # All equals of a window are in its bucket, so the pieces of these buckets are a corpus of their own.
         as_texts = marked.filter("bucket_bytes IS NOT NULL").select(*_PIECE_KEY, "copies", "data")
@@ -111,7 +112,9 @@ def _distinct_pieces(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     per_text = distinct.groupBy(*(F.col("place")[name].alias(name) for name in ROW_KEY)).agg(wanted)
 
     def cut(data: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("data", F.substring(data, one["start"] + 1, one["bytes"])))
+        return F.transform(
+            "wanted", lambda piece: piece.withField("data", F.substring(data, piece["start"] + 1, piece["bytes"]))
+        )
 
     # A repeated row gives its pieces again. They have two copies or more by then, so the ties stay the same.
     return texts.join(per_text, ROW_KEY).select(F.inline(let(F.col("data"), cut))).drop("start")

@@ -62,7 +62,6 @@ def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     usable = rules.select("host", "path", "verdict").dropna().select(domain.alias("domain"), ranked.alias("rule"))
     [(most_labels,)] = usable.agg(F.max(F.size(F.split("domain", r"\.")))).collect()
 
-    depths = F.sequence(F.lit(1), F.lit(most_labels or 1))
-    domains = F.array_distinct(F.transform(depths, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)))
+    domains = F.expr(f"array_distinct(transform(sequence(1, {most_labels or 1}), n -> substring_index(host, '.', -n)))")
     candidates = hosts.select("host").distinct().select("host", F.explode(domains).alias("domain"))
     return attach(candidates, usable, ["domain"], "inner").groupBy("host").agg(F.collect_set("rule").alias("rules"))

@@ -107,12 +107,13 @@ def archive_compressor(samples: Sequence[bytes]) -> tuple[bytes, zstandard.ZstdC
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, list(samples), k=1024, d=8)
     except zstandard.ZstdError:
         return b"", zstandard.ZstdCompressor(write_checksum=True)
-    leading = skippable_frame(DICTIONARY_MAGIC, zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes()))
+    compressed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
+    leading = skippable_frame(DICTIONARY_MAGIC, compressed)
     return leading, zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
 
 
 def archive_entries(archive: bytes) -> Iterator[Entry]:
-    """Every record of an archive, one frame at a time. After an undecodable stretch, reading resumes at the next frame."""
+    """Every record of an archive, a frame at a time. After undecodable bytes, reading resumes at the next frame."""
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     while offset < len(archive):
         try:
