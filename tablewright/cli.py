@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.plans.study import clean_csv
 from tablewright.queries import (
     acquisition,
     charts,
@@ -27,7 +28,7 @@ from tablewright.queries import (
 )
 from tablewright.session import build_session
 from tablewright.sources.database import Database
-from tablewright.sources.saved import save_tables
+from tablewright.sources.saved import SavedTable, save_tables
 from tablewright.sources.tables import SCHEMAS, extract_table
 
 _TOPICS = (
@@ -82,6 +83,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in available_jobs().items()))
     elif chosen.command == "run":
         run_job(build_session(), chosen.job, chosen.data, chosen.output, chosen.seed)
+    elif chosen.command == "clean":
+        clean_csv(build_session(), chosen.csv, chosen.output)
+    elif chosen.command == "compact":
+        print(*SavedTable(build_session(), chosen.table).compact().superseded(), sep="\n")
     else:
         database = Database(**json.loads(chosen.connection.read_text()))
         extract_table(build_session(), database, chosen.data, chosen.table, chosen.source)
@@ -102,6 +107,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder to save the results in; without it the first rows are printed")
     run.add_argument("--seed", type=int, help="seed of a job that splits, samples or clusters")
 
+    clean = commands.add_parser("clean", help="clean an analysis table that comes as plain CSV")
+    clean.add_argument("csv", help="a CSV file with a header, or a folder of them")
+    clean.add_argument("--output", required=True, help="folder for the cleaned homes and the records set aside")
+
+    compact = commands.add_parser("compact", help="rewrite a saved table in one piece and list its unused subfolders")
+    compact.add_argument("table", help="the table's folder; no job may be writing to it")
+
     extract = commands.add_parser("extract", help="copy a source table from a SQL database into a data folder")
     extract.add_argument("table", choices=SCHEMAS, metavar="table")
     extract.add_argument("--data", required=True, help="folder to copy the table into")

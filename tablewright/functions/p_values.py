@@ -45,19 +45,28 @@ def chi_square_tail(statistic: float, dof: int) -> float:
 
 def correlation_tail(rho: float, dof: int) -> float:
     """P(|T| > |t|) for Student's t = rho * sqrt(dof / (1 - rho^2))."""
-    explained = rho * rho
-    if explained >= 1:
+    return _two_sided_tail(rho * rho, (1 - rho) * (1 + rho), dof)
+
+
+def student_tail(t: float, dof: float) -> float:
+    """P(|T| > |t|) for Student's T, whose degrees of freedom need not be whole."""
+    return _two_sided_tail(t * t / (t * t + dof), dof / (t * t + dof), dof)
+
+
+def _two_sided_tail(explained: float, unexplained: float, dof: float) -> float:
+    """Student's tail from t^2 / (t^2 + dof) and its complement, each of which keeps its digits when it is tiny."""
+    if unexplained <= 0:
         return 0.0
     if explained == 0:
         return 1.0
     if dof > _NEARLY_NORMAL_DOF:
         # Hill's normalizing expansion (1970); log-gamma differences lose their digits out here.
         a = dof - 0.5
-        y = -a * math.log1p(-explained)
+        y = a * math.log1p(explained / unexplained)
         return 2 * normal_tail(math.sqrt(y) * (1 + (y + 3) / (48 * a * a)))
     if explained < 3 / (dof + 5):
         return 1 - _incomplete_beta(explained, 0.5, dof / 2)
-    return _incomplete_beta((1 - rho) * (1 + rho), dof / 2, 0.5)
+    return _incomplete_beta(unexplained, dof / 2, 0.5)
 
 
 def _incomplete_beta(x: float, a: float, b: float) -> float:

@@ -85,6 +85,11 @@ class EqualWidthBins:
         low, high = self.ranges.get(column, (None, None))
         return self.index_between(number(column), double(low), double(high))
 
+    def position(self, column: str, bin_number: Column) -> Column:
+        """Where a bin starts, in the column's units. Add a half to its number for its middle, and 1 for its end."""
+        low, high = map(double, self.ranges.get(column, (None, None)))
+        return low + bin_number * (high - low) / self.bins
+
     def index_between(self, value: Column, low: Column, high: Column) -> Column:
         """The same for a value whose range is given beside it."""
         position = F.floor(F.try_divide((value - low) * self.bins, high - low))

@@ -116,6 +116,21 @@ class Contingency:
         return join_on(cells, one_row_per_variable, [NAME], "inner").withColumn("expected", expected)
 
 
+def wide_crosstab(df: DataFrame, variables: Sequence[str], against: str, classes: Sequence[str]) -> DataFrame:
+    """A row per variable and ``level``, with a count for each of the known ``classes`` of a column, and the ``total``.
+
+    Each variable also has a row of sums, with the level ``All``. ``is_margin`` tells it from a real level of that name.
+    """
+    pairs = melt_levels(df.filter(col(against).isin(list(classes))), variables, [against])
+    present = with_every_column(pairs.toDF(COLUMN_LEVEL, NAME, ROW_LEVEL).dropna(), variables)
+    counts = [F.count_if(col(COLUMN_LEVEL) == name).alias(name) for name in classes]
+    table = present.groupingSets([[NAME, ROW_LEVEL], [NAME]], NAME, ROW_LEVEL).agg(
+        (F.grouping(ROW_LEVEL) == 1).alias("is_margin"), *counts, F.count(COLUMN_LEVEL).alias("total")
+    )
+    level = F.coalesce(col(ROW_LEVEL).cast("string"), F.lit(MARGIN))
+    return table.filter("is_margin OR total > 0").withColumn(ROW_LEVEL, level).withColumnRenamed(ROW_LEVEL, "level")
+
+
 def _exact_product(left: str, right: str) -> Column:
     return col(left).cast("decimal(18, 0)") * col(right).cast("decimal(18, 0)")
 

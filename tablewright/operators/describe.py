@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols
+from tablewright.operators.classes import any_class_names
 from tablewright.operators.joins import join_on
 from tablewright.operators.quantiles import QUARTILES, quantiles, sketched_quantiles
 from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place, with_every_column
@@ -16,6 +17,7 @@ from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name
 Z_95 = 1.96
 
 
+@any_class_names
 def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``mean``, sample ``std``, ``min_value`` and ``max_value`` per class and column, in one pass."""
     long = melt_numbers(df, columns, by)
@@ -36,11 +38,13 @@ def merge_moments(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> D
     return parts.groupBy(cols(keys)).agg(*totals)
 
 
+@any_class_names
 def quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact ``p25``, ``p50`` and ``p75`` for each class and column that has values."""
     return quantiles(df, columns, QUARTILES, by).select(*cols(by), NAME, *_quartile_columns())
 
 
+@any_class_names
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per class and column."""
     keys = [*by, NAME]
@@ -61,6 +65,7 @@ def quantile_table(df: DataFrame, columns: Sequence[str], probabilities: Sequenc
     return rows.select(NAME, "p", F.get("quantiles", "_position").alias("quantile_value"), "n", "mean")
 
 
+@any_class_names
 def rate_by_class(df: DataFrame, flags: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The mean of each 0/1 column per class, with the normal 95% interval ``ci_low`` to ``ci_high``."""
     margin = Z_95 * col("std") / F.sqrt("n")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols
+from tablewright.operators.classes import any_class_names
 from tablewright.operators.describe import moments
 from tablewright.operators.joins import attach, join_on
 from tablewright.operators.quantiles import quantiles
@@ -22,6 +23,7 @@ SMALLEST_DENSITY = 1e-30
 _KERNEL_REACH = 39
 
 
+@any_class_names
 def letter_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Nested tail quantiles per class and column (Hofmann, Wickham and Kafadar, 2017).
 
@@ -50,6 +52,7 @@ def with_overall_mean(per_class: DataFrame, df: DataFrame, columns: Sequence[str
     return join_on(per_class, F.broadcast(one_row_per_column), [NAME], "left")
 
 
+@any_class_names
 def density_curves(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), points: int = 100) -> DataFrame:
     """The exact Gaussian kernel ``density`` at evenly spaced ``x``, per class and column.
 

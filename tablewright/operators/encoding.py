@@ -12,9 +12,6 @@ from tablewright.functions.columns import col
 from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import indicator
 
-# Every level becomes a column, so a column with more levels than this is refused as not categorical.
-MAX_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class OneHotEncoder:
@@ -31,12 +28,15 @@ class OneHotEncoder:
         column: str,
         prefix: str | None = None,
         drop_first: bool = True,
-        max_levels: int = MAX_LEVELS,
+        max_levels: int | None = None,
     ) -> OneHotEncoder:
-        """Take the levels from this table, in ascending order, by default without the first."""
-        distinct = df.filter(all_present(df, [column])).select(col(column)).distinct()
-        levels = [level for (level,) in distinct.orderBy(col(column)).limit(max_levels + 1).collect()]
-        if len(levels) > max_levels:
+        """Take the levels from this table, in ascending order, by default without the first.
+
+        Every level becomes a column. Give ``max_levels`` to refuse a column that turns out not to be categorical.
+        """
+        ordered = df.filter(all_present(df, [column])).select(col(column)).distinct().orderBy(col(column))
+        levels = [level for (level,) in (ordered if max_levels is None else ordered.limit(max_levels + 1)).collect()]
+        if max_levels is not None and len(levels) > max_levels:
             raise ValueError(f"{column} has more than {max_levels} levels")
         return cls(column, levels[1:] if drop_first else levels, prefix or column)
 

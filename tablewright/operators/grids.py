@@ -13,7 +13,9 @@ from tablewright.functions.predicates import all_present
 from tablewright.operators.binning import EqualWidthBins
 from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place
 
-AXIS_BINS = ("x_bin", "y_bin", "z_bin")
+AXES = "xyz"
+# A bin's edges, by their distance from its start in bins.
+_EDGES = {"start": 0, "end": 1}
 
 
 def histogram_arrays(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -36,23 +38,35 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
     return rows.select(NAME, "bin", start.alias("bin_start"), end.alias("bin_end"), "row_count")
 
 
-def scatter_grid(df: DataFrame, axes: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
+def scatter_grid(
+    df: DataFrame, axes: Sequence[str], bins: int, by: Sequence[str] = (), edges: bool = False
+) -> DataFrame:
     """The ``row_count`` of each occupied cell of a grid over up to three columns, per class.
 
-    Rows count where the class and all axes are present. All classes share the same grid.
+    Rows count where the class and all axes are present. All classes share the same grid. A cell is given by
+    ``x_bin`` and so on, and with ``edges`` also by ``x_start`` and ``x_end`` in the column's units.
     """
-    if not 1 <= len(axes) <= len(AXIS_BINS):
-        raise ValueError(f"A grid has between 1 and {len(AXIS_BINS)} axes")
+    if not 1 <= len(axes) <= len(AXES):
+        raise ValueError(f"A grid has between 1 and {len(AXES)} axes")
     points = df.filter(all_present(df, [*by, *axes]))
     grid = EqualWidthBins.fit(points, axes, bins)
-    cell = [grid.index(axis).alias(name) for axis, name in zip(axes, AXIS_BINS)]
-    return points.groupBy(*cols(by), *cell).agg(F.count("*").alias("row_count"))
+    cell = [grid.index(name).alias(f"{axis}_bin") for axis, name in zip(AXES, axes)]
+    counts = points.groupBy(*cols(by), *cell).agg(F.count("*").alias("row_count"))
+    for axis, name in zip(AXES, axes if edges else ()):
+        in_units = {f"{axis}_{side}": grid.position(name, col(f"{axis}_bin") + step) for side, step in _EDGES.items()}
+        counts = counts.withColumns(in_units)
+    return counts
 
 
 def pair_grid(
-    df: DataFrame, columns: Sequence[str], bins: int = 10, by: Sequence[str] = (), against: str | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    bins: int = 10,
+    by: Sequence[str] = (),
+    against: str | None = None,
+    edges: bool = False,
 ) -> DataFrame:
-    """A scatter grid per class for each pair of columns, or for each column ``against`` one other.
+    """A ``scatter_grid`` per class for each pair of columns, or for each column ``against`` one other.
 
     A column paired with itself gives its histogram. A row counts in every pair where it has both values,
     and a column has the same bins in all pairs.
@@ -70,4 +84,10 @@ def pair_grid(
     points = binned.select(*cols(by), stacked).dropna(subset=["x_bin", "y_bin"])
     counts = points.groupBy(*cols(by), "_x", "_y", "x_bin", "y_bin").agg(F.count("*").alias("row_count"))
     names = [F.get(F.lit(axes), position).alias(name) for position, name in (("_x", "x_column"), ("_y", "y_column"))]
-    return counts.select(*names, *cols(by), "x_bin", "y_bin", "row_count")
+
+    def edge(axis: str, side: str) -> Column:
+        per_column = F.array(*(grid.position(name, col(f"{axis}_bin") + _EDGES[side]) for name in axes))
+        return F.get(per_column, f"_{axis}").alias(f"{axis}_{side}")
+
+    in_units = [edge(axis, side) for axis in "xy" for side in _EDGES if edges]
+    return counts.select(*names, *cols(by), "x_bin", "y_bin", *in_units, "row_count")

@@ -61,6 +61,15 @@ def attach(
     return join_on(salted, one_copy_per_salt, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
+def narrow_to_keys(table: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Ahead of a join with ``partners``, drop the table's other keys while it is scanned. Null keys match.
+
+    That is a saving only while the partners' keys fit a broadcast. Beyond it the table is left to the join.
+    """
+    keys = partners.select(cols(on))
+    return join_on(table, F.broadcast(keys), on, "left_semi", match_nulls=True) if fits_broadcast(keys) else table
+
+
 def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Add the columns of code tables, given by code column. A null or unknown code keeps its row."""
     for code, lookup in lookups.items():

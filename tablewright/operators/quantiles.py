@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import cols, double_sql, number_sql, require_columns
 from tablewright.functions.predicates import all_present
+from tablewright.operators.classes import any_class_names
 from tablewright.operators.order_statistics import values_at_ranks
 from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place, with_every_column
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# One task merges the sketches of a column, so the input is read by at most this many tasks.
-MAX_SKETCHES = 10_000
+# The tasks' sketches of a column are merged in this many groups first, so that no task receives all of them.
+SKETCH_GROUPS = 1_024
 MIN_RANK_ERROR = 0.0002
 
 # The value at the fractional position i. Stepping from the nearer neighbor gives the same last digit as
@@ -33,6 +34,7 @@ _INTERPOLATED = """
 """
 
 
+@any_class_names
 def quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] | str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -61,15 +63,19 @@ def sketched_quantiles(
     if not MIN_RANK_ERROR <= rank_error < 1:
         raise ValueError(f"rank_error must lie between {MIN_RANK_ERROR} and 1; use exact quantiles below that")
     # At this size the allowed error lies seven standard deviations out.
-    sketch = F.kll_sketch_agg_double(VALUE, math.ceil(8 / rank_error))
-    values = with_every_column(melt_numbers(df.coalesce(MAX_SKETCHES), columns).filter(F.isnotnull(VALUE)), columns)
-    estimates = F.kll_sketch_get_quantile_double(sketch, F.expr(_probabilities_sql(probabilities)))
-    summary = values.groupBy(PLACE).agg(
+    size = math.ceil(8 / rank_error)
+    values = with_every_column(melt_numbers(df, columns).filter(F.isnotnull(VALUE)), columns)
+    groups = values.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy(PLACE, "_group")
+    sketched = groups.agg(F.count(VALUE), F.min(VALUE), F.max(VALUE), F.kll_sketch_agg_double(VALUE, size))
+    parts = sketched.toDF(PLACE, "_group", "n", "low", "high", "kll")
+    merged = F.kll_merge_agg_double("kll", size)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.expr(_probabilities_sql(probabilities)))
+    summary = parts.groupBy(PLACE).agg(
         name_of_place(columns),
-        F.count(VALUE).alias("n"),
-        F.min(VALUE).alias("min_value"),
-        F.max(VALUE).alias("max_value"),
-        F.when(F.count(VALUE) > 0, estimates).alias("quantiles"),
+        F.sum("n").alias("n"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        F.when(F.sum("n") > 0, estimates).alias("quantiles"),
     )
     return summary.drop(PLACE)
 

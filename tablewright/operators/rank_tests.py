@@ -18,7 +18,7 @@ from tablewright.functions.predicates import all_present
 from tablewright.operators.joins import attach
 from tablewright.operators.ranking import centered_rank, running_totals
 from tablewright.operators.reshape import NAME, PLACE, VALUE
-from tablewright.sources.scratch import literal_table, pin
+from tablewright.sources.scratch import Scratch, literal_table
 
 _MANN_WHITNEY_SCHEMA = (
     f"{NAME} string, n0 bigint, n1 bigint, u double, p_two_sided double, p_greater double, p_less double"
@@ -36,8 +36,9 @@ def mann_whitney(df: DataFrame, measure: str, flags: Sequence[str]) -> DataFrame
     places = range(len(flags))
     sizes = (F.expr(f"count_if(x{place} = {side}) AS n{side}_{place}") for place in places for side in (0, 1))
     counts = _numbered_columns(df, flags, measure).groupBy("target").agg(*sizes)
-    ranked = running_totals(counts, "target", [f"n1_{place}" for place in places])
-    [sums] = ranked.agg(*(_rank_sums(f"n0_{place}", f"n1_{place}") for place in places)).collect()
+    with Scratch(df.sparkSession) as scratch:
+        ranked = running_totals(counts, "target", [f"n1_{place}" for place in places], scratch)
+        [sums] = ranked.agg(*(_rank_sums(f"n0_{place}", f"n1_{place}") for place in places)).collect()
     tests = [(flag, *_rank_sum_test(flag_sums)) for flag, flag_sums in zip(flags, sums)]
     return literal_table(df.sparkSession, tests, _MANN_WHITNEY_SCHEMA)
 
@@ -47,15 +48,17 @@ def spearman(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
 
     Each column is ranked, together with the target, over the rows where both are present. Only the target's
     ranks go back to the rows. They are then summed per value of the column, and those values are ranked.
+    The input is read once.
     """
-    pairs = _with_target_ranks(df, columns, target)
-    per_value = pairs.groupBy(PLACE, VALUE).agg(
-        F.count("*").alias("ties"), F.sum("y").alias("y"), F.sum(col("y") * col("y")).alias("yy")
-    )
     x = centered_rank("ties")
     rho = F.try_divide(F.sum(x * col("y")), F.sqrt(F.sum(x * x * col("ties")) * F.sum("yy")))
-    per_column = running_totals(per_value, VALUE, ["ties"], by=[PLACE]).groupBy(PLACE)
-    found = {row[PLACE]: row for row in per_column.agg(F.sum("ties").alias("n"), rho.alias("rho")).collect()}
+    with Scratch(df.sparkSession) as scratch:
+        pairs = _with_target_ranks(scratch.pin(_numbered_columns(df, columns, target)), scratch)
+        per_value = pairs.groupBy(PLACE, VALUE).agg(
+            F.count("*").alias("ties"), F.sum("y").alias("y"), F.sum(col("y") * col("y")).alias("yy")
+        )
+        per_column = running_totals(per_value, VALUE, ["ties"], scratch, by=[PLACE]).groupBy(PLACE)
+        found = {row[PLACE]: row for row in per_column.agg(F.sum("ties").alias("n"), rho.alias("rho")).collect()}
     tests = [(name, *_correlation_test(found.get(place))) for place, name in enumerate(columns)]
     return literal_table(df.sparkSession, tests, _SPEARMAN_SCHEMA)
 
@@ -67,17 +70,16 @@ def _numbered_columns(df: DataFrame, columns: Sequence[str], target: str) -> Dat
     return rows.toDF("target", *(f"x{place}" for place in range(len(columns))))
 
 
-def _with_target_ranks(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+def _with_target_ranks(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The present values in long form, each beside ``y``: its target's centered rank among that column's rows."""
-    places = range(len(columns))
-    rows = _numbered_columns(df, columns, target)
+    places = range(len(rows.columns) - 1)
     counts = rows.groupBy("target").agg(*(F.expr(f"count(x{place}) AS ties{place}") for place in places))
     weights = counts.columns[1:]
-    ranks = running_totals(counts, "target", weights).select("target", *map(centered_rank, weights))
-    ranked = attach(rows, pin(ranks.toDF("target", *(f"y{place}" for place in places))), ["target"], "inner")
+    ranks = running_totals(counts, "target", weights, scratch).select("target", *map(centered_rank, weights))
+    ranked = attach(rows, ranks.toDF("target", *(f"y{place}" for place in places)), ["target"], "inner")
 
     stacked = ", ".join(f"{place}, x{place}, y{place}" for place in places)
-    return ranked.selectExpr(f"stack({len(columns)}, {stacked}) AS ({PLACE}, {VALUE}, y)").filter(F.isnotnull(VALUE))
+    return ranked.selectExpr(f"stack({len(places)}, {stacked}) AS ({PLACE}, {VALUE}, y)").filter(F.isnotnull(VALUE))
 
 
 def _rank_sums(n0: str, n1: str) -> Column:

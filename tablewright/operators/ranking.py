@@ -8,15 +8,16 @@ it. The blocks are pinned, because Spark draws their borders from a sample.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols, quoted
 from tablewright.operators.joins import attach
 from tablewright.operators.projection import nan_to_null
-from tablewright.sources.scratch import literal_table, pin
+from tablewright.sources.scratch import Scratch, literal_table, pin
 
 
 def sort_rows(df: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
@@ -34,24 +35,36 @@ def number_rows(df: DataFrame, order_by: Sequence[str], key: str, name: str = "s
     # The low 33 bits of this id count the rows within a partition.
     marks = {"_block": F.spark_partition_id(), "_within": F.monotonically_increasing_id() % 2**33, "_rows": F.lit(1)}
     blocks = pin(sort_rows(df, order_by, key).withColumns(marks))
-    offsets, _ = _block_offsets(blocks, [], ["_rows"])
-    placed = attach(blocks, offsets, ["_block"])
+    placed = attach(blocks, _block_offsets(blocks, [], ["_rows"]), ["_block"])
     return placed.select(*cols(df.columns), (col("_rows_before") + col("_within")).alias(name))
 
 
-def running_totals(counts: DataFrame, value: str, weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def running_totals(
+    counts: DataFrame, value: str, weights: Sequence[str], scratch: Scratch, by: Sequence[str] = ()
+) -> DataFrame:
     """For each weight add ``<weight>_before``, its sum over the smaller values, and ``<weight>_total``.
 
     ``counts`` has one row per distinct value, in each of a few groups such as the columns of a long table.
+    The result lies in ``scratch``.
     """
-    blocks = pin(counts.repartitionByRange(*cols([*by, value])).withColumn("_block", F.spark_partition_id()))
-    offsets, block_count = _block_offsets(blocks, by, weights)
-    # Hashing the block numbers would give some tasks several blocks and others none.
-    placed = attach(blocks.repartitionById(block_count, "_block"), offsets, [*by, "_block"])
-    so_far = Window.partitionBy(*cols(by), "_block").orderBy(col(value)).rowsBetween(Window.unboundedPreceding, 0)
-    return placed.withColumns(
-        {f"{name}_before": col(f"{name}_before") + F.sum(col(name)).over(so_far) - col(name) for name in weights}
-    )
+    order = cols([*by, value])
+    ordered = counts.orderBy(order).withColumn("_block", F.spark_partition_id())
+    within = [f"_within_{place}" for place in range(len(weights))]
+    schema = ", ".join([ordered.schema.toDDL(), *(f"{name} bigint" for name in within)])
+
+    def sum_within_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A window function could do this only after shuffling the sorted blocks once more."""
+        totals = {}
+        for batch in batches:
+            for group, rows in batch.groupby(["_block", *by], dropna=False):
+                running = rows[list(weights)].cumsum() + totals.get(group, 0)
+                totals[group] = running.iloc[-1]
+                yield rows.join((running - rows[list(weights)]).set_axis(within, axis=1))
+
+    blocks = scratch.pin(ordered.mapInPandas(sum_within_block, schema))
+    placed = attach(blocks, _block_offsets(blocks, by, weights), [*by, "_block"])
+    sums = {f"{name}_before": col(f"{name}_before") + col(own) for name, own in zip(weights, within)}
+    return placed.withColumns(sums).drop("_block", *within)
 
 
 def centered_rank(weight: str) -> Column:
@@ -59,8 +72,8 @@ def centered_rank(weight: str) -> Column:
     return col(f"{weight}_before") + (col(weight) - col(f"{weight}_total")) / 2
 
 
-def _block_offsets(blocks: DataFrame, by: Sequence[str], weights: Sequence[str]) -> tuple[DataFrame, int]:
-    """Each weight's sum over the earlier blocks and over all, per group and block; and the number of blocks."""
+def _block_offsets(blocks: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Each weight's sum over the earlier blocks and over all, per group and block."""
     sizes = blocks.groupBy("_block", *cols(by)).agg(F.array(*(F.sum(col(name)) for name in weights)))
     totals, starts = defaultdict(lambda: [0] * len(weights)), []
     for block, *group, size in sorted(sizes.collect()):
@@ -69,5 +82,4 @@ def _block_offsets(blocks: DataFrame, by: Sequence[str], weights: Sequence[str])
         totals[tuple(group)] = [earlier + own for earlier, own in zip(before, size)]
     rows = [(block, *group, *before, *totals[tuple(group)]) for block, group, before in starts]
     sums = [f"{quoted(name + suffix)} bigint" for suffix in ("_before", "_total") for name in weights]
-    offsets = literal_table(blocks.sparkSession, rows, ", ".join([sizes.schema[:-1].toDDL(), *sums]))
-    return offsets, rows[-1][0] + 1 if rows else 1
+    return literal_table(blocks.sparkSession, rows, ", ".join([sizes.schema[:-1].toDDL(), *sums]))

@@ -27,10 +27,13 @@ def melt(
     return nan_to_null(df, [*ids, *columns]).unpivot(cols(ids), cols(columns), name, value)
 
 
-def to_matrix(long: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """Lay a crosstab or correlation table out for reading, with one column per level of ``column``."""
+def to_matrix(long: DataFrame, row: str, column: str, value: str, levels: list[str] | None = None) -> DataFrame:
+    """Lay a crosstab or correlation table out for reading, with one column per level of ``column``.
+
+    Known ``levels`` fix the columns and their order, and spare a pass to find them.
+    """
     cells = long.select(col(row), col(column).alias("_column"), col(value).alias("_cell"))
-    return cells.groupBy(col(row)).pivot("_column").agg(F.max("_cell")).orderBy(col(row))
+    return cells.groupBy(col(row)).pivot("_column", levels).agg(F.max("_cell")).orderBy(col(row))
 
 
 def melt_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

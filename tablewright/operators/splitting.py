@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import col, cols, double_sql
 from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import random_draw, unit_interval
+from tablewright.operators.classes import with_private_classes
 from tablewright.operators.joins import attach
 from tablewright.operators.order_statistics import values_at_ranks
 from tablewright.operators.projection import drop_columns, nan_to_null, select_columns
@@ -113,11 +114,12 @@ def sample_by_class(df: DataFrame, key: str, by: Sequence[str], size: int, seed:
 
 def _with_cutting_draws(rows: DataFrame, by: Sequence[str], ranks: dict[str, str]) -> DataFrame:
     """Give each row its ``_class_size`` and the draws that stand at the named ranks of its class."""
-    found = values_at_ranks(rows, {"draw": "_draw"}, f"array({', '.join(ranks.values())})", by)
+    rows, classes = with_private_classes(rows, by)
+    found = values_at_ranks(rows, {"draw": "_draw"}, f"array({', '.join(ranks.values())})", classes)
     draws = [F.expr(f"value_at[{rank}] AS {name}") for name, rank in ranks.items()]
-    cuts = found.select(*cols(by), col("n").alias("_class_size"), *draws)
+    cuts = found.select(*classes, col("n").alias("_class_size"), *draws)
     if by:
-        return attach(rows, pin_summary(cuts), by, match_nulls=True)
+        return attach(rows, pin_summary(cuts), classes, match_nulls=True).drop(*classes)
     [only_class] = cuts.collect() or [dict.fromkeys(cuts.columns)]
     return rows.withColumns({name: F.lit(only_class[name]).cast("bigint") for name in cuts.columns})
 

@@ -22,7 +22,7 @@ from tablewright.operators.missing import fill_constant, is_dense_row, missing_b
 from tablewright.operators.projection import empty_text_to_null, rename_columns, select_columns, truncate_to_integers
 from tablewright.operators.reshape import NAME
 from tablewright.plans.sales import ESTIMATE_ERROR
-from tablewright.sources.scratch import pin
+from tablewright.sources.scratch import Scratch, pin, pin_summary
 from tablewright.sources.tables import PARCEL_KEY
 
 ERROR_QUARTILE = "error_quartile"
@@ -32,6 +32,8 @@ SINGLE_UNIT_LAND_USES = (261, 262, 263, 264, 266, 268, 273, 276, 279)
 # County numbers by FIPS code.
 COUNTY_NUMBERS = {6037: 0, 6059: 1}
 OTHER_COUNTY = 2
+# The counties' names by number. The last stands for every other county too.
+COUNTY_NAMES = ["Los_Angeles", "Orange", "Ventura"]
 # What a gap is taken to mean: one unit, no heating, and the customary median lot size and grade.
 DEFAULT_VALUES = {"unitcnt": 1, "heatingorsystemdesc": "None", "lotsizesquarefeet": 7314, "buildingqualitytypeid": 6}
 # Columns that repeat another or say nothing about the home.
@@ -142,17 +144,24 @@ def county_number() -> Column:
     return recode("fips", COUNTY_NUMBERS, OTHER_COUNTY).cast("bigint")
 
 
+def require_recipe_columns(snapshot: DataFrame) -> None:
+    """Refuse a snapshot that lacks a column which the recipe names."""
+    require_columns(snapshot, [PARCEL_KEY, *HOME_COLUMNS, *REDUNDANT_COLUMNS])
+
+
 def clean_homes(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """The complete single-unit homes of a snapshot, with ``county``, ``home_age`` and ``error_quartile``.
 
-    The result is pinned, so later passes over it do not assemble or parse the snapshot again.
+    The snapshot is assembled or parsed only once, and the result is pinned.
     """
-    parcels = empty_text_to_null(snapshot)
-    conditions = [step.keep for step in _plan_steps(parcels, recipe) if not step.implied]
-    kept = select_columns(parcels.filter(reduce(operator.and_, conditions)), HOME_COLUMNS, PARCEL_KEY)
-    derived = {"county": county_number(), "home_age": years_since("yearbuilt", recipe.current_year)}
-    homes = fill_constant(kept, recipe.fills).withColumns(derived)
-    homes = pin(rename_columns(truncate_to_integers(homes, [*WHOLE_NUMBER_COLUMNS, "home_age"]), PLAIN_NAMES))
+    require_recipe_columns(snapshot)
+    with Scratch(snapshot.sparkSession) as scratch:
+        parcels = scratch.pin(empty_text_to_null(snapshot).filter(recipe.has_home_land_use() & recipe.is_single_unit()))
+        conditions = [step.keep for step in _plan_steps(parcels, recipe) if not step.implied]
+        kept = select_columns(parcels.filter(reduce(operator.and_, conditions)), HOME_COLUMNS, PARCEL_KEY)
+        derived = {"county": county_number(), "home_age": years_since("yearbuilt", recipe.current_year)}
+        homes = fill_constant(kept, recipe.fills).withColumns(derived)
+        homes = pin(rename_columns(truncate_to_integers(homes, [*WHOLE_NUMBER_COLUMNS, "home_age"]), PLAIN_NAMES))
     return QuantileBins.fit(homes, ESTIMATE_ERROR).transform(homes, ERROR_QUARTILE)
 
 
@@ -161,19 +170,20 @@ def measure_funnel(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> Dat
 
     One pass measures all steps: it groups the rows by how many steps they pass and counts each group's gaps.
     """
-    parcels = empty_text_to_null(snapshot)
-    steps = _plan_steps(parcels, recipe)
-    failures = [F.when(~step.keep.eqNullSafe(True), passed) for passed, step in enumerate(steps)]
-    marked = parcels.withColumn("_passed", F.coalesce(*failures, F.lit(len(steps))))
-    gaps = missing_by_column(marked, PARCEL_KEY, by=["_passed"])
-    figures = F.array(*(_step_figures(position, step) for position, step in enumerate(steps, start=1)))
-    names = ("step", "step_name", "row_count", "column_count", "null_cells")
-    return gaps.agg(figures.alias("steps")).select(F.inline("steps").alias(*names))
+    require_recipe_columns(snapshot)
+    with Scratch(snapshot.sparkSession) as scratch:
+        parcels = scratch.pin(empty_text_to_null(snapshot))
+        steps = _plan_steps(parcels, recipe)
+        failures = [F.when(~step.keep.eqNullSafe(True), passed) for passed, step in enumerate(steps)]
+        marked = parcels.withColumn("_passed", F.coalesce(*failures, F.lit(len(steps))))
+        gaps = missing_by_column(marked, PARCEL_KEY, by=["_passed"])
+        figures = F.array(*(_step_figures(position, step) for position, step in enumerate(steps, start=1)))
+        names = ("step", "step_name", "row_count", "column_count", "null_cells")
+        return pin_summary(gaps.agg(figures.alias("steps")).select(F.inline("steps").alias(*names)))
 
 
 def _plan_steps(parcels: DataFrame, recipe: Recipe) -> list[_Step]:
     """The steps for this snapshot. Which columns are too sparse is measured on its single-unit homes."""
-    require_columns(parcels, [PARCEL_KEY, *HOME_COLUMNS, *REDUNDANT_COLUMNS])
     land_use, single_unit, every_row = recipe.has_home_land_use(), recipe.is_single_unit(), F.lit(True)
 
     given = data_columns(parcels, PARCEL_KEY)

@@ -52,10 +52,10 @@ class ScaledSplits:
     rows: DataFrame
     scaler: StandardScaler | MinMaxScaler
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The unsplit table, the three splits and the scaler's parameters."""
+    def tables(self, model_name: str) -> dict[str, DataFrame]:
+        """The unsplit table, the three splits, and the scaler's parameters under their own name."""
         scaler = models_table(self.rows.sparkSession, {"scaler": self.scaler})
-        return {"unsplit": self.unsplit, **separate_splits(self.rows), "models": scaler}
+        return {"unsplit": self.unsplit, **separate_splits(self.rows), f"models/{model_name}": scaler}
 
 
 def split_homes(homes: DataFrame, seed: int = HOME_SEED) -> DataFrame:

@@ -197,8 +197,8 @@ class MeasuresAgainstTarget(Report):
 
     @cached_property
     def scatter(self) -> DataFrame:
-        """Cell counts of each measure against the target, per class."""
-        return grids.pair_grid(self.df, self.measures, SCATTER_BINS, [self.target_class], against=self.target)
+        """Cell counts of each measure against the target, per class, with the cells' edges."""
+        return grids.pair_grid(self.df, self.measures, SCATTER_BINS, [self.target_class], self.target, edges=True)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -252,7 +252,7 @@ class MultivariateReport(Report):
     @cached_property
     def pair_grid(self) -> DataFrame:
         """Cell counts of every pair of measures per class, with histograms on the diagonal."""
-        return grids.pair_grid(self.df, self.measures, by=[self.target_class])
+        return grids.pair_grid(self.df, self.measures, by=[self.target_class], edges=True)
 
     @cached_property
     def densities(self) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
 from tablewright.functions.predicates import all_present
-from tablewright.operators.joins import attach, join_on
+from tablewright.operators.joins import attach, join_on, narrow_to_keys
 from tablewright.operators.per_key import latest_per_key, max_per_key
 from tablewright.operators.projection import nan_to_null, select_columns
 from tablewright.sources.saved import SavedTable
+from tablewright.sources.scratch import Scratch
 from tablewright.sources.tables import PARCEL_KEY
 
 LOG_ERROR = "logerror"
@@ -45,13 +46,19 @@ def merge_delivery(history: SavedTable, delivery: DataFrame) -> None:
 
     Only new pairs and advanced dates are written. Deliveries may be merged in any order, and twice.
     """
-    changes = sale_history(delivery)
-    if history.exists():
-        known = history.read().select(*HISTORY_KEY, F.struct(SALE_DATE).alias("_known"))
-        compared = join_on(changes, known, HISTORY_KEY, "left", match_nulls=True)
-        # Inside a struct, a null date compares as the lowest instead of as unknown.
-        changes = compared.filter(F.isnull("_known") | (F.struct(SALE_DATE) > col("_known"))).drop("_known")
-    history.upsert(changes, HISTORY_KEY)
+    if not history.exists():
+        history.replace(sale_history(delivery))
+        return
+    with Scratch(delivery.sparkSession) as scratch:
+        history.upsert(news_for_history(history.read(), scratch.pin(sale_history(delivery))), HISTORY_KEY)
+
+
+def news_for_history(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered pairs that the history lacks or has with an earlier date. A small delivery does not shuffle it."""
+    known = narrow_to_keys(history, delivered, HISTORY_KEY).select(*HISTORY_KEY, F.struct(SALE_DATE).alias("_known"))
+    compared = join_on(delivered, known, HISTORY_KEY, "left", match_nulls=True)
+    # Inside a struct, a null date compares as the lowest instead of as unknown.
+    return compared.filter(F.isnull("_known") | (F.struct(SALE_DATE) > col("_known"))).drop("_known")
 
 
 def audit_repeat_sales(sales: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols, double
 from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import prefix_label
 from tablewright.operators.describe import describe
-from tablewright.operators.grids import scatter_grid
+from tablewright.operators.grids import AXES, scatter_grid
 from tablewright.operators.joins import attach, join_on
 from tablewright.operators.kmeans import (
     CLUSTER,
@@ -28,7 +28,7 @@ from tablewright.operators.kmeans import (
 from tablewright.operators.scaling import SCALED, StandardScaler
 from tablewright.plans.sales import LOG_ERROR, sales_with_parcels
 from tablewright.sources.models import load_models, models_table, save_models
-from tablewright.sources.scratch import pin
+from tablewright.sources.scratch import Scratch, pin_summary
 
 LABEL_PREFIX = "cluster_"
 ELBOW_RANGE = range(2, 12)
@@ -81,15 +81,20 @@ class Segments:
     segmenter: Segmenter
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED) -> Segments:
-        """Standardize the rows that have all features and group them into ``k`` clusters."""
-        return ElbowSweep.fit(df, features, [k], seed).segments(k)
+    def fit(
+        cls, df: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED, merge_equal: bool = True
+    ) -> Segments:
+        """Standardize the rows that have all features and group them into ``k`` clusters, as ``sweep_kmeans`` does."""
+        return ElbowSweep.fit(df, features, [k], seed, merge_equal).segments(k)
 
     @classmethod
-    def fit_from(cls, df: DataFrame, features: Sequence[str], start: Iterable[Sequence[float]]) -> Segments:
+    def fit_from(
+        cls, df: DataFrame, features: Sequence[str], start: Iterable[Sequence[float]], merge_equal: bool = True
+    ) -> Segments:
         """The same from given scaled centers, without any randomness."""
         rows, scaler = standardize_complete_rows(df, features)
-        kmeans = fit_kmeans_from(scaler.transform(rows, SCALED), Segmenter.from_centers(scaler, start).kmeans)
+        given = Segmenter.from_centers(scaler, start).kmeans
+        kmeans = fit_kmeans_from(scaler.transform(rows, SCALED), given, merge_equal=merge_equal)
         return cls(rows, Segmenter(scaler, kmeans))
 
     def labelled(self) -> DataFrame:
@@ -118,31 +123,39 @@ class Segments:
         ]
         return self.profile().select(CLUSTER, F.inline(F.array(*entries)))
 
-    def overlay(self, x: str, y: str, bins: int = 20) -> DataFrame:
-        """The table behind a cluster plot over two features, raw or scaled.
+    def overlay(self, axes: Sequence[str], bins: int = 20, scaled: bool = False) -> DataFrame:
+        """The table behind a cluster plot over two or three features, whose raw values are cut into bins.
 
-        Each occupied cell has a row per cluster with ``row_count``, ``cell_total`` and the cluster's center.
+        Each occupied cell has a row per cluster with ``cell_total`` and ``row_count``. The cell's middle, ``x_mid`` and
+        so on, and the cluster's ``center_x`` and so on are in original units, or ``scaled``.
         """
-        counts = scatter_grid(self.segmenter.assign(self.rows), [x, y], bins, by=[CLUSTER])
-        cells = counts.groupBy("x_bin", "y_bin").agg(
+        features = dict(zip(AXES, axes))
+        counts = scatter_grid(self.segmenter.assign(self.rows), axes, bins, by=[CLUSTER], edges=True)
+        middles = counts.withColumns({features[axis]: F.expr(f"({axis}_start + {axis}_end) / 2") for axis in features})
+        cell = [f"{axis}_bin" for axis in features]
+        cells = middles.groupBy(*cell, *cols(axes)).agg(
             F.sum("row_count").alias("cell_total"),
             F.map_from_entries(F.collect_list(F.struct(CLUSTER, "row_count"))).alias("_by_cluster"),
         )
+
+        units = self.segmenter.scaler.offsets_and_units() if scaled else dict.fromkeys(axes, (0, 1))
         every_cluster = F.lit(list(range(len(self.segmenter.kmeans.centers)))).cast("array<int>")
-        row_count = F.coalesce(col("_by_cluster")[col(CLUSTER)], F.lit(0)).alias("row_count")
-        dense = cells.withColumn(CLUSTER, F.explode(every_cluster))
-        centers = self.segmenter.centers(self.rows.sparkSession).select(cols([CLUSTER, x, y]))
-        return attach(
-            dense.select("x_bin", "y_bin", CLUSTER, "cell_total", row_count),
-            centers.toDF(CLUSTER, "center_x", "center_y"),
-            [CLUSTER],
+        dense = cells.withColumn(CLUSTER, F.explode(every_cluster)).select(
+            *cell,
+            CLUSTER,
+            "cell_total",
+            F.coalesce(col("_by_cluster")[col(CLUSTER)], F.lit(0)).alias("row_count"),
+            *(_rescaled(name, *units[name]).alias(f"{axis}_mid") for axis, name in features.items()),
         )
+        suffix = SCALED if scaled else ""
+        coordinates = [col(name + suffix).alias(f"center_{axis}") for axis, name in features.items()]
+        return attach(dense, self.segmenter.centers(self.rows.sparkSession).select(CLUSTER, *coordinates), [CLUSTER])
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The centers, the profile, and the models as ``Segmenter.load`` reads them."""
+    def tables(self, model_name: str) -> dict[str, DataFrame]:
+        """The centers, the profile, and under their own name the models as ``Segmenter.load`` reads them."""
         spark = self.rows.sparkSession
         models = models_table(spark, vars(self.segmenter))
-        return {"centers": self.segmenter.centers(spark), "profile": self.profile(), "models": models}
+        return {"centers": self.segmenter.centers(spark), "profile": self.profile(), f"models/{model_name}": models}
 
 
 @dataclass(frozen=True)
@@ -155,12 +168,17 @@ class ElbowSweep:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, features: Sequence[str], ks: Iterable[int] = ELBOW_RANGE, seed: int = DEFAULT_SEED
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        ks: Iterable[int] = ELBOW_RANGE,
+        seed: int = DEFAULT_SEED,
+        merge_equal: bool = True,
     ) -> ElbowSweep:
         """Standardize the rows that have all features and fit every k."""
         rows, scaler = standardize_complete_rows(df, features)
-        scaled_features = [name + SCALED for name in features]
-        models = sweep_kmeans(scaler.transform(rows, SCALED), scaled_features, ks, seed, draw_by=features)
+        scaled, scaled_features = scaler.transform(rows, SCALED), [name + SCALED for name in features]
+        models = sweep_kmeans(scaled, scaled_features, ks, seed, draw_by=features, merge_equal=merge_equal)
         return cls(rows, scaler, models)
 
     def curve(self) -> DataFrame:
@@ -217,7 +235,9 @@ def standardize_complete_rows(df: DataFrame, features: Sequence[str]) -> tuple[D
 def errors_by_segment(parcels: Segments, sales: DataFrame) -> DataFrame:
     """The profile of each parcel cluster, with the count, mean, deviation and median of its sales' errors."""
     errors = sales_with_parcels(sales, parcels.segmenter.assign(parcels.rows), [CLUSTER])
-    one_row_per_cluster = describe(pin(errors.select(CLUSTER, LOG_ERROR)), [LOG_ERROR], [CLUSTER]).select(
+    with Scratch(sales.sparkSession) as scratch:
+        statistics = pin_summary(describe(scratch.pin(errors.select(CLUSTER, LOG_ERROR)), [LOG_ERROR], [CLUSTER]))
+    one_row_per_cluster = statistics.select(
         CLUSTER,
         col("n").alias("sale_rows"),
         col("mean").alias("error_mean"),
@@ -225,3 +245,7 @@ def errors_by_segment(parcels: Segments, sales: DataFrame) -> DataFrame:
         col("p50").alias("error_median"),
     )
     return join_on(parcels.profile(), F.broadcast(one_row_per_cluster), [CLUSTER], "left").fillna(0, ["sale_rows"])
+
+
+def _rescaled(name: str, offset: float | None, unit: float | None) -> Column:
+    return (col(name) - double(offset)) / double(unit)

@@ -12,15 +12,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.predicates import all_present, in_year
-from tablewright.operators.joins import attach, join_aggregate, join_lookups, join_membership
+from tablewright.operators.joins import attach, join_aggregate, join_lookups, join_membership, narrow_to_keys
 from tablewright.operators.projection import nan_to_null
 from tablewright.plans.sales import ESTIMATE_ERROR, LOG_ERROR, SALE_DATE, last_sales, sale_history, sale_maxima
-from tablewright.sources.sizes import spread
-from tablewright.sources.tables import ADMITTED_PARCELS, PARCEL_KEY, PROPERTIES, SALES, read_lookups, read_table
+from tablewright.sources.scratch import pin
+from tablewright.sources.tables import (
+    ADMITTED_PARCELS,
+    LOOKUPS,
+    PARCEL_KEY,
+    PROPERTIES,
+    SALES,
+    SCHEMAS,
+    read_lookups,
+    read_table,
+)
 
 STUDY_YEAR = 2017
 COORDINATES = ["latitude", "longitude"]
 
+_DESCRIPTIONS = ", ".join(f"{description} string" for _, description in LOOKUPS.values())
+SNAPSHOT_SCHEMA = f"{SCHEMAS[PROPERTIES]}, {ESTIMATE_ERROR} double, {SALE_DATE} string, {_DESCRIPTIONS}"
+
 
 @dataclass(frozen=True)
 class PropertyRoll:
@@ -39,13 +51,18 @@ class PropertyRoll:
             read_lookups(spark, data_dir),
         )
 
+    def narrowed_to(self, parcels: DataFrame) -> PropertyRoll:
+        """The roll as far as it concerns a few parcels, so that describing them shuffles no whole table."""
+        properties, admitted = (narrow_to_keys(df, parcels, [PARCEL_KEY]) for df in (self.properties, self.admitted))
+        return PropertyRoll(properties, admitted, self.lookups)
+
     def describe(self, per_parcel: DataFrame) -> DataFrame:
         """Widen a table with one row per parcel by all property columns and code descriptions.
 
         Parcels that are unknown, not admitted or not located are left out.
         """
         admitted = join_membership(per_parcel, self.admitted, PARCEL_KEY)
-        parcels = join_aggregate(spread(located(self.properties), PARCEL_KEY), admitted, PARCEL_KEY)
+        parcels = join_aggregate(located(self.properties), admitted, PARCEL_KEY)
         return join_lookups(parcels, self.lookups)
 
 
@@ -71,5 +88,5 @@ def acquire_snapshot(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR,
 
 def build_history(properties: DataFrame, sales: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """One row per located parcel and distinct error, of any year, with the code descriptions."""
-    rows = attach(sale_history(sales), located(properties), [PARCEL_KEY], "inner", hot_keys_from=sales)
+    rows = attach(pin(sale_history(sales)), located(properties), [PARCEL_KEY], "inner")
     return join_lookups(rows.select(*properties.columns, LOG_ERROR, SALE_DATE), lookups)

@@ -11,28 +11,36 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.reshape import NAME, with_every_column
 from tablewright.operators.splitting import SPLIT, separate_splits
-from tablewright.plans.cleaning import clean_homes
+from tablewright.plans.cleaning import STANDARD_RECIPE, Recipe, clean_homes
 from tablewright.plans.preparation import HOME_SEED, split_and_standardize
-from tablewright.plans.snapshot import acquire_snapshot
+from tablewright.plans.snapshot import SNAPSHOT_SCHEMA, acquire_snapshot
+from tablewright.sources.csv import read_supplied_csv
+from tablewright.sources.files import Folder
 from tablewright.sources.models import save_models
-from tablewright.sources.saved import SavedTable
+from tablewright.sources.saved import SavedTable, save_tables
+from tablewright.sources.scratch import Scratch, pin
 from tablewright.sources.tables import PARCEL_KEY
 
 _log = logging.getLogger(__name__)
 
 
-def snapshot_table(spark: SparkSession, output_dir: str) -> SavedTable:
-    """Where the snapshot of a study is kept."""
-    return SavedTable(spark, f"{output_dir}/snapshot")
+def renew_snapshot(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Assemble the study's snapshot, save it as CSV in place of any earlier one, and read it back."""
+    rows = acquire_snapshot(spark, data_dir)
+    return _snapshot_table(spark, output_dir).replace(rows, "csv", origin=Folder(spark, data_dir).uri).read()
 
 
 def saved_snapshot(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Read the study's CSV snapshot. The sources are touched only if no finished snapshot is there."""
-    snapshot = snapshot_table(spark, output_dir)
-    if snapshot.exists():
-        _log.info("Reusing the finished snapshot in %s", snapshot.path)
-    else:
-        snapshot.replace(acquire_snapshot(spark, data_dir), "csv")
+    """Read the study's CSV snapshot. The sources are touched only if no finished snapshot is there.
+
+    A snapshot that was made from another data folder is refused.
+    """
+    snapshot = _snapshot_table(spark, output_dir)
+    if not snapshot.exists():
+        return renew_snapshot(spark, data_dir, output_dir)
+    if snapshot.origin() not in (None, Folder(spark, data_dir).uri):
+        raise ValueError(f"{snapshot.path} was made from {snapshot.origin()}. Renew it, or use another output folder")
+    _log.info("Reusing the finished snapshot in %s", snapshot.path)
     return snapshot.read()
 
 
@@ -48,14 +56,25 @@ def run_study(spark: SparkSession, data_dir: str, output_dir: str, seed: int = H
     redone from it, so a new seed takes effect. The splits are one table partitioned by ``split``, which
     keeps a reader from ever seeing splits of two different runs.
     """
-    snapshot = saved_snapshot(spark, data_dir, output_dir)
+    snapshot = pin(saved_snapshot(spark, data_dir, output_dir))
     homes = SavedTable(spark, f"{output_dir}/clean").replace(clean_homes(snapshot)).read()
     prepared = split_and_standardize(homes, seed)
     splits = SavedTable(spark, f"{output_dir}/splits").replace(prepared.rows, partition_by=[SPLIT]).read()
-    save_models(spark, f"{output_dir}/models", {"scaler": prepared.scaler})
+    save_models(spark, f"{output_dir}/models/property_study_run", {"scaler": prepared.scaler})
     return {"snapshot": snapshot, "clean": homes, **separate_splits(splits)}
 
 
+def clean_csv(spark: SparkSession, path: str, output_dir: str, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
+    """Clean a snapshot that comes as a plain CSV file or folder, and return the homes.
+
+    They are saved as ``clean``, and the unreadable records as ``set_aside``. Those play no part in the cleaning.
+    """
+    with Scratch(spark) as scratch:
+        supplied = read_supplied_csv(spark, path, SNAPSHOT_SCHEMA, scratch)
+        homes = clean_homes(supplied.rows, recipe)
+        return save_tables(output_dir, {"clean": homes, "set_aside": supplied.set_aside})["clean"]
+
+
 def count_parcels(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``output_name``: its ``row_count`` and ``distinct_parcels``, which agree unless a parcel repeats."""
     keys = reduce(DataFrame.union, (df.select(F.lit(name).alias(NAME), PARCEL_KEY) for name, df in outputs.items()))
@@ -63,3 +82,7 @@ def count_parcels(outputs: Mapping[str, DataFrame]) -> DataFrame:
     return per_output.agg(
         F.count(PARCEL_KEY).alias("row_count"), F.count_distinct(PARCEL_KEY).alias("distinct_parcels")
     )
+
+
+def _snapshot_table(spark: SparkSession, output_dir: str) -> SavedTable:
+    return SavedTable(spark, f"{output_dir}/snapshot", kept_versions=1)

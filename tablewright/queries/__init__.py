@@ -1,6 +1,6 @@
 """Ready-made jobs over the source tables. Each takes ``(spark, data_dir)`` and returns its main table.
 
 A job that has more to deliver, such as fitted models or further report tables, also takes an
-``output_dir`` and saves it there. A job that must write files in order to work falls back on scratch
-space. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
+``output_dir`` and saves it there. Without one it saves in scratch space, and logs where.
+Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
 """

@@ -8,18 +8,16 @@ from tablewright.operators import joins
 from tablewright.operators.projection import empty_text_to_null, nan_to_null, select_columns
 from tablewright.plans.sales import ESTIMATE_ERROR, audit_repeat_sales, last_sales, sale_history, sale_maxima
 from tablewright.plans.snapshot import acquire_snapshot, build_history
-from tablewright.plans.study import snapshot_table
+from tablewright.plans.study import renew_snapshot
 from tablewright.queries.vocabulary import ASSESSED_VALUE, CITY
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.scratch import scratch_path
-from tablewright.sources.sizes import spread
 from tablewright.sources.tables import ADMITTED_PARCELS, PARCEL_KEY, PROPERTIES, SALES, read_lookups, read_table
 
 
 def property_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble the analysis table of located, admitted parcels last sold in 2017, and save it as CSV."""
-    snapshot = snapshot_table(spark, output_dir or scratch_path(spark, "study"))
-    return snapshot.replace(acquire_snapshot(spark, data_dir), "csv").read()
+    return renew_snapshot(spark, data_dir, output_dir or scratch_path(spark, "study"))
 
 
 def property_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +33,8 @@ def property_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the whole roll as CSV and return what the files hold, with null for every empty field."""
-    export = SavedTable(spark, f"{output_dir or scratch_path(spark, 'export')}/{PROPERTIES}")
-    export.replace(spread(read_table(spark, data_dir, PROPERTIES), PARCEL_KEY), "csv")
+    export = SavedTable(spark, f"{output_dir or scratch_path(spark, 'export')}/{PROPERTIES}", kept_versions=1)
+    export.replace(read_table(spark, data_dir, PROPERTIES), "csv")
     return empty_text_to_null(export.read())
 
 

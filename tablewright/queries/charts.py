@@ -9,7 +9,7 @@ from tablewright.operators import distributions, grids, outliers
 from tablewright.operators.reshape import NAME
 from tablewright.plans.sales import LOG_ERROR, sales_with_parcels
 from tablewright.queries.vocabulary import AREA, ASSESSED_VALUE, LAND_USE, PARCEL_MEASURES, is_delinquent
-from tablewright.sources.scratch import pin
+from tablewright.sources.scratch import Scratch, pin_summary
 from tablewright.sources.tables import FLOWERS, PARCEL_KEY, PROPERTIES, SALES, SHOPPER_KEY, SHOPPERS, read_table
 
 FLOWER_AXES = ["petal_width", "sepal_length", "petal_length"]
@@ -51,8 +51,9 @@ def density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of each county in a 50 by 50 grid of area against error."""
     roll, sales = read_table(spark, data_dir, PROPERTIES), read_table(spark, data_dir, SALES)
-    points = pin(sales_with_parcels(sales, roll, ["fips", AREA]).select("fips", AREA, LOG_ERROR))
-    return grids.scatter_grid(points, [AREA, LOG_ERROR], bins=50, by=["fips"])
+    with Scratch(spark) as scratch:
+        points = scratch.pin(sales_with_parcels(sales, roll, ["fips", AREA]).select("fips", AREA, LOG_ERROR))
+        return pin_summary(grids.scatter_grid(points, [AREA, LOG_ERROR], bins=50, by=["fips"]))
 
 
 def scatter_grid_3d(spark: SparkSession, data_dir: str) -> DataFrame:

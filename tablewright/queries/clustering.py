@@ -53,35 +53,40 @@ def segment_mall_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The shoppers in three segments by age and spending score. Delivers centers, profile and correlations."""
-    return _segment(read_table(spark, data_dir, SHOPPERS), SHOPPER_KEY, SHOPPER_FEATURES, 3, output_dir, seed)
+    shoppers = read_table(spark, data_dir, SHOPPERS)
+    return _segment("segment_mall_customers", shoppers, SHOPPER_KEY, SHOPPER_FEATURES, 3, output_dir, seed)
 
 
 def segment_iris_widths(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The flowers in four clusters by petal and sepal width. Delivers centers, profile and correlations."""
-    return _segment(read_table(spark, data_dir, FLOWERS), FLOWER_KEY, FLOWER_WIDTHS, 4, output_dir, seed)
+    flowers = read_table(spark, data_dir, FLOWERS)
+    return _segment("segment_iris_widths", flowers, FLOWER_KEY, FLOWER_WIDTHS, 4, output_dir, seed)
 
 
 def segment_iris_three_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The flowers in three clusters by three measurements. Delivers centers, profile and correlations."""
-    return _segment(read_table(spark, data_dir, FLOWERS), FLOWER_KEY, FLOWER_SHAPE, 3, output_dir, seed)
+    flowers = read_table(spark, data_dir, FLOWERS)
+    return _segment("segment_iris_three_features", flowers, FLOWER_KEY, FLOWER_SHAPE, 3, output_dir, seed)
 
 
 def elbow_mall_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The inertia of the shoppers for 2 to 11 segments. Delivers the centers behind each."""
-    return _sweep(read_table(spark, data_dir, SHOPPERS), SHOPPER_FEATURES, output_dir, seed).curve()
+    sweep = ElbowSweep.fit(read_table(spark, data_dir, SHOPPERS), SHOPPER_FEATURES, seed=seed)
+    return save_tables(output_dir, sweep.tables())["curve"]
 
 
 def elbow_iris(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The inertia of the flowers for 2 to 11 clusters. Delivers the centers behind each."""
-    return _sweep(read_table(spark, data_dir, FLOWERS), FLOWER_WIDTHS, output_dir, seed).curve()
+    sweep = ElbowSweep.fit(read_table(spark, data_dir, FLOWERS), FLOWER_WIDTHS, seed=seed)
+    return save_tables(output_dir, sweep.tables())["curve"]
 
 
 def choose_cluster_count(
@@ -92,8 +97,7 @@ def choose_cluster_count(
     sweep = ElbowSweep.fit(shoppers, SHOPPER_FEATURES, seed=seed)
     k = sweep.best_k()
     segments = sweep.segments(k)
-    if output_dir:
-        save_tables(output_dir, {"curve": sweep.curve(), **segments.tables()})
+    save_tables(output_dir, {"curve": sweep.curve(), **segments.tables("choose_cluster_count")})
     return segments.labelled().withColumn("k", F.lit(k))
 
 
@@ -122,7 +126,13 @@ def cluster_centers_raw_units(spark: SparkSession, data_dir: str, seed: int = DE
 
 def cluster_overlay(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The members of three flower clusters per grid cell, with the centers in centimetres."""
-    return Segments.fit(read_table(spark, data_dir, FLOWERS), FLOWER_WIDTHS, 3, seed).overlay(*FLOWER_WIDTHS)
+    segments = Segments.fit(read_table(spark, data_dir, FLOWERS), FLOWER_WIDTHS, 3, seed)
+    return segments.overlay(FLOWER_WIDTHS).drop("x_mid", "y_mid")
+
+
+def cluster_scatter_3d(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The members of three flower clusters per cell of a 3-D grid, with cell middles and centers as z-scores."""
+    return Segments.fit(read_table(spark, data_dir, FLOWERS), FLOWER_SHAPE, 3, seed).overlay(FLOWER_SHAPE, scaled=True)
 
 
 def scaled_versus_raw_clusters(
@@ -131,8 +141,7 @@ def scaled_versus_raw_clusters(
     """Each shopper's segment with and without scaling. Delivers both profiles and their overlap."""
     shoppers = select_columns(read_table(spark, data_dir, SHOPPERS), SHOPPER_FEATURES, SHOPPER_KEY)
     comparison = ScalingComparison.fit(shoppers, SHOPPER_FEATURES, 3, seed)
-    if output_dir:
-        save_tables(output_dir, comparison.tables())
+    save_tables(output_dir, comparison.tables())
     return comparison.assignments()
 
 
@@ -168,26 +177,19 @@ def segment_properties(
     """The cleaned homes in four segments by place and age, learnt on train alone. Delivers the centers."""
     homes = clean_homes(study_snapshot(spark, data_dir, output_dir))
     rows = split_homes(homes, seed).select(PARCEL_KEY, *PLACE_AND_AGE, SPLIT)
-    learnt = Segments.fit(train_rows(rows), PLACE_AND_AGE, 4, seed)
-    if output_dir:
-        save_tables(output_dir, learnt.tables())
+    learnt = Segments.fit(train_rows(rows), PLACE_AND_AGE, 4, seed, merge_equal=False)
+    save_tables(output_dir, learnt.tables("segment_properties"))
     return learnt.segmenter.label(rows)
 
 
-def _segment(df: DataFrame, key: str, features: Sequence[str], k: int, output_dir: str | None, seed: int) -> DataFrame:
+def _segment(
+    job: str, df: DataFrame, key: str, features: Sequence[str], k: int, output_dir: str | None, seed: int
+) -> DataFrame:
     segments = Segments.fit(select_columns(df, features, key), features, k, seed)
-    if output_dir:
-        save_tables(output_dir, {**segments.tables(), "correlations": correlation_matrix(df, numeric_columns(df, key))})
+    save_tables(output_dir, {**segments.tables(job), "correlations": correlation_matrix(df, numeric_columns(df, key))})
     return segments.labelled()
 
 
-def _sweep(df: DataFrame, features: Sequence[str], output_dir: str | None, seed: int) -> ElbowSweep:
-    sweep = ElbowSweep.fit(df, features, seed=seed)
-    if output_dir:
-        save_tables(output_dir, sweep.tables())
-    return sweep
-
-
 def _parcel_segments(spark: SparkSession, data_dir: str) -> Segments:
     parcels = select_columns(read_table(spark, data_dir, PROPERTIES), PLACE_AND_YEAR, PARCEL_KEY)
-    return Segments.fit_from(parcels, PLACE_AND_YEAR, PARCEL_START)
+    return Segments.fit_from(parcels, PLACE_AND_YEAR, PARCEL_START, merge_equal=False)

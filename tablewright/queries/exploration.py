@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablewright.functions.columns import col, numeric_columns, text_columns
 from tablewright.functions.scalars import indicator
+from tablewright.operators.binning import QUARTILE_LABELS
+from tablewright.operators.contingency import wide_crosstab
+from tablewright.operators.correlation import correlation_matrix
+from tablewright.operators.grids import pair_grid
 from tablewright.operators.levels import frequency_table
 from tablewright.operators.missing import table_profile
 from tablewright.operators.projection import select_columns
-from tablewright.operators.reshape import NAME
+from tablewright.operators.reshape import NAME, to_matrix
 from tablewright.plans.cleaning import ERROR_QUARTILE, clean_homes
+from tablewright.plans.exploration import Variables, explore_train
 from tablewright.plans.reports import (
     BivariateReport,
     FlagsAgainstTarget,
@@ -23,7 +28,7 @@ from tablewright.plans.sales import ESTIMATE_ERROR
 from tablewright.plans.study import study_snapshot
 from tablewright.queries.vocabulary import HOME_MEASURES, LAND_USE, OLD_BEFORE
 from tablewright.sources.saved import save_tables
-from tablewright.sources.tables import SHOPPER_KEY, SHOPPERS, read_table
+from tablewright.sources.tables import PARCEL_KEY, SHOPPER_KEY, SHOPPERS, read_table
 
 HOME_CATEGORIES = ["county", LAND_USE, "buildingqualitytypeid", "heatingorsystemdesc", ERROR_QUARTILE]
 
@@ -32,9 +37,7 @@ def mall_summary_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """Gaps, statistics, fences and histogram of each shopper measure. Delivers profile, genders and boxes."""
     shoppers = read_table(spark, data_dir, SHOPPERS)
     report = UnivariateReport(shoppers, text_columns(shoppers), numeric_columns(shoppers, SHOPPER_KEY))
-    if output_dir:
-        save_tables(output_dir, {"profile": table_profile(shoppers, SHOPPER_KEY), **report.tables()})
-    return report.of_measures.fences
+    return save_tables(output_dir, {"profile": table_profile(shoppers, SHOPPER_KEY), **report.tables()})["fences"]
 
 
 def univariate_categorical_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,9 +48,7 @@ def univariate_categorical_report(spark: SparkSession, data_dir: str, output_dir
 def univariate_numeric_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Statistics, box plot and histogram of each main measure of the cleaned homes."""
     report = MeasureReport(_homes(spark, data_dir, output_dir), HOME_MEASURES)
-    if output_dir:
-        save_tables(output_dir, report.tables())
-    return report.summary.filter("n > 0").withColumnRenamed(NAME, "variable")
+    return save_tables(output_dir, report.tables())["summary"].filter("n > 0").withColumnRenamed(NAME, "variable")
 
 
 def bivariate_categorical_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,17 +56,14 @@ def bivariate_categorical_report(spark: SparkSession, data_dir: str, output_dir:
     traits = _traits()
     homes = _homes(spark, data_dir, output_dir).withColumns(traits)
     report = FlagsAgainstTarget(homes, ERROR_QUARTILE, ESTIMATE_ERROR, list(traits))
-    if output_dir:
-        save_tables(output_dir, report.tables())
-    return report.summary.withColumnRenamed(NAME, "flag")
+    return save_tables(output_dir, report.tables())["summary"].withColumnRenamed(NAME, "flag")
 
 
 def bivariate_numeric_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each main measure of the cleaned homes against the error: statistics per quartile and rank correlation."""
     report = MeasuresAgainstTarget(_homes(spark, data_dir, output_dir), ERROR_QUARTILE, ESTIMATE_ERROR, HOME_MEASURES)
-    if output_dir:
-        save_tables(output_dir, report.tables())
-    return select_columns(report.summary, report.summary.columns, key=NAME).withColumnRenamed(NAME, "variable")
+    summary = save_tables(output_dir, report.tables())["summary"]
+    return select_columns(summary, summary.columns, key=NAME).withColumnRenamed(NAME, "variable")
 
 
 def bivariate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,17 +71,44 @@ def bivariate_report(spark: SparkSession, data_dir: str, output_dir: str | None
     traits = _traits()
     homes = _homes(spark, data_dir, output_dir).withColumns(traits)
     report = BivariateReport(homes, ERROR_QUARTILE, ESTIMATE_ERROR, list(traits), HOME_MEASURES)
-    if output_dir:
-        save_tables(output_dir, report.tables())
-    return report.tests
+    return save_tables(output_dir, report.tables())["tests"]
 
 
 def multivariate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tail quantiles of all main measures per error quartile. Delivers their pair grid and densities."""
     report = MultivariateReport(_homes(spark, data_dir, output_dir), ERROR_QUARTILE, HOME_MEASURES)
-    if output_dir:
-        save_tables(output_dir, report.tables())
-    return report.letter_values.withColumnRenamed(NAME, "measurement")
+    return save_tables(output_dir, report.tables())["letter_values"].withColumnRenamed(NAME, "measurement")
+
+
+def explore_train_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = HOME_SEED
+) -> DataFrame:
+    """Every test of what drives the error, on the study's train split alone. Delivers it and all its reports."""
+    traits = _traits()
+    variables = Variables(ERROR_QUARTILE, ESTIMATE_ERROR, HOME_CATEGORIES, list(traits), HOME_MEASURES)
+    homes = _homes(spark, data_dir, output_dir).withColumns(traits)
+    return explore_train(homes, PARCEL_KEY, variables, seed, output_dir)
+
+
+def pair_plot_in_units(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The cleaned homes per error quartile in a grid for every pair of measures and error, with edges in real units."""
+    homes = _homes(spark, data_dir, output_dir)
+    return pair_grid(homes, [*HOME_MEASURES, ESTIMATE_ERROR], bins=20, by=[ERROR_QUARTILE], edges=True)
+
+
+def correlation_heat_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The square table of correlations among all numeric columns of the cleaned homes."""
+    homes = _homes(spark, data_dir, output_dir)
+    names = numeric_columns(homes, PARCEL_KEY)
+    square = to_matrix(correlation_matrix(homes, names), "x_column", "y_column", "correlation", levels=names)
+    return square.withColumnRenamed("x_column", NAME)
+
+
+def error_quartile_crosstabs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The cleaned homes per level of each categorical variable, with a column per error quartile and totals."""
+    variables = [name for name in HOME_CATEGORIES if name != ERROR_QUARTILE]
+    table = wide_crosstab(_homes(spark, data_dir, output_dir), variables, ERROR_QUARTILE, QUARTILE_LABELS)
+    return table.withColumnRenamed(NAME, "variable")
 
 
 def _homes(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:

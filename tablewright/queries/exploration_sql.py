@@ -5,6 +5,7 @@ from tablewright.queries.summaries_sql import frequency_rows
 from tablewright.queries.vocabulary import HOME_MEASURES
 from tablewright.queries.vocabulary_sql import (
     STATISTIC_COLUMNS,
+    bin_number,
     box_rows,
     histogram_lists,
     letter_value_rows,
@@ -13,6 +14,12 @@ from tablewright.queries.vocabulary_sql import (
 
 _HOMES = f"homes AS MATERIALIZED ({CLEAN_HOMES})"
 _CATEGORIES = ["county", "propertylandusetypeid", "buildingqualitytypeid", "heatingorsystemdesc", "error_quartile"]
+_PLOTTED = [*HOME_MEASURES, "estimate_error"]
+_NUMBERS = """
+    propertylandusetypeid latitude longitude fips regionidcounty regionidcity regionidzip rawcensustractandblock
+    bedrooms bathrooms roomcnt unitcnt calculatedfinishedsquarefeet lotsizesquarefeet buildingqualitytypeid yearbuilt
+    structuretaxvaluedollarcnt landtaxvaluedollarcnt home_value taxamount assessmentyear estimate_error county home_age
+""".split()
 
 SHOPPER_SUMMARY = f"""
     WITH cells AS {long_form("mall_customers", ["age", "annual_income", "spending_score"])}
@@ -43,3 +50,39 @@ HOME_TAILS_BY_ERROR_QUARTILE = f"""
     SELECT column_name AS measurement, * EXCLUDE (column_name)
     FROM {letter_value_rows(long_form("homes", HOME_MEASURES, ["error_quartile"]), "error_quartile")}
 """
+
+HOME_PAIR_CELLS_IN_UNITS = f"""
+    WITH {_HOMES},
+    ranged AS (
+        SELECT *, {bin_number("value", 20, "PARTITION BY column_name")} AS bin,
+            min(value) OVER (PARTITION BY column_name) AS least, max(value) OVER (PARTITION BY column_name) AS most
+        FROM {long_form("homes", _PLOTTED, ["parcelid", "error_quartile"])}
+    ),
+    binned AS MATERIALIZED (
+        SELECT *, IF(least = most, least - 0.5, least) AS low, IF(least = most, 1, most - least) AS width,
+            list_position({_PLOTTED}, column_name) AS place
+        FROM ranged
+    )
+    SELECT x.column_name AS x_column, y.column_name AS y_column, x.error_quartile, x.bin AS x_bin, y.bin AS y_bin,
+        x.low + x.bin * x.width / 20 AS x_start, x.low + (x.bin + 1) * x.width / 20 AS x_end,
+        y.low + y.bin * y.width / 20 AS y_start, y.low + (y.bin + 1) * y.width / 20 AS y_end, count(*) AS row_count
+    FROM binned x JOIN binned y ON x.parcelid = y.parcelid AND x.place <= y.place GROUP BY ALL
+"""
+
+HOME_CORRELATION_SQUARE = f"""
+    WITH {_HOMES}, cells AS MATERIALIZED {long_form("homes", _NUMBERS, ["parcelid"])},
+    pairs AS (
+        SELECT x.column_name, y.column_name AS other,
+            IF(min(x.value) < max(x.value) AND min(y.value) < max(y.value), corr(x.value, y.value), NULL) AS r
+        FROM cells x JOIN cells y USING (parcelid) GROUP BY 1, 2
+    )
+    SELECT column_name, {", ".join(f"max(r) FILTER (other = '{name}') AS {name}" for name in _NUMBERS)}
+    FROM pairs GROUP BY column_name
+"""
+
+HOME_LEVELS_BY_ERROR_QUARTILE = f"""
+    WITH {_HOMES}
+    SELECT column_name AS variable, coalesce(value, 'All') AS level, value IS NULL AS is_margin,
+        {", ".join(f"count(*) FILTER (error_quartile = 'q{n}') AS q{n}" for n in range(1, 5))}, count(*) AS total
+    FROM {long_form("homes", _CATEGORIES[:-1], ["error_quartile"], "VARCHAR")} GROUP BY column_name, ROLLUP (value)
+"""

@@ -14,9 +14,10 @@ from tablewright.operators.projection import nan_to_null, select_columns
 from tablewright.operators.reshape import NAME
 from tablewright.operators.scaling import SCALED, MinMaxScaler, StandardScaler
 from tablewright.operators.splitting import SPLIT, train_rows
-from tablewright.plans.cleaning import ERROR_QUARTILE
+from tablewright.plans.cleaning import COUNTY_NAMES, ERROR_QUARTILE, clean_homes
 from tablewright.plans.preparation import ParcelPreparation
 from tablewright.plans.sales import LOG_ERROR
+from tablewright.plans.study import study_snapshot
 from tablewright.queries.vocabulary import (
     AREA,
     ASSESSED_VALUE,
@@ -27,7 +28,7 @@ from tablewright.queries.vocabulary import (
     RANK_ERROR,
     SECOND_COUNTY,
 )
-from tablewright.sources.models import save_models
+from tablewright.sources.models import models_table
 from tablewright.sources.saved import save_tables
 from tablewright.sources.scratch import scratch_path
 from tablewright.sources.tables import PARCEL_KEY, PROPERTIES, SALES, SHOPPERS, read_table
@@ -73,8 +74,7 @@ def approx_quantile_bins(spark: SparkSession, data_dir: str, output_dir: str | N
     """The edges and sizes of four error bins cut at sketched quartiles. Delivers the labelled sales."""
     sales = nan_to_null(read_table(spark, data_dir, SALES))
     bins = QuantileBins.fit(sales, LOG_ERROR, rank_error=RANK_ERROR)
-    if output_dir:
-        save_tables(output_dir, {"labelled_sales": bins.transform(sales, ERROR_QUARTILE)})
+    save_tables(output_dir, {"labelled_sales": bins.transform(sales, ERROR_QUARTILE)})
     return bins.summarize(sales, ERROR_QUARTILE)
 
 
@@ -82,17 +82,25 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Every parcel's land use as an array of indicators. Delivers the table with one column per level."""
     codes = read_table(spark, data_dir, PROPERTIES).select(PARCEL_KEY, LAND_USE)
     encoder = OneHotEncoder.fit(codes, LAND_USE, prefix="landuse")
-    if output_dir:
-        save_tables(output_dir, {"indicator_columns": encoder.transform(codes)})
+    save_tables(output_dir, {"indicator_columns": encoder.transform(codes)})
     return encoder.transform_to_array(codes)
 
 
+def county_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every cleaned home's county by name and as an array of indicators. Delivers the table with a column per level."""
+    homes = clean_homes(study_snapshot(spark, data_dir, output_dir))
+    named = homes.select(PARCEL_KEY, F.lit(COUNTY_NAMES)[col("county")].alias("county_name"))
+    encoder = OneHotEncoder.fit(named, "county_name", prefix="county")
+    save_tables(output_dir, {"county_columns": encoder.transform(named)})
+    names = F.lit(encoder.names).cast("array<string>").alias("indicator_names")
+    return encoder.transform_to_array(named).select(PARCEL_KEY, "county_name", names, "indicators")
+
+
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main measures of every parcel as z-scores. Delivers the means and deviations."""
     measures = select_columns(read_table(spark, data_dir, PROPERTIES), PARCEL_MEASURES, PARCEL_KEY)
     scaler = StandardScaler.fit(measures, PARCEL_MEASURES)
-    if output_dir:
-        save_models(spark, f"{output_dir}/models", {"scaler": scaler})
+    save_tables(output_dir, {"models/standard_scale": models_table(spark, {"scaler": scaler})})
     return scaler.transform(measures)
 
 
@@ -113,6 +121,6 @@ def minmax_scale_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_saved_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a preparation on the largest county, save it, and apply the saved copy to all parcels."""
     roll = read_table(spark, data_dir, PROPERTIES)
-    path = f"{output_dir or scratch_path(spark, 'preparation')}/models"
+    path = f"{output_dir or scratch_path(spark, 'preparation')}/models/apply_saved_preparation"
     ParcelPreparation.fit(roll.filter(col("fips") == LARGEST_COUNTY)).save(spark, path)
     return ParcelPreparation.load(spark, path).transform(roll)

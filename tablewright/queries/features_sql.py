@@ -1,5 +1,6 @@
 """The results of the feature jobs in DuckDB's SQL. Sketched results have no statement."""
 
+from tablewright.queries.study_sql import CLEAN_HOMES
 from tablewright.queries.vocabulary import PARCEL_MEASURES
 from tablewright.queries.vocabulary_sql import ROLL, SALES, box_rows, long_form, quartile_label, z_score
 
@@ -83,3 +84,13 @@ PREPARED_BY_LARGEST_COUNTY = f"""
             / (SELECT coalesce(nullif(stddev_pop(calculatedfinishedsquarefeet), 0), 1) FROM fitted) AS area_scaled
     FROM (SELECT *, coalesce(lotsizesquarefeet, (SELECT median(lotsizesquarefeet) FROM fitted)) AS lot_size FROM {ROLL})
 """
+
+COUNTY_INDICATORS = f"""
+    WITH named AS MATERIALIZED (
+        SELECT parcelid, ['Los_Angeles', 'Orange', 'Ventura'][county + 1] AS county_name FROM ({CLEAN_HOMES})
+    ),
+    found AS (SELECT list_sort(list(DISTINCT county_name))[2:] AS levels FROM named)
+    SELECT parcelid, county_name, ['county_' || level FOR level IN levels] AS indicator_names,
+        [(level = county_name)::INT FOR level IN levels] AS indicators
+    FROM named, found
+"""

@@ -8,7 +8,7 @@ from tablewright.operators import missing
 from tablewright.operators.projection import select_columns
 from tablewright.plans.cleaning import DEFAULT_VALUES
 from tablewright.queries.vocabulary import LOT_SIZE, roll_with_heating
-from tablewright.sources.models import save_models
+from tablewright.sources.models import models_table
 from tablewright.sources.saved import save_tables
 from tablewright.sources.tables import FLOWER_KEY, FLOWERS, PARCEL_KEY, PROPERTIES, read_table
 
@@ -72,12 +72,10 @@ def fill_median(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     columns = [LOT_SIZE, "buildingqualitytypeid"]
     gappy = select_columns(read_table(spark, data_dir, PROPERTIES), columns, PARCEL_KEY)
     fill = missing.MedianFill.fit(gappy, columns)
-    if output_dir:
-        save_models(spark, f"{output_dir}/models", {"fill": fill})
+    save_tables(output_dir, {"models/fill_median": models_table(spark, {"fill": fill})})
     return fill.transform(gappy)
 
 
 def _deliver_pruned(pruned: DataFrame, output_dir: str | None) -> DataFrame:
-    if output_dir:
-        save_tables(output_dir, {"pruned": pruned})
+    save_tables(output_dir, {"pruned": pruned})
     return missing.row_completeness(pruned, PARCEL_KEY).withColumnRenamed("column_count", "kept_columns")

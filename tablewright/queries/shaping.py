@@ -19,7 +19,7 @@ from tablewright.plans.cleaning import (
 )
 from tablewright.plans.sales import SALE_DATE
 from tablewright.plans.snapshot import COORDINATES, STUDY_YEAR, located
-from tablewright.queries.vocabulary import AREA, ASSESSED_VALUE, LAND_USE, PARCEL_MEASURES, is_delinquent
+from tablewright.queries.vocabulary import AREA, ASSESSED_VALUE, LAND_USE, PARCEL_MEASURES, has_overdue_tax
 from tablewright.sources.saved import save_tables
 from tablewright.sources.tables import PARCEL_KEY, PROPERTIES, SALES, read_table
 
@@ -44,8 +44,7 @@ def roll_without_redundant_columns(spark: SparkSession, data_dir: str) -> DataFr
 def select_columns_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The categorical columns of the roll. Delivers the numeric ones too, both with the key."""
     by_type = projection.select_by_type(read_table(spark, data_dir, PROPERTIES), PARCEL_KEY)
-    if output_dir:
-        save_tables(output_dir, {"numeric": by_type["numeric"]})
+    save_tables(output_dir, {"numeric": by_type["numeric"]})
     return by_type["categorical"]
 
 
@@ -67,7 +66,7 @@ def parcels_below_value_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delinquent_parcel_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly tax of the parcels whose tax is overdue."""
-    return _parcels_where(spark, data_dir, is_delinquent() == 1, ["taxamount"])
+    return _parcels_where(spark, data_dir, has_overdue_tax(), ["taxamount"])
 
 
 def located_parcels(spark: SparkSession, data_dir: str) -> DataFrame:

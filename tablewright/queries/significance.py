@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import col, numeric_columns
 from tablewright.functions.predicates import above, below
 from tablewright.functions.scalars import indicator
-from tablewright.operators import correlation, rank_tests
+from tablewright.operators import correlation, rank_tests, t_tests
 from tablewright.operators.binning import QuantileBins
 from tablewright.operators.contingency import COLUMN_LEVEL, ROW_LEVEL, Contingency
 from tablewright.operators.reshape import NAME
@@ -27,10 +27,11 @@ from tablewright.queries.vocabulary import (
     is_delinquent,
 )
 from tablewright.sources.saved import save_tables
-from tablewright.sources.scratch import pin
+from tablewright.sources.scratch import Scratch
 from tablewright.sources.tables import PARCEL_KEY, PROPERTIES, SALES, read_table
 
 RANKED_MEASURES = [AREA, ASSESSED_VALUE, "bedroomcnt", "yearbuilt"]
+COMPARISONS = ["county", "delinquent", "built"]
 
 
 def crosstab_with_margins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +51,17 @@ def chi_square_tests(spark: SparkSession, data_dir: str, output_dir: str | None
     has_pool = indicator(above("poolcnt", 0)).cast("double").alias("has_pool")
     parcels = read_table(spark, data_dir, PROPERTIES).select(has_pool, "fips", CITY, is_delinquent().alias("overdue"))
     table = Contingency(parcels, ["has_pool", "fips", CITY], against="overdue")
-    if output_dir:
-        save_tables(output_dir, {"cells": table.cells()})
+    save_tables(output_dir, {"cells": table.cells()})
     return table.chi_square().withColumnRenamed(NAME, "variable")
 
 
 def bedrooms_by_error_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and expected sales per bedroom count and error quartile, with the test of independence."""
-    sales = pin(_errors_with(spark, data_dir, ["bedroomcnt"]).dropna())
-    binned = QuantileBins.fit(sales, LOG_ERROR).transform(sales, ERROR_QUARTILE)
-    return Contingency(binned, ["bedroomcnt"], against=ERROR_QUARTILE).tested_cells().select(
+    with Scratch(spark) as scratch:
+        sales = scratch.pin(_errors_with(spark, data_dir, ["bedroomcnt"]).dropna())
+        binned = QuantileBins.fit(sales, LOG_ERROR).transform(sales, ERROR_QUARTILE)
+        table = Contingency(binned, ["bedroomcnt"], against=ERROR_QUARTILE)
+    return table.tested_cells().select(
         col(ROW_LEVEL).alias("bedroomcnt"),
         col(COLUMN_LEVEL).alias(ERROR_QUARTILE),
         "observed",
@@ -73,18 +75,19 @@ def bedrooms_by_error_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the error differs between the two large counties, by overdue tax, and between old and new homes."""
-    sides = {
-        "county": _side(col("fips") == LARGEST_COUNTY, col("fips") == SECOND_COUNTY),
-        "delinquent": is_delinquent(),
-        "built": _side(below("yearbuilt", OLD_BEFORE), above("yearbuilt", NEW_AFTER)),
-    }
-    sales = _errors_with(spark, data_dir, ["fips", "taxdelinquencyflag", "yearbuilt"]).withColumns(sides)
-    return rank_tests.mann_whitney(sales, LOG_ERROR, list(sides)).withColumnRenamed(NAME, "comparison")
+    tests = rank_tests.mann_whitney(_errors_by_side(spark, data_dir), LOG_ERROR, COMPARISONS)
+    return tests.withColumnRenamed(NAME, "comparison")
+
+
+def error_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and by how much the mean error differs by county, by overdue tax, and between old and new homes."""
+    tests = t_tests.welch_test(_errors_by_side(spark, data_dir), LOG_ERROR, COMPARISONS)
+    return tests.withColumnRenamed(NAME, "comparison")
 
 
 def spearman_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of the error with area, value, bedrooms and year built, over all sales."""
-    sales = pin(_errors_with(spark, data_dir, RANKED_MEASURES))
+    sales = _errors_with(spark, data_dir, RANKED_MEASURES)
     return rank_tests.spearman(sales, RANKED_MEASURES, LOG_ERROR).withColumnRenamed(NAME, "variable")
 
 
@@ -104,5 +107,15 @@ def _errors_with(spark: SparkSession, data_dir: str, parcel_columns: list[str])
     return sales_with_parcels(sales, roll, parcel_columns).select(LOG_ERROR, *parcel_columns)
 
 
+def _errors_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    sides = [
+        _side(col("fips") == LARGEST_COUNTY, col("fips") == SECOND_COUNTY),
+        is_delinquent(),
+        _side(below("yearbuilt", OLD_BEFORE), above("yearbuilt", NEW_AFTER)),
+    ]
+    sales = _errors_with(spark, data_dir, ["fips", "taxdelinquencyflag", "yearbuilt"])
+    return sales.withColumns(dict(zip(COMPARISONS, sides)))
+
+
 def _side(first: Column, second: Column) -> Column:
     return F.when(first, 0).when(second, 1)

@@ -38,8 +38,7 @@ def split_features_target(
     """The shoppers split, with their spending score as the target. Delivers features and target per split."""
     shoppers = read_table(spark, data_dir, SHOPPERS).withColumnRenamed("spending_score", "target")
     rows = splitting.split_exact(shoppers, SHOPPER_KEY, seed)
-    if output_dir:
-        save_tables(output_dir, splitting.separate_features_and_target(rows, SHOPPER_KEY, "target"))
+    save_tables(output_dir, splitting.separate_features_and_target(rows, SHOPPER_KEY, "target"))
     return select_columns(rows, [SPLIT, *shoppers.columns], SHOPPER_KEY)
 
 
@@ -48,16 +47,14 @@ def prepare_mall_customers(
 ) -> DataFrame:
     """The shoppers trimmed, encoded, split and scaled. Delivers the three splits and the scaler."""
     prepared = prepare_shoppers(read_table(spark, data_dir, SHOPPERS), seed)
-    if output_dir:
-        save_tables(output_dir, prepared.tables())
+    save_tables(output_dir, prepared.tables("prepare_mall_customers"))
     return prepared.rows.select(SHOPPER_KEY, SPLIT, "age", "annual_income", "spending_score", "male")
 
 
 def prepare_flowers(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 3210) -> DataFrame:
     """The flowers split, with every measurement scaled to the train range. Delivers the splits and the scaler."""
     prepared = split_and_minmax(read_table(spark, data_dir, FLOWERS), FLOWER_KEY, seed)
-    if output_dir:
-        save_tables(output_dir, prepared.tables())
+    save_tables(output_dir, prepared.tables("prepare_flowers"))
     return prepared.rows
 
 

@@ -54,12 +54,14 @@ def stream_error_by_county(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_assign_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Label arriving shoppers with the models saved in ``output_dir``, or else with the standing segments."""
+    """Label arriving shoppers with one model for good: that of ``segment_mall_customers`` or the standing one.
+
+    The first start takes the former if ``output_dir`` has it.
+    """
     folder = output_dir or scratch_path(spark, "stream")
-    models, path = f"{folder}/models", f"{folder}/labelled_shoppers"
-    if not SavedTable(spark, models).exists():
-        STANDING_SEGMENTS.save(spark, models)
-    append_segments(stream_table(spark, data_dir, SHOPPERS), SHOPPER_KEY, models, path).awaitTermination()
+    fitted, path = f"{folder}/models/segment_mall_customers", f"{folder}/labelled_shoppers"
+    segmenter = Segmenter.load(spark, fitted) if SavedTable(spark, fitted).exists() else STANDING_SEGMENTS
+    append_segments(stream_table(spark, data_dir, SHOPPERS), SHOPPER_KEY, segmenter, path).awaitTermination()
     return spark.read.parquet(path)
 
 

@@ -7,16 +7,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.joins import attach
 from tablewright.operators.projection import empty_text_to_null
+from tablewright.operators.regression import PREDICTED, LinearModel
 from tablewright.operators.reshape import NAME
+from tablewright.operators.scaling import SCALED
+from tablewright.operators.splitting import SPLIT, train_rows
 from tablewright.plans.cleaning import clean_homes, measure_funnel
-from tablewright.plans.preparation import HOME_SEED, split_and_standardize
+from tablewright.plans.preparation import HOME_SEED, STANDARDIZED_COLUMNS, split_and_standardize
 from tablewright.plans.reports import TableOverview
 from tablewright.plans.sales import ESTIMATE_ERROR
 from tablewright.plans.study import count_parcels, run_study, saved_snapshot, study_snapshot
 from tablewright.queries.vocabulary import AREA, ASSESSED_VALUE
+from tablewright.sources.models import models_table
 from tablewright.sources.saved import save_tables
-from tablewright.sources.scratch import scratch_path
+from tablewright.sources.scratch import Scratch, pin_summary, scratch_path
 from tablewright.sources.tables import PARCEL_KEY
 
 PLOTTED_MEASURES = ["bedroomcnt", AREA, ESTIMATE_ERROR, ASSESSED_VALUE]
@@ -25,9 +30,10 @@ PLOTTED_MEASURES = ["bedroomcnt", AREA, ESTIMATE_ERROR, ASSESSED_VALUE]
 def snapshot_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shape, column kinds and gaps of the saved snapshot, with histograms of four main measures."""
     snapshot = saved_snapshot(spark, data_dir, output_dir or scratch_path(spark, "study"))
-    return TableOverview(empty_text_to_null(snapshot), PARCEL_KEY, PLOTTED_MEASURES).columns.select(
-        NAME, "kind", "row_count", "column_count", "present", "missing", "percent_missing", "histogram"
-    )
+    shown = [NAME, "kind", "row_count", "column_count", "present", "missing", "percent_missing", "histogram"]
+    with Scratch(spark) as scratch:
+        overview = TableOverview(scratch.pin(empty_text_to_null(snapshot)), PARCEL_KEY, PLOTTED_MEASURES)
+        return pin_summary(overview.columns.select(shown))
 
 
 def clean_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,11 +51,25 @@ def split_standardize_properties(
 ) -> DataFrame:
     """The cleaned homes split, with z-scores fitted on train. Delivers the unsplit table and each split."""
     prepared = split_and_standardize(clean_homes(study_snapshot(spark, data_dir, output_dir)), seed)
-    if output_dir:
-        save_tables(output_dir, prepared.tables())
+    save_tables(output_dir, prepared.tables("split_standardize_properties"))
     return prepared.rows
 
 
+def model_estimate_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = HOME_SEED
+) -> DataFrame:
+    """Predict each home's error by a linear model fitted on train. Delivers its coefficients and scores per split."""
+    prepared = split_and_standardize(clean_homes(study_snapshot(spark, data_dir, output_dir)), seed)
+    model = LinearModel.fit(train_rows(prepared.rows), [name + SCALED for name in STANDARDIZED_COLUMNS], ESTIMATE_ERROR)
+    tables = {
+        "coefficients": model.coefficients_table(spark),
+        "scores": model.scores(prepared.rows, [SPLIT]),
+        "models/model_estimate_error": models_table(spark, {"scaler": prepared.scaler, "model": model}),
+    }
+    predictions = model.transform(prepared.rows).select(PARCEL_KEY, SPLIT, ESTIMATE_ERROR, PREDICTED)
+    return attach(predictions, save_tables(output_dir, tables)["scores"], [SPLIT])
+
+
 def property_study_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = HOME_SEED
 ) -> DataFrame:

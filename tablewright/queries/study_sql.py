@@ -87,6 +87,12 @@ CLEAN_HOMES = f"""
     FROM rows_8
 """
 
+
+def clean_homes_of(snapshot: str) -> str:
+    """``CLEAN_HOMES`` of the snapshot that another statement gives."""
+    return CLEAN_HOMES.replace(SNAPSHOT, snapshot)
+
+
 CLEANING_FUNNEL = f"WITH {_CLEANING}" + " UNION ALL ".join(
     f"""
     SELECT {step} AS step, '{name}' AS step_name, (SELECT count(*) FROM {rows}) AS row_count,

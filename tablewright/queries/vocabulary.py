@@ -32,9 +32,14 @@ NEW_AFTER = 2000
 RANK_ERROR = 0.001
 
 
+def has_overdue_tax() -> Column:
+    """The parcel's tax is overdue, as a condition that a scan can apply."""
+    return col("taxdelinquencyflag") == "Y"
+
+
 def is_delinquent() -> Column:
     """1 for a parcel whose tax is overdue, else 0."""
-    return indicator(col("taxdelinquencyflag") == "Y")
+    return indicator(has_overdue_tax())
 
 
 def roll_with_heating(spark: SparkSession, data_dir: str) -> DataFrame:

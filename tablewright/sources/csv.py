@@ -5,6 +5,7 @@ Null and NaN are written as an empty field, and empty text as an empty field in
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from tablewright.functions.columns import col
 from tablewright.operators.projection import nan_to_null
 from tablewright.operators.reshape import NAME, VALUE, melt
-from tablewright.sources.scratch import literal_table
+from tablewright.sources.scratch import Scratch, literal_table
 
 # A file whose fields may hold line breaks is read by one task, so files are kept to a task's size.
 ROWS_PER_FILE = 500_000
@@ -87,6 +88,57 @@ def infer_csv(spark: SparkSession, path: str) -> InferredCsv:
     return InferredCsv(text.withColumns(numbers), columns)
 
 
+@dataclass(frozen=True)
+class SuppliedCsv:
+    """The readable ``rows`` of a supplied CSV, and as text the records ``set_aside``, with the ``column_at_fault``."""
+
+    rows: DataFrame
+    set_aside: DataFrame
+
+
+def read_supplied_csv(spark: SparkSession, path: str, known_schema: str, scratch: Scratch) -> SuppliedCsv:
+    """Read a CSV file, or a folder of files with one header, by column name. It is parsed once, into ``scratch``.
+
+    Of a repeated name the first column counts. Columns that ``known_schema`` declares as ``bigint`` or ``double``
+    become numbers, and all others stay text, untrimmed. Only empty fields are null. A record is set aside if a
+    numeric field is no number, an integer field has a fraction, or it has too few or too many fields.
+    """
+    reader = spark.read.options(**{**_DIALECT, "header": False}, multiLine=True, nullValue="")
+    header = list(reader.csv(path).first() or ())
+    fields = [f"_c{place}" for place in range(len(header))]
+    schema = ", ".join(f"{name} string" for name in [*fields, "_ragged"])
+    parsed = reader.csv(path, schema, columnNameOfCorruptRecord="_ragged")
+    is_header = F.array(*fields).cast("array<string>").eqNullSafe(F.lit(header).cast("array<string>"))
+    lines = scratch.pin(parsed.select("*", F.input_file_name().alias("_file"), is_header.alias("_is_header")))
+    if strays := lines.groupBy("_file").agg(F.max("_is_header").alias("_fits")).filter("NOT _fits").take(1):
+        raise ValueError(f"{strays[0]['_file']} has another header than the other files")
+
+    by_name = {}
+    for name, field in zip(header, fields):
+        by_name.setdefault((name or "").removeprefix("\ufeff") or field, col(field))
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(known_schema)}
+    typed = {name: _parsed(text, types.get(name, "string")) for name, text in by_name.items()}
+    faults = [F.when(by_name[name].isNotNull() & value.isNull(), name) for name, value in typed.items()]
+    first_fault = F.coalesce(*faults, F.lit(None).cast("string"))
+    records = lines.filter("NOT _is_header").withColumn("column_at_fault", first_fault)
+    is_readable = F.isnull("column_at_fault") & F.isnull("_ragged")
+    return SuppliedCsv(
+        records.filter(is_readable).select([value.alias(name) for name, value in typed.items()]),
+        records.filter(~is_readable).select(*(text.alias(name) for name, text in by_name.items()), "column_at_fault"),
+    )
+
+
+def _parsed(field: Column, kind: str) -> Column:
+    """The field as a value of this type, or null if it is none. An integer may be written like ``261.0``."""
+    if kind == "string":
+        return field
+    digits = F.when(field.rlike(_DECIMAL), F.trim(field))
+    if kind == "double":
+        return F.when(F.abs(digits.try_cast("double")) <= sys.float_info.max, digits.try_cast("double"))
+    exact = digits.try_cast("decimal(38, 18)")
+    return F.when(exact % 1 == 0, exact.try_cast(kind))
+
+
 def _type_width(field: Column) -> Column:
     fits_integer = field.rlike(_INTEGER) & F.trim(field).try_cast("bigint").isNotNull()
     return F.when(fits_integer, 0).when(field.rlike(_DECIMAL), 1).otherwise(2)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The paths that this run of the application has made, which are the only ones that it ever removes.
+_made_in_this_run: set[str] = set()
 
 
 class Folder:
@@ -15,7 +18,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
-        self._made_here: set[str] = set()
+
+    @property
+    def uri(self) -> str:
+        """The folder's full address, however its path was written."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
     def child(self, name: str) -> str:
         """The path of an entry in this folder."""
@@ -46,7 +53,7 @@ class Folder:
             stream.close()
         if self._files.exists(self._entry(name)) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.child(name)} was written by someone else")
-        self._made_here.add(name)
+        _made_in_this_run.add(self.child(name))
 
     def change_suffixes(self, old: str, new: str) -> None:
         """Rename the entries that end in ``old``, for files whose format Spark's writers have no name for."""
@@ -58,13 +65,13 @@ class Folder:
     def new_name(self, prefix: str) -> str:
         """A name for a new entry, which nothing else uses."""
         name = f"{prefix}-{uuid.uuid4().hex[:16]}"
-        self._made_here.add(name)
+        _made_in_this_run.add(self.child(name))
         return name
 
     def discard(self, name: str) -> None:
-        """Remove an entry if it was made through this object. Any other entry is left alone."""
-        if name in self._made_here:
-            self._made_here.remove(name)
+        """Remove an entry if this run made it. Any other entry is left alone."""
+        if self.child(name) in _made_in_this_run:
+            _made_in_this_run.remove(self.child(name))
             self._files.delete(self._entry(name), True)
 
     def make_temporary_folder(self, prefix: str) -> str:
@@ -76,3 +83,18 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))
+
+
+def stored_columns(scan: DataFrame) -> list[str] | None:
+    """The columns that the first file of a Parquet scan really has, or ``None`` without files. It runs no job."""
+    files, jvm = scan._jdf.inputFiles(), scan.sparkSession._jvm
+    if not len(files):
+        return None
+    configuration = scan.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    path, parquet = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0])), jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, configuration))
+    try:
+        fields = reader.getFileMetaData().getSchema()
+        return [fields.getFieldName(place) for place in range(fields.getFieldCount())]
+    finally:
+        reader.close()

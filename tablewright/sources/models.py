@@ -1,4 +1,7 @@
-"""Save fitted models, so that later jobs and streams apply them without refitting."""
+"""Save fitted models, so that later jobs and streams apply them without refitting.
+
+Jobs may share an output folder, so each keeps its models under a name of its own: ``models/<job>``.
+"""
 
 from __future__ import annotations
 
@@ -14,12 +17,21 @@ from tablewright.operators.encoding import OneHotEncoder
 from tablewright.operators.kmeans import KMeansModel
 from tablewright.operators.missing import MedianFill
 from tablewright.operators.outliers import Fences
+from tablewright.operators.regression import LinearModel
 from tablewright.operators.scaling import MinMaxScaler, StandardScaler
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.scratch import literal_table
 
 Model = (
-    EqualWidthBins | Fences | KMeansModel | MedianFill | MinMaxScaler | OneHotEncoder | QuantileBins | StandardScaler
+    EqualWidthBins
+    | Fences
+    | KMeansModel
+    | LinearModel
+    | MedianFill
+    | MinMaxScaler
+    | OneHotEncoder
+    | QuantileBins
+    | StandardScaler
 )
 
 _KINDS = {kind.__name__: kind for kind in get_args(Model)}

@@ -2,7 +2,8 @@
 
 Each write puts its files in a new subfolder and only then records them in a numbered manifest under
 ``_versions``. Readers follow the last manifest, so a stopped write leaves the earlier table in force
-and can simply be run again. A table takes one writer at a time.
+and can simply be run again. A table takes one writer at a time. A run removes only the superseded versions
+that it wrote itself; ``superseded`` lists those that earlier runs have left.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,11 +24,14 @@ from tablewright.functions.columns import col, cols
 from tablewright.operators.joins import join_on
 from tablewright.sources.csv import read_csv, write_csv
 from tablewright.sources.files import Folder
+from tablewright.sources.scratch import scratch_path
 
-# Upserts write only the changed rows. After this many, the next one rewrites the table in one piece.
+# Upserts write only the changed rows. Beyond this many change sets, they are merged into one.
 MAX_PENDING_UPSERTS = 8
-# A long-running writer keeps this many of its own versions for the readers that are still using them.
+# A run keeps this many of its own versions of a table, for the readers that are still using them.
 KEPT_VERSIONS = 10
+# Small tables leave most of a cluster idle, so this many are written side by side.
+CONCURRENT_WRITES = 6
 
 _REMOVED = "_removed"
 
@@ -41,6 +47,7 @@ class _Manifest:
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     batch_id: int | None = None
+    origin: str | None = None
 
     @property
     def file_name(self) -> str:
@@ -51,14 +58,18 @@ class _Manifest:
         return {self.base, *self.upserts}
 
 
+# The versions that this run has written and not yet removed, by table.
+_own_versions: dict[str, list[_Manifest]] = {}
+
+
 class SavedTable:
     """A table in a folder, which can be replaced or upserted while others read it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, kept_versions: int | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._versions = Folder(spark, self._folder.child("_versions"))
-        self._own_versions: list[_Manifest] = []
+        self._kept_versions = kept_versions or KEPT_VERSIONS
 
     @property
     def path(self) -> str:
@@ -69,6 +80,17 @@ class SavedTable:
         """Whether any write has finished."""
         return self._current() is not None
 
+    def origin(self) -> str | None:
+        """Where the rows came from, if their writer said so."""
+        current = self._current()
+        return current and current.origin
+
+    def superseded(self) -> list[str]:
+        """The paths of the subfolders that earlier versions used and the current one does not."""
+        manifests = [self._manifest(name) for name in self._manifest_names()]
+        unused = {name for manifest in manifests[:-1] for name in manifest.folders - manifests[-1].folders}
+        return [self._folder.child(name) for name in self._folder.names() if name in unused]
+
     def includes_batch(self, batch_id: int) -> bool:
         """Whether the stream batch with this id has already been written."""
         current = self._current()
@@ -87,12 +109,13 @@ class SavedTable:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         batch_id: int | None = None,
+        origin: str | None = None,
     ) -> SavedTable:
         """Make ``df`` the table's content, stored as ``parquet`` or ``csv``."""
         current = self._current()
         number = current.number + 1 if current else 1
         base = self._write(df, f"v{number}", file_format, partition_by)
-        self._commit(_Manifest(number, df.schema.jsonValue(), file_format, base, batch_id=batch_id))
+        self._commit(_Manifest(number, df.schema.jsonValue(), file_format, base, batch_id=batch_id, origin=origin))
         return self
 
     def upsert(self, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> SavedTable:
@@ -111,24 +134,39 @@ class SavedTable:
 
         number = current.number + 1
         upserts = [*current.upserts, self._write(changes, f"v{number}-changes", current.file_format)]
-        updated = _Manifest(number, current.schema, current.file_format, current.base, upserts, list(key))
+        updated = replace(current, number=number, upserts=upserts, key=list(key))
         self._commit(updated)
         if len(upserts) > MAX_PENDING_UPSERTS:
-            self.replace(self._rows(updated), current.file_format)
+            merged = self._write(self._newest_changes(updated), f"v{number + 1}-changes", current.file_format)
+            self._commit(replace(updated, number=number + 1, upserts=[merged]))
+        return self
+
+    def compact(self) -> SavedTable:
+        """Rewrite the table in one piece. That costs as much as the table is large, so upserts never do it."""
+        current = self._current()
+        if current and current.upserts:
+            self.replace(self._rows(current), current.file_format, batch_id=current.batch_id, origin=current.origin)
         return self
 
+    def _manifest_names(self) -> list[str]:
+        return [name for name in self._versions.names() if name.endswith(".json")]
+
+    def _manifest(self, name: str) -> _Manifest:
+        return _Manifest(**json.loads(self._versions.read_text(name)))
+
     def _current(self) -> _Manifest | None:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Manifest(**json.loads(self._versions.read_text(names[-1]))) if names else None
+        names = self._manifest_names()
+        return self._manifest(names[-1]) if names else None
 
     def _commit(self, manifest: _Manifest) -> None:
         self._versions.write_text(manifest.file_name, json.dumps(asdict(manifest)))
         _log.info("Saved version %d of %s", manifest.number, self.path)
-        self._own_versions.append(manifest)
-        if len(self._own_versions) > KEPT_VERSIONS:
-            oldest = self._own_versions.pop(0)
+        own = _own_versions.setdefault(self.path, [])
+        own.append(manifest)
+        while len(own) > self._kept_versions:
+            oldest = own.pop(0)
             self._versions.discard(oldest.file_name)
-            for name in oldest.folders - self._own_versions[0].folders:
+            for name in oldest.folders - own[0].folders:
                 self._folder.discard(name)
 
     def _write(self, df: DataFrame, prefix: str, file_format: str, partition_by: Sequence[str] = ()) -> str:
@@ -149,19 +187,32 @@ class SavedTable:
         base = self._scan(manifest.base, manifest.file_format, schema).select(cols(schema.names))
         if not manifest.upserts:
             return base
-        change_schema = StructType.fromJson(manifest.schema).add(_REMOVED, "boolean")
+        changed_keys = self._changes(manifest).select(cols(manifest.key))
+        untouched = join_on(base, changed_keys, manifest.key, "left_anti", match_nulls=True)
+        return untouched.unionByName(self._newest_changes(manifest).filter(~col(_REMOVED)).drop(_REMOVED))
+
+    def _changes(self, manifest: _Manifest) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add(_REMOVED, "boolean")
         numbered = [
-            self._scan(name, manifest.file_format, change_schema).withColumn("_upsert", F.lit(position))
+            self._scan(name, manifest.file_format, schema).withColumn("_upsert", F.lit(position))
             for position, name in enumerate(manifest.upserts)
         ]
-        changes = reduce(DataFrame.unionByName, numbered)
+        return reduce(DataFrame.unionByName, numbered)
+
+    def _newest_changes(self, manifest: _Manifest) -> DataFrame:
         newest_first = Window.partitionBy(cols(manifest.key)).orderBy(F.desc("_upsert"))
-        newest = changes.withColumn("_upsert", F.row_number().over(newest_first)).filter(col("_upsert") == 1)
-        untouched = join_on(base, changes.select(cols(manifest.key)), manifest.key, "left_anti", match_nulls=True)
-        return untouched.unionByName(newest.filter(~col(_REMOVED)).drop("_upsert", _REMOVED))
+        ranked = self._changes(manifest).withColumn("_upsert", F.row_number().over(newest_first))
+        return ranked.filter(col("_upsert") == 1).drop("_upsert")
+
+
+def save_tables(folder: str | None, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Save each table in the subfolder of its name and return them as saved. Without a folder, use scratch space."""
+    spark = next(iter(tables.values())).sparkSession
+    folder = folder or scratch_path(spark, "output")
 
+    def save(name: str) -> DataFrame:
+        return SavedTable(spark, f"{folder}/{name}").replace(tables[name]).read()
 
-def save_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
-    """Save each table in the subfolder of its name."""
-    for name, table in tables.items():
-        SavedTable(table.sparkSession, f"{folder}/{name}").replace(table)
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        writes = {name: pool.submit(inheritable_thread_target(spark)(save), name) for name in tables}
+    return {name: write.result() for name, write in writes.items()}

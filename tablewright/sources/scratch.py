@@ -116,7 +116,7 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Once a table is written, the shuffles behind it need not wait on the executors' disks for a garbage collection."""
+    """Once a table is written, the shuffles behind it need not wait on disk for a garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:

@@ -1,17 +1,12 @@
-"""Size checks that decide how a table may be joined or spread, without running a job."""
+"""Size checks that decide how a table may be joined, without running a job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.columns import col
-
 # Code tables and summaries up to this size are broadcast even where automatic broadcasts are off.
 ALWAYS_BROADCAST_BYTES = 256 * 1024
 
-# An input up to this size may lie in a single row group, which only one task can read.
-SINGLE_SPLIT_BYTES = 128 * 1024 * 1024
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's size of the table: from file sizes for a scan, and very large where it cannot tell."""
@@ -22,13 +17,3 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table is within the session's limit for broadcasts."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(df) <= max(limit, ALWAYS_BROADCAST_BYTES)
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal a small table out to all cores by its row key, before costly per-row work.
-
-    A large table already comes in many partitions and is not shuffled.
-    """
-    if estimated_bytes(df) > SINGLE_SPLIT_BYTES:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, col(key))

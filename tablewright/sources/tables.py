@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import col
 from tablewright.sources.database import Database
+from tablewright.sources.files import Folder, stored_columns
 
 PROPERTIES = "properties_2017"
 SALES = "predictions_2017"
@@ -58,8 +59,12 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a source table with its declared schema. One that lacks a column is refused, not read as all null."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    stored = {column.lower() for column in stored_columns(table) or table.columns}
+    if missing := [column for column in table.columns if column not in stored]:
+        raise ValueError(f"{data_dir}/{name}.parquet lacks these columns: {', '.join(missing)}")
+    return table
 
 
 def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -81,7 +86,9 @@ def extract_table(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read a source table as a stream in which each Parquet file is a delivery."""
+    """Read a source table as a stream in which each Parquet file is a delivery. Files that are there get checked."""
+    if f"{name}.parquet" in Folder(spark, data_dir).names():
+        read_table(spark, data_dir, name)
     # As a pattern, the path may match a single file as well as a folder of files.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

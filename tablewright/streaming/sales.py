@@ -36,7 +36,8 @@ def maintain_snapshot(
     def apply_changes(table: SavedTable, changed: DataFrame, batch_id: int) -> None:
         # Pinning reads the state exactly once, and lets a small batch be broadcast instead of shuffling the roll.
         with Scratch(changed.sparkSession) as scratch:
-            rows = roll.describe(scratch.pin(changed))
+            maxima = scratch.pin(changed)
+            rows = roll.narrowed_to(maxima).describe(maxima)
             table.upsert(rows, [PARCEL_KEY], remove=~in_year(rows, SALE_DATE, year).eqNullSafe(True))
 
     return start_batches(sale_maxima(sales), path, apply_changes, interval)

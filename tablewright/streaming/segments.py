@@ -8,16 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.kmeans import CLUSTER
 from tablewright.operators.projection import select_columns
 from tablewright.plans.segments import Segmenter
+from tablewright.sources.saved import SavedTable
 from tablewright.streaming.sinks import start_appends
 
 
 def append_segments(
-    rows: DataFrame, key: str, model_path: str, path: str, interval: str | None = None
+    rows: DataFrame, key: str, segmenter: Segmenter, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each row's key, scaled features and label to the Parquet folder at ``path``.
 
-    The ``Segmenter`` saved at ``model_path`` is read once, when the stream starts.
+    The first start stores the ``segmenter`` with the stream's progress. Every later start uses that copy, whatever
+    it is given, so all rows in the folder are labelled alike.
     """
-    segmenter = Segmenter.load(rows.sparkSession, model_path)
+    spark, own_copy = rows.sparkSession, f"{path}/_model"
+    if not SavedTable(spark, own_copy).exists():
+        segmenter.save(spark, own_copy)
+    segmenter = Segmenter.load(spark, own_copy)
     labelled = select_columns(segmenter.label(rows), [*segmenter.kmeans.features, CLUSTER], key)
     return start_appends(labelled, path, interval)

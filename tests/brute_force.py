@@ -73,12 +73,13 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - np.asarray(centers, float)[None, :, :]) ** 2).sum(axis=2)
 
 
-def lloyd(points: np.ndarray, start, tolerance: float) -> tuple[np.ndarray, int]:
+def lloyd(points: np.ndarray, start, tolerance: float, copies: np.ndarray | None = None) -> tuple[np.ndarray, int]:
     """The final centers and the number of iterations."""
-    centers = np.array(start, float)
+    centers, weights = np.array(start, float), np.ones(len(points)) if copies is None else copies
     for iteration in range(1, 301):
         nearest = squared_distances(points, centers).argmin(axis=1)
-        moved = np.array([points[nearest == i].mean(axis=0) if i in nearest else c for i, c in enumerate(centers)])
+        members = (weights * (nearest == number) for number in range(len(centers)))
+        moved = np.array([own @ points / own.sum() if own.any() else center for own, center in zip(members, centers)])
         movement, centers = ((moved - centers) ** 2).sum(), moved
         if movement <= tolerance:
             break
@@ -87,8 +88,8 @@ def lloyd(points: np.ndarray, start, tolerance: float) -> tuple[np.ndarray, int]
 
 def best_inertia(points: np.ndarray, k: int, starts: int = 25) -> float:
     """The least cost over many converged runs from random points."""
-    random, distinct = np.random.default_rng(0), np.unique(points, axis=0)
-    runs = (lloyd(points, random.choice(distinct, k, replace=False), 0)[0] for _ in range(starts))
+    random, (distinct, copies) = np.random.default_rng(0), np.unique(points, axis=0, return_counts=True)
+    runs = (lloyd(distinct, random.choice(distinct, k, replace=False), 0, copies)[0] for _ in range(starts))
     return min(float(squared_distances(points, centers).min(axis=1).sum()) for centers in runs)
 
 

@@ -59,6 +59,12 @@ def test_a_column_with_too_many_levels_is_refused(column):
         OneHotEncoder.fit(column([1.0, 2.0, 3.0]), "x", max_levels=2)
 
 
+def test_any_number_of_levels_is_encoded_unless_a_limit_is_given(spark):
+    encoder = OneHotEncoder.fit(spark.range(10_001), "id", drop_first=False)
+    [row] = encoder.transform_to_array(spark.range(10_000, 10_001)).collect()
+    assert (row.hot_column, row.indicators) == ("id_10000", [0] * 10_000 + [1])
+
+
 def test_z_scores_use_the_population_deviation(column):
     scaler = StandardScaler.fit(column([1.0, 2.0, 3.0, 10.0, NAN]), ["x"])
     assert (scaler.means["x"], scaler.deviations["x"]) == pytest.approx((4, 3.535534))

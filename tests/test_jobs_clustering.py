@@ -60,6 +60,17 @@ def test_elbow_gives_the_true_cost_of_the_delivered_centers(spark, odd_dir, tmp_
         assert inertia <= 1.05 * best_inertia(points, k)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "features"),
+    [(clustering.elbow_mall_customers, SHOPPERS, SHOPPER_FEATURES), (clustering.elbow_iris, FLOWERS, FLOWER_WIDTHS)],
+)
+def test_elbow_stays_near_the_best_of_ten_runs_on_the_largest_tables(spark, sample_dir, job, table, features):
+    data_dir = sample_dir.replace("sf0.001", "sf0.1")
+    points = z_scores(complete(data_dir, table, features))
+    for k, _, inertia in job(spark, data_dir).collect():
+        assert inertia <= 1.05 * best_inertia(points, k, starts=10)
+
+
 def test_chosen_count_is_an_inner_point_of_the_curve(spark, odd_dir):
     result = clustering.choose_cluster_count(spark, odd_dir).toPandas()
     [k] = set(result.k)
@@ -115,6 +126,20 @@ def test_overlay_counts_each_cluster_in_each_occupied_cell(spark, odd_dir):
     assert_rows(overlay, expected)
 
 
+def test_the_3d_overlay_places_cells_and_centers_in_scaled_units(spark, odd_dir):
+    flowers, overlay = complete(odd_dir, FLOWERS, FLOWER_SHAPE), clustering.cluster_scatter_3d(spark, odd_dir)
+    centers = overlay.toPandas().groupby("cluster")[["center_x", "center_y", "center_z"]].first()
+    nearest = squared_distances(z_scores(flowers), centers).argmin(axis=1)
+    assert_good_grouping(z_scores(flowers), nearest, 3)
+    low, width = flowers.min(), flowers.max() - flowers.min()
+    bins = np.floor(20 * (flowers - low) / width).clip(upper=19)
+    expected = []
+    for cell, counts in pd.crosstab([bins[name] for name in FLOWER_SHAPE], nearest).iterrows():
+        middle = (low + (np.array(cell) + 0.5) * width / 20 - flowers.mean()) / flowers.std(ddof=0)
+        expected += [(*cell, cluster, counts.sum(), n, *middle, *centers.loc[cluster]) for cluster, n in counts.items()]
+    assert_rows(overlay, expected)
+
+
 def test_raw_and_scaled_groupings_are_each_good_in_their_own_units(spark, odd_dir, tmp_path):
     result = clustering.scaled_versus_raw_clusters(spark, odd_dir, str(tmp_path)).toPandas()
     assert_good_grouping(result[SHOPPER_FEATURES].to_numpy(float), result.raw_cluster, 3)

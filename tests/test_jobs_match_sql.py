@@ -75,6 +75,7 @@ JOBS_AND_STATEMENTS = [
     (features.shoppers_below_income_fence, features_sql.SHOPPERS_BELOW_INCOME_FENCE),
     (features.quantile_bins, features_sql.SALES_BY_ERROR_QUARTILE),
     (features.one_hot_encode, features_sql.LAND_USE_INDICATORS),
+    (features.county_indicators, features_sql.COUNTY_INDICATORS),
     (features.standard_scale, features_sql.STANDARDIZED_MEASURES),
     (features.measures_restored_from_scores, features_sql.SCORES_WITH_ORIGINAL_MEASURES),
     (features.minmax_scale_splits, features_sql.SCALED_TO_LARGEST_COUNTY),
@@ -106,6 +107,9 @@ JOBS_AND_STATEMENTS = [
     (exploration.univariate_categorical_report, exploration_sql.HOME_FREQUENCIES),
     (exploration.univariate_numeric_report, exploration_sql.HOME_MEASURE_SUMMARY),
     (exploration.multivariate_report, exploration_sql.HOME_TAILS_BY_ERROR_QUARTILE),
+    (exploration.pair_plot_in_units, exploration_sql.HOME_PAIR_CELLS_IN_UNITS),
+    (exploration.correlation_heat_map, exploration_sql.HOME_CORRELATION_SQUARE),
+    (exploration.error_quartile_crosstabs, exploration_sql.HOME_LEVELS_BY_ERROR_QUARTILE),
     (clustering.assign_nearest_center, clustering_sql.NEAREST_FLOWER_TYPE),
     (streams.stream_transaction_maxima, streams_sql.COUNTED_SALE_MAXIMA),
     (streams.stream_property_snapshot, acquisition_sql.SNAPSHOT),

@@ -1,5 +1,7 @@
 """The jobs with p-values agree with brute force on odd tables."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from tablewright.queries import exploration, significance
 from tablewright.queries.study_sql import CLEAN_HOMES
 from tablewright.queries.vocabulary import HOME_MEASURES
+from tablewright.sources.scratch import shared_folder
 from tablewright.sources.tables import PROPERTIES, SALES
 from tests import brute_force
 from tests.helpers import assert_rows, load, run_sql
@@ -100,3 +103,29 @@ def test_report_on_all_variables(spark, odd_dir, homes):
         n, rho, p = brute_force.spearman(homes[name], homes.estimate_error)
         expected.append((name, "spearman", n, rho, None, p))
     assert_rows(exploration.bivariate_report(spark, odd_dir), expected)
+
+
+def test_welch_tests(spark, odd_dir, sales):
+    overdue = sales.taxdelinquencyflag == "Y"
+    sides = {
+        "county": (sales.fips == 6037, sales.fips == 6059),
+        "delinquent": (~overdue, overdue),
+        "built": (sales.yearbuilt < 1960, sales.yearbuilt > 2000),
+    }
+    expected = []
+    for name, (first, second) in sides.items():
+        x, y = sales.logerror[first], sales.logerror[second]
+        a, b = x.var() / len(x), y.var() / len(y)
+        t, dof = (x.mean() - y.mean()) / np.sqrt(a + b), (a + b) ** 2 / (a**2 / (len(x) - 1) + b**2 / (len(y) - 1))
+        p_value = brute_force.correlation_tail(t / np.sqrt(t * t + dof), dof)
+        expected.append((name, len(x), len(y), x.mean(), y.mean(), x.std(), y.std(), t, dof, p_value))
+    assert_rows(significance.error_t_tests(spark, odd_dir), expected, tolerance=1e-6)
+
+
+@pytest.mark.parametrize(
+    "job", [significance.spearman_test, significance.mann_whitney_test, significance.bedrooms_by_error_quartile]
+)
+def test_tests_leave_no_files_behind(spark, sample_dir, job):
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    assert job(spark, sample_dir).collect()
+    assert set(Path(shared_folder(spark)).glob("*/*")) == before

@@ -65,7 +65,7 @@ def test_prepared_shoppers(spark, odd_dir, tmp_path):
     assert result.split.value_counts().to_dict() == split_sizes(len(kept), by_train_share=True)
     assert (result.male == (kept.gender == "Male")).all()
     assert_scaled_to_train_range(result, kept.drop(columns="gender"))
-    scaler = load_models(spark, f"{tmp_path}/models")["scaler"]
+    scaler = load_models(spark, f"{tmp_path}/models/prepare_mall_customers")["scaler"]
     assert scaler.maxima == kept[result.split == "train"].max(numeric_only=True).to_dict()
 
 

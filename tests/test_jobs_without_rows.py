@@ -18,6 +18,9 @@ from tests.helpers import assert_rows
         (significance.chi_square_tests, 3, {"n": 0, "chi2": None, "dof": None, "p_value": None}),
         (significance.mann_whitney_test, 3, {"n0": 0, "u": None, "p_two_sided": None}),
         (significance.spearman_test, 4, {"n": 0, "rho": None}),
+        (significance.error_t_tests, 3, {"n0": 0, "mean0": None, "p_value": None}),
+        (exploration.correlation_heat_map, 24, {"latitude": None}),
+        (exploration.error_quartile_crosstabs, 4, {"level": "All", "is_margin": True, "q1": 0, "total": 0}),
         (significance.correlation_matrix, 1600, {"n": 0, "correlation": None}),
         (exploration.mall_summary_report, 3, {"n": 0, "missing": 0, "histogram": None}),
         (study.cleaning_funnel, 8, {"row_count": 0, "null_cells": 0}),
@@ -43,6 +46,11 @@ def test_fixed_rows_stay(spark, empty_dir, job, row_count, figures):
         exploration.bivariate_report,
         clustering.cluster_centers_raw_units,
         clustering.cluster_overlay,
+        clustering.cluster_scatter_3d,
+        exploration.explore_train_split,
+        exploration.pair_plot_in_units,
+        features.county_indicators,
+        study.model_estimate_error,
     ],
 )
 def test_other_results_are_empty(spark, empty_dir, job):

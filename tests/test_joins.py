@@ -63,6 +63,11 @@ def test_salting_spreads_hot_and_missing_keys(shuffled_joins, skewed):
     assert joined.task[joined.key == 0].nunique() > 4 and joined.task[joined.key.isna()].nunique() > 4
 
 
+def test_a_hot_key_gets_no_more_salts_than_can_be_used(shuffled_joins, skewed):
+    for partitions, usable in ((3, 3), (16, 8)):
+        assert_rows(joins._hot_keys(skewed[0].coalesce(partitions), ["key"]), [(0, usable), (None, usable)])
+
+
 def test_null_keys_match_on_request_in_a_shuffled_join(shuffled_joins, skewed, table):
     unkeyed = table("key bigint, detail string", [(None, "none")])
     assert joins.attach(skewed[0], unkeyed, ["key"], "inner", match_nulls=True).count() == 20_000

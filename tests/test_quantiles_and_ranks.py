@@ -10,6 +10,7 @@ from tablewright.operators import joins, order_statistics, quantiles
 from tablewright.operators.describe import describe, merge_moments, moments, rate_by_class
 from tablewright.operators.ranking import centered_rank, head_rows, number_rows, running_totals
 from tablewright.sources import scratch
+from tablewright.sources.scratch import Scratch
 from tests.helpers import NAN, assert_rows
 
 PROBABILITIES = [0, 0.001, 0.25, 0.5, 0.75, 0.9, 1]
@@ -108,9 +109,10 @@ def test_rows_are_numbered_across_blocks_with_ties_and_gaps_last(column, many_bl
 def test_average_ranks_across_blocks_match_pandas(table, many_blocks):
     rows = pd.DataFrame({"kind": np.arange(900) % 2, "x": np.maximum(np.arange(900) * 7 % 301, 100)})
     counts = table("kind bigint, x bigint", rows.itertuples(index=False)).groupBy("kind", "x").count()
-    ranked = running_totals(counts, "x", ["count"], by=["kind"]).select("kind", "x", centered_rank("count"))
     expected = rows.assign(rank=rows.groupby("kind").x.rank() - 451 / 2).drop_duplicates()
-    assert_rows(ranked, expected.itertuples(index=False))
+    with Scratch(counts.sparkSession) as scratch:
+        ranked = running_totals(counts, "x", ["count"], scratch, by=["kind"])
+        assert_rows(ranked.select("kind", "x", centered_rank("count")), expected.itertuples(index=False))
 
 
 def test_head_follows_the_key_not_the_storage_order(table):

@@ -3,20 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.functions.columns import numeric_columns
+from tablewright.operators import kmeans
 from tablewright.operators.describe import describe
-from tablewright.plans.snapshot import acquire_snapshot
+from tablewright.plans.sales import news_for_history, sale_history, sale_maxima
+from tablewright.plans.snapshot import PropertyRoll, acquire_snapshot
 from tablewright.queries import acquisition, charts, features, shaping, splits, summaries
-from tablewright.sources import sizes
-from tablewright.sources.tables import PARCEL_KEY, PROPERTIES, read_table
+from tablewright.sources.scratch import pin
+from tablewright.sources.tables import PARCEL_KEY, PROPERTIES, SALES, read_table
 from tests.helpers import physical_plan
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Plan as for tables that are neither broadcast nor spread, and print the plans in full."""
-    monkeypatch.setattr(sizes, "SINGLE_SPLIT_BYTES", 0)
+def as_if_huge(spark):
+    """Plan as for tables that are too large to broadcast, and print the plans in full."""
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
     for name, value in changed.items():
         spark.conf.set(name, value)
@@ -38,6 +40,7 @@ def test_the_snapshot_shuffles_each_large_table_once(spark, sample_dir, as_if_hu
         (shaping.sales_of_study_year, "StringStartsWith(transactiondate,2017)"),
         (shaping.home_land_use_parcels, "In(propertylandusetypeid"),
         (shaping.single_unit_parcels, "GreaterThan(calculatedfinishedsquarefeet,350.0)"),
+        (shaping.delinquent_parcel_taxes, "EqualTo(taxdelinquencyflag,Y)"),
         (features.iqr_filter_sequential, "LessThan(lotsizesquarefeet"),
     ],
 )
@@ -62,3 +65,35 @@ def test_forty_columns_take_no_more_scans_than_one(spark, sample_dir):
     roll = read_table(spark, sample_dir, PROPERTIES)
     one, forty = (physical_plan(describe(roll, names)) for names in (["latitude"], numeric_columns(roll, PARCEL_KEY)))
     assert one.count("FileScan") == forty.count("FileScan")
+
+
+def scans_shuffled_whole(plan):
+    """The scans that reach a shuffle without first passing a broadcast semi-join, by the text of a plan."""
+    ancestors, found = [], []
+    for line in plan.splitlines():
+        depth = re.search("[A-Z]|$", line).start()
+        ancestors = [*((level, node) for level, node in ancestors if level < depth), (depth, line[depth:])]
+        barriers = [node for _, node in ancestors if re.match("Exchange|BroadcastHashJoin.*LeftSemi", node)]
+        if "FileScan" in line and barriers and barriers[-1].startswith("Exchange"):
+            found.append(line)
+    return found
+
+
+def test_a_small_delivery_does_not_shuffle_the_history(spark, sample_dir, as_if_huge):
+    history = read_table(spark, sample_dir, SALES)
+    plan = physical_plan(news_for_history(history, pin(sale_history(history.limit(50)))))
+    assert SALES in plan and scans_shuffled_whole(plan)
+    assert not any(SALES in scan for scan in scans_shuffled_whole(plan))
+
+
+def test_a_small_batch_shuffles_neither_the_roll_nor_the_key_list(spark, sample_dir, as_if_huge):
+    roll, batch = PropertyRoll.read(spark, sample_dir), pin(sale_maxima(read_table(spark, sample_dir, SALES).limit(50)))
+    whole, narrowed = (physical_plan(tables.describe(batch)) for tables in (roll, roll.narrowed_to(batch)))
+    assert [sum(sample_dir in scan for scan in scans_shuffled_whole(plan)) for plan in (whole, narrowed)] == [2, 0]
+
+
+@pytest.mark.parametrize("merge_equal", [True, False])
+def test_points_are_shuffled_only_to_merge_them(spark, sample_dir, merge_equal):
+    roll = read_table(spark, sample_dir, PROPERTIES)
+    with kmeans._weighted_points(roll, ["latitude", "longitude"], F.lit(0), merge_equal) as points:
+        assert ("Exchange" in physical_plan(points)) == merge_equal

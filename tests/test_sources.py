@@ -13,13 +13,14 @@ from tablewright.operators.encoding import OneHotEncoder
 from tablewright.operators.kmeans import KMeansModel
 from tablewright.operators.outliers import Fences
 from tablewright.operators.scaling import StandardScaler
-from tablewright.sources import saved, scratch
-from tablewright.sources.csv import infer_csv, read_csv
+from tablewright.queries import acquisition
+from tablewright.sources import files, saved, scratch
+from tablewright.sources.csv import infer_csv, read_csv, read_supplied_csv
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder
 from tablewright.sources.models import load_models, save_models
 from tablewright.sources.saved import SavedTable
-from tablewright.sources.tables import SHOPPERS, extract_table, read_table
+from tablewright.sources.tables import SHOPPERS, extract_table, read_table, stream_table
 from tests.helpers import NAN, assert_rows
 
 # Text made up to trip a CSV parser.
@@ -174,15 +175,57 @@ def test_an_upsert_with_other_columns_is_refused(keyed, column, saved_table):
         saved_table.replace(keyed([])).upsert(column([1.0]), ["id"])
 
 
-def test_a_writer_removes_only_its_own_old_versions(spark, keyed, tmp_path, monkeypatch):
+def test_many_small_upserts_leave_the_base_alone_until_it_is_compacted(keyed, saved_table):
+    base = set(saved_table.replace(keyed((key, "base") for key in range(20))).read().inputFiles())
+    for key in range(saved.MAX_PENDING_UPSERTS + 1):
+        saved_table.upsert(keyed([(key, "new")]), ["key"], remove=F.col("key") == 0)
+    in_use = set(saved_table.read().inputFiles())
+    assert base < in_use and len({path.rpartition("/")[0] for path in in_use}) == 2
+    expected = [(key, "new" if key <= saved.MAX_PENDING_UPSERTS else "base") for key in range(1, 20)]
+    assert_rows(saved_table.read(), expected)
+    assert base.isdisjoint(saved_table.compact().read().inputFiles())
+    assert_rows(saved_table.read(), expected)
+
+
+def test_a_run_removes_only_its_own_old_versions(spark, keyed, tmp_path, monkeypatch):
     monkeypatch.setattr(saved, "KEPT_VERSIONS", 2)
     (tmp_path / "notes.txt").write_text("not the table's")
-    SavedTable(spark, str(tmp_path)).replace(keyed([(1, "by an earlier run")]))
-    writer = SavedTable(spark, str(tmp_path))
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(files, "_made_in_this_run", set())
+        SavedTable(spark, str(tmp_path)).replace(keyed([(1, "by an earlier run")]))
     for key in range(4):
-        writer.replace(keyed([(key, "by this run")]))
+        writer = SavedTable(spark, str(tmp_path)).replace(keyed([(key, "by this run")]))
     left = sorted(path.name.split("-")[0] for path in tmp_path.iterdir())
     assert left == ["_versions", "notes.txt", "v1", "v4", "v5"]
+    assert writer.superseded() == sorted(map(str, tmp_path.glob("v[14]-*")))
+
+
+def test_exporting_again_replaces_the_files(spark, sample_dir, tmp_path):
+    sizes = [acquisition.csv_round_trip(spark, sample_dir, str(tmp_path)).count() for _ in range(3)]
+    assert sizes == [read_csv(spark, f"{tmp_path}/*/v*").count()] * 3
+
+
+def test_a_source_that_lacks_a_column_is_refused(spark, sample_dir, tmp_path):
+    read_table(spark, sample_dir, SHOPPERS).drop("annual_income").write.parquet(f"{tmp_path}/a b/{SHOPPERS}.parquet")
+    for read in (read_table, stream_table):
+        with pytest.raises(ValueError, match="lacks these columns: annual_income"):
+            read(spark, f"{tmp_path}/a b", SHOPPERS)
+
+
+def test_a_supplied_csv_is_read_by_name_and_bad_records_are_set_aside(spark, tmp_path):
+    records = ['" a,""b""\n\\",9007199254740993.0,0.1,x', '"",2,,x']
+    # These records are damaged on purpose.
+    records += ["c,3,#####,x", "d,4.5,1,x", "e,5,12D,x", "f,6", "g,7,1,x,y"]
+    (tmp_path / "part.csv").write_text("\r\n".join(["\ufeffnote,key,size,key", *records]), newline="")
+    with scratch.Scratch(spark) as space:
+        supplied = read_supplied_csv(spark, str(tmp_path), "key bigint, size double, absent double", space)
+        assert_rows(supplied.rows, [(' a,"b"\n\\', 9007199254740993, 0.1), (None, 2, None)])
+        faults = [("c", "size"), ("d", "key"), ("e", "size"), ("f", None), ("g", None)]
+        assert_rows(supplied.set_aside.select("note", "column_at_fault"), faults)
+
+        (tmp_path / "other.csv").write_text("key,note,size,key\n1,2,3,4\n")
+        with pytest.raises(ValueError, match="another header"):
+            read_supplied_csv(spark, str(tmp_path), "key bigint", space)
 
 
 def test_models_come_back_equal(spark, tmp_path):

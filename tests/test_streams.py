@@ -73,3 +73,14 @@ def test_a_stream_applies_the_model_that_a_batch_job_saved(spark, sample_dir, tm
     fitted = clustering.segment_mall_customers(spark, sample_dir, str(tmp_path))
     streamed = streams.stream_assign_segments(spark, sample_dir, str(tmp_path)).dropna()
     assert_rows(streamed, fitted.select(streamed.columns).collect())
+
+
+def test_a_resumed_stream_keeps_its_model_when_a_batch_job_saves_another(spark, sample_dir, tmp_path):
+    shoppers = pq.read_table(f"{sample_dir}/{SHOPPERS}.parquet")
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    made_up_tables.deliver(shoppers.slice(0, 300), data, SHOPPERS, 0)
+    streams.stream_assign_segments(spark, str(data), output)
+    clustering.segment_mall_customers(spark, str(data), output)
+    made_up_tables.deliver(shoppers.slice(300), data, SHOPPERS, 1)
+    resumed = streams.stream_assign_segments(spark, str(data), output)
+    assert_matches_sql(resumed, streams_sql.SHOPPERS_IN_STANDING_SEGMENTS, str(data))

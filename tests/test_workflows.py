@@ -10,6 +10,8 @@ from tablewright.plans.cleaning import HOME_COLUMNS, REDUNDANT_COLUMNS, STANDARD
 from tablewright.plans.reports import BivariateReport, MultivariateReport, UnivariateReport
 from tablewright.plans.sales import merge_delivery, sale_history
 from tablewright.plans.snapshot import PropertyRoll, build_snapshot
+from tablewright.sources import saved
+from tablewright.sources.csv import read_csv
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.tables import SALES, SCHEMAS
 from tests.helpers import NAN, assert_rows
@@ -92,11 +94,44 @@ def test_a_stopped_study_resumes_without_its_sources(spark, sample_dir, tmp_path
         patch.setattr(study, "split_and_standardize", stop)
         study.run_study(spark, sample_dir, str(tmp_path / "resumed"))
 
-    resumed = study.run_study(spark, str(tmp_path / "no sources here"), str(tmp_path / "resumed"))
+    with monkeypatch.context() as patch:
+        patch.setattr(study, "acquire_snapshot", stop)
+        resumed = study.run_study(spark, f"file:{sample_dir}/", str(tmp_path / "resumed"))
     for name, unbroken in study.run_study(spark, sample_dir, str(tmp_path / "unbroken")).items():
         assert_rows(resumed[name], unbroken.collect())
 
 
+def test_a_snapshot_of_other_sources_is_refused(spark, sample_dir, odd_dir, tmp_path):
+    study.saved_snapshot(spark, sample_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="was made from"):
+        study.saved_snapshot(spark, odd_dir, str(tmp_path))
+
+
+@pytest.mark.parametrize("job", ["clean_properties", "snapshot_summary", "cleaning_funnel", "property_study_run"])
+def test_a_job_parses_the_snapshot_once(spark, sample_dir, tmp_path, monkeypatch, job):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def read_and_count(*arguments, **options):
+        rows = read_csv(*arguments, **options)
+        return rows.mapInArrow(counted, rows.schema)
+
+    records = study.saved_snapshot(spark, sample_dir, str(tmp_path)).count()
+    monkeypatch.setattr(saved, "read_csv", read_and_count)
+    cli.available_jobs()[job](spark, sample_dir, str(tmp_path)).collect()
+    assert parsed.value == records
+
+
+def test_a_supplied_csv_without_a_named_column_is_refused(spark, tmp_path):
+    (tmp_path / "homes.csv").write_text("parcelid,latitude\n1,2\n")
+    with pytest.raises(ValueError, match="lacks these columns: .*longitude"):
+        study.clean_csv(spark, str(tmp_path / "homes.csv"), str(tmp_path / "output"))
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_deliveries_merge_in_any_order_and_twice(spark, table, tmp_path, order):
     deliveries = [
