@@ -112,7 +112,7 @@ def _anchor_moves(data: bytes, length: int, anchor_bytes: int) -> tuple[np.ndarr
         chunks = eight_byte_view(data[begin : begin + _STRETCH_WINDOWS + length - 1]) * GOLDEN_GAMMA
         hashes = _slide(chunks ^ (chunks >> 29), MIN_ANCHOR_BYTES, anchor_bytes, _chain_hashes)
         ranked = (hashes & ~_POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
-        least = _slide(ranked, anchor_bytes, length, lambda left, right, _: np.minimum(left, right))
+        least = _slide(ranked, 1, length - anchor_bytes + 1, lambda left, right, _: np.minimum(left, right))
         windows = np.flatnonzero(differs_from_previous(least))
         anchors = (least[windows] & _POSITION_BITS).view(np.int64)
         found.append((begin + windows, begin + anchors, hashes[anchors]))
@@ -124,7 +124,7 @@ def _anchor_moves(data: bytes, length: int, anchor_bytes: int) -> tuple[np.ndarr
 def _slide(
     values: np.ndarray, covered: int, wanted: int, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 ) -> np.ndarray:
-    """From a value per ``covered`` consecutive bytes to a value per ``wanted`` ones, by doubling."""
+    """From a value per ``covered`` consecutive places to a value per ``wanted`` ones, by doubling."""
     while covered < wanted:
         step = min(covered, wanted - covered)
         values, covered = combine(values[:-step], values[step:], covered), covered + step

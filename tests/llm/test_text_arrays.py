@@ -70,3 +70,9 @@ def test_pieces_hold_each_window_once_and_equal_windows_share_a_bucket(texts, an
         for at, bucket in windows:
             buckets[text[at : at + 30]].add(bucket)
     assert all(len(found) == 1 for found in buckets.values())
+
+
+def test_a_piece_holds_about_half_as_many_windows_as_a_window_has_anchors():
+    text = np.random.default_rng(0).bytes(200_000)
+    [pieces] = cut_into_pieces(400, 128, [text])["pieces"].to_pylist()
+    assert 125 < len(text) / len(pieces) < 150
