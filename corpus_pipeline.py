@@ -58,7 +58,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of text of the mix, each with its ``shard`` and ``position``. Texts without words give none."""
-    return Mix.plan(docs, source_weights(docs)).texts(docs)
+    pieces = Mix.plan(docs, source_weights(docs)).texts(docs)
+    return pieces.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 STAGES = [
