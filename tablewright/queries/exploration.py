@@ -16,6 +16,7 @@ from tablewright.operators.projection import select_columns
 from tablewright.operators.reshape import NAME, to_matrix
 from tablewright.plans.cleaning import ERROR_QUARTILE, clean_homes
 from tablewright.plans.exploration import Variables, explore_train
+from tablewright.plans.preparation import HOME_SEED
 from tablewright.plans.reports import (
     BivariateReport,
     FlagsAgainstTarget,
