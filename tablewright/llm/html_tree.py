@@ -40,7 +40,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 
 
@@ -170,7 +170,7 @@ class _PageBuilder:
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {name: "".join(values) for name, *values in _ATTRIBUTE.findall(text.lower())}
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(text)}
 
 
 def _hides(attributes: dict[str, str]) -> bool:

@@ -24,40 +24,59 @@ FURNITURE_WORDS = frozenset(
 # Words in a class or id that mark the article itself, on pages without semantic elements.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Layout:
-    """Per block of a page: whether markup declares it part of the ``article``, and whether it is ``main`` text."""
+    """Per block of a page: whether markup declares it part of an ``article``, and whether it is ``main`` text."""
 
     def __init__(self, page: Page) -> None:
         self._page = page
-        self._chars_before = [0, *accumulate(len(block.text) for block in page.blocks)]
-        self._headline = self._covered(lambda subtree: subtree.tag in ("h1", "main"))
-        self._headlines_before = [0, *accumulate(self._headline)]
+        self._chars = [len(block.text) for block in page.blocks]
+        self._headline = self._covered(lambda subtree: subtree.tag == "h1")
         self.article = self._covered(_is_article)
 
-        free = [not flag for flag in self._covered(self._is_furniture)]
-        self.main = _both(free, self.article)
-        if not any(self.main):
-            prose = _both(free, (2 * block.link_chars <= len(block.text) for block in page.blocks))
-            regions = (_both(prose, self._covered(marks)) for marks in (_is_main, _is_named_like_an_article))
-            self.main = next(filter(any, regions), prose)
-
-    def _is_furniture(self, subtree: Subtree) -> bool:
-        start, stop = subtree.blocks.start, subtree.blocks.stop
-        marks = (FURNITURE_TAGS & {subtree.tag}) | (FURNITURE_ROLES & {subtree.attributes.get("role")})
-        marks |= FURNITURE_WORDS & _name_words(subtree)
+        holds_story = self._story_test([True] * len(page.blocks))
+        free = [not flag for flag in self._covered(lambda subtree: self._is_furniture(subtree, holds_story))]
+        declared = _both(free, self.article)
+        self.main = self._leading_article(declared) if any(declared) else self._undeclared_article(free)
+
+    def _is_furniture(self, subtree: Subtree, holds_story: Callable[[Subtree], bool]) -> bool:
+        marks = FURNITURE_TAGS & {subtree.tag} | FURNITURE_ROLES & {_role(subtree)} | FURNITURE_WORDS & _names(subtree)
         if not marks or subtree.tag in ("html", "body", "main"):
             return False
-        if marks == {"header"} and self.article[start]:
-            return False
-        # A form or a "with-sidebar" around the headline and most of the text is the page's frame.
-        holds_headline = self._headlines_before[stop] > self._headlines_before[start]
-        holds_most_text = 2 * (self._chars_before[stop] - self._chars_before[start]) > self._chars_before[-1]
-        return not (holds_headline and holds_most_text and "header" not in marks)
-
-    def _covered(self, chosen: Callable[[Subtree], bool]) -> list[bool]:
+        if marks == {"header"}:
+            return not self.article[subtree.blocks.start] and ARTICLE_WORDS.isdisjoint(_names(subtree))
+        # A form or a "with-sidebar" around the whole story is the page's frame.
+        return not holds_story(subtree)
+
+    def _leading_article(self, declared: list[bool]) -> list[bool]:
+        """If some articles have a headline, the others are teasers or comments."""
+        headlines = _totals(_both(declared, self._headline))
+        minor = self._covered(lambda subtree: subtree.tag == "article" and not headlines(subtree))
+        leading = _both(declared, (not flag for flag in minor))
+        return leading if any(leading) else declared
+
+    def _undeclared_article(self, free: list[bool]) -> list[bool]:
+        """The prose that is left, narrowed by every sign of where the story is. Headlines always stay."""
+        region = _both(free, (2 * block.link_chars <= len(block.text) for block in self._page.blocks))
+        if any(in_main := _both(region, self._covered(lambda subtree: "main" in (subtree.tag, _role(subtree))))):
+            region = in_main
+        if innermost := next(filter(self._story_test(region), self._page.subtrees), None):
+            region = _both(region, covered_blocks(self._page, [innermost]))
+        named = _both(region, self._covered(lambda subtree: subtree.tag == "h1" or ARTICLE_WORDS & _names(subtree)))
+        return named if 2 * sum(self._body_chars(named)) > sum(self._body_chars(region)) else region
+
+    def _story_test(self, region: list[bool]) -> Callable[[Subtree], bool]:
+        """Tells whether a subtree holds a headline of the region and most of its other text."""
+        chars = self._body_chars(region)
+        headlines, chars_in, total = _totals(_both(region, self._headline)), _totals(chars), sum(chars)
+        return lambda subtree: headlines(subtree) > 0 and 2 * chars_in(subtree) > total
+
+    def _body_chars(self, region: list[bool]) -> list[int]:
+        return [n if inside and not headline else 0 for n, inside, headline in zip(self._chars, region, self._headline)]
+
+    def _covered(self, chosen: Callable[[Subtree], object]) -> list[bool]:
         return covered_blocks(self._page, filter(chosen, self._page.subtrees))
 
 
@@ -70,22 +89,23 @@ def covered_blocks(page: Page, subtrees: Iterable[Subtree]) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _is_article(subtree: Subtree) -> bool:
-    role, item = subtree.attributes.get("role"), subtree.attributes.get("itemprop")
-    return subtree.tag == "article" or role == "article" or item == "articlebody"
+def _totals(per_block: Iterable[int]) -> Callable[[Subtree], int]:
+    """Sums a number per block over any subtree in constant time."""
+    before = [0, *accumulate(per_block)]
+    return lambda subtree: before[subtree.blocks.stop] - before[subtree.blocks.start]
 
 
-def _is_main(subtree: Subtree) -> bool:
-    return subtree.tag == "main" or subtree.attributes.get("role") == "main"
+def _is_article(subtree: Subtree) -> bool:
+    return "article" in (subtree.tag, _role(subtree)) or subtree.attributes.get("itemprop") == "articleBody"
 
 
-def _is_named_like_an_article(subtree: Subtree) -> bool:
-    return not ARTICLE_WORDS.isdisjoint(_name_words(subtree))
+def _role(subtree: Subtree) -> str:
+    return subtree.attributes.get("role", "").lower()
 
 
-def _name_words(subtree: Subtree) -> set[str]:
-    attributes = subtree.attributes
-    return set(_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")) if attributes else set()
+def _names(subtree: Subtree) -> set[str]:
+    """The words of the element's class and id."""
+    return {word.lower() for name in ("class", "id") for word in _WORD.findall(subtree.attributes.get(name, ""))}
 
 
 def _both(first: Iterable[bool], second: Iterable[bool]) -> list[bool]:

@@ -1,5 +1,7 @@
 """The article is told from its surroundings, by the site's template and by markup."""
 
+import itertools
+
 import pytest
 
 from tablewright.llm.html_extraction import extract_main_text
@@ -27,10 +29,13 @@ def unmarked_page(*paragraphs):
         ("<div>no</div><main><p>yes<p><a href=/x>only a link</a></main>", ["yes"]),
         ("<div class=cookie-notice>no</div><div class=post-body>yes</div><div>no</div>", ["yes"]),
         ("<form><div class=with-sidebar><h1>Title</h1><p>The long story</div></form>", ["Title", "The long story"]),
+        ("<article>no</article><article><h1>Title</h1>yes<article>no</article></article>", ["Title", "yes"]),
+        ("<table><tr><td>no<td><h1>Title</h1><p>The story</table><div id=userComments>no", ["Title", "The story"]),
+        ("<div class=entry-header><h1>A long title</h1></div><p>yes<p>too", ["A long title", "yes", "too"]),
         (f"<p>&#{'9' * 5000}; yes<a href='never closed", ["\ufffd yes"]),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, ["deep"]),
     ],
-    ids=range(12),
+    ids=itertools.count(),
 )
 def test_main_blocks_of_a_single_page(markup, blocks):
     page = parse_page(markup)
