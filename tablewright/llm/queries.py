@@ -152,3 +152,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = QualityClassifier.fit(docs, labels.filter(~held_out), metadata_columns=["n_chars"])
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+JOBS = (
+    archive_round_trip,
+    url_verdicts,
+    page_texts,
+    repetition_verdicts,
+    quality_scores,
+    documents_without_boilerplate,
+    repeated_substrings,
+    close_copy_groups,
+    benchmark_overlap,
+    mix_usage,
+)

@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from tablewright.llm import queries, queries_sql
+from tablewright.llm.__main__ import main
 from tablewright.llm.warc_format import sha1_base32
 from tests.helpers import assert_rows
 from tests.llm import brute_force
@@ -132,6 +133,11 @@ def test_mix_usage(spark, tables, data_dir):
     assert_rows(per_source, [(name, size, targets[name], size, round(targets[name])) for name, size in sizes.items()])
 
 
+def test_the_command_line_writes_a_jobs_result(spark, data_dir, tmp_path):
+    main(["benchmark_overlap", "--data", data_dir, "--output", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), queries.benchmark_overlap(spark, data_dir).collect())
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, table, prose, tmp_path):
     question, notice, spread = prose(15), prose(20), "\n".join(prose(50) for _ in range(4))
     table("item_id bigint, text string", [(1, question)]).write.parquet(f"{tmp_path}/benchmark.parquet")
