@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols
 from tablewright.operators.classes import any_class_names
-from tablewright.operators.joins import join_on
-from tablewright.operators.quantiles import QUARTILES, quantiles, sketched_quantiles
+from tablewright.operators.quantiles import QUARTILES, quantiles, quantiles_and_moments, sketched_quantiles
 from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place, with_every_column
 
 # The standard normal quantile for a two-sided 95% interval.
@@ -47,9 +46,9 @@ def quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 @any_class_names
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per class and column."""
-    keys = [*by, NAME]
-    joined = join_on(moments(df, columns, by), quartiles(df, columns, by), keys, "left")
-    return joined.select(*cols(keys), "n", "mean", "std", "min_value", "p25", "p50", "p75", "max_value")
+    *lower_figures, maximum = _found_moments()
+    found = quantiles_and_moments(df, columns, QUARTILES, by)
+    return found.select(*cols(by), NAME, *lower_figures, *_quartile_columns(), maximum)
 
 
 def approximate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
@@ -60,8 +59,8 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: flo
 
 def quantile_table(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """A row per column and probability ``p`` with the exact ``quantile_value``, beside ``n`` and ``mean``."""
-    joined = join_on(moments(df, columns), quantiles(df, columns, probabilities).drop("n"), [NAME], "left")
-    rows = joined.select("*", F.posexplode(F.lit([float(p) for p in probabilities])).alias("_position", "p"))
+    found = quantiles_and_moments(df, columns, probabilities).select(NAME, "quantiles", *_found_moments())
+    rows = found.select("*", F.posexplode(F.lit([float(p) for p in probabilities])).alias("_position", "p"))
     return rows.select(NAME, "p", F.get("quantiles", "_position").alias("quantile_value"), "n", "mean")
 
 
@@ -79,6 +78,10 @@ def rate_by_class(df: DataFrame, flags: Sequence[str], by: Sequence[str]) -> Dat
     )
 
 
+def _found_moments() -> list[Column]:
+    return _moment_columns(col("n"), *(col("moments")[name] for name in ("mean", "std", "min_value", "max_value")))
+
+
 def _moment_columns(n: Column, mean: Column, std: Column, low: Column, high: Column) -> list[Column]:
     # Rounding while merging partial sums could leave a constant column with a trace of variance.
     constant = low == high

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import cols, quoted
 from tablewright.operators.joins import attach
-from tablewright.operators.reshape import PLACE, VALUE, name_of_place
+from tablewright.operators.reshape import PLACE, VALUE, name_of_place, with_every_column
 from tablewright.sources.scratch import pin, pin_summary
 
 BANDS_PER_DOUBLING = 128
@@ -34,7 +34,7 @@ SORTABLE_ROWS = 100_000
 
 # The band never falls as the value rises. Adding 1080 makes the exponent of the smallest double positive.
 _BAND = f"coalesce(floor(sign({VALUE}) * (log2(abs(double({VALUE}))) + 1080) * {BANDS_PER_DOUBLING}), 0) AS _band"
-_EXTENT = ("count(*) AS _size", f"min({VALUE}) AS _low", f"max({VALUE}) AS _high")
+_EXTENT = (f"count({VALUE}) AS _size", f"min({VALUE}) AS _low", f"max({VALUE}) AS _high")
 _IS_OPEN = "_low < _high"
 
 
@@ -43,10 +43,12 @@ def values_at_ranks(df: DataFrame, columns: Mapping[str, str], ranks: str, by: S
 
     ``columns`` maps each name to SQL for its values: doubles without NaN, or integers in all columns, that
     are the same in every scan. ``ranks`` is SQL for an array that depends on ``n``, the number of values.
-    Gives the ``by`` columns, ``column_name``, ``n`` and the map ``value_at``.
+    Gives the ``by`` columns, ``column_name``, ``n``, which may be 0, and the map ``value_at``. The first scan also
+    yields the struct ``moments``: the ``mean``, the sample deviation ``std``, ``min_value`` and ``max_value``.
     """
     keys, unfinished = [*by, PLACE], dict(enumerate(columns.values()))
-    parts = _bands(_banded_values(df, unfinished, by), keys, ranks)
+    values = _banded_values(df, unfinished, by)
+    parts = _bands(values if by else with_every_column(values.filter(F.isnotnull(VALUE)), list(columns)), keys, ranks)
     while True:
         spans = pin_summary(_wanted_spans(parts, keys))
         largest = _largest_open_spans(spans)
@@ -57,29 +59,40 @@ def values_at_ranks(df: DataFrame, columns: Mapping[str, str], ranks: str, by: S
 
     single_values = _wanted_spans(parts.repartition(*cols(keys)), keys)
     value_at = F.expr("map_from_entries(flatten(collect_list(transform(_ranks, r -> struct(r, _low))))) AS value_at")
-    return single_values.groupBy(*cols(keys), "n").agg(name_of_place(list(columns)), value_at).drop(PLACE)
+    return single_values.groupBy(*cols(keys), "n", "moments").agg(name_of_place(list(columns)), value_at).drop(PLACE)
 
 
 def _banded_values(df: DataFrame, by_place: Mapping[int, str], by: Sequence[str]) -> DataFrame:
-    """The present values of these columns in long form, each with its ``_band``."""
+    """The values of these columns in long form, each with its ``_band``."""
     long = df.selectExpr(*map(quoted, by), f"posexplode(array({', '.join(by_place.values())})) AS (_nth, {VALUE})")
     place = f"array({', '.join(map(str, by_place))})[_nth] AS {PLACE}"
-    return long.filter(F.isnotnull(VALUE)).selectExpr(*map(quoted, by), place, VALUE, _BAND)
+    return long.selectExpr(*map(quoted, by), place, VALUE, _BAND)
 
 
 def _bands(values: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
     """The first parts: the bands of the one span that is a whole group."""
-    counted = values.groupBy(*cols(keys), "_band").agg(*map(F.expr, _EXTENT))
-    sized = counted.selectExpr("*", f"sum(_size) OVER ({_partition_by(keys)}) AS n")
-    return sized.selectExpr("*", "0L AS _start", f"array_distinct({ranks}) AS _ranks")
+    measures = (*_EXTENT, f"avg({VALUE}) AS _mean", f"var_pop({VALUE}) AS _variance")
+    counted = values.groupBy(*cols(keys), "_band").agg(*map(F.expr, measures))
+    group = f"OVER ({_partition_by(keys)})"
+    sized = counted.selectExpr("*", f"sum(_size) {group} AS n", f"sum(_size * _mean) {group} AS _sum")
+    scatter = f"sum(_size * (_variance + pow(_mean - try_divide(_sum, n), 2))) {group}"
+    moments = f"""struct(
+        try_divide(_sum, n) AS mean, sqrt(try_divide({scatter}, n - 1)) AS std,
+        min(_low) {group} AS min_value, max(_high) {group} AS max_value
+    ) AS moments"""
+    parts = sized.selectExpr("*", moments, "0L AS _start", f"array_distinct({ranks}) AS _ranks")
+    return parts.drop("_mean", "_variance", "_sum")
 
 
 def _wanted_spans(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Narrow each part's ``_start`` and ``_ranks`` from its span's to its own, and keep those with a rank."""
+    """Narrow each part's ``_start`` and ``_ranks`` from its span's to its own, and keep those with a rank.
+
+    A group without values keeps its one empty part.
+    """
     earlier = f"sum(_size) OVER ({_partition_by([*keys, '_start'])} ORDER BY _low) - _size"
     placed = parts.withColumn("_start", F.expr(f"_start + {earlier}"))
     narrowed = placed.withColumn("_ranks", F.expr("filter(_ranks, r -> r >= _start AND r < _start + _size)"))
-    return narrowed.filter("array_size(_ranks) > 0")
+    return narrowed.filter("array_size(_ranks) > 0 OR n = 0")
 
 
 def _largest_open_spans(spans: DataFrame) -> dict[int, int]:
@@ -92,11 +105,15 @@ def _subdivide(spans: DataFrame, values: DataFrame, keys: Sequence[str]) -> Data
     """The next parts: slots of equal width for a large span, and the distinct values of a small one."""
     # Pinned apart from many finished spans, the few open ones of a hot group can still be broadcast.
     open_spans = spans.filter(_IS_OPEN) if spans.isLocal() else pin(spans.filter(_IS_OPEN))
-    candidates = attach(values, open_spans, [*keys, "_band"], "inner", match_nulls=True)
+    bounds = open_spans.select(*cols(keys), "_band", "_start", "_size", "_low", "_high")
+    candidates = attach(values, bounds, [*keys, "_band"], "inner", match_nulls=len(keys) > 1)
     members = candidates.filter(f"{VALUE} BETWEEN _low AND _high")
     slot = f"IF(_size <= {SORTABLE_ROWS}, {VALUE}, floor(({VALUE} - _low) / (_high - _low) * {SLOTS_PER_SPAN}))"
-    slots = members.groupBy(*cols(keys), "_band", "n", "_start", "_ranks", F.expr(f"{slot} AS _slot"))
-    return slots.agg(*map(F.expr, _EXTENT)).drop("_slot").unionByName(spans.filter(f"NOT {_IS_OPEN}"))
+    slots = members.groupBy(*cols(keys), "_start", F.expr(f"{slot} AS _slot")).agg(*map(F.expr, _EXTENT))
+    # The span's wide columns join its slots, rather than each of its values.
+    inherited = open_spans.drop("_size", "_low", "_high")
+    parts = attach(slots.drop("_slot"), inherited, [*keys, "_start"], "inner", match_nulls=True, hot_keys_from=bounds)
+    return parts.unionByName(spans.filter(f"({_IS_OPEN}) IS NOT TRUE"))
 
 
 def _partition_by(names: Sequence[str]) -> str:

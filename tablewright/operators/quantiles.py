@@ -43,13 +43,21 @@ def quantiles(
     Gives the ``by`` columns, ``column_name``, ``n`` and the array ``quantiles`` for each class and column
     that has values. ``probabilities`` may be SQL for an array that depends on ``n``.
     """
+    return quantiles_and_moments(df, columns, probabilities, by).filter("n > 0").drop("moments")
+
+
+def quantiles_and_moments(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] | str, by: Sequence[str] = ()
+) -> DataFrame:
+    """``quantiles`` with the ``moments`` that its scans yield anyway, also for classes and columns without values."""
     require_columns(df, columns)
     numbers = {name: number_sql(name) for name in columns}
     wanted = probabilities if isinstance(probabilities, str) else _probabilities_sql(probabilities)
     positions = f"transform({wanted}, p -> (n - 1) * p)"
     neighbors = f"flatten(transform({positions}, i -> array(floor(i), ceil(i))))"
     found = values_at_ranks(df.filter(all_present(df, by)), numbers, neighbors, by)
-    return found.select(*cols(by), NAME, "n", F.expr(f"transform({positions}, i -> {_INTERPOLATED}) AS quantiles"))
+    interpolated = F.expr(f"transform({positions}, i -> {_INTERPOLATED}) AS quantiles")
+    return found.select(*cols(by), NAME, "n", "moments", interpolated)
 
 
 def sketched_quantiles(

@@ -62,7 +62,8 @@ class PropertyRoll:
         Parcels that are unknown, not admitted or not located are left out.
         """
         admitted = join_membership(per_parcel, self.admitted, PARCEL_KEY)
-        parcels = join_aggregate(located(self.properties), admitted, PARCEL_KEY)
+        # Hashing the narrow side spares sorting the wide roll.
+        parcels = join_aggregate(located(self.properties), admitted.hint("shuffle_hash"), PARCEL_KEY)
         return join_lookups(parcels, self.lookups)
 
 

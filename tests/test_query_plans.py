@@ -64,7 +64,7 @@ def test_applying_fitted_values_shuffles_nothing(spark, sample_dir, as_if_huge,
 def test_forty_columns_take_no_more_scans_than_one(spark, sample_dir):
     roll = read_table(spark, sample_dir, PROPERTIES)
     one, forty = (physical_plan(describe(roll, names)) for names in (["latitude"], numeric_columns(roll, PARCEL_KEY)))
-    assert one.count("FileScan") == forty.count("FileScan")
+    assert one.count("FileScan") <= forty.count("FileScan") == 1
 
 
 def scans_shuffled_whole(plan):
