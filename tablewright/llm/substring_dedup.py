@@ -55,10 +55,7 @@ def remove_repeated_substrings(
     texts = docs.select(*row_key(id_column, text_column), F.lit(1).cast("bigint").alias("copies"), data.alias("data"))
     anchors = sorted({max(round(share * min_bytes), MIN_ANCHOR_BYTES) for share in ANCHOR_SHARES})
     with Scratch(docs.sparkSession) as scratch:
-        runs = _repeated_windows(texts, min_bytes, anchors, max_bucket_bytes, scratch)
-        covered = F.struct(F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end"))
-        per_text = runs.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(covered)).alias("covered"))
-        findings = pin(per_text.select(*ROW_KEY, _merged(F.col("covered")).alias("spans")))
+        findings = pin(_spans(_repeated_windows(texts, min_bytes, anchors, max_bucket_bytes, scratch), min_bytes))
 
     def outcome(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
@@ -86,7 +83,8 @@ def _repeated_windows(
         # All equals of a window are in its bucket, so the pieces of these buckets are a corpus of their own.
         as_texts = marked.filter("bucket_bytes IS NOT NULL").select(*_PIECE_KEY, "copies", "data")
         deeper = _repeated_windows(as_texts.toDF(*texts.columns), length, longer_anchors, max_bucket_bytes, scratch)
-        ties = ties.unionByName(deeper.toDF(*ties.columns))
+        whole_runs = _spans(deeper, 1).select(*ROW_KEY, F.inline("spans")).withColumn("end", F.col("end") - 1)
+        ties = ties.unionByName(whole_runs.toDF(*ties.columns))
 
     placed = attach(occurrences, scratch.pin(ties), _PIECE_KEY, "inner")
     scratch.release(pieces)
@@ -120,6 +118,13 @@ def _distinct_pieces(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(per_text, ROW_KEY).select(F.inline(let(F.col("data"), cut))).drop("start")
 
 
+def _spans(runs: DataFrame, width: int) -> DataFrame:
+    """Per ``ROW_KEY``, the maximal ``spans`` that are covered if each start in the runs covers ``width`` bytes."""
+    covered = F.struct(F.col("first").alias("start"), (F.col("last") + width).alias("end"))
+    per_text = runs.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(covered)).alias("covered"))
+    return per_text.select(*ROW_KEY, _merged(F.col("covered")).alias("spans"))
+
+
 def _merged(covered: Column) -> Column:
     """The maximal runs of spans whose starts and ends both ascend."""
     opening = F.filter(covered, lambda span, i: F.coalesce(span["start"] > F.get(covered, i - 1)["end"], F.lit(True)))

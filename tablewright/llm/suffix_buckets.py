@@ -23,8 +23,6 @@ PIECES_SCHEMA = "pieces array<struct<start: int, bytes: int, anchors: int, bucke
 TIES_SCHEMA = "bucket bigint, content bigint, first int, last int"
 
 MIN_ANCHOR_BYTES = 8
-# Periodic text keeps one anchor for its whole length. Such a run is cut into pieces of this many suffixes.
-PIECE_SUFFIXES = 1_024
 # A block takes whole buckets until it has this much text. Its suffixes are sorted in groups of about SORT_SUFFIXES.
 BLOCK_BYTES = 256 * 1024
 SORT_SUFFIXES = 4_096
@@ -42,9 +40,11 @@ def cut_into_pieces(length: int, anchor_bytes: int, texts: list[bytes]) -> dict[
     moves, buckets = _anchor_moves(data, length, anchor_bytes)
     window_ends = np.maximum(text_offsets[1:] - length + 1, text_offsets[:-1])
     cuts = np.unique(np.concatenate([moves[differs_from_previous(buckets)], text_offsets, window_ends]))
-    runs, places = expand(-(-np.diff(cuts) // PIECE_SUFFIXES))
-    firsts = cuts[runs] + PIECE_SUFFIXES * places
-    stops = np.minimum(firsts + PIECE_SUFFIXES, cuts[runs + 1])
+    # Periodic text stays in one bucket throughout. Cut no longer than one anchor can serve, it has few distinct pieces.
+    longest = length - anchor_bytes + 1
+    runs, places = expand(-(-np.diff(cuts) // longest))
+    firsts = cuts[runs] + longest * places
+    stops = np.minimum(firsts + longest, cuts[runs + 1])
     owners = np.searchsorted(text_offsets, firsts, side="right") - 1
     within_text = firsts < window_ends[owners]
     firsts, stops, owners = firsts[within_text], stops[within_text], owners[within_text]
