@@ -87,7 +87,8 @@ class Mix:
             sizes = scratch.pin(measured)
             sources = _with_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, settings)
             documents = pin(_placed_in_streams(sizes, settings.seed))
-        pieces = _cut_by_blocks(documents, _drawn_blocks(sources, settings), settings.block_words)
+        # The blocks unfold from a single row. Unless they are pinned, Spark takes them for tiny and broadcasts them.
+        pieces = _cut_by_blocks(documents, pin(_drawn_blocks(sources, settings)), settings.block_words)
         return cls(sources, documents, pieces, id_column, text_column)
 
     def usage(self) -> DataFrame:
