@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept, and all but the last return the columns that they got.
 A stage's result is written to the cluster's shared folder, so a lost executor never repeats an earlier stage.
+
+In every stage, texts of any length are judged whole, an empty table gives an empty one, and null ids, sources and
+other values are allowed. Extra columns pass through whatever their names, except that the mix replaces those named
+like its own. Repeated rows stay repeated until near dedup keeps one of them.
 """
 
 from __future__ import annotations

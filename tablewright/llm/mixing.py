@@ -118,6 +118,7 @@ class Mix:
 
         nested = with_findings(docs, per_document, self.id_column, self.text_column, excerpts, once_per_key=True)
         others = [name for name in docs.columns if name.lower() not in (self.text_column.lower(), *added)]
+        # For a bare column Spark would infer a filter on the array's size, and cut every text a second time for it.
         mixed = nested.select(*cols(others), F.inline(F.concat(col(self.text_column))))
         return mixed.repartition("shard").sortWithinPartitions("shard", "position")
 

@@ -38,7 +38,8 @@ class Layout:
 
         holds_story = self._story_test([True] * len(page.blocks))
         free = [not flag for flag in self._covered(lambda subtree: self._is_furniture(subtree, holds_story))]
-        declared = _both(free, self.article)
+        # If everything looks like furniture, the name of some wrapper has misled.
+        declared = _both(free, self.article) if any(free) else self.article
         self.main = self._leading_article(declared) if any(declared) else self._undeclared_article(free)
 
     def _is_furniture(self, subtree: Subtree, holds_story: Callable[[Subtree], bool]) -> bool:

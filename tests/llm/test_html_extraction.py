@@ -32,6 +32,7 @@ def unmarked_page(*paragraphs):
         ("<article>no</article><article><h1>Title</h1>yes<article>no</article></article>", ["Title", "yes"]),
         ("<table><tr><td>no<td><h1>Title</h1><p>The story</table><div id=userComments>no", ["Title", "The story"]),
         ("<div class=entry-header><h1>A long title</h1></div><p>yes<p>too", ["A long title", "yes", "too"]),
+        ("<div class=has-sidebar><article><h2>Title</h2>yes</article><aside>no", ["Title", "yes"]),
         (f"<p>&#{'9' * 5000}; yes<a href='never closed", ["\ufffd yes"]),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, ["deep"]),
     ],
