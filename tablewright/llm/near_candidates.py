@@ -28,7 +28,10 @@ def band_width(threshold: float) -> int:
 
 
 def shared_buckets(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """A row per ``node`` and ``bucket`` that it shares, with the set's ``size`` and the bucket's ``members``."""
+    """A row per ``node`` and ``bucket`` that it shares, with the set's ``size`` and the bucket's ``members``.
+
+    The bucket's ``center`` is the ``node`` with the most ``mates`` in all its buckets.
+    """
     band_bytes = 2 * band_width(similarity.threshold)
     starts = F.lit(list(range(1, 2 * REGISTERS - band_bytes + 2, band_bytes)))
 
@@ -37,14 +40,16 @@ def shared_buckets(sets: DataFrame, similarity: Similarity, scratch: Scratch) ->
 
     banded = sets.select("node", "size", F.explode(let(F.col("registers"), band_hashes)).alias("bucket"))
     shared = scratch.pin(banded.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"))
-    return scratch.pin(attach(banded, shared, ["bucket"], "inner"))
+    buckets = scratch.pin(attach(banded, shared, ["bucket"], "inner"))
+
+    mates = buckets.withColumn("mates", F.sum(F.col("members") - 1).over(Window.partitionBy("node")))
+    centers = mates.groupBy("bucket").agg(F.max(F.struct("mates", "node")).alias("center"))
+    return scratch.pin(attach(buckets, centers, ["bucket"], "inner"))
 
 
 def pairs_with_centers(buckets: DataFrame) -> DataFrame:
-    """Each ``node`` with the center of each of its buckets as ``other``: the member with the most bucket mates."""
-    mates = buckets.withColumn("mates", F.sum(F.col("members") - 1).over(Window.partitionBy("node")))
-    centers = mates.groupBy("bucket").agg(F.max(F.struct("mates", "node"))["node"].alias("other"))
-    return attach(buckets, centers, ["bucket"], "inner").filter("node <> other").select("node", "other").distinct()
+    """Each ``node`` with the center of each of its buckets as ``other``."""
+    return buckets.selectExpr("node", "center.node AS other").filter("node <> other").distinct()
 
 
 def divided_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -61,19 +66,36 @@ def divided_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.pin(attach(members, summaries.filter("components > 1").drop("components"), ["bucket"], "inner"))
 
 
-def rare_shingle_groups(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Buckets by shingle, such that any two linked ones of these texts share a bucket.
+def rare_shingle_groups(crowd: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Buckets by shingle, such that any two linked texts of the crowd share a bucket.
 
     With all sets ordered from the rarest shingle, two sets have no more in common than the ``rest`` of either from
     their first common shingle on. So a set enters only the buckets of its first few shingles. Texts that are alike
     merely through a common passage spend those on shingles of their own, and enter none.
+
+    Each text names a ``model`` in the crowd that it resembles. What it has in common with the model is counted and
+    ordered once for all the model's texts, and of that only the first few shingles become rows.
     """
-    listed = F.explode(similarity.shingles(F.col("text"))).alias("bucket")
-    shingles = scratch.pin(texts.select("node", "component", "size", listed))
-    recurring = shingles.groupBy("bucket").agg(F.count("*").alias("frequency")).filter("frequency > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "bucket")
-    ranked = attach(shingles, recurring, ["bucket"], "inner").select(
-        *shingles.columns, F.row_number().over(commonest_first).cast("bigint").alias("rest")
+    sets = scratch.pin(crowd.withColumn("shingles", similarity.shingles(F.col("text"))).drop("text"))
+    followers = sets.groupBy("model").agg(F.count("*").alias("weight"))
+    models = scratch.pin(sets.selectExpr("node AS model", "shingles AS usual").join(followers, "model"))
+    usual = models.select("model", F.explode("usual").alias("shingle"), "weight")
+    own = F.array_except("shingles", "usual")
+    unusual = attach(sets, models, ["model"]).select(F.explode(own).alias("shingle"), F.lit(1).alias("weight"))
+    counted = unusual.unionByName(usual.drop("model")).groupBy("shingle").agg(F.sum("weight").alias("frequency"))
+    recurring = scratch.pin(counted.filter("frequency > 1"))
+
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
+    ordered = usual.join(recurring, "shingle", "left").groupBy("model").agg(rarest_first.alias("usual"))
+    prefix_length = ((1 - similarity.threshold) * F.col("size") + 2).cast("int")
+    listed = F.concat(own, F.slice(F.array_intersect("usual", "shingles"), 1, prefix_length))
+    lists = attach(sets, scratch.pin(ordered), ["model"]).select("node", "component", "size", listed.alias("listed"))
+    shingles = lists.selectExpr("* EXCEPT (listed)", "size - size(listed) AS unlisted", "explode(listed) AS shingle")
+
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("shingle"))
+    rest = F.col("unlisted") + F.row_number().over(commonest_first)
+    ranked = shingles.join(recurring, "shingle").select(
+        "node", "component", "size", F.col("shingle").alias("bucket"), rest.alias("rest")
     )
     return scratch.pin(ranked.filter(similarity.is_reached(F.col("rest"), F.col("size"), F.col("rest"))))
 

@@ -105,8 +105,9 @@ def _components(
 
     divided = divided_groups(scratch.pin(_with_component(buckets, components)), scratch)
     is_crowded = F.col("members") > crowded_bucket
-    small = divided.filter(~is_crowded).drop("members").withColumn("rest", F.col("size"))
-    crowd = candidates.join(divided.filter(is_crowded).select("node", "component").distinct(), "node")
+    small = divided.filter(~is_crowded).drop("members", "center").withColumn("rest", F.col("size"))
+    modelled = divided.filter(is_crowded).groupBy("node", "component").agg(F.max("center")["node"].alias("model"))
+    crowd = candidates.drop("registers").join(modelled, "node")
     by_shingle = divided_groups(rare_shingle_groups(crowd, similarity, scratch), scratch)
     remaining = scratch.pin(pairs_across_components(small.unionByName(by_shingle), similarity).subtract(tried))
     return connected_components(_confirmed(remaining, candidates, similarity, scratch).union(components), scratch)
@@ -116,11 +117,10 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity,
     """Those pairs of ``node`` and ``other`` that are linked. Only the pairs that their sketches allow fetch texts."""
 
     def with_both(rows: DataFrame, name: str) -> tuple[DataFrame, list[Column], list[Column]]:
-        joined, ends = rows, ("node", "other")
-        for end in ends:
-            values = candidates.select("node", "size", name).toDF(end, f"{end}_size", f"{end}_{name}")
-            joined = attach(joined, values, [end], "inner", hot_keys_from=rows)
-        return joined, [F.col(f"{end}_{name}") for end in ends], [F.col(f"{end}_size") for end in ends]
+        values = candidates.select("node", "size", name)
+        others = values.toDF("other", "other_size", f"other_{name}")
+        joined = attach(rows.join(values, "node"), others, ["other"], "inner", hot_keys_from=rows)
+        return joined, [F.col(name), F.col(f"other_{name}")], [F.col("size"), F.col("other_size")]
 
     sketched, registers, sizes = with_both(pairs, "registers")
     plausible = scratch.pin(sketched.filter(similarity.may_be_reached(*registers, *sizes)).select("node", "other"))

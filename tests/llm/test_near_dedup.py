@@ -1,5 +1,6 @@
 """Sketches behave as their theory says, and groups of near copies are those of brute force."""
 
+import itertools
 import random
 
 import numpy as np
@@ -91,11 +92,25 @@ def test_texts_that_only_share_a_passage_are_never_paired(spark, table, prose):
     passage, similarity = prose(100), Similarity(1, 0.85)
     crowd = table("node bigint, text string", [(node, f"{passage} {prose(12)}") for node in range(300)])
     with Scratch(spark) as scratch:
-        unlinked = crowd.withColumns({"component": F.col("node"), "size": F.lit(112)})
+        unlinked = crowd.withColumns({"component": F.col("node"), "size": F.lit(112), "model": F.lit(0)})
         groups = rare_shingle_groups(unlinked, similarity, scratch)
         assert pairs_across_components(divided_groups(groups, scratch), similarity).isEmpty()
 
 
+def test_rare_shingles_alone_pair_all_linked_texts_whatever_their_models(spark, table, prose):
+    generator, original, similarity = random.Random(11), prose(60), Similarity(2, 0.8)
+    texts = [edited(original, generator.randrange(7), generator) for _ in range(120)]
+    sets = [brute_force.shingle_set(text, 2) for text in texts]
+    rows = [(node, node, len(sets[node]), node % 3, text) for node, text in enumerate(texts)]
+    with Scratch(spark) as scratch:
+        crowd = table("node int, component int, size bigint, model int, text string", rows)
+        groups = divided_groups(rare_shingle_groups(crowd, similarity, scratch), scratch)
+        paired = {frozenset(pair) for pair in pairs_across_components(groups, similarity).collect()}
+    pairs = itertools.combinations(range(len(sets)), 2)
+    linked = {frozenset((a, b)) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert len(linked) > 1_000 and linked <= paired
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark, table):
     chain = random.Random(6).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(100, 400)), (70, 70)]
