@@ -3,34 +3,42 @@
 If all blocks were shuffled and the sequence cut in two, the blocks per source in the first part would follow the
 multivariate hypergeometric distribution. Drawing those counts directly, and again within each part, gives every
 shard its share. Only counts move: a node of the tree is one row with an entry per source that it still holds.
+So that no row grows with the number of sources, they are hashed into trees of a bounded width.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A tree holds at most this many sources on average.
+SOURCES_PER_TREE = 256
+
 # Outcomes more than this many standard deviations, plus as many blocks, from the mean have no measurable chance.
 _TAIL = 12
 # The nodes are dealt out to the cluster anew after this many levels, before one task holds too many.
 _LEVELS_PER_STAGE = 8
 
 
-def deal_to_shards(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Split each ``source``'s number of ``blocks`` among shards whose sizes differ by at most one block.
+def deal_to_shards(quotas: DataFrame, shards: int, seed: int, sources_per_tree: int = SOURCES_PER_TREE) -> DataFrame:
+    """Split each ``source``'s number of ``blocks`` among shards whose sizes differ by at most one block per tree.
 
     A source's blocks are numbered from 0. A result row gives ``blocks`` of them, from ``first`` on, to a ``shard``.
     """
     quota = F.struct("source", F.lit(0).cast("bigint").alias("first"), F.col("blocks").cast("bigint").alias("blocks"))
-    root = quotas.filter("blocks > 0").agg(F.sort_array(F.collect_list(quota)).alias("quotas"))
-    nodes = root.select(F.lit(0).alias("shard"), F.lit(shards).alias("shards"), "quotas")
+    wanted = quotas.filter("blocks > 0")
+    trees = max(1, math.ceil(wanted.count() / sources_per_tree))
+    planted = _spread(wanted.withColumn("tree", F.pmod(F.xxhash64("source"), F.lit(trees))), "tree")
+    roots = planted.groupBy("tree").agg(F.sort_array(F.collect_list(quota)).alias("quotas"))
+    nodes = roots.withColumns({"shard": F.lit(0), "shards": F.lit(shards)})
 
     left_shards = F.expr("int(shards div 2)")
     total = F.aggregate("quotas", F.lit(0).cast("bigint"), lambda subtotal, entry: subtotal + entry["blocks"])
     left_total = F.expr("total div shards * (shards div 2) + total % shards * (shards div 2) div shards")
-    node_seed = F.xxhash64(F.lit(seed), "shard", "shards")
+    node_seed = F.xxhash64(F.lit(seed), "tree", "shard", "shards")
     drawn = multivariate_hypergeometric(F.col("quotas.blocks"), F.col("total"), left_total, node_seed)
     left = _child(F.col("shard"), left_shards, lambda entry, n: (entry["first"], n))
     right = _child(
@@ -40,10 +48,12 @@ def deal_to_shards(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     )
     for level in range(1, (shards - 1).bit_length() + 1):
         split = nodes.withColumn("total", total).withColumn("drawn", drawn)
-        nodes = split.select(F.inline(F.array(left, right))).filter("size(quotas) > 0")
+        nodes = split.select("tree", F.inline(F.array(left, right))).filter("size(quotas) > 0")
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = _spread(nodes)
-    return _spread(nodes).select("shard", F.inline("quotas"))
+            nodes = _spread(nodes, "tree", "shard")
+    # All trees round in favor of the same leaves, so each starts at a shard of its own.
+    rotated = (F.col("shard") + F.pmod(F.xxhash64(F.lit(seed), "tree"), F.lit(shards))) % shards
+    return _spread(nodes.withColumn("shard", rotated.cast("int")), "shard").select("shard", F.inline("quotas"))
 
 
 def multivariate_hypergeometric(counts: Column, total: Column, draws: Column, seed: Column) -> Column:
@@ -93,6 +103,6 @@ def _child(shard: Column, shards: Column, part: Callable[[Column, Column], tuple
     return F.struct(shard.alias("shard"), shards.alias("shards"), quotas.alias("quotas"))
 
 
-def _spread(nodes: DataFrame) -> DataFrame:
+def _spread(nodes: DataFrame, *keys: str) -> DataFrame:
     """Nodes are small but stand for much work, so Spark must not merge their partitions."""
-    return nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
+    return nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

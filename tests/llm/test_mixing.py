@@ -113,3 +113,12 @@ def test_the_tree_deals_every_block_once_to_even_shards(table):
         assert blocks == list(range(quotas[source]))
     assert dealt.groupby("shard").blocks.sum().to_dict() == dict.fromkeys(range(300), 40)
     assert np.std(dealt.blocks[dealt.source == "a"]) == pytest.approx(math.sqrt(40 * 0.75 * 0.25), rel=0.15)
+
+
+def test_many_sources_are_dealt_by_many_trees_and_still_fill_the_shards_evenly(spark):
+    quotas = spark.range(3_000).selectExpr("string(id) AS source", "1 + id % 3 AS blocks")
+    dealt = deal_to_shards(quotas, 12, seed=1, sources_per_tree=4).toPandas()
+    ranges = zip(dealt.source, dealt["first"], dealt.blocks)
+    blocks = sorted((int(source), block) for source, first, n in ranges for block in range(first, first + n))
+    assert blocks == [(source, block) for source in range(3_000) for block in range(1 + source % 3)]
+    assert dealt.groupby("shard").blocks.sum().to_dict() == pytest.approx(dict.fromkeys(range(12), 500), rel=0.1)
