@@ -8,21 +8,22 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols
+from tablewright.functions.columns import col, cols, unused_name
 from tablewright.llm.arrays import merge_spans
 from tablewright.llm.frames import struct_lists, text_function, with_fields
 from tablewright.llm.words import Words
-from tablewright.sources.scratch import Scratch
+from tablewright.operators.joins import attach
+from tablewright.sources.scratch import Scratch, pin
 
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -54,7 +55,7 @@ def find_benchmark_passages(
     - ``items``: the distinct ids of the items whose windows occur, as sorted strings
 
     A benchmark with more than ``automaton_pattern_bytes`` of windows is cut into several automata, each of which
-    costs a pass over the corpus. The result is the same.
+    scans the texts once. Only the hits are stored in between, and the result is the same.
 
     Null and empty texts have no words, on either side. An item without id hits words but is not listed. Every
     row gives one row, however long its text or often it is repeated; an empty benchmark hits nothing, and an
@@ -65,18 +66,33 @@ def find_benchmark_passages(
     spark = docs.sparkSession
     item_texts = F.array(cols(item_text_columns)).cast("array<binary>")
     items = benchmark.select(col(item_column).cast("string"), F.explode(item_texts))
-    scratch, scanned, earlier = Scratch(spark), docs, []
-    for windows in _window_batches(items.toLocalIterator(), window_words, automaton_pattern_bytes):
-        if earlier:
-            # One pass ends before the next begins, so that a worker holds one automaton at a time.
-            finished = scratch.pin(scanned)
-            scratch.release(docs)
-            matcher.destroy()
-            docs = finished
-        matcher = spark.sparkContext.broadcast(_matcher(windows))
-        scanned = with_fields(docs, text_function(partial(_scan, matcher), _FINDINGS)(col(text_column), *earlier))
-        earlier = ["spans", "items"]
-    return scanned.withColumn("contaminated", F.col("n_hit") > 0)
+    text, matcher, hits = col(text_column), None, []
+    with Scratch(spark) as scratch:
+        for windows in _window_batches(items.toLocalIterator(), window_words, automaton_pattern_bytes):
+            if matcher:
+                # One pass ends before the next begins, so that a worker holds one automaton at a time.
+                hits.append(scratch.pin(_hits(docs, text, matcher)))
+                matcher.destroy()
+            matcher = spark.sparkContext.broadcast(_matcher(windows))
+        docs, earlier = _with_earlier_hits(docs, text, hits) if hits else (docs, [])
+    scanned = with_fields(docs, text_function(partial(_scan, matcher), _FINDINGS)(text, *earlier))
+    return scanned.drop(*earlier).withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def _hits(docs: DataFrame, text: Column, matcher: Broadcast) -> DataFrame:
+    """The ``spans`` and ``items`` of the texts that have any, by their ``digest``."""
+    scanned = with_fields(docs.select(text.alias("text")), text_function(partial(_scan, matcher), _FINDINGS)("text"))
+    return scanned.filter("n_hit > 0").select(F.sha2("text", 256).alias("digest"), "spans", "items")
+
+
+def _with_earlier_hits(docs: DataFrame, text: Column, hits: Sequence[DataFrame]) -> tuple[DataFrame, list[str]]:
+    """The documents with the spans and items of all earlier passes, and the names of those two columns."""
+    digest, *added = (unused_name(docs, f"_{name}") for name in ("digest", "spans", "items"))
+    # Copies of a text have equal hits, so a set holds one entry per pass however many they are.
+    gathered = [F.flatten(F.collect_set(name)) for name in ("spans", "items")]
+    per_text = pin(reduce(DataFrame.union, hits).groupBy("digest").agg(*gathered).toDF(digest, *added))
+    joined = attach(docs.withColumn(digest, F.sha2(text, 256)), per_text, [digest]).drop(digest)
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in added}), added
 
 
 def _matcher(items_by_window: Mapping[bytes, set[str | None]]) -> tuple[ahocorasick.Automaton, np.ndarray, list]:

@@ -56,6 +56,14 @@ def test_repeated_rows_null_ids_and_clashing_columns(table, items):
     assert "Exchange" not in physical_plan(found)
 
 
+def test_several_automata_keep_repeated_rows_and_their_other_columns(table, items, without_broadcasts):
+    rows = table("text string, _digest int, _spans int", [(f"So: {QUESTION}?", 1, 2)] * 3 + [(None, 3, 4)])
+    found = find_benchmark_passages(rows, items([(1, QUESTION)]), automaton_pattern_bytes=90)
+    assert found.columns == [*rows.columns, "n_words", "n_hit", "spans", "items", "contaminated"]
+    expected = [(1, 2, 13, [4], ["1"])] * 3 + [(3, 4, 0, [], [])]
+    assert_rows(found.select("_digest", "_spans", "n_hit", "spans.start", "items"), expected)
+
+
 def test_empty_tables(documents, items):
     assert find_benchmark_passages(documents([]), items([(1, QUESTION)])).collect() == []
     unchallenged = find_benchmark_passages(documents([QUESTION]), items([]))
