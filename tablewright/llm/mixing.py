@@ -57,6 +57,7 @@ class Mix:
     sources: DataFrame
     documents: DataFrame
     pieces: DataFrame
+    source_column: str
     id_column: str
     text_column: str
 
@@ -89,7 +90,7 @@ class Mix:
             documents = pin(_placed_in_streams(sizes, settings.seed))
         # The blocks unfold from a single row. Unless they are pinned, Spark takes them for tiny and broadcasts them.
         pieces = _cut_by_blocks(documents, pin(_drawn_blocks(sources, settings)), settings.block_words)
-        return cls(sources, documents, pieces, id_column, text_column)
+        return cls(sources, documents, pieces, source_column, id_column, text_column)
 
     def usage(self) -> DataFrame:
         """Per input row: its id, ``source``, ``size``, ``source_size``, ``target``, and the words ``taken`` of it."""
@@ -102,10 +103,13 @@ class Mix:
         """The mix itself, from the planned ``docs``: a row per piece, with each shard in one partition and in order.
 
         The text column holds the piece with its original spacing. The columns ``shard``, ``position``, ``epoch``,
-        ``first_word`` and ``n_words`` are added, in place of any that have their names.
+        ``first_word`` and ``n_words`` are added, in place of any that have their names. Rows that agree in id and text
+        keep their own source, and take any further columns from one of them.
         """
         added = ["shard", "position", "epoch", "first_word", "n_words"]
-        per_document = self.pieces.groupBy(ROW_KEY).agg(F.collect_list(F.struct(*added)).alias("pieces"))
+        # Each planned row lists its own pieces, so a list is bounded by one text however often that is repeated.
+        listed = F.collect_list(F.struct(*added)).alias("pieces")
+        per_document = self.pieces.repartition(*ROW_KEY).groupBy(*ROW_KEY, "row", "source").agg(listed)
         words = F.regexp_extract_all(col(self.text_column), F.lit(_WORD_WITH_SPACING), 0)
 
         def excerpt(all_words: Column, piece: Column) -> Column:
@@ -114,7 +118,7 @@ class Mix:
 
         def excerpts(found: Column) -> dict[str, Column]:
             cut = let(words, lambda all_words: F.transform(found["pieces"], lambda piece: excerpt(all_words, piece)))
-            return {self.text_column: F.when(found.isNotNull(), cut)}
+            return {self.text_column: F.when(found.isNotNull(), cut), self.source_column: found["source"]}
 
         nested = with_findings(docs, per_document, self.id_column, self.text_column, excerpts, once_per_key=True)
         others = [name for name in docs.columns if name.lower() not in (self.text_column.lower(), *added)]

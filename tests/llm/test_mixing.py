@@ -85,6 +85,12 @@ def test_repeated_rows_null_ids_a_long_text_and_clashing_columns(table):
     assert_rows(mix.texts(docs).groupBy("size").sum("n_words"), [(1, 4), (2, 100_000)])
 
 
+def test_a_row_that_two_sources_hold_is_mixed_under_each(table, weights):
+    docs = table(SCHEMA, [(1, "one two three", "middle"), (1, "one two three", "small")] * 2)
+    texts = Mix.plan(docs, weights, MixSettings(min_shards=2)).texts(docs)
+    assert_rows(texts.groupBy("source").sum("n_words"), [("middle", 6), ("small", 6)])
+
+
 def test_an_empty_table(table, weights):
     mix = Mix.plan(table(SCHEMA, []), weights, SMALL_BLOCKS)
     assert mix.usage().collect() == mix.texts(table(SCHEMA, [])).collect() == []
