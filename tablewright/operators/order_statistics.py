@@ -27,13 +27,17 @@ from tablewright.operators.joins import attach
 from tablewright.operators.reshape import PLACE, VALUE, name_of_place, with_every_column
 from tablewright.sources.scratch import pin, pin_summary
 
-BANDS_PER_DOUBLING = 128
+# Values share a band if they agree when rounded to this many significant bits.
+BAND_BITS = 8
 SLOTS_PER_SPAN = 4096
 # The distinct values of a span are sorted in one task once it holds at most this many rows.
 SORTABLE_ROWS = 100_000
 
-# The band never falls as the value rises. Adding 1080 makes the exponent of the smallest double positive.
-_BAND = f"coalesce(floor(sign({VALUE}) * (log2(abs(double({VALUE}))) + 1080) * {BANDS_PER_DOUBLING}), 0) AS _band"
+# Veltkamp's splitting rounds with plain arithmetic, at a fraction of the cost of a logarithm. The value is scaled
+# down first, so that the product cannot overflow. The band never falls as the value rises.
+_SCALED = f"double({VALUE}) * {2.0 ** (BAND_BITS - 54)}D"
+_STRETCHED = f"{_SCALED} * {2 ** (53 - BAND_BITS) + 1}D"
+_BAND = f"coalesce(nanvl({_STRETCHED} - ({_STRETCHED} - {_SCALED}), {_SCALED}), 0D) AS _band"
 _EXTENT = (f"count({VALUE}) AS _size", f"min({VALUE}) AS _low", f"max({VALUE}) AS _high")
 _IS_OPEN = "_low < _high"
 

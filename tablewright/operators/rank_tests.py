@@ -9,14 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, number, require_columns
 from tablewright.functions.p_values import correlation_tail, normal_tail, p_value
 from tablewright.functions.predicates import all_present
 from tablewright.operators.joins import attach
-from tablewright.operators.ranking import centered_rank, running_totals
+from tablewright.operators.ranking import RankSums, centered_rank, rank_sums, running_totals
 from tablewright.operators.reshape import NAME, PLACE, VALUE
 from tablewright.sources.scratch import Scratch, literal_table
 
@@ -34,12 +34,12 @@ def mann_whitney(df: DataFrame, measure: str, flags: Sequence[str]) -> DataFrame
     ``p_greater`` and ``p_less`` use the normal approximation with tie and continuity corrections.
     """
     places = range(len(flags))
-    sizes = (F.expr(f"count_if(x{place} = {side}) AS n{side}_{place}") for place in places for side in (0, 1))
-    counts = _numbered_columns(df, flags, measure).groupBy("target").agg(*sizes)
-    with Scratch(df.sparkSession) as scratch:
-        ranked = running_totals(counts, "target", [f"n1_{place}" for place in places], scratch)
-        [sums] = ranked.agg(*(_rank_sums(f"n0_{place}", f"n1_{place}") for place in places)).collect()
-    tests = [(flag, *_rank_sum_test(flag_sums)) for flag, flag_sums in zip(flags, sums)]
+    ties = [F.expr(f"count_if(x{place} IN (0, 1)) AS ties{place}") for place in places]
+    on_first_side = [F.expr(f"count_if(x{place} = 0) AS first{place}") for place in places]
+    counts = _numbered_columns(df, flags, measure).groupBy("target").agg(*ties, *on_first_side)
+    # A row scores 1 on side 0 and nothing on side 1, so the scores are their own squares.
+    sums = rank_sums(counts, "target", [(f"ties{place}", f"first{place}", f"first{place}") for place in places])
+    tests = [(flag, *_rank_sum_test(sums[(place,)])) for place, flag in enumerate(flags)]
     return literal_table(df.sparkSession, tests, _MANN_WHITNEY_SCHEMA)
 
 
@@ -50,16 +50,13 @@ def spearman(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     ranks go back to the rows. They are then summed per value of the column, and those values are ranked.
     The input is read once.
     """
-    x = centered_rank("ties")
-    rho = F.try_divide(F.sum(x * col("y")), F.sqrt(F.sum(x * x * col("ties")) * F.sum("yy")))
     with Scratch(df.sparkSession) as scratch:
         pairs = _with_target_ranks(scratch.pin(_numbered_columns(df, columns, target)), scratch)
         per_value = pairs.groupBy(PLACE, VALUE).agg(
             F.count("*").alias("ties"), F.sum("y").alias("y"), F.sum(col("y") * col("y")).alias("yy")
         )
-        per_column = running_totals(per_value, VALUE, ["ties"], scratch, by=[PLACE]).groupBy(PLACE)
-        found = {row[PLACE]: row for row in per_column.agg(F.sum("ties").alias("n"), rho.alias("rho")).collect()}
-    tests = [(name, *_correlation_test(found.get(place))) for place, name in enumerate(columns)]
+        sums = rank_sums(per_value, VALUE, [("ties", "y", "yy")], by=[PLACE])
+    tests = [(name, *_correlation_test(sums[place, 0])) for place, name in enumerate(columns)]
     return literal_table(df.sparkSession, tests, _SPEARMAN_SCHEMA)
 
 
@@ -82,33 +79,23 @@ def _with_target_ranks(rows: DataFrame, scratch: Scratch) -> DataFrame:
     return ranked.selectExpr(f"stack({len(places)}, {stacked}) AS ({PLACE}, {VALUE}, y)").filter(F.isnotnull(VALUE))
 
 
-def _rank_sums(n0: str, n1: str) -> Column:
-    tied = (col(n0) + col(n1)).cast("double")
-    return F.struct(
-        F.sum(n0).alias("n0"),
-        F.sum(n1).alias("n1"),
-        F.sum(col(n0) * (col(f"{n1}_before") + col(n1) / 2)).alias("u"),
-        F.sum(tied * tied * tied - tied).alias("tie_term"),
-        F.count_if(tied > 0).alias("distinct"),
-    )
-
-
-def _rank_sum_test(sums: Row) -> tuple:
-    n0, n1 = sums.n0 or 0, sums.n1 or 0
+def _rank_sum_test(sums: RankSums) -> tuple:
+    n0 = int(sums.scores)
+    n1 = sums.n - n0
     if n0 == 0 or n1 == 0:
         return n0, n1, None, None, None, None
-    n = n0 + n1
-    variance = n0 * n1 / 12 * (n + 1 - sums.tie_term / (n * (n - 1)))
-    if sums.distinct == 1 or variance <= 0:
-        return n0, n1, sums.u, None, None, None
-    excess = sums.u - n0 * n1 / 2
-    greater, less = (p_value(normal_tail, (shift - 0.5) / math.sqrt(variance)) for shift in (excess, -excess))
-    return n0, n1, sums.u, min(1.0, 2 * min(greater, less)), greater, less
-
-
-def _correlation_test(sums: Row | None) -> tuple:
-    n, rho = (sums.n, sums.rho) if sums else (0, None)
-    if rho is None:
-        return n, None, None
-    rho = max(-1.0, min(1.0, rho))
-    return n, rho, p_value(correlation_tail, rho, n - 2) if n > 2 else None
+    excess = sums.products
+    u = n0 * n1 / 2 + excess
+    deviation = math.sqrt(n0 * n1 / (sums.n * (sums.n - 1)) * sums.squared_ranks)
+    if deviation == 0:
+        return n0, n1, u, None, None, None
+    greater, less = (p_value(normal_tail, (shift - 0.5) / deviation) for shift in (excess, -excess))
+    return n0, n1, u, min(1.0, 2 * min(greater, less)), greater, less
+
+
+def _correlation_test(sums: RankSums) -> tuple:
+    scale = math.sqrt(sums.squared_ranks * sums.squared_scores)
+    if scale == 0:
+        return sums.n, None, None
+    rho = max(-1.0, min(1.0, sums.products / scale))
+    return sums.n, rho, p_value(correlation_tail, rho, sums.n - 2) if sums.n > 2 else None

@@ -2,14 +2,16 @@
 
 A window over a whole table, or over a hot group, runs in one task. Instead the rows are cut into
 sorted blocks of even size. Each block counts its own rows and adds the total of the blocks before
-it. The blocks are pinned, because Spark draws their borders from a sample.
+it. Blocks that are read twice are pinned, because Spark draws their borders from a sample.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,39 @@ from tablewright.operators.joins import attach
 from tablewright.operators.projection import nan_to_null
 from tablewright.sources.scratch import Scratch, literal_table, pin
 
+_RANK_SUMS_SCHEMA = "n bigint, squared_ranks double, scores double, squared_scores double, products double"
+
+
+class RankSums(NamedTuple):
+    """Sums over a sorted run of ``n`` rows, each with a score and a rank that is centered on the run's middle.
+
+    Ties share their average rank. ``products`` is the sum of rank times score.
+    """
+
+    n: int = 0
+    squared_ranks: float = 0.0
+    scores: float = 0.0
+    squared_scores: float = 0.0
+    products: float = 0.0
+
+    @classmethod
+    def of(cls, ties: np.ndarray, scores: np.ndarray, squared_scores: np.ndarray) -> RankSums:
+        """From the number of rows and their summed scores for each distinct value, in ascending order."""
+        n = int(ties.sum())
+        ranks = np.cumsum(ties) - (ties + n) / 2
+        return cls(n, *(float(terms.sum()) for terms in (ranks * ranks * ties, scores, squared_scores, ranks * scores)))
+
+    def followed_by(self, later: RankSums) -> RankSums:
+        """The sums of two runs end to end. Each run's ranks move outwards by half the length of the other."""
+        n = self.n + later.n
+        return RankSums(
+            n,
+            self.squared_ranks + later.squared_ranks + self.n * later.n * n / 4,
+            self.scores + later.scores,
+            self.squared_scores + later.squared_scores,
+            self.products + later.products + (self.n * later.scores - later.n * self.scores) / 2,
+        )
+
 
 def sort_rows(df: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
     """Sort ascending, missing values last. The row key breaks ties and splits up frequent values."""
@@ -72,6 +107,35 @@ def centered_rank(weight: str) -> Column:
     return col(f"{weight}_before") + (col(weight) - col(f"{weight}_total")) / 2
 
 
+def rank_sums(
+    counts: DataFrame, value: str, series: Sequence[tuple[str, str, str]], by: Sequence[str] = ()
+) -> dict[tuple, RankSums]:
+    """The ``RankSums`` of each of a few groups, keyed by its ``by`` values and a place in ``series``.
+
+    ``counts`` has one row per group and distinct value, and each series names the columns for ``RankSums.of``.
+    A sorted block is summed by the task that sorts it, so no rank is ever stored.
+    """
+    ordered = counts.orderBy(cols([*by, value])).withColumn("_block", F.spark_partition_id())
+    keys = ["_block", *by]
+
+    def sum_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = defaultdict(RankSums)
+        for batch in batches:
+            for group, rows in batch.groupby(keys):
+                for place, names in enumerate(series):
+                    run = RankSums.of(*(rows[name].to_numpy() for name in names))
+                    sums[*group, place] = sums[*group, place].followed_by(run)
+        if sums:
+            yield pd.DataFrame([key + run for key, run in sums.items()], columns=[*keys, "_series", *RankSums._fields])
+
+    blocks = ordered.mapInPandas(sum_block, f"{ordered[cols(keys)].schema.toDDL()}, _series int, {_RANK_SUMS_SCHEMA}")
+    totals = defaultdict(RankSums)
+    for _, *fields in sorted(blocks.collect()):
+        key, run = tuple(fields[: len(keys)]), RankSums(*fields[len(keys) :])
+        totals[key] = totals[key].followed_by(run)
+    return totals
+
+
 def _block_offsets(blocks: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Each weight's sum over the earlier blocks and over all, per group and block."""
     sizes = blocks.groupBy("_block", *cols(by)).agg(F.array(*(F.sum(col(name)) for name in weights)))

@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablewright.operators import joins, order_statistics, quantiles
 from tablewright.operators.describe import describe, merge_moments, moments, rate_by_class
-from tablewright.operators.ranking import centered_rank, head_rows, number_rows, running_totals
+from tablewright.operators.ranking import centered_rank, head_rows, number_rows, rank_sums, running_totals
 from tablewright.sources import scratch
 from tablewright.sources.scratch import Scratch
 from tests.helpers import NAN, assert_rows
@@ -115,5 +116,23 @@ def test_average_ranks_across_blocks_match_pandas(table, many_blocks):
         assert_rows(ranked.select("kind", "x", centered_rank("count")), expected.itertuples(index=False))
 
 
+def test_rank_sums_across_blocks_match_pandas(table, many_blocks):
+    places = np.arange(900)
+    rows = pd.DataFrame({"kind": places % 2, "x": np.maximum(places * 7 % 301, 100), "y": places % 11})
+    per_value = table("kind bigint, x bigint, y bigint", rows.itertuples(index=False)).groupBy("kind", "x")
+    counts = per_value.agg(*map(F.expr, ["count(*) AS ties", "sum(y) AS y", "sum(y * y) AS yy"]))
+    found = rank_sums(counts, "x", [("ties", "y", "yy")], by=["kind"])
+    for kind, group in rows.groupby("kind"):
+        ranks = group.x.rank() - 451 / 2
+        assert found[kind, 0] == (450, ranks @ ranks, group.y.sum(), group.y @ group.y, ranks @ group.y)
+
+
+def test_ranks_reach_the_ends_of_the_range_of_doubles(table):
+    largest = np.finfo(float).max
+    values = [-np.inf, -largest, -1e-310, 0.0, 5e-324, 1e-310, np.nextafter(largest, 0), largest, np.inf]
+    found = order_statistics.values_at_ranks(table("x double", zip(values)), {"x": "x"}, "sequence(0L, n - 1)")
+    assert found.first().value_at == dict(enumerate(values))
+
+
 def test_head_follows_the_key_not_the_storage_order(table):
     assert_rows(head_rows(table("id int, x double", [(3, 1.0), (1, NAN), (2, 2.0)]), "id", 2), [(1, None), (2, 2.0)])
