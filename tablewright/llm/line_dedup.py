@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
 from tablewright.llm.frames import ROW_KEY, let, row_key, with_findings
+from tablewright.llm.near_dedup import near_duplicate_groups
+from tablewright.llm.shingles import Similarity
 from tablewright.llm.words import WHITESPACE
 from tablewright.operators.joins import attach
 from tablewright.sources.scratch import Scratch, pin
@@ -33,12 +35,16 @@ def remove_cross_site_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     sketch_precision: int = SKETCH_PRECISION,
+    copies: Similarity | None = None,
 ) -> DataFrame:
     """Add ``kept_text``, without the lines found on ``min_sites`` or more sites, and ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared without their outer white space. Every occurrence goes, the other
     lines keep their order and spacing, and blank lines always stay.
 
+    With ``copies``, a line goes only if it still has ``min_sites`` when each group of exact or near copies by that
+    similarity counts as one site. A widely copied article then keeps its own lines, and loses the notices around it.
+
     A null text has no lines and stays null; an empty one is one blank line. All rows without a site count as one
     site. Every row gives one row, whatever its id, however long its text or often it is repeated, and an empty
     table gives none. Input columns with the names of added ones are replaced.
@@ -50,6 +56,11 @@ def remove_cross_site_lines(
         hashed = scratch.pin(docs.select(*row_key(id_column, text_column), site, hashes))
         occurrences = hashed.select(*ROW_KEY, "site", F.posexplode("lines").alias("position", "line")).dropna()
         widespread = _widespread_lines(occurrences, min_sites, sketch_precision, scratch)
+        if copies is not None and not widespread.isEmpty():
+            suspects = scratch.pin(attach(occurrences.drop("position"), widespread, ["line"], "left_semi"))
+            texts = docs.select(*row_key(id_column, text_column), site, col(text_column).alias("text"))
+            merged = _with_copies_as_one_site(suspects, texts, copies, scratch)
+            widespread = _widespread_lines(merged, min_sites, sketch_precision, scratch)
         removals = attach(occurrences.drop("site"), widespread, ["line"], "left_semi")
         findings = pin(removals.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set("position")).alias("positions")))
 
@@ -81,6 +92,22 @@ def _widespread_lines(occurrences: DataFrame, min_sites: int, precision: int, sc
     return scratch.pin(contenders.filter(is_certain).unionByName(confirmed).select("line"))
 
 
+def _with_copies_as_one_site(
+    occurrences: DataFrame, texts: DataFrame, copies: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The ``line`` and ``site`` of the occurrences, where a group of copies that spans sites is a site of its own."""
+    key = ["site", *ROW_KEY]
+    carriers = scratch.pin(texts.join(occurrences, key, "left_semi").select(F.struct(*key).alias("carrier"), "text"))
+    groups = near_duplicate_groups(carriers, copies, id_column="carrier")
+    scratch.release(carriers)
+
+    first = F.col("component_id")
+    members = groups.select("carrier.*", first["site"].alias("first_site"), F.xxhash64(first).alias("group"))
+    spanning = members.filter("site <> first_site").select("group", F.col("group").alias("shared_site")).distinct()
+    sites = scratch.pin(attach(members, scratch.pin(spanning), ["group"]).select(*key, "shared_site").distinct())
+    return scratch.pin(occurrences.join(sites, key).select("line", F.coalesce("shared_site", "site").alias("site")))
+
+
 def _without_positions(array: Column, positions: Column) -> Column:
     """The array without the elements at sorted positions, as the stretches between them, in linear time."""
 

@@ -15,6 +15,7 @@ import corpus_pipeline
 from tablewright.llm import queries, queries_sql
 from tablewright.llm.__main__ import main
 from tablewright.llm.warc_format import sha1_base32
+from tablewright.sources.scratch import pin
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 
@@ -162,6 +163,32 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, table, prose,
     assert_rows(docs, [(key, text, None, f"s{key}", len(text), "mine", "too") for key, text in survivors.items()])
 
 
+def deduplicated(spark, table, rows):
+    """What line dedup and then near dedup leave of rows of id, text and source."""
+    docs = table(DOCUMENTS, [(key, text, None, source, len(text)) for key, text, source in rows])
+    stripped = pin(corpus_pipeline.strip_boilerplate(spark, docs, ""))
+    return corpus_pipeline.drop_near_copies(spark, stripped, "").select("doc_id", "text")
+
+
+def test_distinct_documents_lose_a_shared_passage_longer_than_their_own_text(spark, table, prose):
+    licence, own = prose(35), {key: prose(21) for key in range(10)}
+    rows = [(key, f"{text}\n{licence}", f"s{key}") for key, text in own.items()]
+    assert_rows(deduplicated(spark, table, rows), list(own.items()))
+
+
+def test_copied_articles_of_any_length_survive_once_without_boilerplate(spark, table, prose, without_broadcasts):
+    notice, short, long, edited = prose(6), prose(21), f"{prose(60)}\n{prose(60)}", f"{prose(20)}\n{prose(90)}"
+    own = {key: prose(30) for key in range(10)}
+    texts = {
+        **{key: f"{text}\n{notice}" for key, text in own.items()},
+        **{key: short for key in range(20, 30)},
+        **{key: f"{long}\n{notice}" for key in range(40, 50)},
+        **{key: f"{edited} v{key}" for key in range(60, 70)},
+    }
+    rows = [(key, text, f"s{key % 10}") for key, text in texts.items()]
+    assert_rows(deduplicated(spark, table, rows), [*own.items(), (20, short), (40, long), (60, f"{edited} v60")])
+
+
 def test_the_pipeline_mixes_what_its_stages_keep(spark, tables, data_dir):
     mixed = corpus_pipeline.run(spark, data_dir).toPandas()
     rows = columns(tables["documents"], "doc_id", "text")
