@@ -28,20 +28,25 @@ from tablewright.sources.scratch import Scratch, pin
 # Counted once for every page, like a subtree that all pages have. The keys of real subtrees are not negative.
 _WHOLE_PAGE = -1
 
+# A template with more keys than this is not handed whole to every page: each gets the keys that it has itself.
+LARGE_TEMPLATE = 1000
+
 
 @dataclass(frozen=True)
 class TemplateRule:
     """A subtree is template if it is on ``min_pages`` of a host's pages, and on ``min_share`` of them.
 
-    Inside a declared article it takes ``min_share_in_article``: authors often reuse a paragraph.
+    Inside a declared article it takes ``min_share_in_article``: authors often reuse a paragraph. Outside one,
+    ``min_pages_at_any_share`` pages are enough too: each section or language of a large host has its own template.
     """
 
     min_pages: int = 4
     min_share: float = 0.5
     min_share_in_article: float = 0.9
+    min_pages_at_any_share: int = 100
 
     def __post_init__(self) -> None:
-        if self.min_pages < 2 or min(self.min_share, self.min_share_in_article) <= 0:
+        if min(self.min_pages, self.min_pages_at_any_share) < 2 or min(self.min_share, self.min_share_in_article) <= 0:
             raise ValueError("A template needs at least two pages and a positive share")
 
 
@@ -62,31 +67,59 @@ def extract_main_text(
     Every row gives one row, and an empty table gives none. Input columns with the names of added ones are replaced.
     """
     host, template = unused_name(pages, "_host"), unused_name(pages, "_template")
-    templates = site_templates(pages, rule, url_column, html_column).toDF(host, template)
-    joined = attach(pages.withColumn(host, url_host(col(url_column))), templates, [host])
+    with Scratch(pages.sparkSession) as scratch:
+        recurring = _recurring_subtrees(pages, rule, url_column, html_column, scratch)
+        hosted = pages.withColumn(host, url_host(col(url_column)))
+        joined = _with_templates(hosted, recurring, host, html_column, template, scratch)
     extract = text_function(partial(_main_texts, separator), "text string, n_template_blocks bigint")
     return with_fields(joined, extract(col(html_column), col(template))).drop(host, template)
 
 
-def site_templates(
-    pages: DataFrame, rule: TemplateRule = TemplateRule(), url_column: str = "url", html_column: str = "html"
+def _recurring_subtrees(
+    pages: DataFrame, rule: TemplateRule, url_column: str, html_column: str, scratch: Scratch
+) -> DataFrame:
+    """The ``host`` and the key of each ``subtree`` that is template there."""
+    hosted = pages.select(url_host(col(url_column)).alias("host"), col(html_column).alias("html")).filter("host <> ''")
+    counts = _occurrences(hosted).groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
+    frequent = scratch.pin(counts.filter(F.col("pages") >= rule.min_pages))
+    is_total, in_article = F.col("subtree") == _WHOLE_PAGE, F.col("subtree") % 2 == 1
+    totals = frequent.filter(is_total).select("host", F.col("pages").alias("host_pages"))
+    share = F.when(in_article, rule.min_share_in_article).otherwise(rule.min_share)
+    by_share = F.col("pages") >= share * F.col("host_pages")
+    by_count = ~in_article & (F.col("pages") >= rule.min_pages_at_any_share)
+    compared = attach(frequent.filter(~is_total), totals, ["host"], "inner")
+    return scratch.pin(compared.filter(by_share | by_count).select("host", "subtree"))
+
+
+def _with_templates(
+    pages: DataFrame, recurring: DataFrame, host: str, html_column: str, template: str, scratch: Scratch
 ) -> DataFrame:
-    """Per ``host`` that has one, its ``template``: the keys of its recurring subtrees.
+    """Add ``template``: keys of the host's recurring subtrees, among them all that the page has.
 
-    A template holds at most the subtrees of the host's average page divided by the required share.
+    A host may have any number of sections. Where its template is large, its pages are parsed once more to list their
+    own keys, so that the work per page does not grow with the host.
     """
-    hosted = pages.select(url_host(col(url_column)).alias("host"), col(html_column).alias("html")).filter("host <> ''")
-    hashed = with_fields(hosted, text_function(_hash_subtrees, "content bigint, subtrees array<bigint>")("html"))
-    occurrences = hashed.select("host", "content", F.explode("subtrees").alias("subtree"))
-    counts = occurrences.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
-    with Scratch(pages.sparkSession) as scratch:
-        frequent = scratch.pin(counts.filter(F.col("pages") >= rule.min_pages))
-        is_total = F.col("subtree") == _WHOLE_PAGE
-        totals = frequent.filter(is_total).select("host", F.col("pages").alias("host_pages"))
-        share = F.when(F.col("subtree") % 2 == 1, rule.min_share_in_article).otherwise(rule.min_share)
-        compared = attach(frequent.filter(~is_total), totals, ["host"], "inner")
-        recurring = compared.filter(F.col("pages") >= share * F.col("host_pages"))
-        return pin(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    large = scratch.pin(recurring.groupBy("host").count().filter(F.col("count") > LARGE_TEMPLATE))
+    small = attach(recurring, large, ["host"]).filter(F.isnull("count"))
+    per_host = pin(small.groupBy("host").agg(F.collect_list("subtree")).toDF(host, template))
+    joined = attach(pages, per_host, [host])
+    if large.isEmpty():
+        return joined
+
+    page_key = F.xxhash64(col(host), col(html_column))
+    keyed = pages.select(col(host).alias("host"), page_key.alias("page"), col(html_column).alias("html"))
+    occurrences = scratch.pin(_occurrences(attach(keyed, large, ["host"], "left_semi")).drop("content"))
+    found = attach(occurrences, recurring, ["host", "subtree"], "left_semi")
+    page, own = unused_name(pages, "_page"), unused_name(pages, "_own_template")
+    per_page = pin(found.groupBy("page").agg(F.collect_set("subtree")).toDF(page, own))
+    joined = attach(joined.withColumn(page, page_key), per_page, [page], hot_keys_from=pages.withColumn(page, page_key))
+    return joined.withColumn(template, F.coalesce(col(template), col(own))).drop(page, own)
+
+
+def _occurrences(pages: DataFrame) -> DataFrame:
+    """In place of each page's ``html``, a row per ``subtree`` with the hash of the page's ``content``."""
+    hashed = with_fields(pages, text_function(_hash_subtrees, "content bigint, subtrees array<bigint>")("html"))
+    return hashed.withColumn("subtree", F.explode("subtrees")).drop("html", "subtrees")
 
 
 def _read(markup: bytes) -> tuple[Page, Layout, list[int]]:

@@ -4,6 +4,7 @@ import itertools
 
 import pytest
 
+from tablewright.llm import html_extraction
 from tablewright.llm.html_extraction import extract_main_text
 from tablewright.llm.html_tree import parse_page
 from tablewright.llm.page_layout import Layout
@@ -54,6 +55,18 @@ def test_only_what_recurs_on_the_same_host_is_template(request, pages, joins):
     assert_rows(extract_main_text(pages(site + elsewhere)).select("text", "n_template_blocks"), expected)
 
 
+@pytest.mark.parametrize("keys_per_page", [False, True])
+def test_each_section_of_a_large_host_loses_its_own_template(pages, monkeypatch, keys_per_page):
+    if keys_per_page:
+        monkeypatch.setattr(html_extraction, "LARGE_TEMPLATE", 2)
+    bodies = {f"<div>Welcome to section {n % 3}</div><p>Story {n}": (f"Story {n}", 1) for n in range(300)}
+    bodies |= {f"<div>A saying</div><p>Note {n}": (f"A saying\nNote {n}", 0) for n in range(99)}
+    bodies |= {f"<article><p>Often said<p>Essay {n}</article>": (f"Often said\nEssay {n}", 0) for n in range(100)}
+    others = {f"<div>Open daily</div><p>Offer {n}": (f"Offer {n}", 1) for n in range(4)}
+    site = pages([*(("http://a.test/", body) for body in bodies), *(("http://b.test/", body) for body in others)])
+    assert_rows(extract_main_text(site).select("text", "n_template_blocks"), [*bodies.values(), *others.values()])
+
+
 def test_an_article_keeps_a_frequent_paragraph_but_not_a_constant_one(pages):
     bodies = [f"<p>Story {n}" + "<p>Often said" * (n < 7) for n in range(10)]
     site = pages(("http://a.test/", f"<article>{body}<p>Tell a friend</article>") for body in bodies)
