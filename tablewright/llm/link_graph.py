@@ -7,6 +7,7 @@ Raj, 2006). Both walks advance in the same jobs, and each step is written to the
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ from tablewright.operators.joins import attach
 from tablewright.sources.scratch import Scratch, pin
 
 DAMPING = 0.85
-MAX_STEPS = 20
-# The walks end once a step adds less than this to every score.
+# A safety limit. At the default damping and tolerance, one seed takes at most 57 steps and a billion take 185.
+MAX_STEPS = 1000
+# The walks end once a step adds less than this to all scores together: many small parts can meet again at a hub.
 TOLERANCE = 1e-4
 
 # The host of an absolute link that is not marked nofollow.
@@ -46,6 +48,9 @@ def host_reputation(
     ``trusted`` and ``blocked`` list seeds in a column ``host``; one that is in both is blocked. Each seed starts with
     a score of 1, so that a threshold means the same in a graph of any size. In each step a host passes ``damping``
     times what it just received to its neighbors, in equal parts. A host without neighbors passes nothing on.
+
+    The walks go on until a step moves less than ``tolerance`` in all. If ``max_steps`` comes first, the scores so far
+    are returned with a ``RuntimeWarning``.
     """
     marked = trusted.selectExpr("host", "false AS distrusts").union(blocked.selectExpr("host", "true AS distrusts"))
     seeds = marked.filter("host <> ''").groupBy(lower_ascii(F.col("host")).alias("host"))
@@ -53,7 +58,11 @@ def host_reputation(
     with Scratch(links.sparkSession) as scratch:
         moves = _moves(scratch.pin(links), scratch)
         arrivals = [scratch.pin(start)]
-        while len(arrivals) <= max_steps and not arrivals[-1].filter(F.col("mass") >= tolerance).isEmpty():
+        while (moved := arrivals[-1].agg(F.sum("mass")).first()[0]) and moved >= tolerance:
+            if len(arrivals) > max_steps:
+                problem = f"Host scores did not converge in {max_steps} steps: the last moved {moved:.3g}"
+                warnings.warn(f"{problem}, and the tolerance is {tolerance:g}", RuntimeWarning, stacklevel=2)
+                break
             sent = attach(moves, arrivals[-1], ["host", "distrusts"], "inner")
             received = F.sum(damping * F.col("mass") / F.col("neighbors")).alias("mass")
             arrivals.append(scratch.pin(sent.groupBy(F.col("neighbor").alias("host"), "distrusts").agg(received)))

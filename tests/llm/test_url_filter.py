@@ -78,6 +78,24 @@ def test_scores_match_brute_force_on_a_graph_with_a_hub_and_cycles(table, hosts,
     assert_rows(scores, [(name, float(trust[name]), float(distrust[name]), name == "h0") for name in trust + distrust])
 
 
+def test_a_walk_around_a_cycle_goes_on_until_the_tolerance_is_met(table, hosts):
+    cycle = table("origin string, target string", [("a", "b"), ("b", "a")])
+    trust = {row.host: row.trust for row in host_reputation(cycle, hosts("a"), hosts()).collect()}
+    assert trust == pytest.approx({"a": 1 / (1 - 0.85**2), "b": 0.85 / (1 - 0.85**2)}, abs=1e-3)
+
+
+def test_parts_below_the_tolerance_still_reach_a_hub(table, hosts):
+    fan = table("origin string, target string", [link for n in "0123456789" for link in (("seed", n), (n, "hub"))])
+    scores = host_reputation(fan, hosts("seed"), hosts(), tolerance=0.1)
+    assert_rows(scores.filter("host = 'hub'").select("trust"), [(0.85**2,)])
+
+
+def test_reaching_the_step_limit_is_reported(table, hosts):
+    cycle = table("origin string, target string", [("a", "b"), ("b", "a")])
+    with pytest.warns(RuntimeWarning, match="did not converge in 2 steps"):
+        host_reputation(cycle, hosts("a"), hosts(), max_steps=2)
+
+
 def test_links_are_absolute_followed_and_counted_once(pages):
     markup = """<A class=x HREF='//B.test?q'><a href=http://b.test/2><a href="/local"><a href="http://a.test/self">
         <a href="http://c.test" rel="nofollow"><a data-href="http://d.test"><abbr href="http://e.test">"""
