@@ -43,6 +43,12 @@ def differs_from_previous(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """Each element's place within its run of equal values, from 0."""
+    positions = np.arange(len(values))
+    return positions - np.maximum.accumulate(positions * differs_from_previous(values))
+
+
 def count_per_group(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags are set between each two neighboring offsets."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))

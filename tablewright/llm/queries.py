@@ -1,7 +1,7 @@
 """Ready-made jobs that run the corpus operators on a data folder.
 
-The folder holds, each as ``<name>.parquet``: ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
-(page_id, url, html), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality).
+The folder holds, each as ``<name>.parquet``: ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id,
+url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.centroid_clustering import ClusterSettings, cluster_vectors
 from tablewright.llm.decontamination import find_benchmark_passages
 from tablewright.llm.html_extraction import extract_main_text
 from tablewright.llm.line_dedup import remove_cross_site_lines
 from tablewright.llm.mixing import Mix
 from tablewright.llm.near_dedup import near_duplicate_groups
+from tablewright.llm.nearest_neighbors import VectorIndex
+from tablewright.llm.periodic_runs import collapse_periodic_runs
 from tablewright.llm.quality_classifier import QualityClassifier
 from tablewright.llm.quality_rules import apply_quality_rules
 from tablewright.llm.shingles import Similarity
@@ -21,6 +24,7 @@ from tablewright.llm.substring_dedup import remove_repeated_substrings
 from tablewright.llm.url_filter import ALLOW, BLOCK, filter_urls, rules_by_host
 from tablewright.llm.urls import url_host
 from tablewright.llm.warc import read_archives, write_archives
+from tablewright.operators.joins import attach
 from tablewright.operators.ranking import number_rows
 from tablewright.sources.scratch import literal_table, pin, scratch_path
 
@@ -42,6 +46,10 @@ CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.85)
 FOLDS, HELD_OUT_FOLD = 4, 2
 MIN_QUALITY_SCORE = 0.7
 
+# The embeddings whose id is a multiple of QUERY_STEP look for so many neighbors among all.
+QUERY_STEP, NEIGHBORS = 20, 20
+TOPICS = ClusterSettings(clusters=8, dimensions=64, rounds=10, scale=1024, seed=3)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -154,6 +162,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def documents_without_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's periodic runs, and its words with each run collapsed to one round."""
+    collapsed = collapse_periodic_runs(read_corpus_table(spark, data_dir, "documents"))
+    return collapsed.select("doc_id", "n_words", "runs", "n_dropped", F.col("collapsed_text").alias("text"))
+
+
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product that the index finds."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    found = VectorIndex.build(embeddings).search(embeddings.filter(F.col("vec_id") % QUERY_STEP == 0), NEIGHBORS)
+    return found.neighbors.withColumnRenamed("neighbor_id", "vec_id")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster and squared distance, with the inertia of that cluster and of all, and its centroid."""
+    clustering = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), TOPICS)
+    [inertia] = clustering.clusters.agg(F.sum("inertia")).first()
+    per_cluster = clustering.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("bigint").alias("inertia"),
+        F.sha2(F.concat_ws(",", "centroid"), 256).alias("centroid_sha256"),
+    )
+    return attach(clustering.members, per_cluster, ["cluster"])
+
+
 JOBS = (
     archive_round_trip,
     url_verdicts,
@@ -165,4 +199,7 @@ JOBS = (
     close_copy_groups,
     benchmark_overlap,
     mix_usage,
+    documents_without_loops,
+    embedding_neighbors,
+    embedding_clusters,
 )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from tablewright.llm.arrays import GOLDEN_GAMMA, count_per_group, eight_byte_view, expand, offsets_of, scramble
 
@@ -63,6 +64,12 @@ class Words:
             grams[:-step] += self.hashes[step:] * (self.remaining[:-step] > step)
         return scramble(grams)
 
+    def to_arrow(self) -> pa.LargeStringArray:
+        """The words themselves, for comparing or joining them exactly."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        with_gaps = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
     def count_bytes(self, wanted: bytes) -> np.ndarray:
         """How many bytes of each text are among ``wanted``, which does not include the space."""
         return count_per_group(self._flag(wanted), self.text_offsets)

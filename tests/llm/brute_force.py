@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
+
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -120,3 +124,51 @@ def capped_targets(sizes: dict, weights: dict, total: float, epochs: int) -> dic
         if not over:
             return full | {source: weights[source] * level for source in free}
         full |= over
+
+
+def periodic_runs(words: Sequence, min_words: int = 6, min_rounds: int = 4) -> list[tuple[int, int, int]]:
+    """The start, length and smallest period of every run, by start and then period."""
+    periods = {}
+    for period in range(1, len(words) // min_rounds + 1):
+        agreeing = bytes(a == b for a, b in zip(words, words[period:]))
+        for stretch in re.finditer(b"\1{%d,}" % max(min_words - period, (min_rounds - 1) * period), agreeing):
+            periods.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    return sorted(((*place, period) for place, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: Sequence[str], runs: Sequence[tuple[int, int, int]]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def is_finite(vector: Sequence[float | None] | None) -> bool:
+    return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+
+
+def nearest_neighbors(queries: Sequence[tuple], rows: Sequence[tuple], k: int) -> list[tuple[int, int, int, float]]:
+    """For pairs of id and vector: each query's id with the rank, id and inner product of its best ``k`` rows."""
+
+    def usable(pairs: Sequence[tuple]) -> list[tuple]:
+        return sorted({(key, tuple(v)) for key, v in pairs if key is not None and is_finite(v) and any(v)})
+
+    ids, vectors = map(np.array, zip(*usable(rows)))
+    found = []
+    for query, vector in usable(queries):
+        scores = np.cumsum(vectors * vector, axis=1)[:, -1]
+        best = [place for place in np.lexsort((ids, -scores)) if ids[place] != query][:k]
+        found += [(query, rank, int(ids[place]), float(scores[place])) for rank, place in enumerate(best, start=1)]
+    return found
+
+
+def integer_kmeans(rows: Sequence[tuple], k: int, dimensions: int, rounds: int, seed: int) -> tuple[list, list]:
+    """For pairs of id and vector: each usable one's id, cluster and squared distance, and the final centroids."""
+    usable = [(key, [math.floor(1024 * x) for x in v]) for key, v in rows if is_finite(v) and len(v) == dimensions]
+    drawn = sorted((key is None, hashlib.sha256(f"{seed}:{key}".encode()).hexdigest(), v) for key, v in usable)
+    points, centroids = np.array([v for _, v in usable]), np.array([v for *_, v in drawn[:k]])
+    for turn in range(rounds + 1):
+        distances = np.square(points[:, None] - centroids).sum(axis=2)
+        clusters = distances.argmin(axis=1)
+        for cluster in set(clusters) if turn < rounds else ():
+            centroids[cluster] = points[clusters == cluster].sum(axis=0) // (clusters == cluster).sum()
+    members = zip((key for key, _ in usable), clusters.tolist(), distances.min(axis=1).tolist())
+    return list(members), centroids.tolist()

@@ -34,7 +34,7 @@ def tables(sample_dir):
                 row[column] = None
         return pa.Table.from_pylist(rows, stored.schema)
 
-    return {name: blanked(name) for name in ("documents", "pages", "benchmark", "labels")}
+    return {name: blanked(name) for name in ("documents", "pages", "benchmark", "labels", "embeddings")}
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +134,33 @@ def test_mix_usage(spark, tables, data_dir):
     assert_rows(per_source, [(name, size, targets[name], size, round(targets[name])) for name, size in sizes.items()])
 
 
+def test_documents_without_loops(spark, tables, data_dir):
+    expected = []
+    for doc_id, text in columns(tables["documents"], "doc_id", "text"):
+        words = brute_force.words_of(text)
+        expected.append((doc_id, brute_force.collapsed(words, brute_force.periodic_runs(words))))
+    assert_rows(queries.documents_without_loops(spark, data_dir).select("doc_id", "text"), expected)
+
+
+def test_embedding_neighbors_reach_their_recall_with_exact_scores(spark, sample_dir):
+    larger = sample_dir.replace("sf0.001", "sf0.1")
+    rows = columns(pq.read_table(f"{larger}/embeddings.parquet"), "vec_id", "embedding")
+    expected = brute_force.nearest_neighbors([row for row in rows if row[0] % 20 == 0], rows, 20)
+    found = queries.embedding_neighbors(spark, larger)
+    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert_rows(found.select("query_id", "rank"), [row[:2] for row in expected])
+    right = set(map(tuple, found.drop("rank").collect())) & {(query, *hit) for query, _, *hit in expected}
+    assert len(right) >= 0.9 * len(expected)
+
+
+def test_embedding_clusters(spark, tables, data_dir):
+    members, centroids = brute_force.integer_kmeans(columns(tables["embeddings"], "vec_id", "embedding"), 8, 64, 10, 3)
+    inertias = [sum(distance for _, own, distance in members if own == cluster) for cluster in range(8)]
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    expected = [(*member, inertias[member[1]], sum(inertias), digests[member[1]]) for member in members]
+    assert_rows(queries.embedding_clusters(spark, data_dir), expected)
+
+
 def test_the_command_line_writes_a_jobs_result(spark, data_dir, tmp_path):
     main(["benchmark_overlap", "--data", data_dir, "--output", f"{tmp_path}/out"])
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), queries.benchmark_overlap(spark, data_dir).collect())
