@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that shuffle no more than they must, and stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols
+from tablewright.functions.columns import col, cols, unused_name
 from tablewright.functions.predicates import all_present
+from tablewright.operators.bloom import BloomFilter, FilterShape
 from tablewright.operators.projection import nan_to_null
-from tablewright.sources.scratch import pin_summary
+from tablewright.sources.bucketed import bucket_count, co_located
+from tablewright.sources.scratch import pin, pin_summary
 from tablewright.sources.sizes import fits_broadcast
 
 # A key with more rows than this is spread over several tasks in a shuffled join.
@@ -25,7 +27,7 @@ MAX_HOT_KEYS = 5_000
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, match_nulls: bool = False) -> DataFrame:
     """Join on columns of the same name, keeping the left table's columns in their order."""
-    aliases = {name: f"_right_key_{position}" for position, name in enumerate(on)}
+    aliases = {name: _working_name(left, right, f"_right_key_{position}") for position, name in enumerate(on)}
     matches = [col(a).eqNullSafe(col(b)) if match_nulls else col(a) == col(b) for a, b in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), reduce(operator.and_, matches), how).drop(*aliases.values())
 
@@ -42,32 +44,50 @@ def attach(
 
     A dimension within the broadcast limit is broadcast, and the facts are not shuffled. Beyond it, both
     sides are shuffled, with the rows of each hot key spread over many tasks. Finding those keys reads the
-    facts once more, unless ``hot_keys_from`` gives a cheaper table that has the same ones.
+    facts once more, unless ``hot_keys_from`` gives a cheaper table that has the same ones. A dimension that is
+    bucketed by the key stays in place: only its rows for the hot keys are taken out and sent to their facts.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"attach supports inner, left and left_semi joins, not {how!r}")
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), on, how, match_nulls)
 
-    hot_keys = F.broadcast(_hot_keys(facts if hot_keys_from is None else hot_keys_from, on))
-    salts = F.coalesce(col("_salts"), F.lit(1))
+    salt, salt_count = (_working_name(facts, dimension, name) for name in ("_salt", "_salts"))
+    hot_keys = F.broadcast(_hot_keys(facts if hot_keys_from is None else hot_keys_from, on).toDF(*on, salt_count))
+    if bucket_count(dimension, on) and not match_nulls:
+        hot, others = (join_on(facts, hot_keys, on, part, match_nulls=True) for part in ("left_semi", "left_anti"))
+        for_hot_keys = pin(join_on(dimension, hot_keys, on, "left_semi"))
+        dimension, others = co_located([dimension, others], on)
+        return join_on(others, dimension, on, how).union(attach(hot, for_hot_keys, on, how))
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on(side, hot_keys, on, "left", match_nulls=True).withColumn("_salt", salt).drop("_salts")
+    salts = F.coalesce(col(salt_count), F.lit(1))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        return join_on(side, hot_keys, on, "left", match_nulls=True).withColumn(salt, value).drop(salt_count)
 
     # The input partition picks the salt: it tells equal rows apart and is the same when a task is retried.
     salted = with_salt(facts, F.spark_partition_id() % salts)
     one_copy_per_salt = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, one_copy_per_salt, [*on, "_salt"], how, match_nulls).drop("_salt")
+    return join_on(salted, one_copy_per_salt, [*on, salt], how, match_nulls).drop(salt)
 
 
 def narrow_to_keys(table: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
     """Ahead of a join with ``partners``, drop the table's other keys while it is scanned. Null keys match.
 
-    That is a saving only while the partners' keys fit a broadcast. Beyond it the table is left to the join.
+    Keys that fit a broadcast leave exactly the matching rows. More are entered in a Bloom filter of bounded size,
+    which leaves a few rows too many for the join to drop, and reads ``partners`` twice. Where even the largest
+    filter would pass most rows, the table is left to the join.
     """
     keys = partners.select(cols(on))
-    return join_on(table, F.broadcast(keys), on, "left_semi", match_nulls=True) if fits_broadcast(keys) else table
+    if fits_broadcast(keys):
+        return join_on(table, F.broadcast(keys), on, "left_semi", match_nulls=True)
+    # Equal values hash alike only if they have the same type, and no collation by which different bytes are equal.
+    common, count = keys.union(table.select(cols(on))).schema, keys.count()
+    shape = FilterShape.for_keys(count)
+    if shape.is_saturated_by(count) or " collate " in common.simpleString():
+        return table
+    typed = keys.select([col(field.name).cast(field.dataType) for field in common])
+    return BloomFilter.build(typed, shape).likely_members(table, on)
 
 
 def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,19 +99,28 @@ def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
 
 def join_aggregate(entities: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Give entities the aggregate of their facts, dropping those without facts. Both sides hold a key once."""
-    return join_on(entities, per_key, [key], "inner")
+    return join_on(*co_located([entities, per_key], [key]), [key], "inner")
+
 
+def join_membership(entities: DataFrame, members: DataFrame, key: str, prefilter: bool = True) -> DataFrame:
+    """Keep the entities whose key is listed in ``members``.
 
-def join_membership(entities: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Keep the entities whose key is listed in ``members``."""
-    return join_on(entities, members.select(col(key)), [key], "left_semi")
+    If the list is too large to broadcast, only the entities that pass its Bloom filter are shuffled to the exact
+    join. Turn the ``prefilter`` off for entities that are partitioned by the key already, or nearly all listed.
+    """
+    members = members.select(col(key))
+    if not fits_broadcast(members):
+        if prefilter and not bucket_count(entities, [key]):
+            entities = narrow_to_keys(entities, members, [key])
+        entities, members = co_located([entities, members], [key])
+    return join_on(entities, members, [key], "left_semi")
 
 
 def join_aligned(tables: Mapping[str, DataFrame], key: str, how: str = "full") -> DataFrame:
     """Put tables with one row per key side by side. ``in_<name>`` says which of them have the key."""
     flags = [f"in_{name}" for name in tables]
     marked = [table.withColumn(flag, F.lit(True)) for flag, table in zip(flags, tables.values())]
-    return reduce(lambda left, right: left.join(right, key, how), marked).fillna(False, flags)
+    return reduce(lambda left, right: left.join(right, key, how), co_located(marked, [key])).fillna(False, flags)
 
 
 def attach_group_size(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -100,12 +129,19 @@ def attach_group_size(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return attach(nan_to_null(df, by), pin_summary(sizes), by)
 
 
+def _working_name(left: DataFrame, right: DataFrame, name: str) -> str:
+    """A name that neither table uses."""
+    free = unused_name(left, unused_name(right, name))
+    return name if free == name else _working_name(left, right, free)
+
+
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hot keys with their number of ``_salts``: no more than the partitions they come from, or can go to."""
-    sample = facts.select(*cols(on), F.spark_partition_id().alias("_partition")).sample(HOT_KEY_SAMPLE, seed=0)
+    """The hot keys, then their number of salts: no more than the partitions they come from, or can go to."""
+    key = [f"key{place}" for place in range(len(on))]
+    sample = facts.select(*cols(on), F.spark_partition_id()).toDF(*key, "sender").sample(HOT_KEY_SAMPLE, seed=0)
     needed = F.ceil(F.count("*") / (HOT_KEY_SAMPLE * ROWS_PER_SALT))
-    senders = F.max("_partition") - F.min("_partition") + 1
+    senders = F.max("sender") - F.min("sender") + 1
     receivers = F.lit(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salts = F.least(needed, senders, receivers).cast("int")
-    hot = sample.groupBy(cols(on)).agg(salts.alias("_salts")).filter(col("_salts") > 1)
-    return pin_summary(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    hot = sample.groupBy(key).agg(salts.alias("salts")).filter("salts > 1")
+    return pin_summary(hot.orderBy(F.desc("salts")).limit(MAX_HOT_KEYS))

@@ -1,7 +1,7 @@
 """Assemble the analysis table, or snapshot, from the property roll, its sales and its code tables.
 
 Sales are reduced per parcel before they meet the roll. The joins on the parcel key are then free of
-hot keys, and the wide roll is shuffled only once.
+hot keys, and the wide roll is shuffled only once, or not at all if its data folder is bucketed.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ class PropertyRoll:
         )
 
     def narrowed_to(self, parcels: DataFrame) -> PropertyRoll:
-        """The roll as far as it concerns a few parcels, so that describing them shuffles no whole table."""
+        """The roll as far as it concerns some parcels, so that describing them shuffles no whole table."""
         properties, admitted = (narrow_to_keys(df, parcels, [PARCEL_KEY]) for df in (self.properties, self.admitted))
         return PropertyRoll(properties, admitted, self.lookups)
 
@@ -61,7 +61,7 @@ class PropertyRoll:
 
         Parcels that are unknown, not admitted or not located are left out.
         """
-        admitted = join_membership(per_parcel, self.admitted, PARCEL_KEY)
+        admitted = join_membership(per_parcel, self.admitted, PARCEL_KEY, prefilter=False)
         # Hashing the narrow side spares sorting the wide roll.
         parcels = join_aggregate(located(self.properties), admitted.hint("shuffle_hash"), PARCEL_KEY)
         return join_lookups(parcels, self.lookups)

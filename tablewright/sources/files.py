@@ -1,11 +1,20 @@
-"""Small metadata files on any file system that Spark can write to (HDFS, object stores, local)."""
+"""Folders, metadata files and joined files, on any file system that Spark writes to (HDFS, object stores, local)."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
+# On an object store a rename is a copy within the store, so this many are asked for at a time.
+CONCURRENT_RENAMES = 64
+
+_COPY_BUFFER_BYTES = 1024 * 1024
+
 # The paths that this run of the application has made, which are the only ones that it ever removes.
 _made_in_this_run: set[str] = set()
 
@@ -35,6 +44,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(folder))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder exists and has this entry."""
+        return self._files.exists(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._entry(name))
@@ -57,11 +70,14 @@ class Folder:
 
     def change_suffixes(self, old: str, new: str) -> None:
         """Rename the entries that end in ``old``, for files whose format Spark's writers have no name for."""
-        for name in self.names():
-            renamed = self._entry(name.removesuffix(old) + new)
-            if name.endswith(old) and not self._files.rename(self._entry(name), renamed):
+
+        def rename(name: str) -> None:
+            if not self._files.rename(self._entry(name), self._entry(name.removesuffix(old) + new)):
                 raise OSError(f"Could not rename {self.child(name)}")
 
+        with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+            list(pool.map(rename, [name for name in self.names() if name.endswith(old)]))
+
     def new_name(self, prefix: str) -> str:
         """A name for a new entry, which nothing else uses."""
         name = f"{prefix}-{uuid.uuid4().hex[:16]}"
@@ -85,6 +101,45 @@ class Folder:
         return self._hadoop_path(self.child(name))
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Make ``path`` one plain file that holds the parts end to end, in place of whatever a file there held.
+
+    Where the file system can join files, as HDFS does, a new file costs no copy, and the parts are used up. They must
+    then lie in one folder on it. Otherwise their bytes stream through a small buffer.
+    """
+    hadoop = spark._jvm.org.apache.hadoop
+    target, sources = hadoop.fs.Path(str(path)), [hadoop.fs.Path(part) for part in parts]
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    # Hadoop would leave a checksum beside a local file, and refuse that file once another tool has edited it.
+    if is_instance_of(spark.sparkContext._gateway, files, hadoop.fs.LocalFileSystem):
+        files = files if files.exists(files.getChecksumFile(target)) else files.getRaw()
+
+    if files.hasPathCapability(target, "fs.capability.paths.concat") and not files.exists(target):
+        filled = [source for source in sources if files.getFileStatus(source).getLen()]
+        joined, pieces = filled[0].suffix(".joined"), spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(filled))
+        pieces[:] = filled
+        files.create(joined, False).close()
+        files.concat(joined, pieces)
+        if not files.rename(joined, target):
+            raise OSError(f"Could not create {path}")
+        return
+    with closing(files.create(target, True)) as output:
+        for source in sources:
+            with closing(files.open(source)) as part:
+                hadoop.io.IOUtils.copyBytes(part, output, _COPY_BUFFER_BYTES)
+
+
+def first_bytes(scan: DataFrame, count: int) -> bytes:
+    """The first bytes of a scan's first file, as they are stored. It runs no job."""
+    files, jvm = scan._jdf.inputFiles(), scan.sparkSession._jvm
+    if not len(files):
+        return b""
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0]))
+    configuration = scan.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    with closing(path.getFileSystem(configuration).open(path)) as file:
+        return bytes(file.readNBytes(count))
+
+
 def stored_columns(scan: DataFrame) -> list[str] | None:
     """The columns that the first file of a Parquet scan really has, or ``None`` without files. It runs no job."""
     files, jvm = scan._jdf.inputFiles(), scan.sparkSession._jvm

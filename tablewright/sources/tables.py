@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import col
+from tablewright.sources.bucketed import buckets_for, read_bucketed, write_bucketed
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder, stored_columns
 
@@ -60,6 +61,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table with its declared schema. One that lacks a column is refused, not read as all null."""
+    if (bucketed := read_bucketed(spark, f"{data_dir}/{name}.parquet")) is not None:
+        return bucketed.to(StructType.fromDDL(SCHEMAS[name]))
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     stored = {column.lower() for column in stored_columns(table) or table.columns}
     if missing := [column for column in table.columns if column not in stored]:
@@ -72,6 +75,19 @@ def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {code: read_table(spark, data_dir, name) for name, (code, _) in LOOKUPS.items()}
 
 
+def bucket_roll(spark: SparkSession, data_dir: str, new_data_dir: str, buckets: int | None = None) -> None:
+    """Copy the property tables to a new data folder, in which the roll and its key list are bucketed by parcel.
+
+    That shuffles both once. Jobs on the new folder then join them in place, and shuffle only the sales. Those are not
+    bucketed: one parcel may have a third of them, and new deliveries can be added to a plain folder.
+    """
+    buckets = buckets or buckets_for(read_table(spark, data_dir, PROPERTIES))
+    for name in (PROPERTIES, ADMITTED_PARCELS):
+        write_bucketed(read_table(spark, data_dir, name), f"{new_data_dir}/{name}.parquet", PARCEL_KEY, buckets)
+    for name in (SALES, *LOOKUPS):
+        read_table(spark, data_dir, name).write.parquet(f"{new_data_dir}/{name}.parquet")
+
+
 def extract_table(
     spark: SparkSession, database: Database, data_dir: str, name: str, name_in_database: str | None = None
 ) -> None:

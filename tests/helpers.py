@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -60,6 +61,17 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanges_above(df: DataFrame, source: str) -> int:
+    """How many shuffles and broadcasts the rows of the scans that name this source go through."""
+    ancestors, count = [], 0
+    for line in physical_plan(df).splitlines():
+        depth = re.search("[A-Z]|$", line).start()
+        ancestors = [*((level, node) for level, node in ancestors if level < depth), (depth, line[depth:])]
+        if "FileScan" in line and source in line:
+            count += sum(bool(re.match(r"\w*Exchange", node)) for _, node in ancestors)
+    return count
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -68,6 +68,11 @@ def test_a_hot_key_gets_no_more_salts_than_can_be_used(shuffled_joins, skewed):
         assert_rows(joins._hot_keys(skewed[0].coalesce(partitions), ["key"]), [(0, usable), (None, usable)])
 
 
+def test_columns_named_like_working_ones_pass_through(shuffled_joins, table):
+    facts = table("key int, _salt int, _salts int, _right_key_0 int", [(1, 2, 3, 4)])
+    assert_rows(joins.attach(facts, table("key int, __salt int", [(1, 5)]), ["key"]), [(1, 2, 3, 4, 5)])
+
+
 def test_null_keys_match_on_request_in_a_shuffled_join(shuffled_joins, skewed, table):
     unkeyed = table("key bigint, detail string", [(None, "none")])
     assert joins.attach(skewed[0], unkeyed, ["key"], "inner", match_nulls=True).count() == 20_000
