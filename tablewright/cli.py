@@ -27,9 +27,10 @@ from tablewright.queries import (
     summaries,
 )
 from tablewright.session import build_session
+from tablewright.sources.csv import export_csv, infer_csv, load_csv
 from tablewright.sources.database import Database
 from tablewright.sources.saved import SavedTable, save_tables
-from tablewright.sources.tables import SCHEMAS, extract_table
+from tablewright.sources.tables import SCHEMAS, bucket_roll, extract_table
 
 _TOPICS = (
     acquisition,
@@ -85,6 +86,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run_job(build_session(), chosen.job, chosen.data, chosen.output, chosen.seed)
     elif chosen.command == "clean":
         clean_csv(build_session(), chosen.csv, chosen.output)
+    elif chosen.command == "load":
+        spark = build_session()
+        rows = load_csv(spark, chosen.csv, chosen.schema) if chosen.schema else infer_csv(spark, chosen.csv).table
+        SavedTable(spark, chosen.table).replace(rows)
+    elif chosen.command == "export":
+        export_csv(SavedTable(build_session(), chosen.table).read(), chosen.csv, chosen.order_by)
+    elif chosen.command == "bucket":
+        bucket_roll(build_session(), chosen.data, chosen.output, chosen.buckets)
     elif chosen.command == "compact":
         print(*SavedTable(build_session(), chosen.table).compact().superseded(), sep="\n")
     else:
@@ -111,6 +120,21 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("csv", help="a CSV file with a header, or a folder of them")
     clean.add_argument("--output", required=True, help="folder for the cleaned homes and the records set aside")
 
+    load = commands.add_parser("load", help="parse a CSV file of any size in parallel, and save it as a table")
+    load.add_argument("csv", help="a CSV file with a header, or a folder of them")
+    load.add_argument("table", help="the table's folder")
+    load.add_argument("--schema", help="columns like 'id bigint, note string', which also numbers the records")
+
+    export = commands.add_parser("export", help="write a saved table as one plain CSV file, for other tools")
+    export.add_argument("table", help="the table's folder")
+    export.add_argument("csv", help="the file to write; an earlier one is overwritten")
+    export.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN", help="columns to sort the records by")
+
+    bucket = commands.add_parser("bucket", help="copy the property tables to a data folder that is bucketed by parcel")
+    bucket.add_argument("--data", required=True, help="folder that holds the source tables")
+    bucket.add_argument("--output", required=True, help="new data folder, whose roll is joined without a shuffle")
+    bucket.add_argument("--buckets", type=int, help="number of buckets; by default one per 256 MB of the roll")
+
     compact = commands.add_parser("compact", help="rewrite a saved table in one piece and list its unused subfolders")
     compact.add_argument("table", help="the table's folder; no job may be writing to it")
 

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.predicates import in_year
 from tablewright.operators import joins
 from tablewright.operators.projection import empty_text_to_null, nan_to_null, select_columns
-from tablewright.plans.sales import ESTIMATE_ERROR, audit_repeat_sales, last_sales, sale_history, sale_maxima
-from tablewright.plans.snapshot import acquire_snapshot, build_history
+from tablewright.plans.sales import ESTIMATE_ERROR, SALE_DATE, audit_repeat_sales, last_sales, sale_history, sale_maxima
+from tablewright.plans.snapshot import STUDY_YEAR, acquire_snapshot, build_history
 from tablewright.plans.study import renew_snapshot
 from tablewright.queries.vocabulary import ASSESSED_VALUE, CITY
+from tablewright.sources.csv import export_csv, load_csv
 from tablewright.sources.saved import SavedTable
-from tablewright.sources.scratch import scratch_path
-from tablewright.sources.tables import ADMITTED_PARCELS, PARCEL_KEY, PROPERTIES, SALES, read_lookups, read_table
+from tablewright.sources.scratch import Scratch, pin, scratch_path
+from tablewright.sources.tables import (
+    ADMITTED_PARCELS,
+    PARCEL_KEY,
+    PROPERTIES,
+    SALES,
+    bucket_roll,
+    read_lookups,
+    read_table,
+)
 
 
 def property_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,6 +35,13 @@ def property_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquire_snapshot(spark, data_dir, latest=True)
 
 
+def property_snapshot_bucketed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver a data folder that is bucketed by parcel, and assemble the analysis table without shuffling its roll."""
+    bucketed_dir = f"{output_dir or scratch_path(spark, 'output')}/bucketed"
+    bucket_roll(spark, data_dir, bucketed_dir)
+    return acquire_snapshot(spark, bucketed_dir)
+
+
 def property_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct error of each located parcel, with its latest date and all property columns."""
     properties, sales = read_table(spark, data_dir, PROPERTIES), read_table(spark, data_dir, SALES)
@@ -38,6 +55,14 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return empty_text_to_null(export.read())
 
 
+def single_file_csv_exchange(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver the analysis table as the one file ``snapshot.csv``, and load it in parallel, numbering records."""
+    path, snapshot = f"{output_dir or scratch_path(spark, 'export')}/snapshot.csv", acquire_snapshot(spark, data_dir)
+    with Scratch(spark) as scratch:
+        export_csv(scratch.pin(snapshot), path, order_by=[PARCEL_KEY])
+    return load_csv(spark, path, snapshot.schema)
+
+
 def parcel_sale_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's greatest error and latest sale date."""
     return sale_maxima(read_table(spark, data_dir, SALES))
@@ -69,6 +94,13 @@ def admitted_parcel_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.join_membership(_assessed_values(spark, data_dir), admitted, PARCEL_KEY)
 
 
+def parcels_sold_after_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole roll entry of every parcel with a sale in 2018, which takes it out of the analysis table."""
+    sales = read_table(spark, data_dir, SALES)
+    later = sales.filter(in_year(sales, SALE_DATE, STUDY_YEAR + 1)).select(PARCEL_KEY).distinct()
+    return nan_to_null(joins.join_membership(read_table(spark, data_dir, PROPERTIES), pin(later), PARCEL_KEY))
+
+
 def parcel_code_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven codes of every parcel with their descriptions."""
     lookups = read_lookups(spark, data_dir)

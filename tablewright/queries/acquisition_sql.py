@@ -45,6 +45,12 @@ _BLANKS_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name, kind in RO
 
 ROLL_AS_CSV_HOLDS_IT = f"SELECT * REPLACE ({_BLANKS_AS_NULL}) FROM {ROLL}"
 
+SNAPSHOT_AS_NUMBERED_RECORDS = f"""
+    SELECT row_number() OVER (ORDER BY parcelid) - 1 AS record_number,
+        * REPLACE ({_BLANKS_AS_NULL}, {", ".join(f"nullif({name}, '') AS {name}" for _, name in LOOKUPS.values())})
+    FROM ({SNAPSHOT})
+"""
+
 REPEAT_SALES = f"""
     SELECT parcelid, sale_rows, distinct_sales, max_error, logerror AS latest_error,
         max_error IS DISTINCT FROM logerror AS differs
@@ -62,6 +68,10 @@ SOLD_PARCEL_VALUES = f"""
 
 ADMITTED_PARCEL_VALUES = f"SELECT parcelid, taxvaluedollarcnt FROM {ROLL} JOIN unique_properties USING (parcelid)"
 
+PARCELS_SOLD_AFTER_STUDY = f"""
+    SELECT * FROM {ROLL} WHERE parcelid IN (SELECT parcelid FROM {SALES} WHERE starts_with(transactiondate, '2018'))
+"""
+
 CODE_DESCRIPTIONS = f"SELECT parcelid, {_CODES}, {_DESCRIPTIONS} FROM properties_2017 {_LOOKUP_JOINS}"
 
 ALIGNED_PARCELS = f"""

@@ -1,10 +1,13 @@
 """CSV files with a header that carry any text and any number without damage (RFC 4180 quoting).
 
-Null and NaN are written as an empty field, and empty text as an empty field in quotes.
+Null and NaN are written as an empty field, and empty text as an empty field in quotes. ``write_csv`` and ``read_csv``
+are for folders of files that each suit one task. All other readers here divide a file of any size among many.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import sys
 import uuid
 from collections.abc import Sequence
@@ -14,12 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import col
+from tablewright.functions.columns import col, cols
 from tablewright.operators.projection import nan_to_null
 from tablewright.operators.reshape import NAME, VALUE, melt
-from tablewright.sources.scratch import Scratch, literal_table
+from tablewright.sources.csv_records import read_records
+from tablewright.sources.files import Folder, concatenate
+from tablewright.sources.scratch import Scratch, literal_table, pin
 
-# A file whose fields may hold line breaks is read by one task, so files are kept to a task's size.
+# Spark's own reader gives one task a whole file whose fields may hold line breaks, so files are kept to a task's size.
 ROWS_PER_FILE = 500_000
 
 _DIALECT = {
@@ -34,6 +39,9 @@ _DIALECT = {
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _NARROW_TO_WIDE = ("bigint", "double", "string")
+_FIELD_WITH_COMMA = r'\G(?:"(?:[^"]++|"")*+"?)?+[^,]*+,'
+
+RECORD_NUMBER = "record_number"
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -42,6 +50,45 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
+def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+    """Write the table for other tools: as one plain file with one header, at exactly this path.
+
+    Tasks sort and encode the rows side by side, and their files are joined only when all are complete. A file that is
+    already there is overwritten then, so do not read it meanwhile.
+    """
+    spark, header = df.sparkSession, io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    rows = nan_to_null(df).orderBy(cols(order_by)) if order_by else nan_to_null(df)
+    if len(df.columns) == 1:
+        # Alone on its line, an empty field needs its quotes, or it would be no record at all.
+        rows = rows.select(F.coalesce(rows[0].cast("string"), F.lit("")))
+    parent = Folder(spark, Folder(spark, path).uri.rpartition("/")[0] + "/.")
+    name = parent.new_name(".export")
+    try:
+        rows.write.options(**{**_DIALECT, "header": False}, lineSep="\n", compression="none").csv(parent.child(name))
+        parts = Folder(spark, parent.child(name))
+        parts.write_text("header", header.getvalue())
+        in_order = sorted((part for part in parts.names() if part.startswith("part-")), key=len)
+        concatenate(spark, [parts.child(part) for part in ["header", *in_order]], path)
+    finally:
+        parent.discard(name)
+
+
+def load_csv(spark: SparkSession, path: str, schema: StructType | str, number_column: str = RECORD_NUMBER) -> DataFrame:
+    """Read a CSV file of any size and from any tool in parallel, with each record's place in its file, from 0.
+
+    A header or record that does not fit the schema is an error, and every empty field is null. The file is parsed
+    once, into scratch space that lasts until the application exits.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    with Scratch(spark) as scratch:
+        header, records = _header_and_records(spark, path, scratch)
+        if [(name or "").lower() for name in header] != [name.lower() for name in schema.names]:
+            raise ValueError(f"The header of {path} is {header}, and not {schema.names}")
+        parsed = _fitting(_with_fields(records, [field.dataType.simpleString() for field in schema]))
+        return pin(parsed.select("number", *_places(header)).toDF(number_column, *schema.names))
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, keep_empty_text: bool = False
 ) -> DataFrame:
@@ -71,9 +118,13 @@ def infer_csv(spark: SparkSession, path: str) -> InferredCsv:
     """Read CSV files of unknown schema, giving each column the narrowest type that fits all its fields.
 
     Only decimal notation counts as a number. Spark's own inference also accepts Java literals and
-    would turn a code such as ``12D`` into 12.0.
+    would turn a code such as ``12D`` into 12.0. The files are parsed once, into scratch space that lasts until the
+    application exits.
     """
-    text = read_csv(spark, path)
+    with Scratch(spark) as scratch:
+        header, records = _header_and_records(spark, path, scratch)
+        text = pin(_fitting(_with_fields(records, ["string"] * len(header))).select(_places(header)))
+    text = text.toDF(*read_csv(spark, path).columns)
     fields = melt(text, text.columns).filter(F.isnotnull(VALUE))
     evidence = fields.groupBy(NAME).agg(F.max(_type_width(col(VALUE))), F.count("*")).collect()
     types = dict.fromkeys(text.columns, "double") | {name: _NARROW_TO_WIDE[width] for name, width, _ in evidence}
@@ -101,33 +152,61 @@ def read_supplied_csv(spark: SparkSession, path: str, known_schema: str, scratch
 
     Of a repeated name the first column counts. Columns that ``known_schema`` declares as ``bigint`` or ``double``
     become numbers, and all others stay text, untrimmed. Only empty fields are null. A record is set aside if a
-    numeric field is no number, an integer field has a fraction, or it has too few or too many fields.
+    numeric field is no number or an integer field has a fraction. So is one with too few fields, for its first absent
+    column, and one with too many, for its first surplus field, which is named by its place from 0, like ``_c4``.
     """
-    reader = spark.read.options(**{**_DIALECT, "header": False}, multiLine=True, nullValue="")
-    header = list(reader.csv(path).first() or ())
-    fields = [f"_c{place}" for place in range(len(header))]
-    schema = ", ".join(f"{name} string" for name in [*fields, "_ragged"])
-    parsed = reader.csv(path, schema, columnNameOfCorruptRecord="_ragged")
-    is_header = F.array(*fields).cast("array<string>").eqNullSafe(F.lit(header).cast("array<string>"))
-    lines = scratch.pin(parsed.select("*", F.input_file_name().alias("_file"), is_header.alias("_is_header")))
-    if strays := lines.groupBy("_file").agg(F.max("_is_header").alias("_fits")).filter("NOT _fits").take(1):
-        raise ValueError(f"{strays[0]['_file']} has another header than the other files")
-
-    by_name = {}
-    for name, field in zip(header, fields):
-        by_name.setdefault((name or "").removeprefix("\ufeff") or field, col(field))
+    header, unparsed = _header_and_records(spark, path, scratch)
+    fields = scratch.pin(_with_fields(unparsed, ["string"] * len(header)))
+    names = [name or place for name, place in zip([*header, None], _places([*header, None]))]
+    by_name = {name: col(_places(header)[names.index(name)]) for name in names[:-1]}
+
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(known_schema)}
     typed = {name: _parsed(text, types.get(name, "string")) for name, text in by_name.items()}
+    fields_that_fit = F.least(F.regexp_count("misfit", F.lit(_FIELD_WITH_COMMA)) + 1, F.lit(len(header)))
+    raggedness = F.when(F.isnotnull("misfit"), F.lit(names)[fields_that_fit])
     faults = [F.when(by_name[name].isNotNull() & value.isNull(), name) for name, value in typed.items()]
-    first_fault = F.coalesce(*faults, F.lit(None).cast("string"))
-    records = lines.filter("NOT _is_header").withColumn("column_at_fault", first_fault)
-    is_readable = F.isnull("column_at_fault") & F.isnull("_ragged")
+    records = fields.withColumn("column_at_fault", F.coalesce(raggedness, *faults))
+    is_readable = F.isnull("column_at_fault")
     return SuppliedCsv(
         records.filter(is_readable).select([value.alias(name) for name, value in typed.items()]),
         records.filter(~is_readable).select(*(text.alias(name) for name, text in by_name.items()), "column_at_fault"),
     )
 
 
+def _header_and_records(spark: SparkSession, path: str, scratch: Scratch) -> tuple[list[str | None], DataFrame]:
+    """The header that all files must share, and their other records, numbered from 0 in each."""
+    header = list(spark.read.options(**{**_DIALECT, "header": False}, multiLine=True).csv(path).first() or ())
+    header[:1] = [name and name.removeprefix("\ufeff") or None for name in header[:1]]
+    records = read_records(spark, path, scratch)
+    headers = _with_fields(records.filter("number = 0"), ["string"] * len(header))
+    is_same = F.array(*_places(header)).cast("array<string>").eqNullSafe(F.lit(header).cast("array<string>"))
+    if stray := headers.filter(F.isnotnull("misfit") | ~is_same).agg(F.min("file")).first()[0]:
+        raise ValueError(f"{stray} has another header than the other files")
+    return header, records.filter("number > 0").withColumn("number", F.col("number") - 1)
+
+
+def _places(header: Sequence[object]) -> list[str]:
+    return [f"_c{place}" for place in range(len(header))]
+
+
+def _with_fields(records: DataFrame, types: Sequence[str]) -> DataFrame:
+    """In place of each ``record``, its fields by their ``_places``, and its text as ``misfit`` if it has other ones."""
+    fields = dict(zip(_places(types), types), misfit="string")
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"columnNameOfCorruptRecord": "misfit"}
+    # The parser takes U+FFFF for the end of a record, so that character passes it under another name.
+    noncharacter, stand_in = F.lit("\uffff"), F.lit(uuid.uuid4().hex)
+    schema = ", ".join(map(" ".join, fields.items()))
+    parsed = F.from_csv(F.replace(F.make_valid_utf8("record"), noncharacter, stand_in), schema, options)
+    restored = {name: F.replace(name, stand_in, noncharacter) for name, kind in fields.items() if kind == "string"}
+    # Behind a generator a record is parsed once, however many of its fields are used.
+    return records.select("file", "number", F.inline(F.array(parsed))).withColumns(restored)
+
+
+def _fitting(parsed: DataFrame) -> DataFrame:
+    problem = F.format_string("Record %d of %s does not fit its columns: %s", "number", "file", "misfit")
+    return parsed.filter(F.assert_true(F.isnull("misfit"), problem).isNull())
+
+
 def _parsed(field: Column, kind: str) -> Column:
     """The field as a value of this type, or null if it is none. An integer may be written like ``261.0``."""
     if kind == "string":

@@ -220,7 +220,7 @@ def test_a_supplied_csv_is_read_by_name_and_bad_records_are_set_aside(spark, tmp
     with scratch.Scratch(spark) as space:
         supplied = read_supplied_csv(spark, str(tmp_path), "key bigint, size double, absent double", space)
         assert_rows(supplied.rows, [(' a,"b"\n\\', 9007199254740993, 0.1), (None, 2, None)])
-        faults = [("c", "size"), ("d", "key"), ("e", "size"), ("f", None), ("g", None)]
+        faults = [("c", "size"), ("d", "key"), ("e", "size"), ("f", "size"), ("g", "_c4")]
         assert_rows(supplied.set_aside.select("note", "column_at_fault"), faults)
 
         (tmp_path / "other.csv").write_text("key,note,size,key\n1,2,3,4\n")
