@@ -93,7 +93,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much of it lies in 400-byte strings that occur again, and a digest of what is left."""
+    """Per document: how much of it lies in 400-byte strings that occur again, and the text left, with its digest."""
     deduplicated = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
@@ -103,6 +103,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         n_removed.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.col("kept_text").alias("text"),
     )
 
 

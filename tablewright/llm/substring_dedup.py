@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import col
 from tablewright.llm.frames import ROW_KEY, let, row_key, text_function, with_fields, with_findings
 from tablewright.llm.suffix_buckets import MIN_ANCHOR_BYTES, PIECES_SCHEMA, TIES_SCHEMA, cut_into_pieces, find_ties
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import attach, narrow_to_keys
 from tablewright.sources.scratch import Scratch, pin, pin_summary
 
 MIN_REPEAT_BYTES = 400
@@ -71,7 +71,7 @@ def _repeated_windows(
     """By ``ROW_KEY``, the runs of starts from ``first`` to ``last`` of the windows that occur more than once."""
     anchor, *longer_anchors = anchors
     occurrences = _pieces_of_shared_buckets(texts, length, anchor, scratch)
-    pieces = scratch.pin(_distinct_pieces(occurrences, texts))
+    pieces = scratch.pin(_distinct_pieces(occurrences, texts, scratch))
     sizes = pieces.groupBy("bucket").agg(F.sum("bytes").alias("bucket_bytes"))
     oversized = pin_summary(sizes.filter((F.col("bucket_bytes") > max_bucket_bytes) & F.lit(bool(longer_anchors))))
     marked = attach(pieces, oversized, ["bucket"])
@@ -102,20 +102,20 @@ def _pieces_of_shared_buckets(texts: DataFrame, length: int, anchor: int, scratc
     return shared
 
 
-def _distinct_pieces(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+def _distinct_pieces(occurrences: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Each distinct piece with its number of ``copies`` and its ``data``, cut from the first text that has it."""
     place = F.min(F.struct(*ROW_KEY, "start", "bytes")).alias("place")
     distinct = occurrences.groupBy(_PIECE_KEY).agg(F.sum("copies").alias("copies"), place)
     wanted = F.collect_list(F.struct(*_PIECE_KEY, "copies", "place.start", "place.bytes")).alias("wanted")
-    per_text = distinct.groupBy(*(F.col("place")[name].alias(name) for name in ROW_KEY)).agg(wanted)
+    per_text = scratch.pin(distinct.groupBy(*(F.col("place")[name].alias(name) for name in ROW_KEY)).agg(wanted))
+    sources = narrow_to_keys(texts, per_text, ROW_KEY).dropDuplicates(ROW_KEY)
 
     def cut(data: Column) -> Column:
         return F.transform(
             "wanted", lambda piece: piece.withField("data", F.substring(data, piece["start"] + 1, piece["bytes"]))
         )
 
-    # A repeated row gives its pieces again. They have two copies or more by then, so the ties stay the same.
-    return texts.join(per_text, ROW_KEY).select(F.inline(let(F.col("data"), cut))).drop("start")
+    return sources.join(per_text, ROW_KEY).select(F.inline(let(F.col("data"), cut))).drop("start")
 
 
 def _spans(runs: DataFrame, width: int) -> DataFrame:

@@ -53,6 +53,20 @@ def test_repeated_rows_null_ids_and_clashing_columns(table, prose, without_broad
     assert_rows(result.select("kept_text", "data"), [("", 1), ("", 1), (single, 2)])
 
 
+def test_identical_rows_cost_no_more_than_copies_with_their_own_ids(table, prose, monkeypatch):
+    text, placed_ties, merge = prose(80), [], substring_dedup._spans
+
+    def counting(runs, width):
+        placed_ties.append(runs.count())
+        return merge(runs, width)
+
+    monkeypatch.setattr(substring_dedup, "_spans", counting)
+    for ids in (range(300), [1] * 300):
+        result = remove_repeated_substrings(table("doc_id bigint, text string", [(key, text) for key in ids]))
+        assert_rows(result.select("kept_text"), [("",)] * 300)
+    assert placed_ties[0] == placed_ties[1] < 300 * 20
+
+
 def test_an_empty_table(documents):
     assert remove_repeated_substrings(documents([])).collect() == []
 
