@@ -7,12 +7,14 @@ it. Blocks that are read twice are pinned, because Spark draws their borders fro
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from tablewright.operators.joins import attach
 from tablewright.operators.projection import nan_to_null
 from tablewright.sources.scratch import Scratch, literal_table, pin
 
+# Ship ``RankSums`` with each task, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _RANK_SUMS_SCHEMA = "n bigint, squared_ranks double, scores double, squared_scores double, products double"
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import col, numeric_columns
 from tablewright.functions.predicates import above, below
 from tablewright.functions.scalars import indicator
-from tablewright.operators import correlation, rank_tests, t_tests
+from tablewright.operators import bootstrap, correlation, rank_tests, t_tests
 from tablewright.operators.binning import QuantileBins
+from tablewright.operators.class_rank_tests import mann_whitney_by_class
 from tablewright.operators.contingency import COLUMN_LEVEL, ROW_LEVEL, Contingency
+from tablewright.operators.projection import select_columns
 from tablewright.operators.reshape import NAME
 from tablewright.plans.cleaning import ERROR_QUARTILE
 from tablewright.plans.sales import LOG_ERROR, sales_with_parcels
@@ -24,6 +26,7 @@ from tablewright.queries.vocabulary import (
     OLD_BEFORE,
     PARCEL_MEASURES,
     SECOND_COUNTY,
+    ZIP_CODE,
     is_delinquent,
 )
 from tablewright.sources.saved import save_tables
@@ -79,6 +82,13 @@ def mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.withColumnRenamed(NAME, "comparison")
 
 
+def exact_rank_tests_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zip code, whether the error differs by overdue tax and between old and new homes; exact for few sales."""
+    sales = _errors_by_side(spark, data_dir, ZIP_CODE)
+    tests = mann_whitney_by_class(sales, LOG_ERROR, ["delinquent", "built"], [ZIP_CODE])
+    return select_columns(tests, tests.columns, key=NAME).withColumnRenamed(NAME, "comparison")
+
+
 def error_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and by how much the mean error differs by county, by overdue tax, and between old and new homes."""
     tests = t_tests.welch_test(_errors_by_side(spark, data_dir), LOG_ERROR, COMPARISONS)
@@ -102,18 +112,24 @@ def pair_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.pair_regression(read_table(spark, data_dir, PROPERTIES), PARCEL_MEASURES)
 
 
+def regression_bands(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The line of every pair of the main measures at 100 points, with its 95% bootstrap band."""
+    roll = read_table(spark, data_dir, PROPERTIES)
+    return bootstrap.regression_bands(roll, PARCEL_MEASURES, bootstrap.Bootstrap(PARCEL_KEY, seed))
+
+
 def _errors_with(spark: SparkSession, data_dir: str, parcel_columns: list[str]) -> DataFrame:
     roll, sales = read_table(spark, data_dir, PROPERTIES), read_table(spark, data_dir, SALES)
     return sales_with_parcels(sales, roll, parcel_columns).select(LOG_ERROR, *parcel_columns)
 
 
-def _errors_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def _errors_by_side(spark: SparkSession, data_dir: str, *further_columns: str) -> DataFrame:
     sides = [
         _side(col("fips") == LARGEST_COUNTY, col("fips") == SECOND_COUNTY),
         is_delinquent(),
         _side(below("yearbuilt", OLD_BEFORE), above("yearbuilt", NEW_AFTER)),
     ]
-    sales = _errors_with(spark, data_dir, ["fips", "taxdelinquencyflag", "yearbuilt"])
+    sales = _errors_with(spark, data_dir, ["fips", "taxdelinquencyflag", "yearbuilt", *further_columns])
     return sales.withColumns(dict(zip(COMPARISONS, sides)))
 
 

@@ -15,6 +15,7 @@ ASSESSED_VALUE = "taxvaluedollarcnt"
 LAND_VALUE = "landtaxvaluedollarcnt"
 LAND_USE = "propertylandusetypeid"
 CITY = "regionidcity"
+ZIP_CODE = "regionidzip"
 
 # The seven main measures, as the roll names them and as the cleaned homes do.
 PARCEL_MEASURES = ["bathroomcnt", "bedroomcnt", AREA, LOT_SIZE, "yearbuilt", ASSESSED_VALUE, LAND_VALUE]
