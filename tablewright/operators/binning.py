@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +37,11 @@ class QuantileBins:
 
     def transform(self, df: DataFrame, name: str) -> DataFrame:
         """Add each row's label as the column ``name``; null for a missing value."""
-        return df.withColumn(name, F.get(F.lit(self.labels), self._index()))
+        return df.withColumn(name, self.label())
+
+    def label(self) -> Column:
+        """The label of a row's bin."""
+        return F.get(F.lit(self.labels), self._index())
 
     def summarize(self, df: DataFrame, name: str) -> DataFrame:
         """A row per bin with ``n``, ``lower_edge``, ``upper_edge`` and ``row_count``; none without values."""
@@ -71,10 +75,15 @@ class EqualWidthBins:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], bins: int) -> EqualWidthBins:
         """Take the ranges from this table."""
+        return cls.between(extremes(df, columns), bins)
+
+    @classmethod
+    def between(cls, known_extremes: Mapping[str, tuple[float | None, float | None]], bins: int) -> EqualWidthBins:
+        """Take the ranges from each column's least and greatest value."""
         if bins < 1:
             raise ValueError("There must be at least one bin")
         ranges = {}
-        for name, (low, high) in extremes(df, columns).items():
+        for name, (low, high) in known_extremes.items():
             if low is not None:
                 margin = 0 if low < high else max(0.5, math.ulp(low))
                 ranges[name] = [low - margin, high + margin]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols
+from tablewright.functions.columns import col, cols, number
 from tablewright.operators.classes import any_class_names
 from tablewright.operators.quantiles import QUARTILES, quantiles, quantiles_and_moments, sketched_quantiles
 from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place, with_every_column
@@ -46,9 +46,13 @@ def quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 @any_class_names
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per class and column."""
+    return quantiles_and_moments(df, columns, QUARTILES, by).select(*cols(by), NAME, *statistic_columns())
+
+
+def statistic_columns() -> list[Column]:
+    """The figures of ``describe``, on rows of ``quantiles_and_moments`` whose first probabilities are the quartiles."""
     *lower_figures, maximum = _found_moments()
-    found = quantiles_and_moments(df, columns, QUARTILES, by)
-    return found.select(*cols(by), NAME, *lower_figures, *_quartile_columns(), maximum)
+    return [*lower_figures, *_quartile_columns(), maximum]
 
 
 def approximate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
@@ -67,15 +71,20 @@ def quantile_table(df: DataFrame, columns: Sequence[str], probabilities: Sequenc
 @any_class_names
 def rate_by_class(df: DataFrame, flags: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The mean of each 0/1 column per class, with the normal 95% interval ``ci_low`` to ``ci_high``."""
-    margin = Z_95 * col("std") / F.sqrt("n")
-    return moments(df, flags, by).select(
-        *cols(by),
-        NAME,
-        "n",
-        col("mean").alias("rate"),
-        (col("mean") - margin).alias("ci_low"),
-        (col("mean") + margin).alias("ci_high"),
-    )
+    return moments(df, flags, by).select(*cols(by), NAME, *_rate_columns(col("n"), col("mean"), col("std")))
+
+
+@any_class_names
+def rate_by_class_from_counts(df: DataFrame, value: str, count: str, by: Sequence[str]) -> DataFrame:
+    """The same from a table with the ``count`` of each flag's ``value`` per class and ``column_name``."""
+    n, total, squares = (F.sum(col(count) * factor) for factor in (1, number(value), number(value) * number(value)))
+    std = F.sqrt(F.try_divide(F.greatest(squares - total * (total / n), F.lit(0.0)), n - 1))
+    return df.groupBy(*cols(by), NAME).agg(*_rate_columns(n, total / n, std))
+
+
+def _rate_columns(n: Column, rate: Column, std: Column) -> list[Column]:
+    margin = Z_95 * std / F.sqrt(n)
+    return [n.alias("n"), rate.alias("rate"), (rate - margin).alias("ci_low"), (rate + margin).alias("ci_high")]
 
 
 def _found_moments() -> list[Column]:

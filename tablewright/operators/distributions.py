@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols
 from tablewright.operators.classes import any_class_names
-from tablewright.operators.describe import moments
+from tablewright.operators.describe import moments, statistic_columns
 from tablewright.operators.joins import attach, join_on
-from tablewright.operators.quantiles import quantiles
+from tablewright.operators.quantiles import quantiles_and_moments
 from tablewright.operators.reshape import NAME, PLACE, VALUE, melt_numbers, name_of_place
 from tablewright.sources.scratch import pin_summary
 
@@ -30,22 +30,39 @@ def letter_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     ``level`` 1 spans the quartiles, from ``lower_value`` to ``upper_value``, and each further level halves
     the tails, down to level ``floor(log2(n)) - 3``. Every row also has the class's ``n`` and ``median``.
     """
+    return only_letter_values(letter_values_and_statistics(df, columns, by))
+
+
+@any_class_names
+def letter_values_and_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``letter_values`` with the figures of ``describe`` beside them, at the cost of one of the two."""
     # Counting binary digits gives floor(log2(n)) + 1 without rounding.
     depth = "greatest(length(bin(n)) - 4, 1)"
     tails = f"transform(sequence(1, {depth}), level -> pow(0.5, level + 1))"
-    found = quantiles(df, columns, f"concat(array(0.5D), {tails}, transform({tails}, tail -> 1 - tail))", by)
-    levels = found.withColumn("level", F.explode(F.expr(f"sequence(1, {depth})")))
-    return levels.select(
-        NAME,
+    probabilities = f"concat(array(0.25D, 0.5D, 0.75D), {tails}, transform({tails}, tail -> 1 - tail))"
+    found = quantiles_and_moments(df, columns, probabilities, by)
+    return found.withColumn("level", F.explode(F.expr(f"sequence(1, {depth})"))).select(
         *cols(by),
+        NAME,
+        *statistic_columns(),
         "level",
-        "n",
-        F.get("quantiles", 0).alias("median"),
-        F.get("quantiles", "level").alias("lower_value"),
-        F.get("quantiles", F.expr(f"{depth} + level")).alias("upper_value"),
+        F.get("quantiles", 1).alias("median"),
+        F.get("quantiles", 2 + col("level")).alias("lower_value"),
+        F.get("quantiles", F.expr(f"2 + {depth} + level")).alias("upper_value"),
     )
 
 
+def only_letter_values(both: DataFrame) -> DataFrame:
+    """From ``letter_values_and_statistics`` to ``letter_values``."""
+    classes = cols(both.columns[: both.columns.index(NAME)])
+    return both.filter("n > 0").select(NAME, *classes, "level", "n", "median", "lower_value", "upper_value")
+
+
+def only_statistics(both: DataFrame) -> DataFrame:
+    """From ``letter_values_and_statistics`` to ``describe``."""
+    return both.filter("level = 1").drop("level", "median", "lower_value", "upper_value")
+
+
 def with_overall_mean(per_class: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add to a summary per class each column's ``overall_mean``, taken over all rows of ``df``."""
     one_row_per_column = moments(df, columns).select(NAME, col("mean").alias("overall_mean"))
@@ -53,15 +70,23 @@ def with_overall_mean(per_class: DataFrame, df: DataFrame, columns: Sequence[str
 
 
 @any_class_names
-def density_curves(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), points: int = 100) -> DataFrame:
+def density_curves(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    points: int = 100,
+    known_statistics: DataFrame | None = None,
+) -> DataFrame:
     """The exact Gaussian kernel ``density`` at evenly spaced ``x``, per class and column.
 
     The ``bandwidth`` follows Scott's rule. A class with fewer than two distinct values has no curve.
+    Pass the classes' ``describe`` table as ``known_statistics`` to save measuring them again.
     """
     if points < 2:
         raise ValueError("A curve needs at least two points")
     keys = [NAME, *by]
-    curves = pin_summary(_curve_layout(moments(df, columns, by), keys, points))
+    statistics = moments(df, columns, by) if known_statistics is None else known_statistics
+    curves = pin_summary(_curve_layout(statistics.toDF(*by, *statistics.columns[len(by) :]), keys, points))
     values = melt_numbers(df, columns, by).filter(F.isnotnull(VALUE))
     counts = values.groupBy(*cols(by), PLACE, VALUE).agg(name_of_place(columns), F.count("*").alias("count"))
 

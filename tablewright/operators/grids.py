@@ -1,11 +1,14 @@
-"""Counts in equal-width bins: the tables behind histograms, scatter plots and pair plots."""
+"""Counts in equal-width bins: the tables behind histograms, scatter plots and pair plots.
+
+Where ``bins`` may be fitted ones instead of a number, that spares the scan for the columns' ranges.
+"""
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, cols, double
@@ -18,15 +21,15 @@ AXES = "xyz"
 _EDGES = {"start": 0, "end": 1}
 
 
-def histogram_arrays(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+def histogram_arrays(df: DataFrame, columns: Sequence[str], bins: int | EqualWidthBins = 10) -> DataFrame:
     """Per column with values: its range from ``low`` to ``high`` and the array of bin counts, ``histogram``."""
-    grid = EqualWidthBins.fit(df, columns, bins)
+    grid = _fitted(bins, df, columns)
     bounds = zip(*(grid.ranges.get(name, (None, None)) for name in columns))
     low, high = (F.get(F.array(*map(double, bound)), PLACE) for bound in bounds)
     values = melt_numbers(df, columns).filter(F.isnotnull(VALUE))
     counts = values.groupBy(PLACE, grid.index_between(col(VALUE), low, high).alias("bin")).count()
     occupied = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
-    every_bin = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda at: F.coalesce(occupied[at], F.lit(0)))
+    every_bin = F.transform(F.sequence(F.lit(0), F.lit(grid.bins - 1)), lambda at: F.coalesce(occupied[at], F.lit(0)))
     described = (name_of_place(columns), low.alias("low"), high.alias("high"), every_bin.alias("histogram"))
     return counts.groupBy(PLACE).agg(*described).drop(PLACE)
 
@@ -61,7 +64,7 @@ def scatter_grid(
 def pair_grid(
     df: DataFrame,
     columns: Sequence[str],
-    bins: int = 10,
+    bins: int | EqualWidthBins = 10,
     by: Sequence[str] = (),
     against: str | None = None,
     edges: bool = False,
@@ -77,7 +80,7 @@ def pair_grid(
         axes, pairs = list(columns), list(itertools.combinations_with_replacement(range(len(columns)), 2))
 
     classed = df.filter(all_present(df, by))
-    grid = EqualWidthBins.fit(classed, axes, bins)
+    grid = _fitted(bins, classed, axes)
     binned = classed.select(*cols(by), *(grid.index(name).alias(f"_bin_{at}") for at, name in enumerate(axes)))
     cells = ", ".join(f"{x}, {y}, _bin_{x}, _bin_{y}" for x, y in pairs)
     stacked = F.expr(f"stack({len(pairs)}, {cells}) AS (_x, _y, x_bin, y_bin)")
@@ -91,3 +94,7 @@ def pair_grid(
 
     in_units = [edge(axis, side) for axis in "xy" for side in _EDGES if edges]
     return counts.select(*names, *cols(by), "x_bin", "y_bin", *in_units, "row_count")
+
+
+def _fitted(bins: int | EqualWidthBins, df: DataFrame, columns: Sequence[str]) -> EqualWidthBins:
+    return bins if isinstance(bins, EqualWidthBins) else EqualWidthBins.fit(df, columns, bins)

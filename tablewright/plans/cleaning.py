@@ -18,6 +18,7 @@ from tablewright.functions.columns import col, data_columns, require_columns
 from tablewright.functions.predicates import above, all_present, at_most_or_missing, below, is_in
 from tablewright.functions.scalars import recode, years_since
 from tablewright.operators.binning import QuantileBins
+from tablewright.operators.measured import MeasuredTable
 from tablewright.operators.missing import fill_constant, is_dense_row, missing_by_column, sparse_columns
 from tablewright.operators.projection import empty_text_to_null, rename_columns, select_columns, truncate_to_integers
 from tablewright.operators.reshape import NAME
@@ -154,6 +155,11 @@ def clean_homes(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFr
 
     The snapshot is assembled or parsed only once, and the result is pinned.
     """
+    return measured_homes(snapshot, [], recipe).rows
+
+
+def measured_homes(snapshot: DataFrame, columns: Sequence[str], recipe: Recipe = STANDARD_RECIPE) -> MeasuredTable:
+    """``clean_homes``, with the figures of these columns taken while the homes are written."""
     require_recipe_columns(snapshot)
     with Scratch(snapshot.sparkSession) as scratch:
         parcels = scratch.pin(empty_text_to_null(snapshot).filter(recipe.has_home_land_use() & recipe.is_single_unit()))
@@ -161,8 +167,9 @@ def clean_homes(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFr
         kept = select_columns(parcels.filter(reduce(operator.and_, conditions)), HOME_COLUMNS, PARCEL_KEY)
         derived = {"county": county_number(), "home_age": years_since("yearbuilt", recipe.current_year)}
         homes = fill_constant(kept, recipe.fills).withColumns(derived)
-        homes = pin(rename_columns(truncate_to_integers(homes, [*WHOLE_NUMBER_COLUMNS, "home_age"]), PLAIN_NAMES))
-    return QuantileBins.fit(homes, ESTIMATE_ERROR).transform(homes, ERROR_QUARTILE)
+        homes = rename_columns(truncate_to_integers(homes, [*WHOLE_NUMBER_COLUMNS, "home_age"]), PLAIN_NAMES)
+        written = MeasuredTable.written(homes, columns, pin)
+    return written.with_columns({ERROR_QUARTILE: QuantileBins.fit(written.rows, ESTIMATE_ERROR).label()})
 
 
 def measure_funnel(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:

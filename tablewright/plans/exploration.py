@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.describe import describe
 from tablewright.operators.joins import join_on
+from tablewright.operators.measured import MeasuredTable
 from tablewright.operators.reshape import NAME
 from tablewright.operators.splitting import BY_VALIDATE_SHARE, separate_splits, split_exact
 from tablewright.plans.reports import BivariateReport, MultivariateReport, UnivariateReport
@@ -33,8 +34,12 @@ def explore_train(df: DataFrame, key: str, variables: Variables, seed: int, outp
     Returns a row per ``variable`` and ``test`` against the target, with the variable's mean, deviation and median.
     """
     target_class, target, categories, flags, measures = vars(variables).values()
-    train = separate_splits(split_exact(df, key, seed, BY_VALIDATE_SHARE))["train"]
-    [train] = save_tables(output_dir, {"explored_train": train}).values()
+
+    def save(rows: DataFrame) -> DataFrame:
+        return save_tables(output_dir, {"explored_train": rows})["explored_train"]
+
+    splits = separate_splits(split_exact(df, key, seed, BY_VALIDATE_SHARE))
+    train = MeasuredTable.written(splits["train"], [*measures, target], save)
     reports = [
         UnivariateReport(train, categories, measures),
         BivariateReport(train, target_class, target, flags, measures),
@@ -42,7 +47,7 @@ def explore_train(df: DataFrame, key: str, variables: Variables, seed: int, outp
     ]
     saved = save_tables(output_dir, {f"train_{name}": df for report in reports for name, df in report.tables().items()})
 
-    statistics = describe(train, [*flags, *measures]).select(NAME, "mean", "std", "p50")
+    statistics = describe(train.rows, [*flags, *measures]).select(NAME, "mean", "std", "p50")
     one_row_per_variable = F.broadcast(statistics.toDF("variable", "mean", "std", "median"))
     tests = join_on(saved["train_tests"], one_row_per_variable, ["variable"], "left")
     return tests.select("variable", "test", "n", "mean", "std", "median", "statistic", "dof", "p_value")

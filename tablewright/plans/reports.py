@@ -1,6 +1,8 @@
 """Exploration reports. Each is a set of small tables that hold the numbers behind its charts and tests.
 
-A table is built when it is first asked for. Reports read their input several times, so pin a costly one.
+A table is built when it is first asked for, and takes counts, ranges, moments and quantiles from the scans that others
+have made. Reports that are given the same ``MeasuredTable`` share those among each other too. They still read their
+input a few times, so pin a costly one.
 """
 
 from __future__ import annotations
@@ -14,17 +16,31 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, numeric_columns
 from tablewright.operators import describe, distributions, grids, levels, missing, outliers, rank_tests
+from tablewright.operators.binning import EqualWidthBins
 from tablewright.operators.contingency import COLUMN_LEVEL, ROW_LEVEL, Contingency
 from tablewright.operators.joins import join_on
-from tablewright.operators.projection import select_columns
+from tablewright.operators.measured import MeasuredTable
 from tablewright.operators.reshape import NAME
 from tablewright.sources.scratch import pin_summary
 
+HISTOGRAM_BINS = 10
 SCATTER_BINS = 50
 
 
+@dataclass(frozen=True)
 class Report:
-    """A report's tables are its public cached properties."""
+    """A report on a ``source``. Its tables are its public cached properties."""
+
+    source: DataFrame | MeasuredTable
+
+    @property
+    def df(self) -> DataFrame:
+        """The rows that the report is about."""
+        return self._measured.rows
+
+    @cached_property
+    def _measured(self) -> MeasuredTable:
+        return MeasuredTable.of(self.source)
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables by name."""
@@ -37,7 +53,6 @@ class Report:
 class TableOverview(Report):
     """A first look at a table: its shape, kinds and gaps, with histograms of the chosen measures."""
 
-    df: DataFrame
     key: str | None
     measures: Sequence[str]
 
@@ -53,7 +68,6 @@ class TableOverview(Report):
 class MeasureReport(Report):
     """Each numeric column on its own: statistics, box plot and histogram."""
 
-    df: DataFrame
     measures: Sequence[str]
 
     @cached_property
@@ -64,12 +78,14 @@ class MeasureReport(Report):
     @cached_property
     def boxes(self) -> DataFrame:
         """Fences, whiskers and outlier counts."""
-        return outliers.box_summary(self.df, self.measures, known_quartiles=self.statistics)
+        return pin_summary(outliers.box_summary(self.df, self.measures, known_quartiles=self.statistics))
 
     @cached_property
     def histograms(self) -> DataFrame:
         """The range of each measure and the counts of its ten bins."""
-        return grids.histogram_arrays(self.df, self.measures)
+        extremes = {row[NAME]: (row.min_value, row.max_value) for row in self.statistics.collect()}
+        bins = EqualWidthBins.between(extremes, HISTOGRAM_BINS)
+        return pin_summary(grids.histogram_arrays(self.df, self.measures, bins))
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -82,26 +98,24 @@ class MeasureReport(Report):
         """What might need repair in each measure: its gaps, and the fences for ordinary and for far outliers."""
         limits = (*outliers.fence_columns(outliers.INNER_FENCE), *outliers.fence_columns(outliers.OUTER_FENCE))
         names = ("lower_fence", "upper_fence", "far_lower_fence", "far_upper_fence")
-        gaps = missing.table_profile(select_columns(self.df, self.measures))
         return _beside(
-            gaps.select(NAME, col("present").alias("n"), "missing"),
+            self._measured.figures_table(self.measures).select(NAME, "n", "missing"),
             self.statistics.drop("n").withColumns(dict(zip(names, limits))),
             self.histograms.select(NAME, "histogram"),
         )
 
 
 @dataclass(frozen=True)
-class UnivariateReport:
+class UnivariateReport(Report):
     """Frequencies of the categorical columns and a ``MeasureReport`` of the numeric ones. Either may be empty."""
 
-    df: DataFrame
     categories: Sequence[str] = ()
     measures: Sequence[str] = ()
 
     @cached_property
     def of_measures(self) -> MeasureReport:
         """The part about the numeric columns."""
-        return MeasureReport(self.df, self.measures)
+        return MeasureReport(self._measured, self.measures)
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables by name."""
@@ -113,7 +127,6 @@ class UnivariateReport:
 class FlagsAgainstTarget(Report):
     """How 0/1 flags relate to a target, given both as classes and as a number."""
 
-    df: DataFrame
     target_class: str
     target: str
     flags: Sequence[str]
@@ -145,7 +158,8 @@ class FlagsAgainstTarget(Report):
     @cached_property
     def rates(self) -> DataFrame:
         """Each flag's rate per class, with its 95% interval."""
-        return describe.rate_by_class(self.df, self.flags, [self.target_class])
+        counts = self.cells.select(NAME, ROW_LEVEL, "observed", col(COLUMN_LEVEL).alias(self.target_class))
+        return describe.rate_by_class_from_counts(counts, ROW_LEVEL, "observed", [self.target_class])
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -174,7 +188,6 @@ class FlagsAgainstTarget(Report):
 class MeasuresAgainstTarget(Report):
     """How numeric columns relate to a target, given both as classes and as a number."""
 
-    df: DataFrame
     target_class: str
     target: str
     measures: Sequence[str]
@@ -182,8 +195,9 @@ class MeasuresAgainstTarget(Report):
     @cached_property
     def class_statistics(self) -> DataFrame:
         """Each measure's statistics per class, with its overall mean."""
-        per_class = describe.describe(self.df, self.measures, [self.target_class])
-        return distributions.with_overall_mean(per_class, self.df, self.measures)
+        per_class = distributions.only_statistics(self._measured.distributions(self.measures, [self.target_class]))
+        overall = self._measured.figures_table([*self.measures, self.target])
+        return _beside(per_class, overall.select(NAME, col("mean").alias("overall_mean")))
 
     @cached_property
     def spearman(self) -> DataFrame:
@@ -193,12 +207,13 @@ class MeasuresAgainstTarget(Report):
     @cached_property
     def letter_values(self) -> DataFrame:
         """Each measure's nested tail quantiles per class."""
-        return distributions.letter_values(self.df, self.measures, [self.target_class])
+        return distributions.only_letter_values(self._measured.distributions(self.measures, [self.target_class]))
 
     @cached_property
     def scatter(self) -> DataFrame:
         """Cell counts of each measure against the target, per class, with the cells' edges."""
-        return grids.pair_grid(self.df, self.measures, SCATTER_BINS, [self.target_class], self.target, edges=True)
+        bins = self._measured.bins([*self.measures, self.target], SCATTER_BINS)
+        return grids.pair_grid(self.df, self.measures, bins, [self.target_class], self.target, edges=True)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -215,13 +230,18 @@ class BivariateReport:
     """What drives a target: every flag and every measure set against it. One of the lists may be empty."""
 
     def __init__(
-        self, df: DataFrame, target_class: str, target: str, flags: Sequence[str] = (), measures: Sequence[str] = ()
+        self,
+        source: DataFrame | MeasuredTable,
+        target_class: str,
+        target: str,
+        flags: Sequence[str] = (),
+        measures: Sequence[str] = (),
     ) -> None:
         self._parts: dict[str, FlagsAgainstTarget | MeasuresAgainstTarget] = {}
         if flags:
-            self._parts["flag"] = FlagsAgainstTarget(df, target_class, target, flags)
+            self._parts["flag"] = FlagsAgainstTarget(source, target_class, target, flags)
         if measures:
-            self._parts["measure"] = MeasuresAgainstTarget(df, target_class, target, measures)
+            self._parts["measure"] = MeasuresAgainstTarget(source, target_class, target, measures)
         if not self._parts:
             raise ValueError("Give at least one flag or measure")
 
@@ -240,24 +260,25 @@ class BivariateReport:
 class MultivariateReport(Report):
     """All measures together, across the classes of a target."""
 
-    df: DataFrame
     target_class: str
     measures: Sequence[str]
 
     @cached_property
     def letter_values(self) -> DataFrame:
         """Each measure's nested tail quantiles per class."""
-        return distributions.letter_values(self.df, self.measures, [self.target_class])
+        return distributions.only_letter_values(self._measured.distributions(self.measures, [self.target_class]))
 
     @cached_property
     def pair_grid(self) -> DataFrame:
         """Cell counts of every pair of measures per class, with histograms on the diagonal."""
-        return grids.pair_grid(self.df, self.measures, by=[self.target_class], edges=True)
+        bins = self._measured.bins(self.measures, HISTOGRAM_BINS)
+        return grids.pair_grid(self.df, self.measures, bins, [self.target_class], edges=True)
 
     @cached_property
     def densities(self) -> DataFrame:
         """Each measure's smoothed distribution per class."""
-        return distributions.density_curves(self.df, self.measures, [self.target_class])
+        known = distributions.only_statistics(self._measured.distributions(self.measures, [self.target_class]))
+        return distributions.density_curves(self.df, self.measures, [self.target_class], known_statistics=known)
 
 
 def _beside(table: DataFrame, *one_row_per_column: DataFrame) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tablewright.functions.columns import col, numeric_columns, text_columns
 from tablewright.functions.scalars import indicator
 from tablewright.operators.binning import QUARTILE_LABELS
+from tablewright.operators.bootstrap import Bootstrap, mean_intervals
 from tablewright.operators.contingency import wide_crosstab
 from tablewright.operators.correlation import correlation_matrix
 from tablewright.operators.grids import pair_grid
 from tablewright.operators.levels import frequency_table
+from tablewright.operators.measured import MeasuredTable
 from tablewright.operators.missing import table_profile
 from tablewright.operators.projection import select_columns
 from tablewright.operators.reshape import NAME, to_matrix
-from tablewright.plans.cleaning import ERROR_QUARTILE, clean_homes
+from tablewright.plans.cleaning import ERROR_QUARTILE, clean_homes, measured_homes
 from tablewright.plans.exploration import Variables, explore_train
 from tablewright.plans.preparation import HOME_SEED
 from tablewright.plans.reports import (
@@ -60,9 +62,18 @@ def bivariate_categorical_report(spark: SparkSession, data_dir: str, output_dir:
     return save_tables(output_dir, report.tables())["summary"].withColumnRenamed(NAME, "flag")
 
 
+def bootstrap_rate_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+    """The rate of each yes/no trait of the cleaned homes per error quartile, with its 95% bootstrap interval."""
+    traits = _traits()
+    homes = _homes(spark, data_dir, output_dir).withColumns(traits)
+    bars = mean_intervals(homes, list(traits), Bootstrap(PARCEL_KEY, seed), [ERROR_QUARTILE])
+    return select_columns(bars, bars.columns, key=NAME).withColumnsRenamed({NAME: "flag", "mean": "rate"})
+
+
 def bivariate_numeric_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each main measure of the cleaned homes against the error: statistics per quartile and rank correlation."""
-    report = MeasuresAgainstTarget(_homes(spark, data_dir, output_dir), ERROR_QUARTILE, ESTIMATE_ERROR, HOME_MEASURES)
+    homes = _measured_homes(spark, data_dir, output_dir)
+    report = MeasuresAgainstTarget(homes, ERROR_QUARTILE, ESTIMATE_ERROR, HOME_MEASURES)
     summary = save_tables(output_dir, report.tables())["summary"]
     return select_columns(summary, summary.columns, key=NAME).withColumnRenamed(NAME, "variable")
 
@@ -70,14 +81,14 @@ def bivariate_numeric_report(spark: SparkSession, data_dir: str, output_dir: str
 def bivariate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every test of what drives the error, over all traits and main measures of the cleaned homes."""
     traits = _traits()
-    homes = _homes(spark, data_dir, output_dir).withColumns(traits)
+    homes = _measured_homes(spark, data_dir, output_dir).with_columns(traits)
     report = BivariateReport(homes, ERROR_QUARTILE, ESTIMATE_ERROR, list(traits), HOME_MEASURES)
     return save_tables(output_dir, report.tables())["tests"]
 
 
 def multivariate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tail quantiles of all main measures per error quartile. Delivers their pair grid and densities."""
-    report = MultivariateReport(_homes(spark, data_dir, output_dir), ERROR_QUARTILE, HOME_MEASURES)
+    report = MultivariateReport(_measured_homes(spark, data_dir, output_dir), ERROR_QUARTILE, HOME_MEASURES)
     return save_tables(output_dir, report.tables())["letter_values"].withColumnRenamed(NAME, "measurement")
 
 
@@ -116,6 +127,10 @@ def _homes(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFr
     return clean_homes(study_snapshot(spark, data_dir, output_dir))
 
 
+def _measured_homes(spark: SparkSession, data_dir: str, output_dir: str | None) -> MeasuredTable:
+    return measured_homes(study_snapshot(spark, data_dir, output_dir), [*HOME_MEASURES, ESTIMATE_ERROR])
+
+
 def _traits() -> dict[str, Column]:
     return {
         "county_1": indicator(col("county") == 1),
