@@ -2,7 +2,7 @@
 
 In each iteration of Lloyd's algorithm, every task sums its points per nearest center, Spark adds those
 sums up, and the centers move. Several models share one pass, so a sweep over k takes no more passes than
-its slowest fit.
+its slowest fit. The iterations read cells of nearby points, and unpack only those on a border between clusters.
 
 Starts come from k-means|| (Bahmani and others, 2012): a few passes draw candidates from all rows, and one
 more weighs each by the rows nearest to it. Every restart reduces the candidates to k centers. The restarts
@@ -11,7 +11,7 @@ are then ranked by their cost on all rows, and the best is iterated to the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -25,12 +25,15 @@ from tablewright.functions.columns import cols, double_sql, number, quoted
 from tablewright.functions.predicates import all_present
 from tablewright.functions.scalars import unit_interval
 from tablewright.operators.joins import join_on
+from tablewright.operators.kmeans_cells import CELL_SCHEMA, cell_pulls, into_cells
 from tablewright.operators.kmeans_tasks import (
     CANDIDATE_SCHEMA,
     PULL_SCHEMA,
+    SILHOUETTE_SCHEMA,
     center_pulls,
     cluster_candidates,
     draw_candidates,
+    silhouette_sums,
 )
 from tablewright.sources.scratch import literal_table
 
@@ -159,6 +162,30 @@ def inertia_curve(df: DataFrame, models: Mapping[int, KMeansModel]) -> DataFrame
     return df.agg(F.array(*points).alias("curve")).select(F.inline("curve").alias("k", "n", "inertia"))
 
 
+def silhouettes(df: DataFrame, models: Mapping[int, KMeansModel], merge_equal: bool = True) -> DataFrame:
+    """How well the clusters of each model are separated, from -1 to 1, exactly and without pairing any rows.
+
+    A row's silhouette is ``(b - a) / max(a, b)``, where ``a`` is its mean squared distance to the other members of its
+    cluster, and ``b`` the least such mean for another cluster (Rousseeuw, 1987). It is 0 if there are no such others.
+    All models, which have the same features, share two passes over the ``n`` rows that have those.
+
+    Gives per ``k`` and ``cluster`` its center, its ``members``, their mean ``cluster_silhouette``, and the mean
+    ``silhouette`` of all rows. Without rows there is nothing to give.
+    """
+    features = next(iter(models.values())).features
+    centers, rows = {k: np.array(model.centers, float) for k, model in models.items() if model.centers}, []
+    if centers:
+        with _weighted_points(df, features, F.lit(0), merge_equal) as points:
+            members = dict(zip(centers, _steps(points, list(centers.values()))))
+            score = partial(silhouette_sums, {k: (centers[k], *members[k]) for k in centers})
+            sums = points.drop("draw").mapInArrow(score, SILHOUETTE_SCHEMA).groupBy("model", CLUSTER).sum("total")
+            totals = {(k, cluster): total for k, cluster, total in sums.collect()}
+        rows = [row for k in centers for row in _silhouette_rows(k, centers[k], members[k].weights, totals)]
+    center = ", ".join(f"{quoted(name)} double" for name in features)
+    schema = f"k int, {CLUSTER} int, n bigint, {center}, members bigint, cluster_silhouette double, silhouette double"
+    return literal_table(df.sparkSession, rows, schema)
+
+
 def elbow_of(inertias: Mapping[int, float]) -> int:
     """The k whose inertia lies farthest below the straight line between the curve's ends, the least on a tie."""
     first, last = min(inertias), max(inertias)
@@ -191,12 +218,23 @@ def _weighted_points(df: DataFrame, features: Sequence[str], draw: Column, merge
         points = complete.groupBy(axes).agg(F.count("*").cast("double").alias("weight"), F.min(draw).alias("draw"))
     else:
         points = complete.select(*axes, F.lit(1.0).alias("weight"), draw.alias("draw"))
-    points.persist()
-    try:
+    with _cached(points):
         # Spark does not merge the small partitions of a cached table, and each would cost a task per iteration.
         yield points.coalesce(1 + points.count() // POINTS_PER_TASK)
+
+
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield df.persist()
     finally:
-        points.unpersist()
+        df.unpersist()
+
+
+def _silhouette_rows(k: int, centers: np.ndarray, sizes: np.ndarray, totals: Mapping[tuple, float]) -> Iterator[tuple]:
+    n, sums = int(sizes.sum()), [totals[k, cluster] for cluster in range(len(centers))]
+    for cluster, (center, size, total) in enumerate(zip(centers.tolist(), map(int, sizes), sums) if n else ()):
+        yield k, cluster, n, *center, size, total / size if size else None, sum(sums) / n
 
 
 def _oversample(points: DataFrame, dimensions: int, per_round: int) -> np.ndarray:
@@ -230,18 +268,19 @@ def _iterate(
 ) -> dict[int, KMeansModel]:
     moving = {model: np.array(start.centers, dtype=float) for model, start in starts.items()}
     fitted, iterations = {}, 0
-    while moving:
-        iterations += 1
-        for model, step in zip(list(moving), _steps(points, list(moving.values()))):
-            before, moving[model] = moving[model], step.centers
-            if np.square(step.centers - before).sum() <= starts[model].tolerance or iterations >= max_iterations:
-                fitted[model] = KMeansModel(list(features), moving.pop(model).tolist(), iterations)
+    with _cached(points.drop("draw").mapInArrow(into_cells, CELL_SCHEMA)) as cells:
+        while moving:
+            iterations += 1
+            for model, step in zip(list(moving), _steps(cells, list(moving.values()), cell_pulls)):
+                before, moving[model] = moving[model], step.centers
+                if np.square(step.centers - before).sum() <= starts[model].tolerance or iterations >= max_iterations:
+                    fitted[model] = KMeansModel(list(features), moving.pop(model).tolist(), iterations)
     return {model: fitted[model] for model in starts}
 
 
-def _steps(points: DataFrame, models: Sequence[np.ndarray]) -> list[_Step]:
-    """One iteration of every model, in one pass over all points."""
-    pulls = points.drop("draw").mapInArrow(partial(center_pulls, dict(enumerate(models))), PULL_SCHEMA)
+def _steps(points: DataFrame, models: Sequence[np.ndarray], find_pulls: Callable = center_pulls) -> list[_Step]:
+    """One iteration of every model, in one pass over all points, or with ``cell_pulls`` over their cells."""
+    pulls = points.drop("draw").mapInArrow(partial(find_pulls, dict(enumerate(models))), PULL_SCHEMA)
     totals = pulls.filter("weight > 0").groupBy("model", "cluster", "feature").sum("weight", "pull", "cost")
     steps = [_Step(centers.copy(), np.zeros(len(centers)), np.zeros(len(centers))) for centers in models]
     for model, cluster, feature, weight, pull, cost in totals.collect():

@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PULL_SCHEMA = "model int, cluster int, feature int, weight double, pull double, cost double"
+SILHOUETTE_SCHEMA = "model int, cluster int, total double"
 CANDIDATE_SCHEMA = "wait double, point array<double>"
 
 _MAX_TRIAL_ITERATIONS = 300
@@ -31,11 +32,38 @@ def center_pulls(models: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBa
     for *features, weights in _columns(batches):
         points = np.stack(features)
         for model, centers in models.items():
-            totals[model] += _member_totals(points, weights, centers)
-    places = [(model, *place) for model, centers in models.items() for place in np.ndindex(centers.shape)]
+            totals[model] += member_totals(points, weights, centers)
+    yield pull_rows(totals)
+
+
+def pull_rows(totals: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    """The ``member_totals`` of each model in the layout of ``PULL_SCHEMA``."""
+    places = [(model, *place) for model, total in totals.items() for place in np.ndindex(total.shape[1:])]
     sums = np.concatenate([total.reshape(3, -1) for total in totals.values()], axis=1)
     names = ["model", "cluster", "feature", "weight", "pull", "cost"]
-    yield pa.record_batch([*np.array(places, np.int32).T, *sums], names)
+    return pa.record_batch([*np.array(places, np.int32).T, *sums], names)
+
+
+def silhouette_sums(models: Mapping[int, tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each cluster of each model, the summed silhouettes of its members in this task.
+
+    A model is its centers, then the mean, the weight and the scatter of each one's members in all tasks. The mean
+    squared distance from a point to a cluster's members is that to their mean plus their variance.
+    """
+    totals = {model: np.zeros(len(centers)) for model, (centers, *_) in models.items()}
+    for *features, weights in _columns(batches):
+        points, everyone = np.stack(features), np.arange(len(weights))
+        for model, (centers, means, sizes, scatter) in models.items():
+            own = squared_distances(points, centers).argmin(axis=0)
+            apart = squared_distances(points, means) + np.where(sizes, scatter / np.maximum(sizes, 1), np.inf)[:, None]
+            within = apart[own, everyone] * sizes[own] / np.maximum(sizes[own] - 1, 1)
+            apart[own, everyone] = np.inf
+            between = apart.min(axis=0)
+            scored = (sizes[own] > 1) & np.isfinite(between)
+            scores = (between - within)[scored] / np.maximum(within, between)[scored]
+            totals[model] += np.bincount(own[scored], scores * weights[scored], len(centers))
+    places = np.array([(model, cluster) for model, total in totals.items() for cluster in range(len(total))], np.int32)
+    yield pa.record_batch([*places.T, np.concatenate(list(totals.values()))], ["model", "cluster", "total"])
 
 
 def draw_candidates(chosen: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +75,7 @@ def draw_candidates(chosen: np.ndarray, count: int, batches: Iterator[pa.RecordB
     earliest = np.empty((0, 1 + chosen.shape[1]))
     for *features, weights, uniforms in _columns(batches):
         points = np.stack(features)
-        rates = weights * _squared_distances(points, chosen).min(axis=0) if len(chosen) else weights
+        rates = weights * squared_distances(points, chosen).min(axis=0) if len(chosen) else weights
         eligible = rates > 0
         entries = np.column_stack([-np.log1p(-uniforms[eligible]) / rates[eligible], points.T[eligible]])
         pooled = np.concatenate([earliest, entries])
@@ -59,7 +87,7 @@ def cluster_candidates(points: np.ndarray, weights: np.ndarray, k: int, random:
     """Reduce the few weighted candidates of k-means|| to ``k`` sorted centers, from one random start."""
     centers, sizes = _spread_centers(points, weights, k, random), None
     for _ in range(_MAX_TRIAL_ITERATIONS):
-        members, pulls, _ = _member_totals(points, weights, centers)
+        members, pulls, _ = member_totals(points, weights, centers)
         centers = centers + pulls / np.maximum(members, 1)
         if np.array_equal(members, sizes):
             break
@@ -70,20 +98,20 @@ def cluster_candidates(points: np.ndarray, weights: np.ndarray, k: int, random:
 def _spread_centers(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Centers repeat once every point is one."""
     chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    nearest = _squared_distances(points, points[:, chosen].T)[0]
+    nearest = squared_distances(points, points[:, chosen].T)[0]
     while len(chosen) < k:
         urgency = nearest * weights if nearest.any() else weights
         candidates = random.choice(len(weights), size=2 + int(math.log(k)), p=urgency / urgency.sum())
-        outcomes = np.minimum(nearest, _squared_distances(points, points[:, candidates].T))
+        outcomes = np.minimum(nearest, squared_distances(points, points[:, candidates].T))
         best = (outcomes * weights).sum(axis=1).argmin()
         chosen.append(candidates[best])
         nearest = outcomes[best]
     return points[:, chosen].T
 
 
-def _member_totals(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def member_totals(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Per center and feature, over the points nearest to it: their weight, weighted offset and squared offset."""
-    nearest = _squared_distances(points, centers).argmin(axis=0)
+    nearest = squared_distances(points, centers).argmin(axis=0)
     totals = np.empty((3, *centers.shape))
     totals[0] = np.bincount(nearest, weights, len(centers))[:, None]
     for feature, (values, coordinates) in enumerate(zip(points, centers.T)):
@@ -94,7 +122,8 @@ def _member_totals(points: np.ndarray, weights: np.ndarray, centers: np.ndarray)
     return totals
 
 
-def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """A row per center with its squared distance to each point."""
     distances = np.zeros((len(centers), points.shape[1]))
     for values, coordinates in zip(points, centers.T):
         gaps = values - coordinates[:, None]

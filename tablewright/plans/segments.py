@@ -23,6 +23,7 @@ from tablewright.operators.kmeans import (
     fit_kmeans,
     fit_kmeans_from,
     inertia_curve,
+    silhouettes,
     sweep_kmeans,
 )
 from tablewright.operators.scaling import SCALED, StandardScaler
@@ -185,6 +186,10 @@ class ElbowSweep:
         """The ``inertia`` of each ``k`` over all ``n`` rows."""
         return inertia_curve(self.scaler.transform(self.rows, SCALED), self.models)
 
+    def separation(self) -> DataFrame:
+        """The ``silhouettes`` of every k, which unlike the inertia peak where the clusters are most distinct."""
+        return silhouettes(self.scaler.transform(self.rows, SCALED), self.models)
+
     def best_k(self) -> int:
         """The k at the bend of the curve, after which more clusters gain little."""
         return elbow_of(dict(self.curve().select("k", "inertia").collect()))

@@ -89,6 +89,11 @@ def elbow_iris(
     return save_tables(output_dir, sweep.tables())["curve"]
 
 
+def cluster_separation(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well 2 to 11 flower clusters are separated: the silhouette of each cluster and of all."""
+    return ElbowSweep.fit(read_table(spark, data_dir, FLOWERS), FLOWER_WIDTHS, seed=seed).separation()
+
+
 def choose_cluster_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
