@@ -63,7 +63,7 @@ def is_missing(df: DataFrame, name: str) -> Column:
 
 def missing_count(df: DataFrame, names: Sequence[str]) -> Column:
     """How many of the columns are missing in a row."""
-    return F.expr(_balanced_sum([f"int({present_sql(df, name)} IS NULL)" for name in names] or ["0"]))
+    return F.expr(balanced_sum([f"int({present_sql(df, name)} IS NULL)" for name in names] or ["0"]))
 
 
 def data_columns(df: DataFrame, key: str | None = None) -> list[str]:
@@ -96,9 +96,9 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def _balanced_sum(terms: Sequence[str]) -> str:
+def balanced_sum(terms: Sequence[str]) -> str:
     """Add terms pairwise: one long chain overflows the analyzer's stack on very wide tables."""
     if len(terms) == 1:
         return terms[0]
     middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
+    return f"({balanced_sum(terms[:middle])} + {balanced_sum(terms[middle:])})"

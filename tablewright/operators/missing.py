@@ -17,6 +17,7 @@ from tablewright.functions.columns import (
     data_columns,
     is_missing,
     missing_count,
+    number,
     present_sql,
     require_columns,
 )
@@ -154,6 +155,41 @@ class MedianFill:
         return fill_constant(df, self.medians)
 
 
+@dataclass(frozen=True)
+class TypicalFill:
+    """Fills the gaps of measures with their ``means``, and those of codes, counts and text with their ``modes``.
+
+    A mode is the most frequent value, the smallest on a tie. A column that had no values stays as it is.
+    """
+
+    means: dict[str, float | None]
+    modes: dict[str, object]
+
+    @classmethod
+    def fit(cls, df: DataFrame, by_mean: Sequence[str] = (), by_mode: Sequence[str] = ()) -> TypicalFill:
+        """Take all means from one scan, and all modes from another. Tasks count first, so no value is a hot key."""
+        require_columns(df, [*by_mean, *by_mode])
+        if both := set(by_mean) & set(by_mode):
+            raise ValueError(f"Choose either the mean or the mode for {', '.join(sorted(both))}")
+        means = df.agg(*(F.avg(number(name)) for name in by_mean)).first() if by_mean else ()
+        return cls(dict(zip(by_mean, means)), dict(zip(by_mode, _modes(df, by_mode) if by_mode else ())))
+
+    def transform(self, df: DataFrame, count: str | None = None) -> DataFrame:
+        """Fill the fitted columns of any table, and if it is named, add each row's ``count`` of filled values."""
+        fills = self.means | self.modes
+        if count:
+            df = df.withColumn(count, missing_count(df, [name for name, value in fills.items() if value is not None]))
+        return fill_constant(df, fills)
+
+
+def _modes(df: DataFrame, columns: Sequence[str]) -> Sequence[object]:
+    """Grouping sets count all columns in one pass, each in its own type."""
+    names = [f"x{place}" for place in range(len(columns))]
+    values = df.selectExpr(*(present_sql(df, name) for name in columns)).toDF(*names)
+    counts = values.groupingSets([[name] for name in names], *names).agg((-F.count("*")).alias("rarity"))
+    return counts.agg(*(F.min(F.when(F.isnotnull(name), F.struct("rarity", name)))[name] for name in names)).first()
+
+
 def _rows_per_gap_count(rows: DataFrame, column_count: int) -> DataFrame:
     share = percent(col("num_cols_missing"), F.lit(column_count))
     return rows.groupBy("num_cols_missing").agg(share.alias("pct_cols_missing"), F.count("*").alias("num_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators import missing
 from tablewright.operators.projection import select_columns
 from tablewright.plans.cleaning import DEFAULT_VALUES
-from tablewright.queries.vocabulary import LOT_SIZE, roll_with_heating
+from tablewright.queries.vocabulary import AREA, ASSESSED_VALUE, LOT_SIZE, ZIP_CODE, roll_with_heating
 from tablewright.sources.models import models_table
 from tablewright.sources.saved import save_tables
 from tablewright.sources.tables import FLOWER_KEY, FLOWERS, PARCEL_KEY, PROPERTIES, read_table
@@ -76,6 +76,16 @@ def fill_median(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return fill.transform(gappy)
 
 
+def impute_mean_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Three measures filled with their means, and four codes, counts and texts with their modes. Delivers those."""
+    by_mean = [AREA, ASSESSED_VALUE, "taxamount"]
+    by_mode = ["heatingorsystemtypeid", ZIP_CODE, "unitcnt", "propertyzoningdesc"]
+    gappy = select_columns(read_table(spark, data_dir, PROPERTIES), [*by_mean, *by_mode], PARCEL_KEY)
+    fill = missing.TypicalFill.fit(gappy, by_mean, by_mode)
+    save_tables(output_dir, {"models/impute_mean_mode": models_table(spark, {"fill": fill})})
+    return fill.transform(gappy, count="filled_count")
+
+
 def _deliver_pruned(pruned: DataFrame, output_dir: str | None) -> DataFrame:
     save_tables(output_dir, {"pruned": pruned})
     return missing.row_completeness(pruned, PARCEL_KEY).withColumnRenamed("column_count", "kept_columns")

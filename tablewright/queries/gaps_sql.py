@@ -77,3 +77,15 @@ FILLED_WITH_MEDIANS = f"""
         coalesce(buildingqualitytypeid, median(buildingqualitytypeid) OVER ()) AS buildingqualitytypeid
     FROM {ROLL}
 """
+
+_TYPICAL_VALUES = {
+    name: f"(SELECT avg({name}) FROM {ROLL})"
+    for name in ("calculatedfinishedsquarefeet", "taxvaluedollarcnt", "taxamount")
+} | {
+    name: f"(SELECT {name} FROM {ROLL} WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+    for name in ("heatingorsystemtypeid", "regionidzip", "unitcnt", "propertyzoningdesc")
+}
+_FILLED = ", ".join(f"coalesce(p.{name}, {value}) AS {name}" for name, value in _TYPICAL_VALUES.items())
+_FILL_COUNT = " + ".join(f"(p.{name} IS NULL AND {value} IS NOT NULL)::INT" for name, value in _TYPICAL_VALUES.items())
+
+FILLED_WITH_MEANS_AND_MODES = f"SELECT parcelid, {_FILLED}, {_FILL_COUNT} AS filled_count FROM {ROLL} p"

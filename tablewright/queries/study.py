@@ -6,14 +6,17 @@ Given the ``output_dir`` of an earlier job, they read its saved CSV snapshot ins
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.operators.feature_ranking import FeatureRanking
 from tablewright.operators.joins import attach
 from tablewright.operators.projection import empty_text_to_null
 from tablewright.operators.regression import PREDICTED, LinearModel
 from tablewright.operators.reshape import NAME
 from tablewright.operators.scaling import SCALED
-from tablewright.operators.splitting import SPLIT, train_rows
+from tablewright.operators.splitting import SPLIT, separate_splits, train_rows
 from tablewright.plans.cleaning import clean_homes, measure_funnel
+from tablewright.plans.model_choice import ModelChoice
 from tablewright.plans.preparation import HOME_SEED, STANDARDIZED_COLUMNS, split_and_standardize
 from tablewright.plans.reports import TableOverview
 from tablewright.plans.sales import ESTIMATE_ERROR
@@ -25,6 +28,7 @@ from tablewright.sources.scratch import Scratch, pin_summary, scratch_path
 from tablewright.sources.tables import PARCEL_KEY
 
 PLOTTED_MEASURES = ["bedroomcnt", AREA, ESTIMATE_ERROR, ASSESSED_VALUE]
+SCALED_FEATURES = [name + SCALED for name in STANDARDIZED_COLUMNS]
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +64,7 @@ def model_estimate_error(
 ) -> DataFrame:
     """Predict each home's error by a linear model fitted on train. Delivers its coefficients and scores per split."""
     prepared = split_and_standardize(clean_homes(study_snapshot(spark, data_dir, output_dir)), seed)
-    model = LinearModel.fit(train_rows(prepared.rows), [name + SCALED for name in STANDARDIZED_COLUMNS], ESTIMATE_ERROR)
+    model = LinearModel.fit(train_rows(prepared.rows), SCALED_FEATURES, ESTIMATE_ERROR)
     tables = {
         "coefficients": model.coefficients_table(spark),
         "scores": model.scores(prepared.rows, [SPLIT]),
@@ -70,6 +74,36 @@ def model_estimate_error(
     return attach(predictions, save_tables(output_dir, tables)["scores"], [SPLIT])
 
 
+def compare_error_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = HOME_SEED
+) -> DataFrame:
+    """Predict each home's error by five models, and name the best on validate. Delivers coefficients and scores."""
+    prepared = split_and_standardize(clean_homes(study_snapshot(spark, data_dir, output_dir)), seed)
+    choice = ModelChoice.fit(**separate_splits(prepared.rows), features=SCALED_FEATURES, target=ESTIMATE_ERROR)
+    models = models_table(spark, {"scaler": prepared.scaler, **choice.models})
+    save_tables(output_dir, {**choice.tables(spark), "models/compare_error_models": models})
+    best = F.lit(choice.best).cast("string").alias("best_model"), choice.error_of_best(F.col(SPLIT)).alias("best_rmse")
+    return choice.predict(prepared.rows).select(PARCEL_KEY, SPLIT, ESTIMATE_ERROR, *choice.models, *best)
+
+
+def select_error_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = HOME_SEED,
+    k: int = 5,
+    ranking: str = "elimination_rank",
+) -> DataFrame:
+    """Rank the scaled features as predictors of the error on train. Delivers each split with the ``k`` best."""
+    prepared = split_and_standardize(clean_homes(study_snapshot(spark, data_dir, output_dir)), seed)
+    ranked = FeatureRanking.fit(train_rows(prepared.rows), SCALED_FEATURES, ESTIMATE_ERROR)
+    reduced = separate_splits(prepared.rows.select(PARCEL_KEY, ESTIMATE_ERROR, *ranked.best(k, ranking), SPLIT))
+    models = models_table(spark, {"scaler": prepared.scaler, "ranking": ranked})
+    splits = {f"selected_{name}": rows for name, rows in reduced.items()}
+    save_tables(output_dir, {**splits, "models/select_error_features": models})
+    return ranked.table(spark)
+
+
 def property_study_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = HOME_SEED
 ) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.binning import EqualWidthBins, QuantileBins
 from tablewright.operators.encoding import OneHotEncoder
+from tablewright.operators.feature_ranking import FeatureRanking
 from tablewright.operators.kmeans import KMeansModel
-from tablewright.operators.missing import MedianFill
+from tablewright.operators.least_squares import PolynomialModel
+from tablewright.operators.missing import MedianFill, TypicalFill
 from tablewright.operators.outliers import Fences
 from tablewright.operators.regression import LinearModel
 from tablewright.operators.scaling import MinMaxScaler, StandardScaler
@@ -24,14 +26,17 @@ from tablewright.sources.scratch import literal_table
 
 Model = (
     EqualWidthBins
+    | FeatureRanking
     | Fences
     | KMeansModel
     | LinearModel
     | MedianFill
     | MinMaxScaler
     | OneHotEncoder
+    | PolynomialModel
     | QuantileBins
     | StandardScaler
+    | TypicalFill
 )
 
 _KINDS = {kind.__name__: kind for kind in get_args(Model)}

@@ -31,14 +31,17 @@ from tests.helpers import assert_matches_sql
 JOBS_AND_STATEMENTS = [
     (acquisition.property_snapshot, acquisition_sql.SNAPSHOT),
     (acquisition.property_snapshot_latest, acquisition_sql.SNAPSHOT_OF_LAST_SALES),
+    (acquisition.property_snapshot_bucketed, acquisition_sql.SNAPSHOT),
     (acquisition.property_history, acquisition_sql.PROPERTY_HISTORY),
     (acquisition.csv_round_trip, acquisition_sql.ROLL_AS_CSV_HOLDS_IT),
+    (acquisition.single_file_csv_exchange, acquisition_sql.SNAPSHOT_AS_NUMBERED_RECORDS),
     (acquisition.parcel_sale_maxima, acquisition_sql.SALE_MAXIMA),
     (acquisition.parcel_sale_history, acquisition_sql.SALE_HISTORY),
     (acquisition.latest_transaction, acquisition_sql.LAST_SALES),
     (acquisition.repeat_sale_audit, acquisition_sql.REPEAT_SALES),
     (acquisition.sold_parcel_values, acquisition_sql.SOLD_PARCEL_VALUES),
     (acquisition.admitted_parcel_values, acquisition_sql.ADMITTED_PARCEL_VALUES),
+    (acquisition.parcels_sold_after_study, acquisition_sql.PARCELS_SOLD_AFTER_STUDY),
     (acquisition.parcel_code_descriptions, acquisition_sql.CODE_DESCRIPTIONS),
     (acquisition.align_parcel_tables, acquisition_sql.ALIGNED_PARCELS),
     (acquisition.attach_city_size, acquisition_sql.CITY_SIZES),
@@ -70,6 +73,7 @@ JOBS_AND_STATEMENTS = [
     (gaps.complete_flowers, gaps_sql.COMPLETE_FLOWERS),
     (gaps.fill_default_values, gaps_sql.FILLED_WITH_DEFAULTS),
     (gaps.fill_median, gaps_sql.FILLED_WITH_MEDIANS),
+    (gaps.impute_mean_mode, gaps_sql.FILLED_WITH_MEANS_AND_MODES),
     (features.iqr_bounds, features_sql.FENCES_AND_OUTLIER_COUNTS),
     (features.iqr_filter_sequential, features_sql.PARCELS_WITHIN_ALL_FENCES),
     (features.shoppers_below_income_fence, features_sql.SHOPPERS_BELOW_INCOME_FENCE),

@@ -2,7 +2,18 @@
 
 import pytest
 
-from tablewright.queries import charts, clustering, exploration, features, significance, splits, study, summaries
+from tablewright.queries import (
+    acquisition,
+    charts,
+    clustering,
+    exploration,
+    features,
+    gaps,
+    significance,
+    splits,
+    study,
+    summaries,
+)
 from tests.helpers import assert_rows
 
 
@@ -51,6 +62,15 @@ def test_fixed_rows_stay(spark, empty_dir, job, row_count, figures):
         exploration.pair_plot_in_units,
         features.county_indicators,
         study.model_estimate_error,
+        study.compare_error_models,
+        study.select_error_features,
+        significance.regression_bands,
+        significance.exact_rank_tests_by_zip,
+        exploration.bootstrap_rate_bars,
+        clustering.cluster_separation,
+        acquisition.single_file_csv_exchange,
+        acquisition.property_snapshot_bucketed,
+        gaps.impute_mean_mode,
     ],
 )
 def test_other_results_are_empty(spark, empty_dir, job):

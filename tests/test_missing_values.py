@@ -74,3 +74,13 @@ def test_median_fill(gappy):
     fill = missing.MedianFill.fit(gappy, ["a", "d"])
     assert fill.medians == {"a": 2.5, "d": None}
     assert_rows(fill.transform(gappy).filter("id IN (3, 4)").select("a", "d"), [(3.0, None), (2.5, None)])
+
+
+def test_means_and_modes_fill_only_gaps_and_ties_go_to_the_smallest(table):
+    rows = [(1, 2**60, 0.0, "a", None), (2, 3, NAN, "Z", None)] * 2
+    rows += [(None, None, NAN, None, None), (None, None, None, "", None)]
+    df = table("size int, `the.code` bigint, units double, note string, blank double", rows)
+    fill = missing.TypicalFill.fit(df, by_mean=["size"], by_mode=["the.code", "units", "note", "blank"])
+    assert fill == missing.TypicalFill({"size": 1.5}, {"the.code": 3, "units": 0.0, "note": "Z", "blank": None})
+    filled = [(1, 2**60, 0, "a", None, 0), (2, 3, 0, "Z", None, 1), (1.5, 3, 0, "Z", None, 4), (1.5, 3, 0, "", None, 3)]
+    assert_rows(fill.transform(df, count="filled").distinct(), filled)
