@@ -1,9 +1,9 @@
-"""Choose which sets to compare, without ever pairing all the members of a large group.
+"""Choose which sets to compare by their sketches, at a bounded number of pairs per set.
 
 Sets whose sketches agree in a whole band of registers share a bucket. Comparing each member with its bucket's most
 central one joins a group of near copies with one comparison per member. Only the buckets that then still span
-several components can hide a link that matters. In small ones the remaining pairs are listed. The members of
-crowded ones are searched exactly, by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
+several components can hide a link that matters. In small ones the remaining pairs are listed. Crowded ones are left
+to ``near_families``.
 """
 
 from __future__ import annotations
@@ -53,64 +53,15 @@ def pairs_with_centers(buckets: DataFrame) -> DataFrame:
 
 
 def divided_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``members`` of each ``bucket`` that spans several values of ``component``.
-
-    They get the bucket's ``largest`` component and the ``least_size`` of its sets.
-    """
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
-    summaries = parts.groupBy("bucket").agg(
-        F.count("*").alias("components"),
-        F.max(F.struct("n", "component"))["component"].alias("largest"),
-        F.min("size").alias("least_size"),
-    )
-    return scratch.pin(attach(members, summaries.filter("components > 1").drop("components"), ["bucket"], "inner"))
-
-
-def rare_shingle_groups(crowd: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Buckets by shingle, such that any two linked texts of the crowd share a bucket.
-
-    With all sets ordered from the rarest shingle, two sets have no more in common than the ``rest`` of either from
-    their first common shingle on. So a set enters only the buckets of its first few shingles. Texts that are alike
-    merely through a common passage spend those on shingles of their own, and enter none.
-
-    Each text names a ``model`` in the crowd that it resembles. What it has in common with the model is counted and
-    ordered once for all the model's texts, and of that only the first few shingles become rows.
-    """
-    sets = scratch.pin(crowd.withColumn("shingles", similarity.shingles(F.col("text"))).drop("text"))
-    followers = sets.groupBy("model").agg(F.count("*").alias("weight"))
-    models = scratch.pin(sets.selectExpr("node AS model", "shingles AS usual").join(followers, "model"))
-    usual = models.select("model", F.explode("usual").alias("shingle"), "weight")
-    own = F.array_except("shingles", "usual")
-    unusual = attach(sets, models, ["model"]).select(F.explode(own).alias("shingle"), F.lit(1).alias("weight"))
-    counted = unusual.unionByName(usual.drop("model")).groupBy("shingle").agg(F.sum("weight").alias("frequency"))
-    recurring = scratch.pin(counted.filter("frequency > 1"))
-
-    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
-    ordered = usual.join(recurring, "shingle", "left").groupBy("model").agg(rarest_first.alias("usual"))
-    prefix_length = ((1 - similarity.threshold) * F.col("size") + 2).cast("int")
-    listed = F.concat(own, F.slice(F.array_intersect("usual", "shingles"), 1, prefix_length))
-    lists = attach(sets, scratch.pin(ordered), ["model"]).select("node", "component", "size", listed.alias("listed"))
-    shingles = lists.selectExpr("* EXCEPT (listed)", "size - size(listed) AS unlisted", "explode(listed) AS shingle")
-
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("shingle"))
-    rest = F.col("unlisted") + F.row_number().over(commonest_first)
-    ranked = shingles.join(recurring, "shingle").select(
-        "node", "component", "size", F.col("shingle").alias("bucket"), rest.alias("rest")
-    )
-    return scratch.pin(ranked.filter(similarity.is_reached(F.col("rest"), F.col("size"), F.col("rest"))))
-
-
-def pairs_across_components(divided: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``node`` and ``other`` that share a bucket but no component, and whose ``rest`` allows a link.
-
-    Only the members outside a bucket's largest component look for partners.
-    """
-    size, rest = F.col("size"), F.col("rest")
-    hopeful = divided.filter(similarity.is_reached(rest, size, F.col("least_size")))
-    outsiders = hopeful.filter("component <> largest").select("bucket", "node", "component", "size", "rest")
-    partners = hopeful.select("bucket", "largest", F.struct("node", "component", "size", "rest").alias("partner"))
-    partner = F.col("partner")
-    once = (partner["component"] == F.col("largest")) | (partner["component"] < F.col("component"))
-    possible = similarity.is_reached(F.least(rest, partner["rest"]), size, partner["size"])
-    pairs = attach(partners, outsiders, ["bucket"], "inner").filter(once & possible)
-    return pairs.select("node", partner["node"].alias("other"))
+    """The ``members`` of each ``bucket`` that spans several values of ``component``."""
+    spans_several = (F.min("component") < F.max("component")).alias("is_divided")
+    divided = scratch.pin(members.groupBy("bucket").agg(spans_several).filter("is_divided").select("bucket"))
+    return scratch.pin(attach(members, divided, ["bucket"], "left_semi"))
+
+
+def pairs_across_components(small_buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of ``node`` and ``other`` that share a bucket but no component, and whose sizes allow a link."""
+    members = small_buckets.select("bucket", "node", "component", "size")
+    others = members.toDF("bucket", "other", "other_component", "other_size")
+    possible = similarity.is_reached(F.least("size", "other_size"), F.col("size"), F.col("other_size"))
+    return members.join(others, "bucket").filter("component < other_component").filter(possible).select("node", "other")

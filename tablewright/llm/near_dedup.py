@@ -1,30 +1,25 @@
 """Group documents that are near copies of each other.
 
 Each distinct set of shingles gets a SetSketch. Bands of its registers propose pairs, the joint likelihood of two
-sketches discards those that are clearly too far apart, and the rest are confirmed on their full sets. Only the
-texts that share a bucket are ever fetched again.
+sketches discards those that are clearly too far apart, and the rest are confirmed on their full sets. For that the
+texts are scanned a second time, and those that share no bucket are dropped before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, unused_name
 from tablewright.llm.components import connected_components
 from tablewright.llm.frames import ROW_KEY, row_key, with_fields, with_findings
-from tablewright.llm.near_candidates import (
-    divided_groups,
-    pairs_across_components,
-    pairs_with_centers,
-    rare_shingle_groups,
-    shared_buckets,
-)
+from tablewright.llm.near_candidates import divided_groups, pairs_across_components, pairs_with_centers, shared_buckets
+from tablewright.llm.near_families import families, links_within_families
 from tablewright.llm.shingles import Similarity
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import attach, narrow_to_keys
 from tablewright.sources.scratch import Scratch, pin
 
-# A bucket with more members than this is searched by its members' rarest shingles instead of pair by pair.
+# A bucket with more members than this is searched by their differences from a model, instead of pair by pair.
 CROWDED_BUCKET = 16
 
 
@@ -97,20 +92,30 @@ def _components(
 ) -> DataFrame:
     buckets = shared_buckets(sets, similarity, scratch)
     located = sets.select("node", "size", "registers", *(f"first.{name}" for name in ROW_KEY))
-    involved = located.join(buckets, "node", "left_semi")
-    candidates = scratch.pin(texts.join(involved, ROW_KEY).drop(*ROW_KEY).dropDuplicates(["node"]))
+    involved = scratch.pin(located.join(buckets, "node", "left_semi"))
+    wanted_texts = narrow_to_keys(texts, involved, ROW_KEY).dropDuplicates(ROW_KEY)
+    candidates = scratch.pin(wanted_texts.join(involved, ROW_KEY).drop(*ROW_KEY))
 
     tried = scratch.pin(pairs_with_centers(buckets))
     components = connected_components(_confirmed(tried, candidates, similarity, scratch), scratch)
 
     divided = divided_groups(scratch.pin(_with_component(buckets, components)), scratch)
     is_crowded = F.col("members") > crowded_bucket
-    small = divided.filter(~is_crowded).drop("members", "center").withColumn("rest", F.col("size"))
-    modelled = divided.filter(is_crowded).groupBy("node", "component").agg(F.max("center")["node"].alias("model"))
-    crowd = candidates.drop("registers").join(modelled, "node")
-    by_shingle = divided_groups(rare_shingle_groups(crowd, similarity, scratch), scratch)
-    remaining = scratch.pin(pairs_across_components(small.unionByName(by_shingle), similarity).subtract(tried))
-    return connected_components(_confirmed(remaining, candidates, similarity, scratch).union(components), scratch)
+    crowd = scratch.pin(families(divided.filter(is_crowded), scratch))
+    small = scratch.pin(_outside_families(divided.filter(~is_crowded), crowd))
+    remaining = scratch.pin(pairs_across_components(small, similarity).distinct())
+    links = _confirmed(remaining, candidates, similarity, scratch).union(components)
+    if not crowd.isEmpty():
+        with_texts = candidates.drop("registers").join(crowd, "node")
+        links = links.union(links_within_families(with_texts, similarity, scratch))
+    return connected_components(links, scratch)
+
+
+def _outside_families(small_buckets: DataFrame, crowd: DataFrame) -> DataFrame:
+    """The members of the buckets that no single family holds, except for the centers, which have met all others."""
+    members = small_buckets.filter("node <> center.node").join(crowd.select("node", "family"), "node", "left")
+    family, bucket = F.coalesce("family", -1 - F.col("node")), Window.partitionBy("bucket")
+    return members.withColumn("is_mixed", F.min(family).over(bucket) < F.max(family).over(bucket)).filter("is_mixed")
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

@@ -35,10 +35,14 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Ask for at least one word per shingle, and a threshold above 0 and up to 1")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as an exact fraction."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def is_reached(self, shared: Column, first_size: Column, second_size: Column) -> Column:
         """Whether sets of these sizes with ``shared`` common shingles are linked, in exact integer arithmetic."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        return shared * ratio.denominator >= (first_size + second_size - shared) * ratio.numerator
+        return shared * self.ratio.denominator >= (first_size + second_size - shared) * self.ratio.numerator
 
     def sketch(self, text: Column) -> Column:
         """A struct of the set's ``size``, a 128-bit ``digest`` of all its shingles, and its ``registers``."""

@@ -1,15 +1,12 @@
 """Sketches behave as their theory says, and groups of near copies are those of brute force."""
 
-import itertools
 import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tablewright.llm import setsketch
+from tablewright.llm import near_dedup, near_families, setsketch
 from tablewright.llm.components import connected_components
-from tablewright.llm.near_candidates import divided_groups, pairs_across_components, rare_shingle_groups
 from tablewright.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tablewright.llm.shingles import Similarity
 from tablewright.sources.scratch import Scratch
@@ -88,27 +85,59 @@ def test_an_empty_table(documents):
     assert near_duplicate_groups(documents([])).collect() == []
 
 
-def test_texts_that_only_share_a_passage_are_never_paired(spark, table, prose):
-    passage, similarity = prose(100), Similarity(1, 0.85)
-    crowd = table("node bigint, text string", [(node, f"{passage} {prose(12)}") for node in range(300)])
-    with Scratch(spark) as scratch:
-        unlinked = crowd.withColumns({"component": F.col("node"), "size": F.lit(112), "model": F.lit(0)})
-        groups = rare_shingle_groups(unlinked, similarity, scratch)
-        assert pairs_across_components(divided_groups(groups, scratch), similarity).isEmpty()
-
-
-def test_rare_shingles_alone_pair_all_linked_texts_whatever_their_models(spark, table, prose):
-    generator, original, similarity = random.Random(11), prose(60), Similarity(2, 0.8)
-    texts = [edited(original, generator.randrange(7), generator) for _ in range(120)]
-    sets = [brute_force.shingle_set(text, 2) for text in texts]
-    rows = [(node, node, len(sets[node]), node % 3, text) for node, text in enumerate(texts)]
-    with Scratch(spark) as scratch:
-        crowd = table("node int, component int, size bigint, model int, text string", rows)
-        groups = divided_groups(rare_shingle_groups(crowd, similarity, scratch), scratch)
-        paired = {frozenset(pair) for pair in pairs_across_components(groups, similarity).collect()}
-    pairs = itertools.combinations(range(len(sets)), 2)
-    linked = {frozenset((a, b)) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
-    assert len(linked) > 1_000 and linked <= paired
+@pytest.fixture
+def rows_compared(monkeypatch):
+    """Collects how many pairs are listed for sketches, and how many rows are sent to the tiles of families."""
+    counts, confirm, tile = [], near_dedup._confirmed, near_families._in_tiles
+
+    def counted(rows):
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *others: confirm(counted(pairs), *others))
+    monkeypatch.setattr(near_families, "_in_tiles", lambda *arguments: counted(tile(*arguments)))
+    return counts
+
+
+def components_of_one_family(table, texts, similarity):
+    sizes = [len(brute_force.shingle_set(text, similarity.shingle_words)) for text in texts]
+    rows = [(node, 0, node, sizes[node], text) for node, text in enumerate(texts)]
+    crowd = table("node bigint, family bigint, component bigint, size bigint, text string", rows)
+    with Scratch(crowd.sparkSession) as scratch:
+        links = near_families.links_within_families(crowd, similarity, scratch)
+        return dict(connected_components(links, scratch).collect())
+
+
+def test_texts_that_only_share_a_passage_are_never_compared(table, prose, rows_compared):
+    passage = prose(100)
+    assert components_of_one_family(table, [f"{passage} {prose(12)}" for _ in range(300)], Similarity(1, 0.85)) == {}
+    assert rows_compared == [0]
+
+
+@pytest.mark.parametrize("block_weight", [near_families.BLOCK_WEIGHT, 2_000, 150], ids=["whole", "tiles", "cells"])
+def test_a_family_has_the_components_of_brute_force_however_it_is_cut(
+    table, prose, monkeypatch, without_broadcasts, block_weight
+):
+    monkeypatch.setattr(near_families, "BLOCK_WEIGHT", block_weight)
+    generator, original = random.Random(11), prose(60)
+    variants = [original, prose(60), *(edited(original, generator.randrange(3, 12), generator) for _ in range(40))]
+    texts = [edited(generator.choice(variants), generator.randrange(5), generator) for _ in range(200)]
+    groups = brute_force.near_duplicate_groups(list(enumerate(texts)), 2, "0.8")
+    expected = {node: first for node, _, first, kept in groups if not kept}
+    assert len(set(expected.values())) > 15
+    assert components_of_one_family(table, texts, Similarity(2, 0.8)) == expected
+
+
+def test_a_family_just_below_the_threshold_costs_rows_in_proportion_to_its_size(documents, prose, rows_compared):
+    generator, words, totals = random.Random(12), prose(200).split(), []
+    for size in (200, 800):
+        replaced = [generator.sample(range(200), 4) for _ in range(size)]
+        texts = [" ".join(prose(1) if at in own else word for at, word in enumerate(words)) for own in replaced]
+        groups = near_duplicate_groups(documents(texts), Similarity(3, 0.85))
+        assert_rows(groups, brute_force.near_duplicate_groups(list(enumerate(texts)), 3, "0.85"))
+        totals.append(sum(rows_compared) - sum(totals))
+    print(totals, rows_compared)
+    assert totals[1] < 6 * totals[0]
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark, table):
