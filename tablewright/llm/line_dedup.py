@@ -9,16 +9,17 @@ the threshold to decide have their sites counted exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
-from tablewright.llm.frames import ROW_KEY, let, row_key, with_findings
-from tablewright.llm.near_dedup import near_duplicate_groups
-from tablewright.llm.shingles import Similarity
+from tablewright.llm.frames import ROW_KEY, let, row_key, with_fields, with_findings
+from tablewright.llm.line_marks import LONG_LINE_WORDS, line_marks
 from tablewright.llm.words import WHITESPACE
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import attach, narrow_to_keys
 from tablewright.sources.scratch import Scratch, pin
 
 MIN_SITES = 10
@@ -27,6 +28,12 @@ SKETCH_PRECISION = 10
 # An estimate within this many standard errors of the threshold is not trusted.
 DOUBT_IN_STANDARD_ERRORS = 6
 
+# A document is an original if its own long lines hold the first of these shares of its words, or all its own lines the
+# second. One edit can make a short line look like its own, but hardly a long one.
+OWN_SHARE_IN_LONG_LINES, OWN_SHARE = 0.02, 0.5
+# Among thousands of edited copies a few pass for originals. Below this share of a line's carriers they do not count.
+MIN_SHARE_OF_ORIGINALS = 0.1
+
 
 def remove_cross_site_lines(
     docs: DataFrame,
@@ -35,15 +42,17 @@ def remove_cross_site_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     sketch_precision: int = SKETCH_PRECISION,
-    copies: Similarity | None = None,
+    spare_reprints: bool = False,
 ) -> DataFrame:
     """Add ``kept_text``, without the lines found on ``min_sites`` or more sites, and ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared without their outer white space. Every occurrence goes, the other
     lines keep their order and spacing, and blank lines always stay.
 
-    With ``copies``, a line goes only if it still has ``min_sites`` when each group of exact or near copies by that
-    similarity counts as one site. A widely copied article then keeps its own lines, and loses the notices around it.
+    An article that was copied to many sites consists of such lines, and would vanish from all of them. With
+    ``spare_reprints``, only the *originals* lose them all: the documents that have text of their own, in lines none
+    of whose ``line_marks`` is on ``min_sites``. The others, which are exact or edited reprints, lose only the lines
+    that originals on ``min_sites`` have too, such as the notices around the article.
 
     A null text has no lines and stays null; an empty one is one blank line. All rows without a site count as one
     site. Every row gives one row, whatever its id, however long its text or often it is repeated, and an empty
@@ -55,13 +64,11 @@ def remove_cross_site_lines(
         site = F.xxhash64(col(site_column)).alias("site")
         hashed = scratch.pin(docs.select(*row_key(id_column, text_column), site, hashes))
         occurrences = hashed.select(*ROW_KEY, "site", F.posexplode("lines").alias("position", "line")).dropna()
-        widespread = _widespread_lines(occurrences, min_sites, sketch_precision, scratch)
-        if copies is not None and not widespread.isEmpty():
-            suspects = scratch.pin(attach(occurrences.drop("position"), widespread, ["line"], "left_semi"))
+        find_widespread = partial(_widespread_lines, min_sites=min_sites, precision=sketch_precision, scratch=scratch)
+        removals = attach(occurrences, find_widespread(occurrences), ["line"], "left_semi")
+        if spare_reprints:
             texts = docs.select(*row_key(id_column, text_column), site, col(text_column).alias("text"))
-            merged = _with_copies_as_one_site(suspects, texts, copies, scratch)
-            widespread = _widespread_lines(merged, min_sites, sketch_precision, scratch)
-        removals = attach(occurrences.drop("site"), widespread, ["line"], "left_semi")
+            removals = _sparing_reprints(scratch.pin(removals), texts, find_widespread, scratch)
         findings = pin(removals.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set("position")).alias("positions")))
 
     def outcome(found: Column) -> dict[str, Column]:
@@ -92,20 +99,35 @@ def _widespread_lines(occurrences: DataFrame, min_sites: int, precision: int, sc
     return scratch.pin(contenders.filter(is_certain).unionByName(confirmed).select("line"))
 
 
-def _with_copies_as_one_site(
-    occurrences: DataFrame, texts: DataFrame, copies: Similarity, scratch: Scratch
+def _sparing_reprints(
+    removals: DataFrame, texts: DataFrame, find_widespread: Callable[[DataFrame], DataFrame], scratch: Scratch
+) -> DataFrame:
+    """The removals from originals, and those from reprints of the lines that are boilerplate among originals."""
+    carriers = scratch.pin(removals.select(ROW_KEY).distinct())
+    judged = scratch.pin(removals.join(_originality(texts, carriers, find_widespread, scratch), ROW_KEY))
+    shares = judged.groupBy("line").agg(F.avg(F.col("is_original").cast("int")).alias("share"))
+    common = shares.filter(F.col("share") >= MIN_SHARE_OF_ORIGINALS)
+    boilerplate = scratch.pin(common.join(find_widespread(judged.filter("is_original")), "line"))
+    return attach(judged, boilerplate, ["line"]).filter("is_original OR share IS NOT NULL")
+
+
+def _originality(
+    texts: DataFrame, carriers: DataFrame, find_widespread: Callable[[DataFrame], DataFrame], scratch: Scratch
 ) -> DataFrame:
-    """The ``line`` and ``site`` of the occurrences, where a group of copies that spans sites is a site of its own."""
-    key = ["site", *ROW_KEY]
-    carriers = scratch.pin(texts.join(occurrences, key, "left_semi").select(F.struct(*key).alias("carrier"), "text"))
-    groups = near_duplicate_groups(carriers, copies, id_column="carrier")
-    scratch.release(carriers)
-
-    first = F.col("component_id")
-    members = groups.select("carrier.*", first["site"].alias("first_site"), F.xxhash64(first).alias("group"))
-    spanning = members.filter("site <> first_site").select("group", F.col("group").alias("shared_site")).distinct()
-    sites = scratch.pin(attach(members, scratch.pin(spanning), ["group"]).select(*key, "shared_site").distinct())
-    return scratch.pin(occurrences.join(sites, key).select("line", F.coalesce("shared_site", "site").alias("site")))
+    """Whether each of the carriers ``is_original``, by how many sites have its lines' marks in any carrier."""
+    split = F.posexplode(F.split("text", "\n")).alias("position", "text")
+    lines = narrow_to_keys(texts, carriers, ROW_KEY).select(*ROW_KEY, "site", split)
+    marked = with_fields(lines, line_marks(F.col("text"))).drop("text")
+    marks = scratch.pin(marked.join(carriers, ROW_KEY)).withColumn("line", F.explode("marks")).drop("marks")
+    flagged = attach(marks, find_widespread(marks).withColumn("is_widespread", F.lit(True)), ["line"])
+    per_line = flagged.groupBy(*ROW_KEY, "position", "n_words").agg((F.count("is_widespread") == 0).alias("is_own"))
+
+    def share(of_lines: Column) -> Column:
+        return F.sum(F.when(of_lines, F.col("n_words")).otherwise(0)) / F.sum("n_words")
+
+    is_own, is_long = F.col("is_own"), F.col("n_words") >= LONG_LINE_WORDS
+    is_original = (share(is_own & is_long) >= OWN_SHARE_IN_LONG_LINES) | (share(is_own) >= OWN_SHARE)
+    return per_line.groupBy(ROW_KEY).agg(is_original.alias("is_original"))
 
 
 def _without_positions(array: Column, positions: Column) -> Column:

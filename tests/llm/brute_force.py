@@ -7,8 +7,9 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
+from itertools import compress
 
 import numpy as np
 
@@ -32,6 +33,13 @@ def longest_repeat(words: Sequence[str], at_least: int) -> int:
     return length - 1 if length > at_least else 0
 
 
+def passes_quality_rules(text: str | None) -> bool:
+    words = words_of(text)
+    limits = {8: 0.3 * len(words), 4: 0.4 * len(words)}
+    within_limits = all(words_in_repeated_windows(words, width) <= limit for width, limit in limits.items())
+    return len(words) >= 20 and within_limits and longest_repeat(words, 4) <= 250
+
+
 def benchmark_hits(texts: Sequence[str | None], items: Sequence[tuple], width: int) -> list[tuple[int, int, list[str]]]:
     """Per text: its words, its hit words, and the ids of the items that hit."""
 
@@ -70,6 +78,18 @@ def without_repeated_substrings(texts: Sequence[str | None], length: int) -> lis
     return results
 
 
+def repeated_passages(texts: Sequence[str | None], width: int) -> list[list[tuple[int, int]]]:
+    """Per text, the runs of its words that lie in ``width`` consecutive ones which occur twice in the corpus."""
+    windows = [[hash(tuple(w[at : at + width])) for at in range(len(w) - width + 1)] for w in map(words_of, texts)]
+    counts, results = Counter(window for own in windows for window in own), []
+    for own in windows:
+        repeated = bytearray(len(own) + width)
+        for at in (at for at, window in enumerate(own) if counts[window] > 1):
+            repeated[at : at + width] = b"\1" * width
+        results.append([run.span() for run in re.finditer(b"\1+", repeated)])
+    return results
+
+
 def without_cross_site_lines(rows: Sequence[tuple[str | None, str | None]], min_sites: int) -> list[str | None]:
     """The kept text of each pair of text and site."""
     sites = defaultdict(set)
@@ -83,6 +103,38 @@ def without_cross_site_lines(rows: Sequence[tuple[str | None, str | None]], min_
     ]
 
 
+def marks_of(line: str) -> set[tuple[str, ...]]:
+    words = tuple(words_of(line))
+    if len(words) < 12:
+        return {("whole", *words)}
+    windows, middle = [words[start : start + 6] for start in range(len(words) - 5)], (len(words) + 1) // 2
+    halves = windows[:middle], windows[middle:]
+    return {windows[0], *(max(half, key=lambda window: len("".join(window).encode())) for half in halves), windows[-1]}
+
+
+def without_boilerplate_sparing_reprints(rows: Sequence[tuple[str, str | None]], min_sites: int) -> list[str]:
+    """The kept text of each pair of text and site."""
+
+    def widespread(pairs: Iterable[tuple]) -> set:
+        return {value for value, sites in Counter(value for value, _ in set(pairs)).items() if sites >= min_sites}
+
+    lines = {text: [line.strip(string.whitespace) for line in text.split("\n")] for text, _ in rows}
+    common = widespread((line, site) for text, site in rows for line in lines[text] if line)
+    carriers = [(text, site) for text, site in rows if common.intersection(lines[text])]
+    familiar = widespread((mark, site) for text, site in carriers for line in lines[text] for mark in marks_of(line))
+    originals = set()
+    for text, _ in carriers:
+        own = [len(words_of(line)) for line in lines[text] if familiar.isdisjoint(marks_of(line))]
+        if max(50 * sum(n for n in own if n >= 12), 2 * sum(own)) >= len(words_of(text)):
+            originals.add(text)
+    in_originals = [(line, site) for text, site in carriers if text in originals for line in lines[text]]
+    counts = Counter(line for line, _ in in_originals)
+    totals = Counter(line for text, _ in rows for line in lines[text])
+    boilerplate = {line for line in common & widespread(in_originals) if 10 * counts[line] >= totals[line]}
+    gone = {text: common if text in originals else boilerplate for text in lines}
+    return ["\n".join(compress(text.split("\n"), (line not in gone[text] for line in lines[text]))) for text, _ in rows]
+
+
 def shingle_set(text: str | None, width: int) -> frozenset[tuple[str, ...]]:
     words = words_of((text or "").translate(_TO_LOWER))
     return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1)) if words)
