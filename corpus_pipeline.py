@@ -20,12 +20,8 @@ from tablewright.llm.mixing import Mix
 from tablewright.llm.near_dedup import drop_near_duplicates
 from tablewright.llm.quality_rules import apply_quality_rules
 from tablewright.llm.queries import read_corpus_table, source_weights
-from tablewright.llm.shingles import Similarity
 from tablewright.sources.scratch import Scratch, pin
 
-# Line dedup leaves copies to near dedup, so both must agree on what a copy is.
-COPIES = Similarity()
-
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, which include those with a null or empty text."""
@@ -35,13 +31,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, update ``n_chars``, and drop a document that has nothing else.
 
-    An article that was copied to many sources consists of such lines, and would vanish from all of them. So each
-    group of exact or near copies counts as one source, and the next stage keeps one copy. Null and empty texts lose
-    nothing and stay.
+    An article that was copied to many sources consists of such lines, and would vanish from all of them. So its
+    exact and edited copies lose only the lines that documents with text of their own share too, and the next stage
+    keeps one copy. Null and empty texts lose nothing and stay.
     """
 
     def strip(rows: DataFrame) -> DataFrame:
-        stripped = remove_cross_site_lines(rows, copies=COPIES).withColumn("text", F.col("kept_text"))
+        stripped = remove_cross_site_lines(rows, spare_reprints=True).withColumn("text", F.col("kept_text"))
         is_emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
         return stripped.filter(~is_emptied).withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -50,7 +46,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by five-word shingles and a similarity of 0.8: that with the least id."""
-    return drop_near_duplicates(docs, COPIES)
+    return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
