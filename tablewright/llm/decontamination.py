@@ -6,34 +6,28 @@ documents, scan them once, and map the matches back to offsets in the original t
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
-from itertools import chain
+from collections.abc import Sequence
+from functools import partial
 
-import ahocorasick
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, cols, unused_name
+from tablewright.functions.columns import col, cols
 from tablewright.llm.arrays import merge_spans
 from tablewright.llm.frames import struct_lists, text_function, with_fields
+from tablewright.llm.word_automaton import WordAutomaton
 from tablewright.llm.words import Words
-from tablewright.operators.joins import attach
-from tablewright.sources.scratch import Scratch, pin
 
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 WINDOW_WORDS = 10
-# An automaton takes up to 60 bytes of memory per byte of its patterns, in every Python worker.
-AUTOMATON_PATTERN_BYTES = 4 * 1024 * 1024
+# Every Python worker holds the automaton, which for ten-word windows of prose is up to 30 times the benchmark's text.
+MAX_BENCHMARK_BYTES = 64 * 1024 * 1024
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, spans {_SPANS}, items array<string>"
-_SEPARATORS_TO_SPACES = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
 
 
 def find_benchmark_passages(
@@ -43,7 +37,7 @@ def find_benchmark_passages(
     text_column: str = "text",
     item_column: str = "item_id",
     item_text_columns: Sequence[str] = ("text",),
-    automaton_pattern_bytes: int = AUTOMATON_PATTERN_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Add what each document shares with the benchmark, ignoring punctuation, spacing and the case of A to Z.
 
@@ -54,8 +48,8 @@ def find_benchmark_passages(
     - ``spans``: the runs of hit words, with ``start`` and ``end`` in code points of the original text
     - ``items``: the distinct ids of the items whose windows occur, as sorted strings
 
-    A benchmark with more than ``automaton_pattern_bytes`` of windows is cut into several automata, each of which
-    scans the texts once. Only the hits are stored in between, and the result is the same.
+    A benchmark of any size takes one scan. Its automaton is broadcast, so one with more than ``max_benchmark_bytes``
+    of text, about ten million words by default, is refused; raise that as far as the workers' memory allows.
 
     Null and empty texts have no words, on either side. An item without id hits words but is not listed. Every
     row gives one row, however long its text or often it is repeated; an empty benchmark hits nothing, and an
@@ -63,94 +57,37 @@ def find_benchmark_passages(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    spark = docs.sparkSession
-    item_texts = F.array(cols(item_text_columns)).cast("array<binary>")
-    items = benchmark.select(col(item_column).cast("string"), F.explode(item_texts))
-    text, matcher, hits = col(text_column), None, []
-    with Scratch(spark) as scratch:
-        for windows in _window_batches(items.toLocalIterator(), window_words, automaton_pattern_bytes):
-            if matcher:
-                # One pass ends before the next begins, so that a worker holds one automaton at a time.
-                hits.append(scratch.pin(_hits(docs, text, matcher)))
-                matcher.destroy()
-            matcher = spark.sparkContext.broadcast(_matcher(windows))
-        docs, earlier = _with_earlier_hits(docs, text, hits) if hits else (docs, [])
-    scanned = with_fields(docs, text_function(partial(_scan, matcher), _FINDINGS)(text, *earlier))
-    return scanned.drop(*earlier).withColumn("contaminated", F.col("n_hit") > 0)
-
-
-def _hits(docs: DataFrame, text: Column, matcher: Broadcast) -> DataFrame:
-    """The ``spans`` and ``items`` of the texts that have any, by their ``digest``."""
-    scanned = with_fields(docs.select(text.alias("text")), text_function(partial(_scan, matcher), _FINDINGS)("text"))
-    return scanned.filter("n_hit > 0").select(F.sha2("text", 256).alias("digest"), "spans", "items")
-
-
-def _with_earlier_hits(docs: DataFrame, text: Column, hits: Sequence[DataFrame]) -> tuple[DataFrame, list[str]]:
-    """The documents with the spans and items of all earlier passes, and the names of those two columns."""
-    digest, *added = (unused_name(docs, f"_{name}") for name in ("digest", "spans", "items"))
-    # Copies of a text have equal hits, so a set holds one entry per pass however many they are.
-    gathered = [F.flatten(F.collect_set(name)) for name in ("spans", "items")]
-    per_text = pin(reduce(DataFrame.union, hits).groupBy("digest").agg(*gathered).toDF(digest, *added))
-    joined = attach(docs.withColumn(digest, F.sha2(text, 256)), per_text, [digest]).drop(digest)
-    return joined.withColumns({name: F.coalesce(name, F.array()) for name in added}), added
-
-
-def _matcher(items_by_window: Mapping[bytes, set[str | None]]) -> tuple[ahocorasick.Automaton, np.ndarray, list]:
-    """An automaton that gives each window's kind, then the length and the items of each kind."""
-    kinds: dict[tuple[int, frozenset[str]], int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for window, items in items_by_window.items():
-        kind = kinds.setdefault((window.count(b" ") + 1, frozenset(items - {None})), len(kinds))
-        automaton.add_word(f" {window.decode('latin-1')} ", kind)
-    automaton.make_automaton()
-    return automaton, np.array([length for length, _ in kinds], np.int64), [items for _, items in kinds]
-
-
-def _matches(automaton: ahocorasick.Automaton, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The last word and the kind of every match in the normal form, in which one space follows each word."""
-    in_normal_form = ~(words.is_separator & np.roll(words.is_separator, 1))
-    normal_form = np.frombuffer(words.data, np.uint8)[in_normal_form].tobytes().translate(_SEPARATORS_TO_SPACES)
-    matches = automaton.iter(" " + normal_form.decode("latin-1")) if len(automaton) else ()
-    ends, kinds = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-    return np.searchsorted(np.cumsum(words.ends - words.starts + 1), ends), kinds
-
-
-def _window_batches(
-    items: Iterable[tuple[str | None, bytes | None]], window_words: int, batch_bytes: int
-) -> Iterator[dict[bytes, set[str | None]]]:
-    """The normalized windows with their items, in at least one batch."""
-    batch, size = defaultdict(set), 0
-    for item, text in items:
-        words = bytes(text or b"").lower().translate(_SEPARATORS_TO_SPACES).split()
-        for first in range(max(len(words) - window_words + 1, 1) if words else 0):
-            if size >= batch_bytes:
-                yield batch
-                batch, size = defaultdict(set), 0
-            window = b" ".join(words[first : first + window_words])
-            size += 0 if window in batch else len(window)
-            batch[window].add(item)
-    yield batch
-
-
-def _scan(
-    matcher: Broadcast, texts: list[bytes], earlier_spans: pa.Array | None = None, earlier_items: pa.Array | None = None
-) -> dict[str, object]:
-    automaton, lengths_by_kind, items_by_kind = matcher.value
-    words = Words(texts, SEPARATORS, lower_case=True)
-    lasts, kinds = _matches(automaton, words)
-    firsts = lasts + 1 - lengths_by_kind[kinds]
-    within_one_text = words.owners[firsts] == words.owners[lasts]
-    firsts, kinds = firsts[within_one_text], kinds[within_one_text]
-    lengths = lengths_by_kind[kinds]
-
-    items = [set() for _ in texts] if earlier_items is None else [set(ids) for ids in earlier_items.to_pylist()]
-    for owner, kind in set(zip(words.owners[firsts].tolist(), kinds.tolist())):
-        items[owner] |= items_by_kind[kind]
-    if earlier_spans is not None:
-        spans, origins = earlier_spans.flatten(), np.repeat(words.offsets[:-1], earlier_spans.value_lengths())
-        firsts = np.append(firsts, origins + spans.field("first_word").to_numpy())
-        lengths = np.append(lengths, spans.field("n_words").to_numpy())
-    return {"n_words": words.counts, "items": [sorted(ids) for ids in items], **_hit_spans(words, firsts, lengths)}
+    item_texts = F.explode(F.array(cols(item_text_columns)).cast("array<binary>"))
+    items = benchmark.select(col(item_column).cast("string"), item_texts).toDF("id", "text").filter("length(text) > 0")
+    if (size := items.agg(F.sum(F.length("text"))).first()[0] or 0) > max_benchmark_bytes:
+        raise ValueError(f"The benchmark has {size} bytes of text, and max_benchmark_bytes is {max_benchmark_bytes}")
+    matcher = docs.sparkSession.sparkContext.broadcast(_matcher(items.collect(), window_words))
+    scanned = with_fields(docs, text_function(partial(_scan, matcher), _FINDINGS)(col(text_column)))
+    return scanned.withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def _matcher(items: Sequence[tuple[str | None, bytes]], window_words: int) -> tuple[tuple, np.ndarray, np.ndarray]:
+    """The arrays of the windows' automaton, then the ids of all patterns' items, and the offsets between patterns."""
+    words = Words([text for _, text in items], SEPARATORS, lower_case=True)
+    starts = words.window_starts(window_words)
+    automaton, patterns = WordAutomaton.build(words.hashes, starts, np.minimum(words.remaining[starts], window_words))
+    patterns, owners = np.divmod(np.unique(patterns.astype(np.int64) * len(items) + words.owners[starts]), len(items))
+    ids = np.array([item for item, _ in items], object)[owners]
+    return tuple(automaton), ids, np.searchsorted(patterns, np.arange(len(automaton.lengths) + 1))
+
+
+def _scan(matcher: Broadcast, texts: list[bytes]) -> dict[str, object]:
+    arrays, ids, id_offsets = matcher.value
+    automaton, words = WordAutomaton(*arrays), Words(texts, SEPARATORS, lower_case=True)
+    firsts, patterns = automaton.matches(words.hashes)
+    within_one_text = automaton.lengths[patterns] <= words.remaining[firsts]
+    firsts, patterns = firsts[within_one_text], patterns[within_one_text]
+
+    items = [set() for _ in texts]
+    for owner, pattern in set(zip(words.owners[firsts].tolist(), patterns.tolist())):
+        items[owner].update(ids[id_offsets[pattern] : id_offsets[pattern + 1]])
+    spans = _hit_spans(words, firsts, automaton.lengths[patterns])
+    return {"n_words": words.counts, "items": [sorted(found - {None}) for found in items], **spans}
 
 
 def _hit_spans(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> dict[str, object]:

@@ -56,6 +56,12 @@ class Words:
         np.add.at(heads, words, scramble(tails + skipped.view(np.uint64) * GOLDEN_GAMMA))
         return scramble(heads)
 
+    def window_starts(self, width: int) -> np.ndarray:
+        """The first word of every ``width`` consecutive words of a text, and of every shorter text."""
+        opens_window = self.remaining >= width
+        opens_window[self.offsets[:-1][self.counts > 0]] = True
+        return np.flatnonzero(opens_window)
+
     def gram_hashes(self, width: int) -> np.ndarray:
         """For each word, a hash of the ``width`` words from it on, or of as many as its text still has."""
         grams = self.hashes.copy()

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from tablewright.llm.decontamination import AUTOMATON_PATTERN_BYTES, find_benchmark_passages
+from tablewright.llm.decontamination import find_benchmark_passages
+from tablewright.sources.scratch import pin
 from tests.helpers import assert_rows, physical_plan
 from tests.llm.brute_force import benchmark_hits
 
@@ -17,8 +18,8 @@ def items(table):
     return lambda rows: table("item_id bigint, text string", rows)
 
 
-@pytest.mark.parametrize("pattern_bytes", [AUTOMATON_PATTERN_BYTES, 150], ids=["one automaton", "several"])
-def test_hits_match_brute_force(documents, items, pattern_bytes):
+@pytest.mark.parametrize("width", [1, 4, 7])
+def test_hits_match_brute_force(documents, items, width):
     generator = random.Random(2)
 
     def text(most_words):
@@ -28,8 +29,8 @@ def test_hits_match_brute_force(documents, items, pattern_bytes):
     benchmark = [(number, text(14)) for number in range(5, 13)]
     benchmark += [(9, "B 7"), (None, "7 7 7"), (20, None), (21, " ?! ")]
     texts = [*(text(60) for _ in range(200)), None, "", "...", "a b", "7 a"]
-    found = find_benchmark_passages(documents(texts), items(benchmark), 4, automaton_pattern_bytes=pattern_bytes)
-    expected = [(number, *hits, hits[1] > 0) for number, hits in enumerate(benchmark_hits(texts, benchmark, 4))]
+    found = find_benchmark_passages(documents(texts), items(benchmark), width)
+    expected = [(number, *hits, hits[1] > 0) for number, hits in enumerate(benchmark_hits(texts, benchmark, width))]
     assert_rows(found.select("doc_id", "n_words", "n_hit", "items", "contaminated"), expected)
 
 
@@ -56,14 +57,29 @@ def test_repeated_rows_null_ids_and_clashing_columns(table, items):
     assert "Exchange" not in physical_plan(found)
 
 
-def test_several_automata_keep_repeated_rows_and_their_other_columns(table, items, without_broadcasts):
+def test_repeated_rows_keep_their_other_columns(table, items):
     rows = table("text string, _digest int, _spans int", [(f"So: {QUESTION}?", 1, 2)] * 3 + [(None, 3, 4)])
-    found = find_benchmark_passages(rows, items([(1, QUESTION)]), automaton_pattern_bytes=90)
+    found = find_benchmark_passages(rows, items([(1, QUESTION)]))
     assert found.columns == [*rows.columns, "n_words", "n_hit", "spans", "items", "contaminated"]
     expected = [(1, 2, 13, [4], ["1"])] * 3 + [(3, 4, 0, [], [])]
     assert_rows(found.select("_digest", "_spans", "n_hit", "spans.start", "items"), expected)
 
 
+def test_a_benchmark_of_a_million_words_takes_one_scan(spark, documents, items, prose):
+    generator, vocabulary = random.Random(8), prose(30_000).split()
+    exam = [generator.choices(vocabulary, k=100) for _ in range(10_000)]
+    texts = [" ".join([*exam[0][:9], "|so|", *exam[5_000][40:52], *exam[-1][-10:]]), " ".join(reversed(exam[7]))]
+    docs = pin(documents(texts))
+    found = find_benchmark_passages(docs, items(enumerate(map(" ".join, exam))))
+    assert found.inputFiles() == docs.inputFiles() and physical_plan(found).count("ArrowEvalPython") == 1
+    assert_rows(found.select("doc_id", "n_hit", "items"), [(0, 22, ["5000", "9999"]), (1, 0, [])])
+
+
+def test_a_benchmark_beyond_the_stated_size_is_refused(documents, items):
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_benchmark_passages(documents([]), items([(1, QUESTION)]), max_benchmark_bytes=20)
+
+
 def test_empty_tables(documents, items):
     assert find_benchmark_passages(documents([]), items([(1, QUESTION)])).collect() == []
     unchallenged = find_benchmark_passages(documents([QUESTION]), items([]))
