@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import xxhash
 
+from tablewright.llm.markup_names import ADVERT_WORDS, is_wholly_named
+
 # The element categories of the HTML standard that decide how a page is nested.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -68,7 +70,7 @@ class Page(NamedTuple):
 
 
 def parse_page(markup: str) -> Page:
-    """Read a whole page. Comments, scripts, styles, controls and hidden elements give no text."""
+    """Read a whole page. Comments, scripts, styles, controls, inline adverts and hidden elements give no text."""
     builder, position = _PageBuilder(), 0
     while found := _MARKUP.search(markup, position):
         if found.start() > position:
@@ -127,7 +129,8 @@ class _PageBuilder:
             self._end_block()
             self._contents.append([tag])
         attributes = _attributes(attribute_text) if attribute_text else {}
-        is_hidden = self._stack[-1].is_hidden or tag in UNREAD_TAGS or _hides(attributes)
+        is_inline_advert = not is_block and bool(attributes) and is_wholly_named(attributes, ADVERT_WORDS)
+        is_hidden = self._stack[-1].is_hidden or tag in UNREAD_TAGS or _hides(attributes) or is_inline_advert
         self._stack.append(_OpenElement(tag, attributes, is_block, is_hidden, len(self._page.blocks)))
         self._open_tags[tag] += 1
 

@@ -6,25 +6,16 @@ related links change with every page, and a site may be crawled only once, so th
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable
+from functools import cached_property
 from itertools import accumulate
 
 from tablewright.llm.html_tree import Page, Subtree
+from tablewright.llm.markup_names import ARTICLE_WORDS, FURNITURE_WORDS, is_wholly_named, name_words
 
-# Elements, ARIA roles, and words in a class or id, that mark what surrounds an article.
+# The elements and ARIA roles that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-# Words in a class or id that mark the article itself, on pages without semantic elements.
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Layout:
@@ -36,36 +27,59 @@ class Layout:
         self._headline = self._covered(lambda subtree: subtree.tag == "h1")
         self.article = self._covered(_is_article)
 
-        holds_story = self._story_test([True] * len(page.blocks))
-        free = [not flag for flag in self._covered(lambda subtree: self._is_furniture(subtree, holds_story))]
+        free = [not flag for flag in self._furniture()]
         # If everything looks like furniture, the name of some wrapper has misled.
         declared = _both(free, self.article) if any(free) else self.article
-        self.main = self._leading_article(declared) if any(declared) else self._undeclared_article(free)
-
-    def _is_furniture(self, subtree: Subtree, holds_story: Callable[[Subtree], bool]) -> bool:
-        marks = FURNITURE_TAGS & {subtree.tag} | FURNITURE_ROLES & {_role(subtree)} | FURNITURE_WORDS & _names(subtree)
-        if not marks or subtree.tag in ("html", "body", "main"):
-            return False
+        self.main = self._leading_article(declared, free) if any(declared) else self._undeclared_article(free)
+
+    def _furniture(self) -> list[bool]:
+        marked = list(filter(self._is_marked, self._page.subtrees))
+        covered = covered_blocks(self._page, marked)
+        if any(in_article and not gone for in_article, gone in zip(self.article, covered)):
+            return covered
+        # With no article outside them, a form or a "with-sidebar" around the whole story is the page's frame.
+        holds_story = self._story_test([True] * len(covered))
+        return covered_blocks(self._page, (subtree for subtree in marked if not holds_story(subtree)))
+
+    def _is_marked(self, subtree: Subtree) -> bool:
+        words = name_words(subtree.attributes)
+        named = FURNITURE_WORDS & words
+        # Names within the content often come from its topic, so there a part of a name proves nothing.
+        if named and id(subtree) in self._content and not is_wholly_named(subtree.attributes, FURNITURE_WORDS):
+            named = set()
+        marks = FURNITURE_TAGS & {subtree.tag} | FURNITURE_ROLES & {_role(subtree)} | named
         if marks == {"header"}:
-            return not self.article[subtree.blocks.start] and ARTICLE_WORDS.isdisjoint(_names(subtree))
-        # A form or a "with-sidebar" around the whole story is the page's frame.
-        return not holds_story(subtree)
-
-    def _leading_article(self, declared: list[bool]) -> list[bool]:
-        """If some articles have a headline, the others are teasers or comments."""
+            return not self.article[subtree.blocks.start] and ARTICLE_WORDS.isdisjoint(words)
+        return bool(marks) and subtree.tag not in ("html", "body", "main")
+
+    @cached_property
+    def _content(self) -> set[int]:
+        """The identities of the subtrees that are an article or the main element, or lie inside one."""
+        inside, content_start = set(), len(self._page.blocks)
+        for subtree in reversed(self._page.subtrees):
+            if _is_article(subtree) or _is_main(subtree):
+                content_start = min(content_start, subtree.blocks.start)
+            if subtree.blocks.start >= content_start:
+                inside.add(id(subtree))
+        return inside
+
+    def _leading_article(self, declared: list[bool], free: list[bool]) -> list[bool]:
+        """If some articles have a headline, the others are teasers or comments. Otherwise it may stand just before."""
         headlines = _totals(_both(declared, self._headline))
         minor = self._covered(lambda subtree: subtree.tag == "article" and not headlines(subtree))
-        leading = _both(declared, (not flag for flag in minor))
-        return leading if any(leading) else declared
+        if any(leading := _both(declared, (not flag for flag in minor))):
+            return leading
+        before = declared.index(True) - 1
+        return [flag or (at == before and free[at] and self._headline[at]) for at, flag in enumerate(declared)]
 
     def _undeclared_article(self, free: list[bool]) -> list[bool]:
         """The prose that is left, narrowed by every sign of where the story is. Headlines always stay."""
         region = _both(free, (2 * block.link_chars <= len(block.text) for block in self._page.blocks))
-        if any(in_main := _both(region, self._covered(lambda subtree: "main" in (subtree.tag, _role(subtree))))):
+        if any(in_main := _both(region, self._covered(_is_main))):
             region = in_main
         if innermost := next(filter(self._story_test(region), self._page.subtrees), None):
             region = _both(region, covered_blocks(self._page, [innermost]))
-        named = _both(region, self._covered(lambda subtree: subtree.tag == "h1" or ARTICLE_WORDS & _names(subtree)))
+        named = _both(region, self._covered(_is_named_as_story))
         return named if 2 * sum(self._body_chars(named)) > sum(self._body_chars(region)) else region
 
     def _story_test(self, region: list[bool]) -> Callable[[Subtree], bool]:
@@ -100,13 +114,16 @@ def _is_article(subtree: Subtree) -> bool:
     return "article" in (subtree.tag, _role(subtree)) or subtree.attributes.get("itemprop") == "articleBody"
 
 
-def _role(subtree: Subtree) -> str:
-    return subtree.attributes.get("role", "").lower()
+def _is_main(subtree: Subtree) -> bool:
+    return "main" in (subtree.tag, _role(subtree))
 
 
-def _names(subtree: Subtree) -> set[str]:
-    """The words of the element's class and id."""
-    return {word.lower() for name in ("class", "id") for word in _WORD.findall(subtree.attributes.get(name, ""))}
+def _is_named_as_story(subtree: Subtree) -> bool:
+    return subtree.tag == "h1" or not ARTICLE_WORDS.isdisjoint(name_words(subtree.attributes))
+
+
+def _role(subtree: Subtree) -> str:
+    return subtree.attributes.get("role", "").lower()
 
 
 def _both(first: Iterable[bool], second: Iterable[bool]) -> list[bool]:

@@ -34,6 +34,12 @@ def unmarked_page(*paragraphs):
         ("<table><tr><td>no<td><h1>Title</h1><p>The story</table><div id=userComments>no", ["Title", "The story"]),
         ("<div class=entry-header><h1>A long title</h1></div><p>yes<p>too", ["A long title", "yes", "too"]),
         ("<div class=has-sidebar><article><h2>Title</h2>yes</article><aside>no", ["Title", "yes"]),
+        ("<article><h1>Title</h1><p>yes<section id=side-effects><p>too</section></article>", ["Title", "yes", "too"]),
+        ("<h1>Title</h1><article class='post tag-cookies'><p>yes</article><div id=my-sidebar>no", ["Title", "yes"]),
+        ("<main><div id=cookies>yes</div><div class=cookies>no</div><div id=cookie-notice>no</div>", ["yes"]),
+        ("<article><p>yes<ins class=ad>Buy now</ins> <span class=comment>// too</span></article>", ["yes // too"]),
+        ("<article><h1>Title</h1>yes</article><section id=comments><h1>no</h1>A long reply", ["Title", "yes"]),
+        ("<article>yes</article><div class=latest-comments><article>no</article></div>", ["yes"]),
         (f"<p>&#{'9' * 5000}; yes<a href='never closed", ["\ufffd yes"]),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, ["deep"]),
     ],
