@@ -6,6 +6,7 @@ system that Spark reaches, and the output of a failed or repeated task is never
 
 from __future__ import annotations
 
+import re
 import string
 import uuid
 from collections.abc import Iterable, Iterator
@@ -15,6 +16,7 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,6 +41,8 @@ from tablewright.sources.scratch import Scratch
 
 SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 32 * 1024 * 1024
+# Spark hands a task an archive of up to this size in one piece. It cannot read a file in parts.
+WHOLE_FILE_BYTES = 2 * ARCHIVE_BYTES
 
 RECORD_SCHEMA = """
     archive string, offset bigint, frame_bytes bigint, error string,
@@ -90,19 +94,24 @@ def write_archives(
     Folder(pages.sparkSession, folder).change_suffixes(".txt", SUFFIX)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """A row per record of the ``.warc.zst`` files at ``path``, with the columns of ``RECORD_SCHEMA``.
 
-    A task holds one compressed archive, which Spark limits to 2 GB, and decodes a record at a time. It checks the
-    frame's checksum, the record's version, mandatory fields and length, and a SHA-1 payload digest. What fails gives
-    a row with only its place and an ``error``, and reading goes on. An empty archive gives no rows.
+    A task decodes a record at a time. It checks the frame's checksum, the record's version, mandatory fields and
+    length, and a SHA-1 payload digest. What fails gives a row with only its place and an ``error``, and reading goes
+    on. An empty archive gives no rows.
+
+    Archives may have any size. One of more than ``whole_file_bytes`` is fetched range by range through PyArrow, which
+    reaches local files, HDFS, S3, GCS and Azure. On another file system, raise that limit as far as memory allows.
 
     The payload of an HTTP message is its body, and that of any other record its block. A revisit has a null
     ``payload``, and the size and digest of the payload that it refers to.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
     schema = StructType.fromDDL(RECORD_SCHEMA)
-    return files.select("path", "content").mapInArrow(partial(_unpack, to_arrow_schema(schema)), schema)
+    is_small = F.col("length") <= whole_file_bytes
+    small, large = files.filter(is_small).select("path", "content"), files.filter(~is_small).select("path", F.lit(None))
+    return small.union(large).mapInArrow(partial(_unpack, to_arrow_schema(schema)), schema)
 
 
 def _pack(date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,9 +169,16 @@ def _target_uri(url: str | None) -> str:
 def _unpack(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows = ((_record_row(path, entry), len(entry.block) + 256) for entry in archive_entries(content.as_py()))
-            for buffer in _buffered(rows, _BUFFER_BYTES):
-                yield pa.RecordBatch.from_pylist(buffer, schema)
+            with pa.BufferReader(content.as_buffer()) if content.is_valid else _opened(path) as archive:
+                rows = ((_record_row(path, entry), len(entry.block) + 256) for entry in archive_entries(archive))
+                for buffer in _buffered(rows, _BUFFER_BYTES):
+                    yield pa.RecordBatch.from_pylist(buffer, schema)
+
+
+def _opened(path: str) -> pa.NativeFile:
+    """A file by the path that Hadoop has for it, which is not percent-encoded and has its own scheme for S3."""
+    files, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    return files.open_input_file(name)
 
 
 def _record_row(path: str, entry: Entry) -> dict[str, object]:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import struct
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -27,9 +28,12 @@ BLANK_LINE = b"\r\n\r\n"
 DICTIONARY_BYTES = 32 * 1024
 # A frame that expands beyond this is reported instead of decoded, since Spark could not hold it in a row.
 MAX_RECORD_BYTES = 1024**3
+# An archive is fetched this many bytes at a time.
+RANGE_BYTES = 8 * 1024 * 1024
 
 _SKIPPABLE_HEADER = "<II"
 _RUN_LENGTH_BLOCK = 1
+_SEARCH_BYTES = 16 * 1024
 
 
 class InvalidRecord(ValueError):
@@ -112,23 +116,50 @@ def archive_compressor(samples: Sequence[bytes]) -> tuple[bytes, zstandard.ZstdC
     return leading, zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
 
 
-def archive_entries(archive: bytes) -> Iterator[Entry]:
-    """Every record of an archive, a frame at a time. After undecodable bytes, reading resumes at the next frame."""
+def archive_entries(source: bytes | BinaryIO) -> Iterator[Entry]:
+    """Every record of an archive, a frame at a time. After undecodable bytes, reading resumes at the next frame.
+
+    Of a seekable file, only ``RANGE_BYTES`` and the current frame are held at any time.
+    """
+    archive = _Ranges(io.BytesIO(source) if isinstance(source, bytes) else source)
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     while offset < len(archive):
         try:
-            end = _frame_end(archive, offset)
-            if archive.startswith(FRAME_MAGIC, offset):
+            end, magic = _frame_end(archive, offset), archive[offset : offset + 4]
+            if magic == FRAME_MAGIC:
                 yield _validated(offset, end, _decompress(decompressor, archive[offset:end]))
-            elif struct.unpack_from(_SKIPPABLE_HEADER, archive, offset)[0] == DICTIONARY_MAGIC:
+            elif int.from_bytes(magic, "little") == DICTIONARY_MAGIC:
                 decompressor = _with_dictionary(archive[offset + struct.calcsize(_SKIPPABLE_HEADER) : end])
         except (InvalidRecord, zstandard.ZstdError) as problem:
-            following = archive.find(FRAME_MAGIC, offset + 1)
-            end = following if following > 0 else len(archive)
+            end = archive.next_magic(offset + 1)
             yield Entry(offset, end - offset, {}, b"", str(problem))
         offset = end
 
 
+class _Ranges:
+    """A file that is sliced like bytes, and read one range at a time."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self._size, self._start, self._held = file, file.seek(0, io.SEEK_END), 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._held):
+            self._start = self._file.seek(start)
+            self._held = self._file.read(min(max(stop - start, RANGE_BYTES), self._size - start))
+        return self._held[start - self._start : stop - self._start]
+
+    def next_magic(self, offset: int) -> int:
+        """The first place from this one on at which a frame seems to start, or else the end."""
+        for start in range(offset, self._size, _SEARCH_BYTES):
+            if (found := self[start : start + _SEARCH_BYTES + len(FRAME_MAGIC) - 1].find(FRAME_MAGIC)) >= 0:
+                return start + found
+        return self._size
+
+
 def _validated(offset: int, end: int, record: bytes) -> Entry:
     try:
         return Entry(offset, end - offset, *parse_record(record))
@@ -136,11 +167,11 @@ def _validated(offset: int, end: int, record: bytes) -> Entry:
         return Entry(offset, end - offset, {}, b"", str(problem))
 
 
-def _frame_end(archive: bytes, offset: int) -> int:
+def _frame_end(archive: _Ranges, offset: int) -> int:
     """Where the frame ends, from the sizes in its block headers."""
     if int.from_bytes(archive[offset : offset + 4], "little") in SKIPPABLE_MAGICS:
         end = offset + 8 + int.from_bytes(archive[offset + 4 : offset + 8], "little")
-    elif archive.startswith(FRAME_MAGIC, offset):
+    elif archive[offset : offset + 4] == FRAME_MAGIC:
         header = archive[offset : offset + 18]
         end, is_last = offset + zstandard.frame_header_size(header), False
         while not is_last and end <= len(archive):

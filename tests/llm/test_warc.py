@@ -62,6 +62,26 @@ def test_archives_roll_over_and_any_zstandard_decoder_reads_them(spark, pages, p
     assert plain.count(b"WARC-Type: response") == read_archives(spark, f"{tmp_path}/out").count() == 302
 
 
+def test_an_archive_beyond_two_gigabytes_is_read_in_ranges(spark, tmp_path):
+    folder, gap = tmp_path / "50% more", 3 * 1024**3
+    folder.mkdir()
+    with open(folder / "huge.warc.zst", "wb") as archive:
+        # The gap is a skippable frame, and takes no space on disk. The rubbish after it is made up for the test.
+        archive.write(FRAME + struct.pack("<II", warc_format.SKIPPABLE_MAGICS[0], gap))
+        archive.seek(gap, io.SEEK_CUR)
+        archive.write(b"rubbish" * 2_000_000 + FRAME)
+    after_gap = len(FRAME) + 8 + gap
+    expected = [(0, b"hello", False), (after_gap, None, True), (after_gap + 14_000_000, b"hello", False)]
+    assert_rows(read_archives(spark, str(folder)).selectExpr("offset", "payload", "isnotnull(error)"), expected)
+
+
+def test_ranges_of_any_size_give_the_same_records(monkeypatch):
+    archive = FRAME * 3 + FRAME[:30] + FRAME
+    whole = list(archive_entries(archive))
+    monkeypatch.setattr(warc_format, "RANGE_BYTES", 7)
+    assert list(archive_entries(archive)) == whole
+
+
 def test_an_empty_table(spark, pages, tmp_path):
     write_archives(pages([]), f"{tmp_path}/out")
     assert read_archives(spark, f"{tmp_path}/out").collect() == []
