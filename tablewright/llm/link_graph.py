@@ -2,13 +2,17 @@
 
 Good sites seldom link to spam. So trust flows along links, as a PageRank personalized on trusted seeds
 (Gyongyi, Garcia-Molina and Pedersen, 2004), and distrust flows against them from blocked seeds (Krishnan and
-Raj, 2006). Both walks advance in the same jobs, and each step is written to the shared folder.
+Raj, 2006). Both walks advance in the same jobs, and each step is written to the shared folder. The links are
+partitioned once, so a step shuffles only scores.
 """
 
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +27,10 @@ DAMPING = 0.85
 MAX_STEPS = 1000
 # The walks end once a step adds less than this to all scores together: many small parts can meet again at a hub.
 TOLERANCE = 1e-4
+# The links of a hub are cut into parts of about this many, which go to different partitions.
+LINKS_PER_PART = 50_000
 
+_SENDER = ["host", "distrusts"]
 # The host of an absolute link that is not marked nofollow.
 _LINKED_HOST = r"""(?i)<a(?=\s)(?![^<>]*\bnofollow\b)[^<>]*?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -55,17 +62,14 @@ def host_reputation(
     marked = trusted.selectExpr("host", "false AS distrusts").union(blocked.selectExpr("host", "true AS distrusts"))
     seeds = marked.filter("host <> ''").groupBy(lower_ascii(F.col("host")).alias("host"))
     start = seeds.agg(F.max("distrusts").alias("distrusts")).withColumn("mass", F.lit(1.0))
-    with Scratch(links.sparkSession) as scratch:
-        moves = _moves(scratch.pin(links), scratch)
+    with Scratch(links.sparkSession) as scratch, _partitioned(_moves(scratch.pin(links), scratch), scratch) as graph:
         arrivals = [scratch.pin(start)]
         while (moved := arrivals[-1].agg(F.sum("mass")).first()[0]) and moved >= tolerance:
             if len(arrivals) > max_steps:
                 problem = f"Host scores did not converge in {max_steps} steps: the last moved {moved:.3g}"
                 warnings.warn(f"{problem}, and the tolerance is {tolerance:g}", RuntimeWarning, stacklevel=2)
                 break
-            sent = attach(moves, arrivals[-1], ["host", "distrusts"], "inner")
-            received = F.sum(damping * F.col("mass") / F.col("neighbors")).alias("mass")
-            arrivals.append(scratch.pin(sent.groupBy(F.col("neighbor").alias("host"), "distrusts").agg(received)))
+            arrivals.append(scratch.pin(graph.pass_on(arrivals[-1], damping)))
 
         numbered = [arrived.withColumn("step", F.lit(step)) for step, arrived in enumerate(arrivals)]
         return pin(
@@ -79,6 +83,34 @@ def host_reputation(
         )
 
 
+class _Graph(NamedTuple):
+    moves: DataFrame
+    hubs: DataFrame
+
+    def pass_on(self, arrived: DataFrame, damping: float) -> DataFrame:
+        """The ``mass`` that each ``host`` receives in the next step."""
+        each_part = F.expr("explode(sequence(0, nvl(parts, 1) - 1))")
+        sent = self.moves.join(attach(arrived, self.hubs, _SENDER).withColumn("part", each_part), [*_SENDER, "part"])
+        received = F.sum(damping * F.col("mass") / F.col("neighbors")).alias("mass")
+        return sent.groupBy(F.col("neighbor").alias("host"), "distrusts").agg(received)
+
+
+@contextmanager
+def _partitioned(moves: DataFrame, scratch: Scratch) -> Iterator[_Graph]:
+    """The moves cached by sender and ``part``. A partition that is lost is made again from their files."""
+    parts, key = F.ceil(F.col("neighbors") / LINKS_PER_PART), [*_SENDER, "part"]
+    hubs = scratch.pin(moves.filter(parts > 1).select(*_SENDER, parts.alias("parts")).distinct())
+    partitions = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = moves.withColumn("part", F.pmod(F.xxhash64("neighbor"), parts)).repartition(partitions, *key)
+    cached = placed.sortWithinPartitions(key).persist()
+    try:
+        # Spark relies on a cached table's partitioning only once it is filled.
+        cached.count()
+        yield _Graph(cached, hubs)
+    finally:
+        cached.unpersist()
+
+
 def _moves(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Every link forwards for trust and backwards for distrust, with the number of such moves from its host."""
     forwards, backwards = F.struct("origin", "target", F.lit(False)), F.struct("target", "origin", F.lit(True))

@@ -8,6 +8,7 @@ import pytest
 
 from tablewright.llm.factorization_machine import FactorizationMachine, SparseRows
 from tablewright.llm.quality_classifier import QualityClassifier
+from tablewright.llm.quality_features import document_features
 from tests.helpers import assert_rows
 
 SCHEMA = "doc_id bigint, text string, topic string, quality int"
@@ -39,6 +40,15 @@ def test_the_sum_of_squares_identity_gives_the_sum_over_all_pairs():
         assert probability == pytest.approx(1 / (1 + np.exp(-logit)))
 
 
+def test_scores_of_documents_are_the_sum_over_all_pairs_of_their_features(corpus):
+    fitted = QualityClassifier.fit(corpus, corpus, max_examples=200)
+    for row in fitted.score(corpus.filter("doc_id < 10")).collect():
+        _, features, values = document_features([row.text.encode()], [])
+        terms = (fitted.machine.parameters[:, features] * values).T.astype(float)
+        logit = terms[:, 0].sum() + sum(a[1:] @ b[1:] for a, b in itertools.combinations(terms, 2))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
+
+
 def test_the_gradient_matches_finite_differences():
     labels = np.array([1, 0, 1])
 

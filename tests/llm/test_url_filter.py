@@ -5,9 +5,11 @@ import re
 
 import pytest
 
+from tablewright.llm import link_graph
 from tablewright.llm.link_graph import host_links, host_reputation
 from tablewright.llm.url_filter import filter_urls
-from tests.helpers import assert_rows, physical_plan
+from tablewright.sources.scratch import Scratch
+from tests.helpers import assert_rows, physical_plan, physical_plan
 from tests.llm.brute_force import personalized_pagerank
 
 RULES = [
@@ -68,16 +70,25 @@ def test_linking_to_spam_blocks_a_host_unless_it_is_trusted_more(pages, rules, h
     assert_rows(judged.select("host", "verdict"), [(host, verdict) for host, (_, verdict) in web.items()])
 
 
-def test_scores_match_brute_force_on_a_graph_with_a_hub_and_cycles(table, hosts, without_broadcasts):
+def test_scores_match_brute_force_on_a_graph_with_a_hub_and_cycles(table, hosts, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(link_graph, "LINKS_PER_PART", 4)
     generator, names = random.Random(9), [f"h{number}" for number in range(40)]
     links = {tuple(generator.sample(names, 2)) for _ in range(80)} | {(name, "h0") for name in names[1:]}
     trust = personalized_pagerank(links, {"h1", "h2"}, 0.85, 3)
     distrust = personalized_pagerank({link[::-1] for link in links}, {"h0"}, 0.85, 3)
     graph = table("origin string, target string", links)
-    scores = host_reputation(graph, hosts("h1", "h2", "h2"), hosts("h0"), max_steps=3)
+    with pytest.warns(RuntimeWarning):
+        scores = host_reputation(graph, hosts("h1", "h2", "h2"), hosts("h0"), max_steps=3)
     assert_rows(scores, [(name, float(trust[name]), float(distrust[name]), name == "h0") for name in trust + distrust])
 
 
+def test_a_step_shuffles_scores_but_no_links(spark, table, without_broadcasts):
+    links, arrived = table("origin string, target string", [("a", "b")]), [("a", False, 1.0)]
+    with Scratch(spark) as scratch, link_graph._partitioned(link_graph._moves(links, scratch), scratch) as graph:
+        plan = physical_plan(graph.pass_on(table("host string, distrusts boolean, mass double", arrived), 0.85))
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
 def test_a_walk_around_a_cycle_goes_on_until_the_tolerance_is_met(table, hosts):
     cycle = table("origin string, target string", [("a", "b"), ("b", "a")])
     trust = {row.host: row.trust for row in host_reputation(cycle, hosts("a"), hosts()).collect()}
