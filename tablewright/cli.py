@@ -27,7 +27,7 @@ from tablewright.queries import (
     summaries,
 )
 from tablewright.session import build_session
-from tablewright.sources.csv import export_csv, infer_csv, load_csv
+from tablewright.sources.csv import export_csv, infer_csv, read_csv
 from tablewright.sources.database import Database
 from tablewright.sources.saved import SavedTable, save_tables
 from tablewright.sources.tables import SCHEMAS, bucket_roll, extract_table
@@ -87,9 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif chosen.command == "clean":
         clean_csv(build_session(), chosen.csv, chosen.output)
     elif chosen.command == "load":
-        spark = build_session()
-        rows = load_csv(spark, chosen.csv, chosen.schema) if chosen.schema else infer_csv(spark, chosen.csv).table
-        SavedTable(spark, chosen.table).replace(rows)
+        _load(build_session(), chosen.csv, chosen.schema, chosen.table)
     elif chosen.command == "export":
         export_csv(SavedTable(build_session(), chosen.table).read(), chosen.csv, chosen.order_by)
     elif chosen.command == "bucket":
@@ -101,6 +99,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         extract_table(build_session(), database, chosen.data, chosen.table, chosen.source)
 
 
+def _load(spark: SparkSession, path: str, schema: str | None, table: str) -> None:
+    rows = read_csv(spark, path, schema, number_column="record_number") if schema else infer_csv(spark, path).table
+    SavedTable(spark, table).replace(rows)
+
+
 def _returns_its_saved_table(job: Callable[..., DataFrame]) -> bool:
     return job in (acquisition.property_snapshot, acquisition.csv_round_trip) or job.__module__ == streams.__name__
 

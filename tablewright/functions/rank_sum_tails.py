@@ -57,7 +57,8 @@ def _tails_of_tests(*columns: pa.Array) -> pa.Array:
 
 def _tails(n0: int, n1: int, u: float, cubes: float, ties: Sequence[int] | None) -> tuple[float, float, float] | None:
     n = n0 + n1
-    if not n0 or not n1 or (not ties and cubes >= float(n) ** 3):
+    is_one_value = cubes > (n - 0.5) ** 3
+    if not n0 or not n1 or (is_one_value and not ties):
         return None
     if ties:
         greater, less = exact_tails(n0, u, ties)

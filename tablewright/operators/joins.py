@@ -106,13 +106,15 @@ def join_membership(entities: DataFrame, members: DataFrame, key: str, prefilter
     """Keep the entities whose key is listed in ``members``.
 
     If the list is too large to broadcast, only the entities that pass its Bloom filter are shuffled to the exact
-    join. Turn the ``prefilter`` off for entities that are partitioned by the key already, or nearly all listed.
+    join. Bucketed ones are not shuffled at all. Turn the ``prefilter`` off for entities that an aggregate has
+    partitioned by the key already, or that are nearly all listed.
     """
     members = members.select(col(key))
     if not fits_broadcast(members):
-        if prefilter and not bucket_count(entities, [key]):
+        if bucket_count(entities, [key]):
+            entities, members = co_located([entities, members], [key])
+        elif prefilter:
             entities = narrow_to_keys(entities, members, [key])
-        entities, members = co_located([entities, members], [key])
     return join_on(entities, members, [key], "left_semi")
 
 

@@ -11,7 +11,7 @@ from tablewright.plans.sales import ESTIMATE_ERROR, SALE_DATE, audit_repeat_sale
 from tablewright.plans.snapshot import STUDY_YEAR, acquire_snapshot, build_history
 from tablewright.plans.study import renew_snapshot
 from tablewright.queries.vocabulary import ASSESSED_VALUE, CITY
-from tablewright.sources.csv import export_csv, load_csv
+from tablewright.sources.csv import export_csv, read_csv
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.scratch import Scratch, pin, scratch_path
 from tablewright.sources.tables import (
@@ -60,7 +60,7 @@ def single_file_csv_exchange(spark: SparkSession, data_dir: str, output_dir: str
     path, snapshot = f"{output_dir or scratch_path(spark, 'export')}/snapshot.csv", acquire_snapshot(spark, data_dir)
     with Scratch(spark) as scratch:
         export_csv(scratch.pin(snapshot), path, order_by=[PARCEL_KEY])
-    return load_csv(spark, path, snapshot.schema)
+    return read_csv(spark, path, snapshot.schema, number_column="record_number")
 
 
 def parcel_sale_maxima(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,13 +66,15 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def bucket_count(df: DataFrame, on: Sequence[str]) -> int | None:
-    """The number of buckets, if the rows come from a single table that is bucketed by exactly these columns."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    if leaves.size() != 1 or leaves.head().nodeName() != "LogicalRelation" or leaves.head().catalogTable().isEmpty():
+    """The number of buckets, if the rows come from a table that is bucketed by these columns and still lie in them."""
+    source = df._jdf.queryExecution().analyzed().collectLeaves().head()
+    if source.nodeName() != "LogicalRelation" or source.catalogTable().isEmpty():
         return None
-    bucketing = leaves.head().catalogTable().get().bucketSpec()
-    fits = bucketing.isDefined() and bucketing.get().bucketColumnNames().mkString("\0") == "\0".join(on)
-    return bucketing.get().numBuckets() if fits else None
+    bucketing = source.catalogTable().get().bucketSpec()
+    if bucketing.isEmpty() or bucketing.get().bucketColumnNames().mkString("\0") != "\0".join(on):
+        return None
+    partitions = df._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+    return partitions if partitions == bucketing.get().numBuckets() else None
 
 
 def co_located(tables: Sequence[DataFrame], on: Sequence[str]) -> list[DataFrame]:

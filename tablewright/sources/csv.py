@@ -1,7 +1,7 @@
 """CSV files with a header that carry any text and any number without damage (RFC 4180 quoting).
 
-Null and NaN are written as an empty field, and empty text as an empty field in quotes. ``write_csv`` and ``read_csv``
-are for folders of files that each suit one task. All other readers here divide a file of any size among many.
+Null and NaN are written as an empty field, and empty text as an empty field in quotes. ``write_csv`` makes files
+that each suit one task, for ``read_written_csv``. All other readers here divide a file of any size among many tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import csv
 import io
 import sys
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,8 +42,6 @@ _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _NARROW_TO_WIDE = ("bigint", "double", "string")
 _FIELD_WITH_COMMA = r'\G(?:"(?:[^"]++|"")*+"?)?+[^,]*+,'
 
-RECORD_NUMBER = "record_number"
-
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write the table to a new folder. ``SavedTable`` replaces earlier files safely."""
@@ -74,30 +73,30 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
         parent.discard(name)
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType | str, number_column: str = RECORD_NUMBER) -> DataFrame:
-    """Read a CSV file of any size and from any tool in parallel, with each record's place in its file, from 0.
-
-    A header or record that does not fit the schema is an error, and every empty field is null. The file is parsed
-    once, into scratch space that lasts until the application exits.
-    """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    with Scratch(spark) as scratch:
-        header, records = _header_and_records(spark, path, scratch)
-        if [(name or "").lower() for name in header] != [name.lower() for name in schema.names]:
-            raise ValueError(f"The header of {path} is {header}, and not {schema.names}")
-        parsed = _fitting(_with_fields(records, [field.dataType.simpleString() for field in schema]))
-        return pin(parsed.select("number", *_places(header)).toDF(number_column, *schema.names))
-
-
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, keep_empty_text: bool = False
+    spark: SparkSession, path: str, schema: StructType | str | None = None, number_column: str | None = None
 ) -> DataFrame:
-    """Read CSV files, as text if no schema is given. A header or field that does not fit is an error.
+    """Read a CSV file of any size and from any tool in parallel, or a folder of them, as text if no schema is given.
 
-    Every empty field is null, unless ``keep_empty_text`` is set and the field is in quotes.
+    ``number_column`` adds each record's place in its file, from 0. A header or record that does not fit is an error,
+    and every empty field is null. The files are parsed once, into scratch space that lasts until the application exits.
     """
+    with Scratch(spark) as scratch:
+        header, records = _header_and_records(spark, path, scratch)
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        names = declared.names if declared else _distinct_names(header)
+        if [name.lower() for name in names] != [name.lower() for name in _distinct_names(header)]:
+            raise ValueError(f"The header of {path} is {header}, and not {names}")
+        types = [field.dataType.simpleString() for field in declared] if declared else ["string"] * len(header)
+        numbers = [F.col("number").alias(number_column)] if number_column else []
+        fields = [col(place).alias(name) for place, name in zip(_places(header), names)]
+        return pin(_fitting(_with_fields(records, types)).select(*numbers, *fields))
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read the files of ``write_csv``, each by one task. Empty text stays apart from null, and a misfit is an error."""
     # Spark turns a field into null if it equals this marker, which it also puts in for unquoted empty fields.
-    marker = uuid.uuid4().hex if keep_empty_text else ""
+    marker = uuid.uuid4().hex
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=marker)
     return reader.csv(path, schema=schema)
 
@@ -118,13 +117,9 @@ def infer_csv(spark: SparkSession, path: str) -> InferredCsv:
     """Read CSV files of unknown schema, giving each column the narrowest type that fits all its fields.
 
     Only decimal notation counts as a number. Spark's own inference also accepts Java literals and
-    would turn a code such as ``12D`` into 12.0. The files are parsed once, into scratch space that lasts until the
-    application exits.
+    would turn a code such as ``12D`` into 12.0.
     """
-    with Scratch(spark) as scratch:
-        header, records = _header_and_records(spark, path, scratch)
-        text = pin(_fitting(_with_fields(records, ["string"] * len(header))).select(_places(header)))
-    text = text.toDF(*read_csv(spark, path).columns)
+    text = read_csv(spark, path)
     fields = melt(text, text.columns).filter(F.isnotnull(VALUE))
     evidence = fields.groupBy(NAME).agg(F.max(_type_width(col(VALUE))), F.count("*")).collect()
     types = dict.fromkeys(text.columns, "double") | {name: _NARROW_TO_WIDE[width] for name, width, _ in evidence}
@@ -189,6 +184,12 @@ def _places(header: Sequence[object]) -> list[str]:
     return [f"_c{place}" for place in range(len(header))]
 
 
+def _distinct_names(header: Sequence[str | None]) -> list[str]:
+    """As in Spark's own reader, a blank name gives way to its place, and a repeated one has its place appended."""
+    counts = Counter(name.lower() for name in header if name)
+    return [name if name and counts[name.lower()] == 1 else f"{name or '_c'}{at}" for at, name in enumerate(header)]
+
+
 def _with_fields(records: DataFrame, types: Sequence[str]) -> DataFrame:
     """In place of each ``record``, its fields by their ``_places``, and its text as ``misfit`` if it has other ones."""
     fields = dict(zip(_places(types), types), misfit="string")

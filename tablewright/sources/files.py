@@ -46,7 +46,7 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the folder exists and has this entry."""
-        return self._files.exists(self._entry(name))
+        return self._files.isDirectory(self._hadoop_path(self.path)) and self._files.exists(self._entry(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import col, cols
 from tablewright.operators.joins import join_on
-from tablewright.sources.csv import read_csv, write_csv
+from tablewright.sources.csv import read_written_csv, write_csv
 from tablewright.sources.files import Folder
 from tablewright.sources.scratch import scratch_path
 
@@ -179,7 +179,7 @@ class SavedTable:
 
     def _scan(self, name: str, file_format: str, schema: StructType) -> DataFrame:
         if file_format == "csv":
-            return read_csv(self._spark, self._folder.child(name), schema, keep_empty_text=True)
+            return read_written_csv(self._spark, self._folder.child(name), schema)
         return self._spark.read.load(self._folder.child(name), file_format, schema)
 
     def _rows(self, manifest: _Manifest) -> DataFrame:

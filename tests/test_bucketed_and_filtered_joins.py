@@ -62,7 +62,7 @@ def test_a_bucketed_table_is_registered_again_from_its_files(spark, tmp_path):
     write_bucketed(rows, path, "the key", 4)
     again = read_bucketed(spark.newSession(), path)
     assert bucket_count(again, ["the key"]) == len(again.inputFiles()) == 4
-    assert bucket_count(again, ["it's"]) is bucket_count(again.union(again), ["the key"]) is None
+    assert bucket_count(again, ["it's"]) is bucket_count(again.repartition(3), ["the key"]) is None
     for stored in (again, spark.read.parquet(path)):
         assert_rows(stored, rows.collect())
     assert read_bucketed(spark, str(tmp_path)) is None

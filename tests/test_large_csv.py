@@ -8,7 +8,8 @@ import random
 import pytest
 
 from tablewright import cli
-from tablewright.sources.csv import export_csv, infer_csv, load_csv, read_csv, read_supplied_csv
+from tablewright.operators.projection import empty_text_to_null
+from tablewright.sources.csv import export_csv, read_csv, read_supplied_csv, read_written_csv
 from tablewright.sources.csv_records import read_records
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.scratch import Scratch
@@ -48,14 +49,15 @@ def written_by_another_tool(path, rows, **dialect):
 def test_many_tasks_read_every_record_once_and_in_order(spark, tmp_path, ranges_of, size, ending, quoting):
     path = written_by_another_tool(tmp_path / "one.csv", enumerate(TEXTS), lineterminator=ending, quoting=quoting)
     ranges_of(size)
-    assert_rows(load_csv(spark, path, SCHEMA), [(place, place, text) for place, text in enumerate(TEXTS)])
+    assert_rows(read_csv(spark, path, SCHEMA, "place"), [(place, place, text) for place, text in enumerate(TEXTS)])
 
 
 def test_one_file_is_read_by_a_task_per_range(spark, tmp_path, ranges_of):
     path = written_by_another_tool(tmp_path / "one.csv", enumerate(["two\nlines"] * 3_000))
     ranges_of(5_000)
     with Scratch(spark) as scratch:
-        assert len(read_records(spark, path, scratch).inputFiles()) > 10 > read_csv(spark, path).rdd.getNumPartitions()
+        assert len(read_records(spark, path, scratch).inputFiles()) > 10
+    assert read_written_csv(spark, path).rdd.getNumPartitions() == 1
 
 
 def test_stray_quotes_and_blank_lines_give_the_rows_of_a_single_task(spark, tmp_path, ranges_of):
@@ -63,14 +65,19 @@ def test_stray_quotes_and_blank_lines_give_the_rows_of_a_single_task(spark, tmp_
     lines = [",".join(generator.choices(fields, k=3)) + "\n" * generator.randrange(1, 3) for _ in range(600)]
     (tmp_path / "one.csv").write_text("a,b,c\n" + "".join(lines).rstrip())
     ranges_of(997)
-    assert_rows(infer_csv(spark, str(tmp_path)).table, read_csv(spark, str(tmp_path)).collect())
+    assert_rows(read_csv(spark, str(tmp_path)), empty_text_to_null(read_written_csv(spark, str(tmp_path))).collect())
 
 
 def test_each_file_of_a_folder_is_numbered_apart_and_may_be_compressed(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,text\n1,"x\ny"\n2,\n')
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"id","text"\n3,z'))
     (tmp_path / "c.csv").write_text("id,text")
-    assert_rows(load_csv(spark, str(tmp_path), SCHEMA), [(0, 1, "x\ny"), (1, 2, None), (0, 3, "z")])
+    assert_rows(read_csv(spark, str(tmp_path), SCHEMA, "place"), [(0, 1, "x\ny"), (1, 2, None), (0, 3, "z")])
+
+
+def test_blank_and_repeated_names_are_told_apart_as_spark_does(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,,A,b\n1,2,3,4\n")
+    assert read_csv(spark, str(tmp_path)).columns == spark.read.csv(str(tmp_path), header=True).columns
 
 
 # These files are damaged on purpose.
@@ -82,7 +89,7 @@ def test_each_file_of_a_folder_is_numbered_apart_and_may_be_compressed(spark, tm
 def test_a_file_that_does_not_fit_its_schema_is_refused(spark, tmp_path, content, problem):
     (tmp_path / "one.csv").write_text(content)
     with pytest.raises(Exception, match=problem):
-        load_csv(spark, str(tmp_path), SCHEMA)
+        read_csv(spark, str(tmp_path), SCHEMA)
 
 
 def test_ragged_records_name_their_first_absent_or_surplus_field(spark, tmp_path):
