@@ -11,7 +11,7 @@ from tablewright.plans.reports import BivariateReport, MultivariateReport, Univa
 from tablewright.plans.sales import merge_delivery, sale_history
 from tablewright.plans.snapshot import PropertyRoll, build_snapshot
 from tablewright.sources import saved
-from tablewright.sources.csv import read_csv
+from tablewright.sources.csv import read_written_csv
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.tables import SALES, SCHEMAS
 from tests.helpers import NAN, assert_rows
@@ -117,11 +117,11 @@ def test_a_job_parses_the_snapshot_once(spark, sample_dir, tmp_path, monkeypatch
             yield batch
 
     def read_and_count(*arguments, **options):
-        rows = read_csv(*arguments, **options)
+        rows = read_written_csv(*arguments, **options)
         return rows.mapInArrow(counted, rows.schema)
 
     records = study.saved_snapshot(spark, sample_dir, str(tmp_path)).count()
-    monkeypatch.setattr(saved, "read_csv", read_and_count)
+    monkeypatch.setattr(saved, "read_written_csv", read_and_count)
     cli.available_jobs()[job](spark, sample_dir, str(tmp_path)).collect()
     assert parsed.value == records
 
