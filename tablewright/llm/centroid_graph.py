@@ -73,14 +73,13 @@ class CentroidGraph(NamedTuple):
         offsets = np.searchsorted(origins[by_origin], np.arange(len(order) + 1))
         return cls(centroids, order[:BEAM], offsets, targets[by_origin].astype(np.int32))
 
-    def search(self, points: np.ndarray, ratio: float, at_least: int = 1, at_most: int | None = None) -> Matches:
-        """For each point, the centroids within ``ratio`` times the distance of its nearest one."""
-        rows, nodes, distances = self._walk(points, max(BEAM, at_least, at_most or 0), 1.0 if at_most else ratio)
+    def search(self, points: np.ndarray, ratio: float, at_least: int = 1) -> Matches:
+        """Each point's centroids within ``ratio`` times the distance of its nearest, and ``at_least`` so many."""
+        rows, nodes, distances = self._walk(points, max(BEAM, at_least), ratio)
         order = np.lexsort((nodes, distances, rows))
         rows, nodes, distances = rows[order], nodes[order], distances[order]
         ranks = places_in_runs(rows)
-        is_near = distances <= ratio**2 * distances[np.arange(len(rows)) - ranks]
-        chosen = (is_near | (ranks < at_least)) & (ranks < (at_most or len(self.centroids)))
+        chosen = (distances <= ratio**2 * distances[np.arange(len(rows)) - ranks]) | (ranks < at_least)
         return Matches(rows[chosen], nodes[chosen], distances[chosen])
 
     def _walk(self, points: np.ndarray, beam: int, ratio: float) -> tuple[np.ndarray, ...]:

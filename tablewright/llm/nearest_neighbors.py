@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,10 +30,13 @@ from tablewright.llm.centroid_graph import CentroidGraph, balanced_centroids
 from tablewright.llm.posting_lists import Pruning
 from tablewright.llm.vectors import all_squared_distances, as_matrix
 from tablewright.operators.joins import attach
+from tablewright.sources.saved import SavedTable, save_tables
 from tablewright.sources.scratch import Scratch, literal_table, pin
 
 _HITS = "query_id bigint, query_digest bigint, id bigint, digest bigint, score double"
 _NEIGHBORS = "query_id bigint, rank int, neighbor_id bigint, score double"
+_LISTS = "list int, centroid array<float>, size bigint, replicas int"
+_SAVED_TABLES = ("vectors", "copies", "lists")
 _QUERY_KEY = ["query_id", "query_digest"]
 
 # The sample is first cut into regions of about this many lists, which tasks then cluster side by side.
@@ -100,7 +103,7 @@ class Search:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Posting lists over the vectors of a table, which last until the application exits.
+    """Posting lists over the vectors of a table. Unless they are saved, they last until the application exits.
 
     ``vectors`` has each distinct vector once, under its smallest ``id``, with the ``lists`` it is posted to. ``copies``
     has the ids of the vectors that several rows share, so such a group costs one posting however large it is.
@@ -141,8 +144,8 @@ class VectorIndex:
             copies = pin(copied.drop("vector").distinct())
 
             graph = CentroidGraph.over(_fit_centroids(distinct, radius, settings))
-            arrays = df.sparkSession.sparkContext.broadcast(tuple(graph))
-            post = partial(posting_lists.with_lists, arrays, radius, settings.boundary_ratio, settings.replicas)
+            centroids = df.sparkSession.sparkContext.broadcast(graph.centroids)
+            post = partial(posting_lists.with_lists, centroids, radius, settings.boundary_ratio, settings.replicas)
             vectors = pin(_adding(distinct.select("id", "digest", "vector"), post, "lists array<int>"))
 
         counts = vectors.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
@@ -150,6 +153,23 @@ class VectorIndex:
         sizes[counts["list"].to_numpy()] = counts["count"].to_numpy()
         return cls(vectors, copies, graph, sizes, settings.replicas)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """The index that ``save`` wrote."""
+        vectors, copies, lists = (SavedTable(spark, f"{folder}/{name}").read() for name in _SAVED_TABLES)
+        lists = lists.toArrow().sort_by("list")
+        if not len(lists):
+            return cls(vectors, copies, None, np.empty(0, np.int64), 1)
+        graph = CentroidGraph.over(as_matrix(lists["centroid"], len(lists["centroid"][0])))
+        return cls(vectors, copies, graph, lists["size"].to_numpy(), lists["replicas"][0].as_py())
+
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application, in place of one saved there before."""
+        centroids = self.graph.centroids if self.graph else np.empty((0, 0), np.float32)
+        rows = ((number, *row, self.replicas) for number, row in enumerate(zip(centroids, self.list_sizes)))
+        lists = literal_table(self.vectors.sparkSession, rows, _LISTS)
+        save_tables(folder, dict(zip(_SAVED_TABLES, (self.vectors, self.copies, lists))))
+
     def search(
         self,
         queries: DataFrame,

@@ -15,10 +15,11 @@ from tablewright.llm.arrays import differs_from_previous, expand, places_in_runs
 from tablewright.llm.centroid_graph import CentroidGraph, balanced_centroids
 from tablewright.llm.vectors import all_squared_distances, as_lists, as_matrix, in_slices
 
-# This many vectors walk the graph together, and about SCORES_AT_ONCE inner products are taken together.
+# This many queries walk the graph together, and about SCORES_AT_ONCE inner products are taken together.
 WALKERS_AT_ONCE = 128
 SCORES_AT_ONCE = 256 * 1024
 
+_DISTANCES_AT_ONCE = 2 * 1024 * 1024
 _ROWS_PER_EXACT_SCAN = 8_192
 
 
@@ -50,13 +51,16 @@ def region_centroids(radius: float, per_list: float, sample: pa.Table) -> pa.Tab
 
 
 def with_lists(
-    graph_arrays: Broadcast, radius: float, ratio: float, replicas: int, batches: Iterator[pa.RecordBatch]
+    centroids: Broadcast, radius: float, ratio: float, replicas: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add the ``lists`` of each ``vector``: the nearest one, and for a vector near its boundary the next ones too."""
-    graph = CentroidGraph(*graph_arrays.value)
-    for batch in in_slices(batches, WALKERS_AT_ONCE):
-        owners, lists, _ = graph.search(on_sphere(batch["vector"], radius), ratio, at_most=replicas)
-        yield batch.append_column("lists", _grouped(lists, differs_from_previous(owners)))
+    replicas = min(replicas, len(centroids.value))
+    for batch in in_slices(batches, 1 + _DISTANCES_AT_ONCE // len(centroids.value)):
+        distances = all_squared_distances(on_sphere(batch["vector"], radius), centroids.value)
+        nearest = np.argpartition(distances, replicas - 1, axis=1)[:, :replicas]
+        gaps = np.take_along_axis(distances, nearest, axis=1)
+        owners, turns = np.nonzero(gaps <= ratio**2 * gaps.min(axis=1, keepdims=True))
+        yield batch.append_column("lists", _grouped(nearest[owners, turns], differs_from_previous(owners)))
 
 
 class Pruning(NamedTuple):
@@ -110,7 +114,9 @@ def scan_everything(k: int, queries: pa.Table, batches: Iterator[pa.RecordBatch]
     """Each query's ``k`` best in every slice of the vectors."""
     for batch in in_slices(batches, _ROWS_PER_EXACT_SCAN):
         board = _Leaderboard(k, queries, pa.Table.from_batches([batch]))
-        board.compare(np.arange(len(queries)), 0, len(batch))
+        # Short ranges come first, so that the leaders of each rule out nearly all of the next.
+        for first, stop in pairwise(sorted({0, *(len(batch) >> shift for shift in range(0, 10, 2))})):
+            board.compare(np.arange(len(queries)), first, stop)
         yield from board.winners().to_batches()
 
 

@@ -48,7 +48,9 @@ def test_every_vector_is_posted_and_lists_are_balanced(index, topics):
     assert index.list_sizes.sum() == replicas.sum() and index.list_sizes.max() < 4 * index.list_sizes.mean()
 
 
-def test_recall_holds_beyond_the_trial_queries_however_the_work_is_cut(table, index, topics, without_broadcasts):
+def test_recall_holds_beyond_the_trial_queries_and_a_saved_index_agrees_however_the_work_is_cut(
+    spark, table, index, topics, tmp_path, without_broadcasts
+):
     queries = topics[::5]
     search = index.search(table(SCHEMA, queries), 10)
     found, expected = search.neighbors.collect(), brute_force.nearest_neighbors(queries, topics, 10)
@@ -56,8 +58,9 @@ def test_recall_holds_beyond_the_trial_queries_however_the_work_is_cut(table, in
     assert len(found) == len(expected) and len(right) >= 0.9 * len(expected)
     assert search.recall >= 0.95 and search.scanned < 0.3
 
-    in_small_tasks = index.search(table(SCHEMA, queries), 10, SearchSettings(shard_postings=150, block_queries=100))
-    assert_rows(in_small_tasks.neighbors, found, tolerance=0)
+    index.save(str(tmp_path))
+    loaded, small_tasks = VectorIndex.load(spark, str(tmp_path)), SearchSettings(shard_postings=150, block_queries=100)
+    assert_rows(loaded.search(table(SCHEMA, queries), 10, small_tasks).neighbors, found, tolerance=0)
 
 
 @pytest.mark.parametrize("k", [3, 500])
