@@ -1,9 +1,9 @@
 """Choose which sets to compare by their sketches, at a bounded number of pairs per set.
 
-Sets whose sketches agree in a whole band of registers share a bucket. Comparing each member with its bucket's most
-central one joins a group of near copies with one comparison per member. Only the buckets that then still span
-several components can hide a link that matters. In small ones the remaining pairs are listed. Crowded ones are left
-to ``near_families``.
+Sets whose sketches agree in a whole band of registers share a bucket. Comparing each set with the most central member
+of any of its buckets joins a group of near copies with one comparison per set. Only the buckets that then still span
+several components can hide a link that matters. In small ones the remaining pairs are listed. Crowded ones are left to
+``near_families``.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def band_width(threshold: float) -> int:
 def shared_buckets(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """A row per ``node`` and ``bucket`` that it shares, with the set's ``size`` and the bucket's ``members``.
 
-    The bucket's ``center`` is the ``node`` with the most ``mates`` in all its buckets.
+    The bucket's ``center`` is the ``node`` with the most mates in all its buckets. Centers sort from the best.
     """
     band_bytes = 2 * band_width(similarity.threshold)
     starts = F.lit(list(range(1, 2 * REGISTERS - band_bytes + 2, band_bytes)))
@@ -43,13 +43,13 @@ def shared_buckets(sets: DataFrame, similarity: Similarity, scratch: Scratch) ->
     buckets = scratch.pin(attach(banded, shared, ["bucket"], "inner"))
 
     mates = buckets.withColumn("mates", F.sum(F.col("members") - 1).over(Window.partitionBy("node")))
-    centers = mates.groupBy("bucket").agg(F.max(F.struct("mates", "node")).alias("center"))
+    centers = mates.groupBy("bucket").agg(F.min(F.expr("struct(-mates AS rank, node)")).alias("center"))
     return scratch.pin(attach(buckets, centers, ["bucket"], "inner"))
 
 
-def pairs_with_centers(buckets: DataFrame) -> DataFrame:
-    """Each ``node`` with the center of each of its buckets as ``other``."""
-    return buckets.selectExpr("node", "center.node AS other").filter("node <> other").distinct()
+def best_centers(buckets: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``best_center`` of all its buckets, which may be itself."""
+    return buckets.groupBy("node").agg(F.min("center").alias("best_center"))
 
 
 def divided_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -59,9 +59,11 @@ def divided_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.pin(attach(members, divided, ["bucket"], "left_semi"))
 
 
-def pairs_across_components(small_buckets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``node`` and ``other`` that share a bucket but no component, and whose sizes allow a link."""
-    members = small_buckets.select("bucket", "node", "component", "size")
-    others = members.toDF("bucket", "other", "other_component", "other_size")
-    possible = similarity.is_reached(F.least("size", "other_size"), F.col("size"), F.col("other_size"))
-    return members.join(others, "bucket").filter("component < other_component").filter(possible).select("node", "other")
+def open_pairs(small_buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` and ``other`` that share a bucket but neither ``component`` nor ``family``, if sizes allow."""
+    member = F.struct("node", "component", "family", "size")
+    listed = small_buckets.groupBy("bucket").agg(F.collect_list(member).alias("members"))
+    pairs = listed.withColumn("one", F.explode("members")).withColumn("two", F.explode("members"))
+    is_open = F.expr("one.component < two.component AND (one.family = two.family) IS NOT TRUE")
+    possible = similarity.is_reached(F.least("one.size", "two.size"), F.col("one.size"), F.col("two.size"))
+    return pairs.filter(is_open & possible).selectExpr("one.node", "two.node AS other").distinct()

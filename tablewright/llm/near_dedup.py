@@ -7,13 +7,13 @@ texts are scanned a second time, and those that share no bucket are dropped befo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, unused_name
 from tablewright.llm.components import connected_components
 from tablewright.llm.frames import ROW_KEY, row_key, with_fields, with_findings
-from tablewright.llm.near_candidates import divided_groups, pairs_across_components, pairs_with_centers, shared_buckets
+from tablewright.llm.near_candidates import best_centers, divided_groups, open_pairs, shared_buckets
 from tablewright.llm.near_families import families, links_within_families
 from tablewright.llm.shingles import Similarity
 from tablewright.operators.joins import attach, narrow_to_keys
@@ -92,45 +92,47 @@ def _components(
 ) -> DataFrame:
     buckets = shared_buckets(sets, similarity, scratch)
     located = sets.select("node", "size", "registers", *(f"first.{name}" for name in ROW_KEY))
-    involved = scratch.pin(located.join(buckets, "node", "left_semi"))
+    involved = scratch.pin(located.join(best_centers(buckets), "node"))
     wanted_texts = narrow_to_keys(texts, involved, ROW_KEY).dropDuplicates(ROW_KEY)
     candidates = scratch.pin(wanted_texts.join(involved, ROW_KEY).drop(*ROW_KEY))
 
-    tried = scratch.pin(pairs_with_centers(buckets))
-    components = connected_components(_confirmed(tried, candidates, similarity, scratch), scratch)
+    facing_center = candidates.withColumn("other", F.col("best_center.node")).filter("node <> other")
+    with_centers = scratch.pin(_links(facing_center, candidates, similarity))
+    # Until the last step, a set's component is just the center that it is linked to.
+    nodes = _with_component(candidates.select("node", "best_center"), with_centers.toDF("node", "component"))
+    divided = divided_groups(scratch.pin(buckets.join(scratch.pin(nodes), "node")), scratch)
 
-    divided = divided_groups(scratch.pin(_with_component(buckets, components)), scratch)
     is_crowded = F.col("members") > crowded_bucket
     crowd = scratch.pin(families(divided.filter(is_crowded), scratch))
-    small = scratch.pin(_outside_families(divided.filter(~is_crowded), crowd))
-    remaining = scratch.pin(pairs_across_components(small, similarity).distinct())
-    links = _confirmed(remaining, candidates, similarity, scratch).union(components)
+    small = divided.filter(~is_crowded).join(crowd.drop("component"), "node", "left")
+    links, remaining = with_centers, scratch.pin(open_pairs(small, similarity))
+    if not remaining.isEmpty():
+        # A set may be in many of these pairs, so only those that their sketches allow fetch texts.
+        sketched = _beside_other(remaining.join(candidates, "node"), candidates.drop("text"), hot_keys_from=remaining)
+        plausible = sketched.filter(similarity.may_be_reached(*_of_both("registers"), *_of_both("size")))
+        with_texts = scratch.pin(plausible.select("node", "other")).join(candidates, "node")
+        links = links.union(_links(with_texts, candidates, similarity, hot_keys_from=remaining))
     if not crowd.isEmpty():
-        with_texts = candidates.drop("registers").join(crowd, "node")
+        with_texts = candidates.select("node", "size", "text").join(crowd, "node")
         links = links.union(links_within_families(with_texts, similarity, scratch))
     return connected_components(links, scratch)
 
 
-def _outside_families(small_buckets: DataFrame, crowd: DataFrame) -> DataFrame:
-    """The members of the buckets that no single family holds, except for the centers, which have met all others."""
-    members = small_buckets.filter("node <> center.node").join(crowd.select("node", "family"), "node", "left")
-    family, bucket = F.coalesce("family", -1 - F.col("node")), Window.partitionBy("bucket")
-    return members.withColumn("is_mixed", F.min(family).over(bucket) < F.max(family).over(bucket)).filter("is_mixed")
+def _links(
+    pairs: DataFrame, candidates: DataFrame, similarity: Similarity, hot_keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Of candidates that each name an ``other``, the pairs of ``node`` and ``other`` that are linked."""
+    is_link = similarity.are_linked(*map(_of_both, ("text", "registers", "size")))
+    return _beside_other(pairs, candidates, hot_keys_from).filter(is_link).select("node", "other")
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Those pairs of ``node`` and ``other`` that are linked. Only the pairs that their sketches allow fetch texts."""
+def _beside_other(pairs: DataFrame, candidates: DataFrame, hot_keys_from: DataFrame | None) -> DataFrame:
+    others = candidates.toDF(*("other" if name == "node" else f"other_{name}" for name in candidates.columns))
+    return attach(pairs, others, ["other"], "inner", hot_keys_from=hot_keys_from)
 
-    def with_both(rows: DataFrame, name: str) -> tuple[DataFrame, list[Column], list[Column]]:
-        values = candidates.select("node", "size", name)
-        others = values.toDF("other", "other_size", f"other_{name}")
-        joined = attach(rows.join(values, "node"), others, ["other"], "inner", hot_keys_from=rows)
-        return joined, [F.col(name), F.col(f"other_{name}")], [F.col("size"), F.col("other_size")]
 
-    sketched, registers, sizes = with_both(pairs, "registers")
-    plausible = scratch.pin(sketched.filter(similarity.may_be_reached(*registers, *sizes)).select("node", "other"))
-    worded, texts, sizes = with_both(plausible, "text")
-    return worded.filter(similarity.is_reached(similarity.shared_shingles(*texts), *sizes)).select("node", "other")
+def _of_both(name: str) -> list[Column]:
+    return [F.col(name), F.col(f"other_{name}")]
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:

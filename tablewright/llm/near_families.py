@@ -36,10 +36,9 @@ MEMBER_WEIGHT = 32
 
 def families(crowded: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` of these buckets with its ``component`` and a ``family``, which all members of a bucket share."""
-    nodes = scratch.pin(crowded.groupBy("node", "component").agg(F.max("center")["node"].alias("best_center")))
-    overlaps = crowded.join(nodes.drop("component"), "node").select("center.node", "best_center")
-    merged = connected_components(overlaps, scratch).toDF("best_center", "family")
-    return attach(nodes, merged, ["best_center"]).selectExpr("node", "component", "nvl(family, best_center) AS family")
+    merged = connected_components(crowded.select("center", "best_center"), scratch).toDF("best_center", "root")
+    nodes = attach(crowded.select("node", "component", "best_center"), merged, ["best_center"])
+    return nodes.selectExpr("node", "component", "nvl(root, best_center).node AS family").distinct()
 
 
 def links_within_families(crowd: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

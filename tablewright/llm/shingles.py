@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -56,16 +58,15 @@ class Similarity:
         """False where two sketches' joint likelihood rules a link out."""
         return text_function(self._judge, "plausible boolean")(first, second, first_size, second_size)["plausible"]
 
-    def shared_shingles(self, first_text: Column, second_text: Column) -> Column:
-        """The size of the intersection of two texts' full sets."""
-        return text_function(self._intersect, "shared bigint")(first_text, second_text)["shared"]
+    def are_linked(self, texts: Sequence[Column], registers: Sequence[Column], sizes: Sequence[Column]) -> Column:
+        """Whether two texts' full sets reach the threshold. Those are listed only where their sketches allow that."""
+        shared = text_function(self._intersect, "shared bigint")(*texts, *registers, *sizes)["shared"]
+        return self.is_reached(shared, *sizes)
 
     def sets_of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The sorted shingle hashes of all texts, end to end, and the offsets between them."""
         words = Words(texts, lower_case=True)
-        opens_shingle = words.remaining >= self.shingle_words
-        opens_shingle[words.offsets[:-1][words.counts > 0]] = True
-        firsts = np.flatnonzero(opens_shingle)
+        firsts = words.window_starts(self.shingle_words)
         hashes = words.gram_hashes(self.shingle_words)[firsts]
         shingles, _, offsets = distinct_per_group(hashes, np.searchsorted(firsts, words.offsets))
         return shingles, offsets
@@ -89,9 +90,12 @@ class Similarity:
         log_odds = likelihood.log_at(estimate) - likelihood.log_at(np.maximum(estimate, self.threshold))
         return {"plausible": log_odds < DECISIVE_LOG_ODDS}
 
-    def _intersect(self, first: list[bytes], second: pa.Array) -> dict[str, object]:
-        pairs = list(zip(first, as_bytes(second)))
+    def _intersect(self, first: list[bytes], second: pa.Array, *sketches: pa.Array) -> dict[str, object]:
+        plausible = self._judge(as_bytes(sketches[0]), *sketches[1:])["plausible"]
+        pairs = list(compress(zip(first, as_bytes(second)), plausible))
         texts = list({text for pair in pairs for text in pair})
         shingles, offsets = self.sets_of(texts)
         sets = dict(zip(texts, np.split(shingles, offsets[1:-1])))
-        return {"shared": [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs]}
+        shared = np.zeros(len(first), np.int64)
+        shared[plausible] = [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs]
+        return {"shared": shared}

@@ -87,14 +87,14 @@ def test_an_empty_table(documents):
 
 @pytest.fixture
 def rows_compared(monkeypatch):
-    """Collects how many pairs are listed for sketches, and how many rows are sent to the tiles of families."""
-    counts, confirm, tile = [], near_dedup._confirmed, near_families._in_tiles
+    """Collects how many pairs are listed, and how many rows are sent to the tiles of families."""
+    counts, pair, tile = [], near_dedup._beside_other, near_families._in_tiles
 
     def counted(rows):
         counts.append(rows.count())
         return rows
 
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *others: confirm(counted(pairs), *others))
+    monkeypatch.setattr(near_dedup, "_beside_other", lambda *arguments, **options: counted(pair(*arguments, **options)))
     monkeypatch.setattr(near_families, "_in_tiles", lambda *arguments: counted(tile(*arguments)))
     return counts
 
@@ -136,8 +136,7 @@ def test_a_family_just_below_the_threshold_costs_rows_in_proportion_to_its_size(
         groups = near_duplicate_groups(documents(texts), Similarity(3, 0.85))
         assert_rows(groups, brute_force.near_duplicate_groups(list(enumerate(texts)), 3, "0.85"))
         totals.append(sum(rows_compared) - sum(totals))
-    print(totals, rows_compared)
-    assert totals[1] < 6 * totals[0]
+    assert totals[1] < 4.5 * totals[0] < 4_000
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark, table):
