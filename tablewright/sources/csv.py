@@ -61,7 +61,7 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     if len(df.columns) == 1:
         # Alone on its line, an empty field needs its quotes, or it would be no record at all.
         rows = rows.select(F.coalesce(rows[0].cast("string"), F.lit("")))
-    parent = Folder(spark, Folder(spark, path).uri.rpartition("/")[0] + "/.")
+    parent = Folder.around(spark, path)
     name = parent.new_name(".export")
     try:
         rows.write.options(**{**_DIALECT, "header": False}, lineSep="\n", compression="none").csv(parent.child(name))

@@ -33,6 +33,11 @@ class Folder:
         """The folder's full address, however its path was written."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
+    @classmethod
+    def around(cls, spark: SparkSession, path: str) -> Folder:
+        """The folder that holds this path, which may be the root."""
+        return cls(spark, f"{cls(spark, path).uri.rpartition('/')[0]}/.")
+
     def child(self, name: str) -> str:
         """The path of an entry in this folder."""
         return f"{self.path}/{name}"
@@ -104,8 +109,8 @@ class Folder:
 def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
     """Make ``path`` one plain file that holds the parts end to end, in place of whatever a file there held.
 
-    Where the file system can join files, as HDFS does, a new file costs no copy, and the parts are used up. They must
-    then lie in one folder on it. Otherwise their bytes stream through a small buffer.
+    The parts lie in one folder of the same file system. If this run made that folder and the file system can join
+    files, as HDFS does, they become a new file without a copy. Otherwise their bytes stream through a small buffer.
     """
     hadoop = spark._jvm.org.apache.hadoop
     target, sources = hadoop.fs.Path(str(path)), [hadoop.fs.Path(part) for part in parts]
@@ -114,7 +119,8 @@ def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
     if is_instance_of(spark.sparkContext._gateway, files, hadoop.fs.LocalFileSystem):
         files = files if files.exists(files.getChecksumFile(target)) else files.getRaw()
 
-    if files.hasPathCapability(target, "fs.capability.paths.concat") and not files.exists(target):
+    are_own = all(part.rpartition("/")[0] in _made_in_this_run for part in parts)
+    if are_own and files.hasPathCapability(target, "fs.capability.paths.concat") and not files.exists(target):
         filled = [source for source in sources if files.getFileStatus(source).getLen()]
         joined, pieces = filled[0].suffix(".joined"), spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(filled))
         pieces[:] = filled
