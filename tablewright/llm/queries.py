@@ -6,7 +6,7 @@ url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality) and ``em
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.centroid_clustering import ClusterSettings, cluster_vectors
@@ -40,6 +40,7 @@ URL_RULES = [
 ]
 BLOCKED_HOST_WORDS = ["adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "warez", "xxx"]
 
+PASSAGE_WORDS = 51
 CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.85)
 
 # One of this many folds of the documents is held out from the fit of the quality classifier.
@@ -93,20 +94,28 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much of it lies in 400-byte strings that occur again, and the text left, with its digest."""
-    deduplicated = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"))
+    """Per document: how much of it lies in 400-byte strings that occur again, and the text left, with its digest.
+
+    ``n_repeated_words`` counts its words in repeated passages of over fifty words, many of which are under 400 bytes.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    deduplicated = remove_repeated_substrings(docs, passage_words=PASSAGE_WORDS)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return deduplicated.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        _total_length("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        _total_length("passages").alias("n_repeated_words"),
         F.col("kept_text").alias("text"),
     )
 
 
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+
+
 def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by three-word shingles and a similarity of 0.85."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), CLOSE_COPIES)

@@ -14,13 +14,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col
 from tablewright.llm.frames import ROW_KEY, let, row_key, text_function, with_fields, with_findings
-from tablewright.llm.suffix_buckets import MIN_ANCHOR_BYTES, PIECES_SCHEMA, TIES_SCHEMA, cut_into_pieces, find_ties
+from tablewright.llm.suffix_buckets import (
+    MIN_ANCHOR_BYTES,
+    PIECES_SCHEMA,
+    TIES_SCHEMA,
+    WORD_CODE_BYTES,
+    code_words,
+    cut_into_pieces,
+    cut_words_into_pieces,
+    find_ties,
+)
 from tablewright.operators.joins import attach, narrow_to_keys
 from tablewright.sources.scratch import Scratch, pin, pin_summary
 
@@ -38,6 +48,7 @@ def remove_repeated_substrings(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_bucket_bytes: int = MAX_BUCKET_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_bytes`` which also starts anywhere else in the corpus.
 
@@ -45,45 +56,67 @@ def remove_repeated_substrings(
     The added columns are ``spans``, the maximal removed runs with their ``start`` and ``end`` in bytes,
     ``kept_bytes``, and ``kept_text``, in which the remains of a character that was cut are U+FFFD.
 
+    A passage of short words, or one that was wrapped anew, can repeat without sharing that many bytes. With
+    ``passage_words``, a second suffix array over words adds ``passages``: the runs of words, from ``start`` to ``end``,
+    that lie in so many consecutive words which also occur anywhere else. These are reported, but not removed.
+
     A null text is empty, and a text of any length is judged whole. Every row gives one row, whatever its id; repeated
     rows are occurrences of each other. An empty table gives no rows. Input columns with the names of added ones are
     replaced.
     """
-    if min_bytes < MIN_ANCHOR_BYTES:
-        raise ValueError(f"Repeats must be at least {MIN_ANCHOR_BYTES} bytes long")
+    if min_bytes < MIN_ANCHOR_BYTES or (passage_words is not None and passage_words < 2):
+        raise ValueError(f"Repeats must be at least {MIN_ANCHOR_BYTES} bytes long, and passages two words")
     data = F.coalesce(col(text_column), F.lit("")).cast("binary")
     texts = docs.select(*row_key(id_column, text_column), F.lit(1).cast("bigint").alias("copies"), data.alias("data"))
-    anchors = sorted({max(round(share * min_bytes), MIN_ANCHOR_BYTES) for share in ANCHOR_SHARES})
-    with Scratch(docs.sparkSession) as scratch:
-        findings = pin(_spans(_repeated_windows(texts, min_bytes, anchors, max_bucket_bytes, scratch), min_bytes))
+
+    def covered(windows: _Windows) -> DataFrame:
+        anchors = sorted({max(round(share * windows.length), MIN_ANCHOR_BYTES) for share in ANCHOR_SHARES})
+        with Scratch(docs.sparkSession) as scratch:
+            return pin(_spans(_repeated_windows(texts, windows, anchors, max_bucket_bytes, scratch), windows.length))
+
+    findings = covered(_Windows(min_bytes))
+    if passage_words:
+        in_codes = covered(_Windows(passage_words * WORD_CODE_BYTES, WORD_CODE_BYTES, needs_coding=True))
+        in_words = f"span -> struct(span.start DIV {WORD_CODE_BYTES} AS start, span.end DIV {WORD_CODE_BYTES} AS end)"
+        passages = in_codes.selectExpr(*ROW_KEY, f"transform(spans, {in_words}) AS passages")
+        findings = findings.join(passages, ROW_KEY, "full")
 
     def outcome(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
         kept = F.when(found["spans"].isNull(), data.cast("string")).otherwise(_outside(data, spans))
-        return {"spans": spans, "kept_bytes": kept.cast("binary"), "kept_text": F.make_valid_utf8(kept)}
+        reported = {"passages": F.coalesce(found["passages"], F.array())} if passage_words else {}
+        return {"spans": spans, "kept_bytes": kept.cast("binary"), "kept_text": F.make_valid_utf8(kept), **reported}
 
     return with_findings(docs, findings, id_column, text_column, outcome)
 
 
+class _Windows(NamedTuple):
+    """Windows of ``length`` bytes that start every ``stride``, in the texts or else in their coded words."""
+
+    length: int
+    stride: int = 1
+    needs_coding: bool = False
+
+
 def _repeated_windows(
-    texts: DataFrame, length: int, anchors: Sequence[int], max_bucket_bytes: int, scratch: Scratch
+    texts: DataFrame, windows: _Windows, anchors: Sequence[int], max_bucket_bytes: int, scratch: Scratch
 ) -> DataFrame:
     """By ``ROW_KEY``, the runs of starts from ``first`` to ``last`` of the windows that occur more than once."""
-    anchor, *longer_anchors = anchors
-    occurrences = _pieces_of_shared_buckets(texts, length, anchor, scratch)
-    pieces = scratch.pin(_distinct_pieces(occurrences, texts, scratch))
+    (anchor, *longer_anchors), (length, stride, _) = anchors, windows
+    occurrences = _pieces_of_shared_buckets(texts, windows, anchor, scratch)
+    pieces = scratch.pin(_distinct_pieces(occurrences, texts, windows, scratch))
     sizes = pieces.groupBy("bucket").agg(F.sum("bytes").alias("bucket_bytes"))
     oversized = pin_summary(sizes.filter((F.col("bucket_bytes") > max_bucket_bytes) & F.lit(bool(longer_anchors))))
     marked = attach(pieces, oversized, ["bucket"])
 
     sortable = marked.filter("bucket_bytes IS NULL").select(*_PIECE_KEY, "copies", "data")
     bucket_by_bucket = sortable.repartition("bucket").sortWithinPartitions("bucket")
-    ties = bucket_by_bucket.mapInArrow(partial(find_ties, length), TIES_SCHEMA)
+    ties = bucket_by_bucket.mapInArrow(partial(find_ties, length, stride), TIES_SCHEMA)
     if not oversized.isEmpty():
         # All equals of a window are in its bucket, so the pieces of these buckets are a corpus of their own.
-        as_texts = marked.filter("bucket_bytes IS NOT NULL").select(*_PIECE_KEY, "copies", "data")
-        deeper = _repeated_windows(as_texts.toDF(*texts.columns), length, longer_anchors, max_bucket_bytes, scratch)
-        whole_runs = _spans(deeper, 1).select(*ROW_KEY, F.inline("spans")).withColumn("end", F.col("end") - 1)
+        as_texts = marked.filter("bucket_bytes IS NOT NULL").select(*_PIECE_KEY, "copies", "data").toDF(*texts.columns)
+        deeper = _repeated_windows(as_texts, _Windows(length, stride), longer_anchors, max_bucket_bytes, scratch)
+        whole_runs = _spans(deeper, stride).select(*ROW_KEY, F.inline("spans")).withColumn("end", F.col("end") - stride)
         ties = ties.unionByName(whole_runs.toDF(*ties.columns))
 
     placed = attach(occurrences, scratch.pin(ties), _PIECE_KEY, "inner")
@@ -91,8 +124,10 @@ def _repeated_windows(
     return placed.select(*ROW_KEY, *((F.col("start") + F.col(name)).alias(name) for name in ("first", "last")))
 
 
-def _pieces_of_shared_buckets(texts: DataFrame, length: int, anchor: int, scratch: Scratch) -> DataFrame:
-    cut = text_function(partial(cut_into_pieces, length, anchor), PIECES_SCHEMA)
+def _pieces_of_shared_buckets(texts: DataFrame, windows: _Windows, anchor: int, scratch: Scratch) -> DataFrame:
+    # Coding and cutting are one function, since each function in a stage takes a Python worker of its own.
+    into_pieces = cut_words_into_pieces if windows.needs_coding else cut_into_pieces
+    cut = text_function(partial(into_pieces, windows.length, anchor), PIECES_SCHEMA)
     per_text = scratch.pin(with_fields(texts, cut("data")).drop("data"))
     occurrences = per_text.select(*ROW_KEY, "copies", F.inline("pieces"))
     anchored = occurrences.groupBy("bucket").agg(F.sum(F.col("copies") * F.col("anchors")).alias("anchors"))
@@ -102,20 +137,22 @@ def _pieces_of_shared_buckets(texts: DataFrame, length: int, anchor: int, scratc
     return shared
 
 
-def _distinct_pieces(occurrences: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+def _distinct_pieces(occurrences: DataFrame, texts: DataFrame, windows: _Windows, scratch: Scratch) -> DataFrame:
     """Each distinct piece with its number of ``copies`` and its ``data``, cut from the first text that has it."""
     place = F.min(F.struct(*ROW_KEY, "start", "bytes")).alias("place")
     distinct = occurrences.groupBy(_PIECE_KEY).agg(F.sum("copies").alias("copies"), place)
     wanted = F.collect_list(F.struct(*_PIECE_KEY, "copies", "place.start", "place.bytes")).alias("wanted")
     per_text = scratch.pin(distinct.groupBy(*(F.col("place")[name].alias(name) for name in ROW_KEY)).agg(wanted))
-    sources = narrow_to_keys(texts, per_text, ROW_KEY).dropDuplicates(ROW_KEY)
+    sources = narrow_to_keys(texts, per_text, ROW_KEY).dropDuplicates(ROW_KEY).join(per_text, ROW_KEY)
+    if windows.needs_coding:
+        sources = with_fields(sources, text_function(code_words, "data binary")("data"))
 
     def cut(data: Column) -> Column:
         return F.transform(
             "wanted", lambda piece: piece.withField("data", F.substring(data, piece["start"] + 1, piece["bytes"]))
         )
 
-    return sources.join(per_text, ROW_KEY).select(F.inline(let(F.col("data"), cut))).drop("start")
+    return sources.select(F.inline(let(F.col("data"), cut))).drop("start")
 
 
 def _spans(runs: DataFrame, width: int) -> DataFrame:

@@ -18,11 +18,13 @@ import xxhash
 from tablewright.llm.arrays import GOLDEN_GAMMA, differs_from_previous, eight_byte_view, expand, merge_spans, offsets_of
 from tablewright.llm.difference_cover import SuffixSorter
 from tablewright.llm.frames import as_bytes, struct_lists
+from tablewright.llm.words import Words
 
 PIECES_SCHEMA = "pieces array<struct<start: int, bytes: int, anchors: int, bucket: bigint, content: bigint>>"
 TIES_SCHEMA = "bucket bigint, content bigint, first int, last int"
 
 MIN_ANCHOR_BYTES = 8
+WORD_CODE_BYTES = 4
 # A block takes whole buckets until it has this much text. Its suffixes are sorted in groups of about SORT_SUFFIXES.
 BLOCK_BYTES = 256 * 1024
 SORT_SUFFIXES = 4_096
@@ -31,6 +33,13 @@ _STRETCH_WINDOWS = 32 * 1024
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
+def code_words(texts: list[bytes]) -> dict[str, object]:
+    """Each text as ``WORD_CODE_BYTES`` of a hash per word, of which only the first has its high bit set."""
+    words = Words(texts)
+    codes = (words.hashes & np.uint64(0x7F7F7F7F) | np.uint64(0x80)).astype("<u4")
+    return {"data": [part.tobytes() for part in np.split(codes, words.offsets[1:-1])]}
+
+
 def cut_into_pieces(length: int, anchor_bytes: int, texts: list[bytes]) -> dict[str, object]:
     """Each text's pieces, which between them hold each of its windows once.
 
@@ -61,27 +70,36 @@ def cut_into_pieces(length: int, anchor_bytes: int, texts: list[bytes]) -> dict[
     return {"pieces": struct_lists(owners, len(texts), fields)}
 
 
-def find_ties(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_words_into_pieces(length: int, anchor_bytes: int, texts: list[bytes]) -> dict[str, object]:
+    """The same for the texts' ``code_words``."""
+    return cut_into_pieces(length, anchor_bytes, code_words(texts)["data"])
+
+
+def find_ties(length: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of suffixes, from ``first`` to ``last`` within their piece, whose window starts somewhere else too.
 
     The batches hold distinct pieces in the order of their ``bucket``, with ``content``, ``copies`` and ``data``.
+    With a ``stride`` of ``WORD_CODE_BYTES`` the data are ``code_words``, and only suffixes of whole words are sorted.
     """
     for block in _blocks(batches):
         pieces = as_bytes(block["data"])
-        offsets = offsets_of([len(piece) for piece in pieces])
+        data, offsets = b"".join(pieces), offsets_of([len(piece) for piece in pieces])
         owners, places = expand(np.diff(offsets) - length + 1)
         starts = offsets[owners] + places
+        if stride > 1:
+            opens_word = np.frombuffer(data, np.uint8)[starts] >= 0x80
+            owners, starts = owners[opens_word], starts[opens_word]
         tied = block["copies"].to_numpy()[owners] > 1
 
-        sorter = SuffixSorter(b"".join(pieces))
+        sorter = SuffixSorter(data)
         for begin, end in _whole_buckets(block["bucket"].to_numpy()[owners], np.arange(len(starts)), SORT_SUFFIXES):
             order = begin + sorter.sort(starts[begin:end])
             agrees_with_next = sorter.agree(starts[order[:-1]], starts[order[1:]], length)
             tied[order[:-1][agrees_with_next]] = tied[order[1:][agrees_with_next]] = True
 
-        firsts, stops = merge_spans(starts[tied], starts[tied] + 1)
+        firsts, stops = merge_spans(starts[tied], starts[tied] + stride)
         owners = np.searchsorted(offsets, firsts, side="right") - 1
-        runs = [(positions - offsets[owners]).astype(np.int32) for positions in (firsts, stops - 1)]
+        runs = [(positions - offsets[owners]).astype(np.int32) for positions in (firsts, stops - stride)]
         keys = [block[name].to_numpy()[owners] for name in ("bucket", "content")]
         yield pa.record_batch([*keys, *runs], ["bucket", "content", "first", "last"])
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import random
 import re
 import zlib
 from collections import Counter
@@ -77,6 +78,34 @@ def test_page_texts_are_the_articles(spark, tables, data_dir):
     assert_rows(queries.page_texts(spark, data_dir).drop("n_template_blocks"), expected)
 
 
+def test_page_texts_without_telling_markup_are_what_counting_blocks_per_host_leaves(spark, pages, tmp_path):
+    generator, sites = random.Random(1), {}
+    for host, size in (("a.test", 3), ("b.test", 9), ("c.test", 40), ("d.test", 260)):
+        parts = [[f"Part {tenths}" for tenths in range(11) if generator.random() < tenths / 10] for _ in range(size)]
+        sites[host] = [[f"Story {number}", *blocks] for number, blocks in enumerate(parts)]
+    rows, expected = [], []
+    for host, site in sites.items():
+        counts = Counter(block for blocks in site for block in blocks)
+        template = {block for block, count in counts.items() if count >= max(4, min(len(site) / 2, 100))}
+        rows += [(f"http://{host}/", "".join(f"<div>{block}</div>" for block in blocks)) for blocks in site]
+        expected += [" ".join(block for block in blocks if block not in template) for blocks in site]
+    pages(rows).write.parquet(f"{tmp_path}/pages.parquet")
+    assert_rows(queries.page_texts(spark, str(tmp_path)).select("page_id", "text"), enumerate(expected))
+
+
+def test_url_verdicts_on_linked_pages_follow_brute_force_pagerank(spark, pages, tmp_path):
+    generator, hosts = random.Random(2), ["a.org", *(f"h{number}.test" for number in range(12)), "casino.test"]
+    links = {(hosts[a], hosts[b]) for a, b in (sorted(generator.sample(range(14), 2)) for _ in range(30))}
+    markups = ["".join(f'<a href="//{target}">' for origin, target in links if origin == host) for host in hosts]
+    pages(zip((f"http://{host}/" for host in hosts), markups)).write.parquet(f"{tmp_path}/pages.parquet")
+    trust = brute_force.personalized_pagerank(links, {hosts[0]}, 0.85, 14)
+    distrust = brute_force.personalized_pagerank({link[::-1] for link in links}, {hosts[-1]}, 0.85, 14)
+    verdicts = ["block" if distrust[host] > max(0.05, trust[host]) else "allow" for host in hosts]
+    assert 2 < verdicts.count("block") < 12
+    expected = [(host, float(trust[host]), float(distrust[host]), verdict) for host, verdict in zip(hosts, verdicts)]
+    assert_rows(queries.url_verdicts(spark, str(tmp_path)).select("host", "trust", "distrust", "verdict"), expected)
+
+
 def test_url_verdicts(spark, tables, data_dir):
     expected = []
     for page_id, url in columns(tables["pages"], "page_id", "url"):
@@ -100,10 +129,12 @@ def test_archive_round_trip(spark, tables, data_dir):
 
 def test_repeated_substrings(spark, tables, data_dir):
     rows, expected = columns(tables["documents"], "doc_id", "text"), []
-    outcomes = brute_force.without_repeated_substrings([text for _, text in rows], 400)
-    for (doc_id, text), (spans, kept) in zip(rows, outcomes):
-        size = len((text or "").encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    texts = [text for _, text in rows]
+    outcomes = zip(rows, brute_force.without_repeated_substrings(texts, 400), brute_force.repeated_passages(texts, 51))
+    for (doc_id, text), (spans, kept), passages in outcomes:
+        n_words = sum(end - start for start, end in passages)
+        size, digest = len((text or "").encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, n_words, kept.decode(errors="replace")))
     assert_rows(queries.repeated_substrings(spark, data_dir), expected)
 
 
@@ -124,12 +155,26 @@ def test_quality_scores_are_right_on_held_out_documents(spark, sample_dir):
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() > 0.9
 
 
+def test_quality_scores_ignore_held_out_labels_languages_and_sources(spark, tables, data_dir, tmp_path):
+    labels, documents = tables["labels"].to_pylist(), tables["documents"].to_pylist()
+    for row in labels:
+        row["quality"] = int(not row["quality"]) if zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2 else row["quality"]
+    changed = {"labels": labels, "documents": [row | {"lang": "xx", "source": "other"} for row in documents]}
+    for name, rows in changed.items():
+        pq.write_table(pa.Table.from_pylist(rows, tables[name].schema), tmp_path / f"{name}.parquet")
+    assert_rows(queries.quality_scores(spark, str(tmp_path)), queries.quality_scores(spark, data_dir).collect())
+
+
+def targets_of(sizes):
+    weights = {source: [5, 2, 1][place % 3] for place, source in enumerate([*sorted(set(sizes) - {None}), None])}
+    return brute_force.capped_targets(sizes, weights, sizes.total(), 3)
+
+
 def test_mix_usage(spark, tables, data_dir):
     sizes = Counter()
     for text, source in columns(tables["documents"], "text", "source"):
         sizes[source] += len(brute_force.words_of(text))
-    weights = {source: [5, 2, 1][place % 3] for place, source in enumerate([*sorted(set(sizes) - {None}), None])}
-    targets = brute_force.capped_targets(sizes, weights, sizes.total(), 3)
+    targets = targets_of(sizes)
     per_source = queries.mix_usage(spark, data_dir).groupBy("source", "source_size", "target").sum("size", "taken")
     assert_rows(per_source, [(name, size, targets[name], size, round(targets[name])) for name, size in sizes.items()])
 
@@ -197,9 +242,9 @@ def deduplicated(spark, table, rows):
     return corpus_pipeline.drop_near_copies(spark, stripped, "").select("doc_id", "text")
 
 
-def test_distinct_documents_lose_a_shared_passage_longer_than_their_own_text(spark, table, prose):
-    licence, own = prose(35), {key: prose(21) for key in range(10)}
-    rows = [(key, f"{text}\n{licence}", f"s{key}") for key, text in own.items()]
+def test_distinct_documents_lose_a_shared_passage_however_much_longer_it_is_than_their_own_text(spark, table, prose):
+    licences, own = [prose(35)] * 10 + [prose(300)] * 12, {key: prose(21 if key < 10 else 25) for key in range(22)}
+    rows = [(key, f"{text}\n{licences[key]}", f"s{key}") for key, text in own.items()]
     assert_rows(deduplicated(spark, table, rows), list(own.items()))
 
 
@@ -216,13 +261,42 @@ def test_copied_articles_of_any_length_survive_once_without_boilerplate(spark, t
     assert_rows(deduplicated(spark, table, rows), [*own.items(), (20, short), (40, long), (60, f"{edited} v60")])
 
 
-def test_the_pipeline_mixes_what_its_stages_keep(spark, tables, data_dir):
-    mixed = corpus_pipeline.run(spark, data_dir).toPandas()
-    rows = columns(tables["documents"], "doc_id", "text")
-    hits = brute_force.benchmark_hits([text for _, text in rows], columns(tables["benchmark"], "item_id", "text"), 10)
-    unwanted = {key for (key, text), (_, n_hit, _) in zip(rows, hits) if n_hit or len(brute_force.words_of(text)) < 20}
-    assert unwanted and unwanted.isdisjoint(mixed.doc_id) and mixed.doc_id.nunique() > len(rows) / 2
-    assert list(mixed.n_words) == [len(brute_force.words_of(text)) for text in mixed.text]
+def survivors_by_brute_force(rows, benchmark):
+    """What the four filtering stages leave of rows of id, text and source."""
+    rows = [row for row in rows if brute_force.passes_quality_rules(row[1])]
+    stripped = brute_force.without_boilerplate_sparing_reprints([row[1:] for row in rows], 10)
+    rows = list(dict.fromkeys((key, text, source) for (key, _, source), text in zip(rows, stripped) if text.strip()))
+    groups = brute_force.near_duplicate_groups([row[:2] for row in rows], 5, "0.8")
+    rows = [row for row, (*_, kept) in zip(rows, groups) if kept]
+    hits = brute_force.benchmark_hits([row[1] for row in rows], benchmark, 10)
+    return [row for row, (_, n_hit, _) in zip(rows, hits) if not n_hit]
+
+
+def test_the_pipeline_mixes_what_brute_force_keeps(spark, table, tables, prose, tmp_path, monkeypatch):
+    generator, notice, article = random.Random(9), prose(15), "\n".join(prose(30) for _ in range(6)).split(" ")
+    rows = columns(tables["documents"], "doc_id", "text", "source")
+    rows += [rows[5], (None, prose(40), "s0"), (None, rows[7][1], None), (-1, f"{prose(60_000)}\n{notice}", "s1")]
+    for key in range(-40, -10):
+        edited = " ".join(prose(1) if generator.random() < 0.01 else word for word in article)
+        rows += [(key, f"{edited}\n{notice}", f"s{key % 15}"), (100 * key, f"{prose(30)}\n{notice}", f"s{key % 15}")]
+    table(DOCUMENTS, [(*row[:2], None, row[2], 0) for row in rows]).write.parquet(f"{tmp_path}/documents.parquet")
+    pq.write_table(tables["benchmark"], tmp_path / "benchmark.parquet")
+    expected = survivors_by_brute_force(rows, columns(tables["benchmark"], "item_id", "text"))
+
+    def checked_mix(spark, docs, folder):
+        assert_rows(docs.select("doc_id", "text", "source"), expected)
+        return corpus_pipeline.mix_sources(spark, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], ("mixing", checked_mix)])
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    texts, sizes = {key: text for key, text, _ in expected}, Counter()
+    for _, text, source in expected:
+        sizes[source] += len(brute_force.words_of(text))
+    assert len(rows) / 2 < len(expected) and {None, -1} <= set(texts)
+    for piece in mixed.collect():
+        assert piece.text in texts[piece.doc_id] and piece.n_words == len(brute_force.words_of(piece.text))
+    taken = [(source, round(target)) for source, target in targets_of(sizes).items()]
+    assert_rows(mixed.groupBy("source").sum("n_words"), taken)
 
 
 def test_the_pipeline_on_empty_tables(spark, tables, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from tablewright.llm import substring_dedup
 from tablewright.llm.substring_dedup import remove_repeated_substrings
 from tests.helpers import assert_rows
-from tests.llm.brute_force import without_repeated_substrings
+from tests.llm.brute_force import repeated_passages, without_repeated_substrings
 
 
 def assert_like_brute_force(result, texts, length):
@@ -37,15 +37,25 @@ def test_oversized_buckets_are_split_without_losing_a_repeat(documents, prose, m
     texts += ["".join(generator.choices("ab", [12, 1], k=300)) for _ in range(30)]
     cut = substring_dedup._pieces_of_shared_buckets
 
-    def recording(texts, length, anchor, scratch):
+    def recording(texts, windows, anchor, scratch):
         anchors.append(anchor)
-        return cut(texts, length, anchor, scratch)
+        return cut(texts, windows, anchor, scratch)
 
     monkeypatch.setattr(substring_dedup, "_pieces_of_shared_buckets", recording)
     assert_like_brute_force(remove_repeated_substrings(documents(texts), 50, max_bucket_bytes=200), texts, 50)
     assert anchors == [16, 48, 50]
 
 
+def test_passages_of_words_are_reported_however_they_are_spaced(documents, prose):
+    generator, twelve, eleven = random.Random(5), prose(12), prose(11)
+    texts = [f"{prose(9)} {twelve} {prose(3)} {eleven}", f"{eleven} x {twelve}".replace(" ", " \n"), None, ""]
+    texts += [" ".join(generator.choices("ab", [5, 1], k=80)) for _ in range(30)]
+    result = remove_repeated_substrings(documents(texts), max_bucket_bytes=600, passage_words=12).orderBy("doc_id")
+    expected = repeated_passages(texts, 12)
+    assert expected[:2] == [[(9, 21)], [(12, 24)]]
+    assert [list(map(tuple, row.passages)) for row in result.filter("size(spans) = 0").collect()] == expected
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(table, prose, without_broadcasts):
     copied, single = prose(5), prose(5)
     rows = [(None, copied, "x", 1), (None, copied, "x", 1), (None, single, "y", 2)]
