@@ -30,9 +30,11 @@ TEXTS = [
 
 @pytest.fixture
 def ranges_of(spark):
-    """Sets the size of the byte ranges that tasks read."""
+    """Sets the size of the byte ranges that tasks read, each in several batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def written_by_another_tool(path, rows, **dialect):
