@@ -18,8 +18,11 @@ from tablewright.sources.csv_quoting import ASSUMPTIONS, READING, with_readings
 from tablewright.sources.files import first_bytes
 from tablewright.sources.scratch import Scratch
 
+# The lines of a record meet in one task, so it may run on for only this many bytes beyond the range where it begins.
+MAX_OVERHANG_BYTES = 64 * 1024 * 1024
+
 _RANGE = ["file", "range"]
-_LINES = "file string, range bigint, place bigint, line binary"
+_LINES = "file string, range bigint, place bigint, line binary, bytes int"
 
 # The start of a file whose first line ends in a lone carriage return, as some spreadsheets write it.
 _CARRIAGE_RETURN_HEADER = re.compile(rb'(?:"[^"]*+"|[^"\x00-\x08\n\r])*+\r(?!\n)')
@@ -29,7 +32,8 @@ _HEADER_BYTES = 64 * 1024
 def read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
     """A row per ``record`` of each ``file``, as unparsed text, with its ``number`` in that file from 0.
 
-    Blank lines between records are skipped. A quote that is never closed makes the rest of its file one record.
+    Blank lines between records are skipped. A quote that is never closed makes the rest of its file one record, and
+    if that exceeds ``MAX_OVERHANG_BYTES``, the file is refused before any of it is shuffled.
     The files are read once, into ``scratch``, in ranges of at most ``spark.sql.files.maxPartitionBytes``.
     """
     separator = "\r" if _CARRIAGE_RETURN_HEADER.match(first_bytes(spark.read.text(path), _HEADER_BYTES)) else "\n"
@@ -38,12 +42,15 @@ def read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
         "_metadata.file_block_start AS range",
         "monotonically_increasing_id() AS place",
         "binary(value) AS line",
+        "octet_length(value) + 1 AS bytes",
     )
     schema = ", ".join([_LINES, *(f"{name} {READING}" for name in ASSUMPTIONS)])
     lines = scratch.pin(text.mapInArrow(with_readings, schema))
+    starts = scratch.pin(_range_starts(lines))
+    _refuse_endless_records(starts)
 
     reading = _true_reading(F.col("starts_quoted"))
-    numbered = attach(lines, scratch.pin(_range_starts(lines)), _RANGE, "inner").withColumns(
+    numbered = attach(lines, starts, _RANGE, "inner").withColumns(
         {"number": F.col("records_before") + reading["records"] - 1, "line": F.col("line").cast("string")}
     )
     is_part = reading["continued"] | reading["unfinished"]
@@ -58,8 +65,12 @@ def _true_reading(starts_quoted: Column) -> Column:
 
 
 def _range_starts(lines: DataFrame) -> DataFrame:
-    """Whether each range ``starts_quoted``, and the ``records_before`` it in its file."""
-    ends = lines.groupBy(_RANGE).agg(*(_last_reading(name).alias(name) for name in ASSUMPTIONS))
+    """Whether each range ``starts_quoted``, and the ``records_before`` it in its file.
+
+    If it does, its first ``overhang`` bytes belong to the last of those records.
+    """
+    overhang = F.sum(F.when(F.col("if_quoted.records") == 0, F.col("bytes"))).alias("overhang")
+    ends = lines.groupBy(_RANGE).agg(overhang, *(_last_reading(name).alias(name) for name in ASSUMPTIONS))
     earlier = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
 
     def sum_before(value: Column) -> Column:
@@ -71,7 +82,15 @@ def _range_starts(lines: DataFrame) -> DataFrame:
     when_settled = F.coalesce(F.max(F.when(settles, F.col("flips"))).over(earlier), F.lit(0))
     started = flipped.withColumn("starts_quoted", (F.col("flips") - when_settled) % 2 == 1)
     records_before = sum_before(_true_reading(F.col("starts_quoted"))["records"])
-    return started.select(*_RANGE, "starts_quoted", records_before.alias("records_before"))
+    return started.select(*_RANGE, "starts_quoted", records_before.alias("records_before"), "overhang")
+
+
+def _refuse_endless_records(starts: DataFrame) -> None:
+    continued = starts.filter("starts_quoted").groupBy("file", "records_before")
+    overhangs = continued.agg(F.min("range").alias("range"), F.sum("overhang").alias("bytes"))
+    if first := overhangs.filter(F.col("bytes") > MAX_OVERHANG_BYTES).orderBy(_RANGE).first():
+        problem = f"The record at byte {first.range} of {first.file} runs on for {first.bytes} more bytes"
+        raise ValueError(f"{problem}; look for a quote that is never closed")
 
 
 def _last_reading(name: str) -> Column:

@@ -6,15 +6,18 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import partial
+from itertools import accumulate
 
+import pyarrow as pa
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources.file_tasks import COPY_BUFFER_BYTES, copy_to_offsets
+
 # On an object store a rename is a copy within the store, so this many are asked for at a time.
 CONCURRENT_RENAMES = 64
 
-_COPY_BUFFER_BYTES = 1024 * 1024
-
 # The paths that this run of the application has made, which are the only ones that it ever removes.
 _made_in_this_run: set[str] = set()
 
@@ -109,8 +112,9 @@ class Folder:
 def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
     """Make ``path`` one plain file that holds the parts end to end, in place of whatever a file there held.
 
-    The parts lie in one folder of the same file system. If this run made that folder and the file system can join
-    files, as HDFS does, they become a new file without a copy. Otherwise their bytes stream through a small buffer.
+    The parts lie in one folder of the same file system. If this run made that folder, a new file appears whole or not
+    at all. On a mounted file system, tasks copy the parts side by side. One that can join files, as HDFS does, makes a
+    new file of them without a copy. Anywhere else a file has a single writer, and they stream through a small buffer.
     """
     hadoop = spark._jvm.org.apache.hadoop
     target, sources = hadoop.fs.Path(str(path)), [hadoop.fs.Path(part) for part in parts]
@@ -119,20 +123,47 @@ def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
     if is_instance_of(spark.sparkContext._gateway, files, hadoop.fs.LocalFileSystem):
         files = files if files.exists(files.getChecksumFile(target)) else files.getRaw()
 
-    are_own = all(part.rpartition("/")[0] in _made_in_this_run for part in parts)
-    if are_own and files.hasPathCapability(target, "fs.capability.paths.concat") and not files.exists(target):
-        filled = [source for source in sources if files.getFileStatus(source).getLen()]
-        joined, pieces = filled[0].suffix(".joined"), spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(filled))
-        pieces[:] = filled
-        files.create(joined, False).close()
-        files.concat(joined, pieces)
-        if not files.rename(joined, target):
-            raise OSError(f"Could not create {path}")
-        return
-    with closing(files.create(target, True)) as output:
+    is_draft = all(part.rpartition("/")[0] in _made_in_this_run for part in parts) and not files.exists(target)
+    joined = sources[0].suffix(".joined") if is_draft else target
+    if _is_mounted(spark, files):
+        _copy_in_tasks(spark, files, sources, joined)
+    elif is_draft and files.hasPathCapability(target, "fs.capability.paths.concat"):
+        _join_blocks(spark, files, sources, joined)
+    else:
+        _stream(spark, files, sources, joined)
+    if is_draft and not files.rename(joined, target):
+        raise OSError(f"Could not create {path}")
+
+
+def _is_mounted(spark: SparkSession, files) -> bool:
+    return is_instance_of(spark.sparkContext._gateway, files, spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem)
+
+
+def _copy_in_tasks(spark: SparkSession, files, sources: Sequence, joined) -> None:
+    target, *parts = (files.pathToFile(path).getAbsolutePath() for path in [joined, *sources])
+    *offsets, size = accumulate((files.getFileStatus(source).getLen() for source in sources), initial=0)
+    # At its full length from the start, the file is never extended by two machines at once.
+    with open(target, "wb") as output:
+        output.truncate(size)
+    layout = spark.createDataFrame(pa.table({"part": parts, "offset": offsets}))
+    [copied] = layout.mapInArrow(partial(copy_to_offsets, target), "copied bigint").groupBy().sum().first()
+    if copied != size:
+        raise OSError(f"{target} got {copied} bytes instead of {size}")
+
+
+def _join_blocks(spark: SparkSession, files, sources: Sequence, joined) -> None:
+    filled = [source for source in sources if files.getFileStatus(source).getLen()]
+    pieces = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(filled))
+    pieces[:] = filled
+    files.create(joined, False).close()
+    files.concat(joined, pieces)
+
+
+def _stream(spark: SparkSession, files, sources: Sequence, joined) -> None:
+    with closing(files.create(joined, True)) as output:
         for source in sources:
             with closing(files.open(source)) as part:
-                hadoop.io.IOUtils.copyBytes(part, output, _COPY_BUFFER_BYTES)
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, output, COPY_BUFFER_BYTES)
 
 
 def first_bytes(scan: DataFrame, count: int) -> bytes:

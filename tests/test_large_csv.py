@@ -5,12 +5,15 @@ import gzip
 import itertools
 import random
 
+import pyarrow as pa
 import pytest
 
 from tablewright import cli
 from tablewright.operators.projection import empty_text_to_null
+from tablewright.sources import csv_records, files
 from tablewright.sources.csv import export_csv, read_csv, read_supplied_csv, read_written_csv
 from tablewright.sources.csv_records import read_records
+from tablewright.sources.file_tasks import copy_to_offsets
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.scratch import Scratch
 from tests.helpers import NAN, assert_rows
@@ -104,7 +107,24 @@ def test_ragged_records_name_their_first_absent_or_surplus_field(spark, tmp_path
         assert_rows(supplied.set_aside.select("a", "column_at_fault"), faults)
 
 
-def test_an_export_is_one_sorted_file_that_a_rerun_replaces(spark, table, tmp_path):
+def test_only_a_record_that_runs_on_too_far_is_refused(spark, tmp_path, ranges_of, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_OVERHANG_BYTES", 3_000)
+    ranges_of(1_000)
+    rows = [(key, "a long note\n" * 240) for key in range(4)]
+    assert_rows(read_csv(spark, written_by_another_tool(tmp_path / "long.csv", rows), SCHEMA), rows)
+    # This file is damaged on purpose: the quote at byte 1,210 is never closed.
+    (tmp_path / "open.csv").write_text("id,text\n" + "1,a\n" * 300 + '2,"b\n' + "3,c\n" * 1_500)
+    with pytest.raises(ValueError, match="at byte 2000 of .*open.csv"):
+        read_csv(spark, str(tmp_path / "open.csv"), SCHEMA)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["many writers", "one writer"])
+def test_an_export_is_one_sorted_file_that_a_rerun_replaces(spark, table, tmp_path, monkeypatch, is_mounted):
+    if is_mounted:
+        monkeypatch.delattr(files, "_stream")
+        monkeypatch.delattr(files, "_join_blocks")
+    else:
+        monkeypatch.setattr(files, "_is_mounted", lambda *_: False)
     path = tmp_path / "for others.csv"
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -117,6 +137,24 @@ def test_an_export_is_one_sorted_file_that_a_rerun_replaces(spark, table, tmp_pa
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_parts_may_be_copied_in_any_order_and_more_than_once(tmp_path):
+    offsets = {"ab": 0, "cde": 2, "f": 5}
+    for content in offsets:
+        (tmp_path / content).write_text(content)
+    (tmp_path / "joined").write_text("??????")
+    tasks = [{"part": [str(tmp_path / part)], "offset": [offsets[part]]} for part in ("f", "cde", "ab", "cde")]
+    copied = copy_to_offsets(str(tmp_path / "joined"), map(pa.record_batch, tasks))
+    assert [batch["copied"][0].as_py() for batch in copied] == [1, 3, 2, 3]
+    assert (tmp_path / "joined").read_text() == "abcdef"
+
+
+def test_an_export_over_a_file_with_a_checksum_stays_readable(spark, table, tmp_path):
+    files.Folder(spark, tmp_path).write_text("one.csv", "id,text\n1,earlier\n")
+    assert (tmp_path / ".one.csv.crc").exists()
+    export_csv(table(SCHEMA, [(2, "later")]), f"{tmp_path}/one.csv")
+    assert_rows(read_csv(spark, f"{tmp_path}/one.csv", SCHEMA), [(2, "later")])
+
+
 def test_a_failed_export_leaves_the_earlier_file(spark, tmp_path):
     (tmp_path / "one.csv").write_text("earlier")
     with pytest.raises(Exception, match="stop"):
