@@ -15,7 +15,7 @@ from tablewright.operators.bloom import BloomFilter, FilterShape
 from tablewright.operators.projection import nan_to_null
 from tablewright.sources.bucketed import bucket_count, co_located
 from tablewright.sources.scratch import pin, pin_summary
-from tablewright.sources.sizes import fits_broadcast
+from tablewright.sources.sizes import estimated_bytes, fits_broadcast
 
 # A key with more rows than this is spread over several tasks in a shuffled join.
 ROWS_PER_SALT = 50_000
@@ -23,6 +23,8 @@ ROWS_PER_SALT = 50_000
 HOT_KEY_SAMPLE = 0.01
 # Only this many of the most frequent keys are spread. Any other holds under 1/5000 of the rows.
 MAX_HOT_KEYS = 5_000
+# A task hashes at most this much of a table, as measured in its files. In memory it takes several times more.
+HASHED_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, match_nulls: bool = False) -> DataFrame:
@@ -90,6 +92,15 @@ def narrow_to_keys(table: DataFrame, partners: DataFrame, on: Sequence[str]) ->
     return BloomFilter.build(typed, shape).likely_members(table, on)
 
 
+def hashed_if_small(narrow: DataFrame, wide: DataFrame, key: str) -> DataFrame:
+    """Mark the narrow side of a join to be hashed, which spares sorting the wide one. It holds each key once.
+
+    A hash table cannot spill. So where a task's share would be too large, the table is left to a sort-merge join.
+    """
+    tasks = bucket_count(wide, [key]) or int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return narrow.hint("shuffle_hash") if estimated_bytes(narrow) <= tasks * HASHED_BYTES_PER_TASK else narrow
+
+
 def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Add the columns of code tables, given by code column. A null or unknown code keeps its row."""
     for code, lookup in lookups.items():

@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.predicates import all_present, in_year
-from tablewright.operators.joins import attach, join_aggregate, join_lookups, join_membership, narrow_to_keys
+from tablewright.operators.joins import (
+    attach,
+    hashed_if_small,
+    join_aggregate,
+    join_lookups,
+    join_membership,
+    narrow_to_keys,
+)
 from tablewright.operators.projection import nan_to_null
 from tablewright.plans.sales import ESTIMATE_ERROR, LOG_ERROR, SALE_DATE, last_sales, sale_history, sale_maxima
 from tablewright.sources.bucketed import bucket_count
@@ -62,13 +69,13 @@ class PropertyRoll:
 
         Parcels that are unknown, not admitted or not located are left out.
         """
-        # Hashing the narrow sides spares sorting the wide roll.
         roll = located(self.properties)
         if bucket_count(self.properties, [PARCEL_KEY]):
-            roll = join_membership(roll, self.admitted.hint("shuffle_hash"), PARCEL_KEY)
+            roll = join_membership(roll, hashed_if_small(self.admitted, self.properties, PARCEL_KEY), PARCEL_KEY)
         else:
             per_parcel = join_membership(per_parcel, self.admitted, PARCEL_KEY, prefilter=False)
-        return join_lookups(join_aggregate(roll, per_parcel.hint("shuffle_hash"), PARCEL_KEY), self.lookups)
+        per_parcel = hashed_if_small(per_parcel, self.properties, PARCEL_KEY)
+        return join_lookups(join_aggregate(roll, per_parcel, PARCEL_KEY), self.lookups)
 
 
 def located(properties: DataFrame) -> DataFrame:

@@ -57,6 +57,17 @@ def test_jobs_on_a_bucketed_folder_leave_the_roll_in_place(spark, odd_dir, bucke
     assert_matches_sql(result, sql, odd_dir)
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "bucketed_dir"])
+def test_sides_too_large_to_hash_get_a_join_that_can_spill(spark, odd_dir, as_if_huge, monkeypatch, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    hashed = acquire_snapshot(spark, data_dir)
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", 100)
+    merged = acquire_snapshot(spark, data_dir)
+    assert "ShuffledHashJoin" in physical_plan(hashed) and "ShuffledHashJoin" not in physical_plan(merged)
+    assert exchanges_above(merged, PROPERTIES) == exchanges_above(hashed, PROPERTIES)
+    assert_matches_sql(merged, acquisition_sql.SNAPSHOT, odd_dir)
+
+
 def test_a_bucketed_table_is_registered_again_from_its_files(spark, tmp_path):
     rows, path = spark.range(100).selectExpr("id AS `the key`", "array(id) AS `it's`"), f"{tmp_path}/someone's table"
     write_bucketed(rows, path, "the key", 4)
