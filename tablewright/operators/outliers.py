@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, double, number
+from tablewright.functions.columns import col, cols, double, number, require_columns
 from tablewright.operators.describe import quartiles
 from tablewright.operators.joins import join_on
 from tablewright.operators.quantiles import fit_quantiles
@@ -61,12 +61,19 @@ def iqr_filter(
 ) -> DataFrame:
     """Keep the rows strictly inside the fences, column by column, refitting on the rows that are left.
 
-    Each column is held to its own fences, unless ``fences_from`` names one whose fences apply to all.
+    Each column is held to its own fences, unless ``fences_from`` names one whose fences apply to all. All fences are
+    fitted on one cached copy of just these columns, so the table is read once for them and once for the result.
     """
-    for column in columns:
-        fences = Fences.fit(df, fences_from or column, multiplier)
-        df = df.filter((col(column) > double(fences.lower)) & (col(column) < double(fences.upper)))
-    return df
+    names = list(dict.fromkeys([*columns, fences_from] if fences_from else columns))
+    require_columns(df, names)
+    measures, is_inside = df.select(cols(names)).persist(), F.lit(True)
+    try:
+        for column in columns:
+            fences = Fences.fit(measures.filter(is_inside), fences_from or column, multiplier)
+            is_inside &= (col(column) > double(fences.lower)) & (col(column) < double(fences.upper))
+    finally:
+        measures.unpersist()
+    return df.filter(is_inside)
 
 
 def iqr_filter_upper(df: DataFrame, column: str, multiplier: float = INNER_FENCE) -> DataFrame:

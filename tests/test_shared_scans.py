@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import describe, distributions, grids
+from tablewright.operators import describe, distributions, grids, outliers
 from tablewright.operators.measured import Figures, MeasuredTable
 from tablewright.plans.reports import BivariateReport, MeasureReport, MultivariateReport
 from tablewright.sources.saved import save_tables
@@ -61,6 +61,16 @@ def test_the_bivariate_and_multivariate_reports_share_their_scans(rows, measured
         assert_rows(shared, alone.collect())
 
 
+def test_all_fences_of_a_filter_are_fitted_from_one_scan(rows, measured, scans):
+    kept, expected = outliers.iqr_filter(measured.rows, [*MEASURES, "y"], multiplier=0.1), rows.toPandas()
+    assert scans.value == 1
+    for name in [*MEASURES, "y"]:
+        p25, p75 = expected[name].quantile([0.25, 0.75])
+        expected = expected[expected[name].between(p25 - 0.1 * (p75 - p25), p75 + 0.1 * (p75 - p25), "neither")]
+    assert 0 < len(expected) < 300
+    assert_rows(kept, expected.itertuples(index=False))
+
+
 def test_the_report_on_single_measures_takes_four_scans(measured, scans):
     save_tables(None, MeasureReport(measured, MEASURES).tables())
     assert 0 < scans.value <= 4
