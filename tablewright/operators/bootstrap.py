@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablewright.functions.columns import col, cols, double_sql, number_sql, require_columns
 from tablewright.functions.predicates import all_present
@@ -57,16 +58,22 @@ class Bootstrap:
         """The probabilities of an interval's two ends."""
         return (1 - self.confidence) / 2, (1 + self.confidence) / 2
 
-    def sums(self, df: DataFrame, terms: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-        """Per class and ``replicate``, the array ``sums`` of the terms, which are SQL. A null term adds nothing.
+    def sums(self, df: DataFrame, terms: Sequence[str | tuple[str, ...]], by: Sequence[str] = ()) -> DataFrame:
+        """Per class and ``replicate``, the array ``sums`` of the terms. Replicate 0 is the table, with every row once.
 
-        Replicate 0 is the table itself, with every row once.
+        A term is SQL, or a tuple of SQL factors, which are sent to a task once however many terms use them. A term that
+        is null, or has a null factor, adds nothing.
         """
+        products = [(term,) if isinstance(term, str) else term for term in terms]
+        places = {factor: place for place, factor in enumerate(dict.fromkeys(itertools.chain(*products)))}
+        values = [F.expr(f"nvl(double({factor}), 0D) AS _factor_{place}") for factor, place in places.items()]
+        draw = random_draw(self.key, self.seed).alias(REPLICATE)
+        rows = df.filter(all_present(df, by)).select(*cols(by), draw, *values)
+
         names = [f"_term_{place}" for place in range(len(terms))]
-        values = [F.expr(f"nvl(double({term}), 0D) AS {name}") for term, name in zip(terms, names)]
-        drawn = df.filter(all_present(df, by)).select(*cols(by), random_draw(self.key, self.seed), *values)
-        rows = drawn.toDF(*by, REPLICATE, *names)
-        per_task = rows.mapInArrow(partial(replicate_sums, len(by), self.replicates), rows.schema)
+        factors = {name: [places[factor] for factor in product] for name, product in zip(names, products)}
+        schema = StructType([*rows.schema[: len(by) + 1], *(StructField(name, DoubleType()) for name in names)])
+        per_task = rows.mapInArrow(partial(replicate_sums, len(by), self.replicates, factors), schema)
         totals = F.expr(f"array({', '.join(f'sum({name})' for name in names)}) AS sums")
         return per_task.groupBy(*cols(by), REPLICATE).agg(totals)
 
@@ -105,12 +112,12 @@ def regression_bands(df: DataFrame, columns: Sequence[str], bootstrap: Bootstrap
     large, small = ([line for line in lines if (line.n <= SMALL_SAMPLE) == is_small] for is_small in (False, True))
     bands = [literal_table(df.sparkSession, [], _BAND_SCHEMA)]
     if large:
-        bands.append(_bands(_refits(df, large, bootstrap), bootstrap, points))
+        bands.append(_bands(_refits(df, large, bootstrap), len(large), bootstrap, points))
     if small:
         # About one replicate in the square root of 2 pi n draws exactly n rows.
         more = replace(bootstrap, replicates=math.ceil(bootstrap.replicates * math.sqrt(2 * math.pi * SMALL_SAMPLE)))
         in_any = df.filter(" OR ".join(f"isnotnull({line.x.sql} + {line.y.sql})" for line in small))
-        bands.append(_bands(_refits(in_any, small, more).filter("drawn = n"), bootstrap, points))
+        bands.append(_bands(_refits(in_any, small, more).filter("drawn = n"), len(small), bootstrap, points))
     return reduce(DataFrame.union, bands)
 
 
@@ -132,22 +139,25 @@ class _Line(NamedTuple):
     low: float
     high: float
 
-    def terms(self) -> list[str]:
-        """SQL for 1, x, y, x * x and x * y where both are present. The reverse line has all but one in common."""
+    def terms(self) -> list[tuple[str, ...]]:
+        """The factors of 1, x, y, x * x and x * y where both are present. The reverse line shares all terms but one."""
         x, y = self.x.sql, self.y.sql
-        product = " * ".join(sorted([x, y]))
-        return [*(f"nvl2({product}, {term}, NULL)" for term in ("1D", x, y, f"{x} * {x}")), product]
+        has_x, has_y = f"isnotnull({x})", f"isnotnull({y})"
+        return [tuple(sorted(term)) for term in ((has_x, has_y), (x, has_y), (y, has_x), (x, x, has_y), (x, y))]
 
 
 def _lines(df: DataFrame, columns: Sequence[str]) -> list[_Line]:
-    pairs = list(itertools.permutations(range(len(columns)), 2))
+    """Rows that lack the same columns are summed up first, so a row costs a step per column and not per pair."""
     values = df.selectExpr(*(f"{number_sql(name)} AS x{place}" for place, name in enumerate(columns)))
-    paired = (f"nvl2(x{y}, x{x}, NULL)" for x, y in pairs)
-    extents = ", ".join(f"struct(count({x}) AS n, min({x}) AS low, max({x}) AS high)" for x in paired)
-    medians = ", ".join(f"percentile_approx({name}, 0.5, 10)" for name in values.columns)
-    extents, origins = values.selectExpr(f"array({extents})", f"array({medians})").first()
-    axes = list(map(_Axis, columns, origins))
-    return [_Line(axes[x], axes[y], *extent) for (x, y), extent in zip(pairs, extents) if extent.low != extent.high]
+    extent = "struct(count({0}) AS n, min({0}) AS low, max({0}) AS high, percentile_approx({0}, 0.5, 10) AS median)"
+    per_column = F.expr(f"array({', '.join(map(extent.format, values.columns))}) AS extents")
+    patterns = values.groupBy(*map(F.isnull, values.columns)).agg(per_column)
+    with_x = patterns.selectExpr("extents.n AS counts", "posexplode(extents) AS (x, extent)")
+    pairs = with_x.selectExpr("x", "extent.*", "posexplode(counts) AS (y, n_y)").filter("n > 0 AND n_y > 0")
+    merged = pairs.groupBy("x", "y").agg(F.max_by("median", "n"), F.sum("n"), F.min("low"), F.max("high"))
+    rows = sorted(merged.collect())
+    axes = {x: _Axis(columns[x], origin) for x, y, origin, *_ in rows if x == y}
+    return [_Line(axes[x], axes[y], n, low, high) for x, y, _, n, low, high in rows if x != y and low != high]
 
 
 def _refits(df: DataFrame, lines: Sequence[_Line], bootstrap: Bootstrap) -> DataFrame:
@@ -166,9 +176,12 @@ def _refits(df: DataFrame, lines: Sequence[_Line], bootstrap: Bootstrap) -> Data
     return varied.withColumns({"drawn": drawn, **refitted})
 
 
-def _bands(refits: DataFrame, bootstrap: Bootstrap, points: int) -> DataFrame:
+def _bands(refits: DataFrame, lines: int, bootstrap: Bootstrap, points: int) -> DataFrame:
     ends, is_table = F.struct("at_low", "at_high"), col(REPLICATE) == 0
-    per_line = refits.groupBy("x_column", "y_column", "n", "low", "high").agg(
+    # The rows are few but costly, so Spark would wrongly merge them into one task.
+    tasks = min(lines, refits.sparkSession.sparkContext.defaultParallelism)
+    spread = refits.repartition(tasks, "x_column", "y_column")
+    per_line = spread.groupBy("x_column", "y_column", "n", "low", "high").agg(
         F.max(F.when(is_table, ends)).alias("own"), F.collect_list(F.when(~is_table, ends)).alias("others")
     )
     share = col("point") / (points - 1)

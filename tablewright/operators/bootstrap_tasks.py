@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +24,27 @@ _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
-def replicate_sums(class_columns: int, replicates: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of a class, a random draw and terms, to rows of a class, a replicate and the terms' weighted sums."""
+def replicate_sums(
+    class_columns: int, replicates: int, terms: Mapping[str, Sequence[int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From rows of a class, a random draw and factors, to rows of a class, a replicate and the terms' weighted sums.
+
+    Each named term is the product of the factors at its places.
+    """
     totals, counts_by_lot = {}, _poisson_quantiles()
     for batch in batches:
-        draws, *terms = (column.to_numpy() for column in batch.columns[class_columns:])
-        values = np.column_stack(terms)
+        names = [*batch.column_names[: class_columns + 1], *terms]
+        draws, *factors = (column.to_numpy() for column in batch.columns[class_columns:])
+        values = np.column_stack([math.prod(factors[place] for place in places) for places in terms.values()])
         for level, rows in _rows_by_class(batch, class_columns):
             sums = totals.setdefault(level, np.zeros((1 + replicates, len(terms))))
             sums[0] += values[rows].sum(axis=0)
             for some in np.array_split(rows, math.ceil(len(rows) * replicates / COUNTS_AT_ONCE)):
                 sums[1:] += counts_by_lot.take(_lots(draws[some], replicates)).T @ values[some]
             if len(totals) * sums.size > SUMS_HELD:
-                yield from _handed_on(totals, batch.schema)
+                yield from _handed_on(totals, names)
     if totals:
-        yield from _handed_on(totals, batch.schema)
+        yield from _handed_on(totals, names)
 
 
 def _poisson_quantiles() -> np.ndarray:
@@ -67,7 +73,7 @@ def _rows_by_class(batch: pa.RecordBatch, class_columns: int) -> Iterator[tuple[
         yield tuple(level), rows.values.to_numpy()
 
 
-def _handed_on(totals: dict[tuple[pa.Scalar, ...], np.ndarray], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _handed_on(totals: dict[tuple[pa.Scalar, ...], np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
     while totals:
         level, sums = totals.popitem()
-        yield pa.record_batch([*(pa.repeat(part, len(sums)) for part in level), np.arange(len(sums)), *sums.T], schema)
+        yield pa.record_batch([*(pa.repeat(part, len(sums)) for part in level), np.arange(len(sums)), *sums.T], names)

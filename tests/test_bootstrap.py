@@ -9,7 +9,7 @@ from tablewright.operators import bootstrap_tasks
 from tablewright.operators.bootstrap import Bootstrap, mean_intervals, regression_bands
 from tablewright.queries import exploration, significance, study_sql
 from tablewright.queries.vocabulary import PARCEL_MEASURES
-from tests.helpers import NAN, load, run_sql
+from tests.helpers import NAN, assert_rows, load, run_sql
 
 # With 1,000 replicates, the two ends of a 95% interval all but surely lie between these quantiles.
 ALLOWED = [0.005, 0.06, 0.94, 0.995]
@@ -40,6 +40,12 @@ def test_counts_are_independent_poisson_draws(column):
     assert np.bincount(np.int64(counts).ravel())[:4] / 40_000 == pytest.approx(np.exp(-1) / [1, 1, 2, 6], abs=0.01)
 
 
+def test_a_term_in_factors_sums_like_its_product(table):
+    df = table("id bigint, x double, y double", [(0, 2.0, 3.0), (1, None, 5.0), (2, -1.0, None), (3, 4.0, 0.5)])
+    sums = Bootstrap("id", replicates=50).sums(df, [("x", "x", "y"), "x * x * y"]).orderBy("replicate").collect()
+    assert sums[0].sums == [20, 20] and all(row.sums[0] == row.sums[1] for row in sums)
+
+
 def test_rate_bars(spark, odd_dir):
     homes = run_sql(study_sql.CLEAN_HOMES, odd_dir).to_pandas()
     flags = {"county_1": homes.county == 1, "county_2": homes.county == 2, "before_1960": homes.yearbuilt < 1960}
@@ -71,6 +77,15 @@ def test_bands_of_the_roll(spark, odd_dir):
         assert_band(bands[(bands.x_column == pair[0]) & (bands.y_column == pair[1])], x, y, 3_000)
 
 
+def test_a_line_spans_only_the_rows_that_have_both_its_columns(table):
+    rows = [(key, float(key), *((key % 7.0, None) if key < 60 else (NAN, key % 5.0))) for key in range(130)]
+    df = table("id bigint, x double, early double, late double", rows)
+    bands = regression_bands(df, ["x", "early", "late"], Bootstrap("id", replicates=20), points=2)
+    ends = {("x", "early", 60): (0, 59), ("x", "late", 70): (60, 129)}
+    ends |= {("early", "x", 60): (0, 6), ("late", "x", 70): (0, 4)}
+    assert_rows(bands.select("x_column", "y_column", "n", "x"), [(*line, x) for line in ends for x in ends[line]])
+
+
 def test_bands_of_few_rows_with_an_outlier_and_a_constant(table):
     x, y = np.array([1.0, 1.0, 2.0, 3.0, 5.0, 6.0, 1e6]), np.array([3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0])
     rows = [(key, *point, 0.1, None) for key, point in enumerate([*zip(x, y), (NAN, 1.0)])]
