@@ -18,7 +18,7 @@ from tablewright.sources.csv import read_supplied_csv
 from tablewright.sources.files import Folder
 from tablewright.sources.models import save_models
 from tablewright.sources.saved import SavedTable, save_tables
-from tablewright.sources.scratch import Scratch, pin
+from tablewright.sources.scratch import Scratch, compiling_wide_rows, pin
 from tablewright.sources.tables import PARCEL_KEY
 
 _log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def clean_csv(spark: SparkSession, path: str, output_dir: str, recipe: Recipe =
 
     They are saved as ``clean``, and the unreadable records as ``set_aside``. Those play no part in the cleaning.
     """
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, compiling_wide_rows(spark):
         supplied = read_supplied_csv(spark, path, SNAPSHOT_SCHEMA, scratch)
         homes = clean_homes(supplied.rows, recipe)
         return save_tables(output_dir, {"clean": homes, "set_aside": supplied.set_aside})["clean"]

@@ -4,6 +4,7 @@ import csv
 import gzip
 import itertools
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -13,10 +14,11 @@ from tablewright.operators.projection import empty_text_to_null
 from tablewright.sources import csv_records, files
 from tablewright.sources.csv import export_csv, read_csv, read_supplied_csv, read_written_csv
 from tablewright.sources.csv_records import read_records
+from tablewright.sources.csv_tasks import convert_regular
 from tablewright.sources.file_tasks import copy_to_offsets
 from tablewright.sources.saved import SavedTable
-from tablewright.sources.scratch import Scratch
-from tests.helpers import NAN, assert_rows
+from tablewright.sources.scratch import Scratch, compiling_wide_rows
+from tests.helpers import NAN, assert_rows, physical_plan
 from tests.test_sources import AWKWARD_TEXT
 
 SCHEMA = "id bigint, text string"
@@ -107,6 +109,46 @@ def test_ragged_records_name_their_first_absent_or_surplus_field(spark, tmp_path
         assert_rows(supplied.set_aside.select("a", "column_at_fault"), faults)
 
 
+def test_supplied_fields_are_converted_once_however_they_are_spelled(spark, tmp_path, ranges_of):
+    integers = {"261.0": 261, "-007": -7, "-0": 0, "9007199254740993.00": 2**53 + 1, f"{2**63 - 1}.0": 2**63 - 1}
+    integers |= {" +5. ": 5, "2.5e1": 25, ".0": 0, '"12"': 12, '""': None}
+    doubles = ["0.30000000000000004", "-1.18067771E8", "9007199254740993", "1e99", "4.9e-324", " .5 ", "+1.", '"2.5"']
+    # These numbers are damaged on purpose.
+    no_doubles = ["1e999", "NaN", "Infinity", "0x10", "12D", "\t1", " ", "-", '"1,5"', '"1\n"']
+    no_integers = [*no_doubles, "4.5", str(2**63)]
+    records = [f"{field},," for field in [*integers, *no_integers]] + [f",{field}," for field in doubles + no_doubles]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in TEXTS]
+    records += [f"{key},,{field}" for key in ("1", " 1") for field in [*quoted, " bare\\ ", '5" pipe']]
+    (tmp_path / "one.csv").write_text("\n".join(["key,size,note", *records]), newline="")
+
+    rows = [(key, None, None) for key in integers.values()] + [(None, float(size.strip('"')), None) for size in doubles]
+    rows += [(1, None, text) for text in [*TEXTS, " bare\\ ", '5" pipe']] * 2
+    set_aside = [(field.strip('"'), None, None, "key") for field in no_integers]
+    set_aside += [(None, field.strip('"'), None, "size") for field in no_doubles]
+    ranges_of(20_011)
+    with Scratch(spark) as scratch:
+        supplied = read_supplied_csv(spark, str(tmp_path), "key bigint, size double", scratch)
+        for output, expected in ((supplied.rows, rows), (supplied.set_aside, set_aside)):
+            assert_rows(output, expected, tolerance=0)
+            assert not re.search("RLIKE|cast|from_csv|MapInArrow", physical_plan(output))
+
+
+def test_only_irregular_records_are_left_to_be_judged_field_by_field():
+    # The last three records are damaged on purpose.
+    records = [b'1.0,"a,\n""b"""', b'"2",', b" 3,c", b"4", b"5,d,e", b"#####,f"]
+    batches = convert_regular({"id": "bigint", "text": "string"}, [pa.record_batch({"record": records})])
+    rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+    assert rows == [(1, 'a,\n"b"', None), (2, None, None), *((None, None, record) for record in records[2:])]
+
+
+def test_the_limit_on_fused_stages_holds_only_within_its_block(spark):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    with pytest.raises(ValueError, match="^8000$"), compiling_wide_rows(spark):
+        raise ValueError(spark.conf.get(setting))
+    assert spark.conf.get(setting) == before
+
+
 def test_only_a_record_that_runs_on_too_far_is_refused(spark, tmp_path, ranges_of, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_OVERHANG_BYTES", 3_000)
     ranges_of(1_000)
