@@ -33,7 +33,10 @@ ASSUMPTIONS = ("if_plain", "if_quoted")
 
 
 def with_readings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each ``line`` of a ``file`` its ``READING`` under both ``ASSUMPTIONS`` about how its ``range`` starts."""
+    """Add to each ``line`` of a ``file`` its ``READING`` under both ``ASSUMPTIONS`` about how its ``range`` starts.
+
+    The last line of each batch also gets the batch's ``overhang``, so those lines suffice to sum up a range.
+    """
     current, carried = None, []
     for lines in _by_range(batches):
         if (place := (lines["file"][0], lines["range"][0])) != current:
@@ -48,7 +51,7 @@ def with_readings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             carried[turn] = unfinished[-1], records[-1]
             reading = pa.record_batch({"continued": continued, "unfinished": unfinished, "records": records})
             lines = lines.append_column(name, reading.to_struct_array())
-        yield lines
+        yield lines.append_column("overhang", _overhang(lines))
 
 
 def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,6 +61,13 @@ def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:stop] for start, stop in pairwise(borders))
 
 
+def _overhang(lines: pa.RecordBatch) -> pa.Array:
+    """On the last line: the bytes of those that belong to an earlier range's record, if this one starts in quotes."""
+    continuing = lines["line"].filter(pc.equal(lines["if_quoted"].field("records"), 0))
+    size = pc.sum(pc.binary_length(continuing), min_count=0).as_py() + len(continuing)
+    return pa.concat_arrays([pa.nulls(len(lines) - 1, pa.int64()), pa.array([size], pa.int64())])
+
+
 def _endings(lines: pa.Array) -> np.ndarray:
     """Whether each line ends inside quotes: a row for starting outside, and one for starting inside."""
     endings = np.repeat([[False], [True]], len(lines), axis=1)

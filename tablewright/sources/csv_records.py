@@ -4,13 +4,17 @@ Spark's CSV reader gives such a file to a single task, because no task can tell
 range starts lies inside quotes. Here Spark's text reader splits the file anyway, and each task reads its lines under
 both assumptions. A prefix sum over one row per range then picks the true one, and numbers the records. Only the lines
 of records that span several are shuffled.
+
+Most lines are ``ordinary``, and only their parsing needs them. They are stored apart, so the other steps skip them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import attach
@@ -22,7 +26,7 @@ from tablewright.sources.scratch import Scratch
 MAX_OVERHANG_BYTES = 64 * 1024 * 1024
 
 _RANGE = ["file", "range"]
-_LINES = "file string, range bigint, place bigint, line binary, bytes int"
+_LINES = "file string, range bigint, place bigint, line binary"
 
 # The start of a file whose first line ends in a lone carriage return, as some spreadsheets write it.
 _CARRIAGE_RETURN_HEADER = re.compile(rb'(?:"[^"]*+"|[^"\x00-\x08\n\r])*+\r(?!\n)')
@@ -42,35 +46,57 @@ def read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
         "_metadata.file_block_start AS range",
         "monotonically_increasing_id() AS place",
         "binary(value) AS line",
-        "octet_length(value) + 1 AS bytes",
-    )
-    schema = ", ".join([_LINES, *(f"{name} {READING}" for name in ASSUMPTIONS)])
-    lines = scratch.pin(text.mapInArrow(with_readings, schema))
-    starts = scratch.pin(_range_starts(lines))
-    _refuse_endless_records(starts)
-
-    reading = _true_reading(F.col("starts_quoted"))
-    numbered = attach(lines, starts, _RANGE, "inner").withColumns(
-        {"number": F.col("records_before") + reading["records"] - 1, "line": F.col("line").cast("string")}
     )
-    is_part = reading["continued"] | reading["unfinished"]
+    schema = ", ".join([_LINES, *(f"{name} {READING}" for name in ASSUMPTIONS), "overhang bigint"])
+    marks = {"task": F.spark_partition_id(), "ordinary": _is_ordinary()}
+    lines = scratch.pin_apart(text.mapInArrow(with_readings, schema).withColumns(marks), "ordinary")
+    starts = scratch.pin(_range_starts(lines.filter("NOT ordinary")))
+    quoted_starts = starts.filter("starts_quoted").collect()
+    _refuse_endless_records(quoted_starts)
+
+    parts = _numbered(_possible_parts(lines, quoted_starts), starts).filter("is_part")
     in_order = F.sort_array(F.collect_list(F.struct("range", "place", "line")))["line"]
-    joined = numbered.filter(is_part).groupBy("file", "number").agg(F.array_join(in_order, separator))
-    records = numbered.filter(~is_part & ~F.col("line").isin("", "\r")).select("file", "number", "line").union(joined)
+    joined = parts.groupBy("file", "number").agg(F.array_join(in_order, separator))
+    whole = _numbered(lines, starts).filter(~F.col("is_part") & ~F.col("line").isin("", "\r"))
+    records = whole.select("file", "number", "line").union(joined)
     return records.selectExpr("file", "number", r"IF(endswith(line, '\r'), left(line, len(line) - 1), line) AS record")
 
 
+def _is_ordinary() -> Column:
+    """The line does not end a batch, and is no part of a longer record unless its range starts inside quotes."""
+    return F.isnull("overhang") & ~_is_part(F.col("if_plain"))
+
+
+def _is_part(reading: Column) -> Column:
+    return reading["continued"] | reading["unfinished"]
+
+
+def _possible_parts(lines: DataFrame, quoted_starts: Sequence[Row]) -> DataFrame:
+    """The lines that are not ordinary, and all those of the tasks with a range that starts inside quotes."""
+    # Each task wrote its own files, so Parquet's statistics rule out those of the others.
+    tasks = [start.task for start in quoted_starts]
+    return lines.filter("NOT ordinary").union(lines.filter(F.col("ordinary") & F.col("task").isin(tasks)))
+
+
+def _numbered(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``line`` as text, with the ``number`` of its record and whether it ``is_part`` of a longer one."""
+    reading = _true_reading(F.col("starts_quoted"))
+    number = F.col("records_before") + reading["records"] - 1
+    placed = attach(lines, starts.drop("task", "overhang"), _RANGE, "inner")
+    return placed.withColumns({"number": number, "is_part": _is_part(reading), "line": F.col("line").cast("string")})
+
+
 def _true_reading(starts_quoted: Column) -> Column:
     return F.when(starts_quoted, F.col("if_quoted")).otherwise(F.col("if_plain"))
 
 
 def _range_starts(lines: DataFrame) -> DataFrame:
-    """Whether each range ``starts_quoted``, and the ``records_before`` it in its file.
+    """Whether each range ``starts_quoted``, the ``records_before`` it in its file, and the ``task`` that read it.
 
     If it does, its first ``overhang`` bytes belong to the last of those records.
     """
-    overhang = F.sum(F.when(F.col("if_quoted.records") == 0, F.col("bytes"))).alias("overhang")
-    ends = lines.groupBy(_RANGE).agg(overhang, *(_last_reading(name).alias(name) for name in ASSUMPTIONS))
+    overhang = F.sum("overhang").alias("overhang")
+    ends = lines.groupBy(*_RANGE, "task").agg(overhang, *(_last_reading(name).alias(name) for name in ASSUMPTIONS))
     earlier = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
 
     def sum_before(value: Column) -> Column:
@@ -82,15 +108,15 @@ def _range_starts(lines: DataFrame) -> DataFrame:
     when_settled = F.coalesce(F.max(F.when(settles, F.col("flips"))).over(earlier), F.lit(0))
     started = flipped.withColumn("starts_quoted", (F.col("flips") - when_settled) % 2 == 1)
     records_before = sum_before(_true_reading(F.col("starts_quoted"))["records"])
-    return started.select(*_RANGE, "starts_quoted", records_before.alias("records_before"), "overhang")
+    return started.select(*_RANGE, "task", "starts_quoted", records_before.alias("records_before"), "overhang")
 
 
-def _refuse_endless_records(starts: DataFrame) -> None:
-    continued = starts.filter("starts_quoted").groupBy("file", "records_before")
-    overhangs = continued.agg(F.min("range").alias("range"), F.sum("overhang").alias("bytes"))
-    if first := overhangs.filter(F.col("bytes") > MAX_OVERHANG_BYTES).orderBy(_RANGE).first():
-        problem = f"The record at byte {first.range} of {first.file} runs on for {first.bytes} more bytes"
-        raise ValueError(f"{problem}; look for a quote that is never closed")
+def _refuse_endless_records(quoted_starts: Sequence[Row]) -> None:
+    in_order = sorted(quoted_starts, key=lambda start: (start.file, start.range))
+    for _, (first, *later) in groupby(in_order, key=lambda start: (start.file, start.records_before)):
+        if (size := sum(start.overhang for start in [first, *later])) > MAX_OVERHANG_BYTES:
+            problem = f"The record at byte {first.range} of {first.file} runs on for {size} more bytes"
+            raise ValueError(f"{problem}; look for a quote that is never closed")
 
 
 def _last_reading(name: str) -> Column:

@@ -19,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 INLINE_SUMMARY_ROWS = 10_000
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 # The JVM makes no machine code of a method that has more bytecode than this.
 _COMPILED_METHOD_BYTES = 8_000
@@ -78,6 +79,15 @@ class Scratch:
         self._tables[name] = _written(df, self._folder.child(name))
         return self._tables[name]
 
+    def pin_apart(self, df: DataFrame, flag: str) -> DataFrame:
+        """Like ``pin``, partitioned by a boolean column without nulls. A filter on it skips the other rows' files."""
+        spark, name = df.sparkSession, self._folder.new_name("table")
+        self._tables[name] = None
+        with _dropping_shuffle_files(spark), _filling_two_files(spark):
+            df.write.partitionBy(flag).parquet(self._folder.child(name))
+        self._tables[name] = spark.read.schema(df.schema).parquet(self._folder.child(name))
+        return self._tables[name]
+
     def release(self, pinned: DataFrame) -> None:
         """Remove a table that ``pin`` returned before the block ends."""
         for name, table in self._tables.items():
@@ -131,6 +141,17 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _filling_two_files(spark: SparkSession) -> Iterator[None]:
+    """A task sorts its rows by partition once it has the limit of files open, so the limit is one more than two."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, 3)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Once a table is written, the shuffles behind it need not wait on disk for a garbage collection."""

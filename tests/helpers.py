@@ -61,6 +61,22 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """Run the query, and count the rows that it takes from files."""
+    settings, adaptive = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = settings.get(adaptive)
+    # An adaptive plan hides its scans.
+    settings.set(adaptive, "false")
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    finally:
+        settings.set(adaptive, before)
+    leaves = plan.collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def exchanges_above(df: DataFrame, source: str) -> int:
     """How many shuffles and broadcasts the rows of the scans that name this source go through."""
     ancestors, count = [], 0

@@ -18,7 +18,7 @@ from tablewright.sources.csv_tasks import convert_regular
 from tablewright.sources.file_tasks import copy_to_offsets
 from tablewright.sources.saved import SavedTable
 from tablewright.sources.scratch import Scratch, compiling_wide_rows
-from tests.helpers import NAN, assert_rows, physical_plan
+from tests.helpers import NAN, assert_rows, physical_plan, rows_scanned
 from tests.test_sources import AWKWARD_TEXT
 
 SCHEMA = "id bigint, text string"
@@ -42,6 +42,14 @@ def ranges_of(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+@pytest.fixture
+def pinned_from(monkeypatch):
+    """The queries whose results a ``Scratch`` has pinned in one piece."""
+    queries, pin = [], Scratch.pin
+    monkeypatch.setattr(Scratch, "pin", lambda scratch, df: queries.append(df) or pin(scratch, df))
+    return queries
+
+
 def written_by_another_tool(path, rows, **dialect):
     with open(path, "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, **dialect).writerows([("id", "text"), *rows])
@@ -67,6 +75,31 @@ def test_one_file_is_read_by_a_task_per_range(spark, tmp_path, ranges_of):
     assert read_written_csv(spark, path).rdd.getNumPartitions() == 1
 
 
+def test_ordinary_lines_are_read_again_only_in_a_range_that_starts_inside_quotes(
+    spark, tmp_path, ranges_of, pinned_from
+):
+    # Repeated and empty records, and one whose made-up lines look like records and cross the border at byte 4,000.
+    records = ["1,same", ","] * 440 + ['2,"a\n' + "3,b\n" * 20 + '"'] + ["1,same", ","] * 3_000
+    (tmp_path / "one.csv").write_text("\n".join(["id,text", *records]))
+    ranges_of(4_000)
+    with Scratch(spark) as scratch:
+        found = read_records(spark, str(tmp_path), scratch)
+        assert_rows(found.select("number", "record"), enumerate(["id,text", *records]))
+        assert len(records) < rows_scanned(found) < 1.25 * len(records)
+        assert 0 < rows_scanned(pinned_from[-1]) < 0.25 * len(records)
+
+
+@pytest.mark.parametrize("keys", [[3, 2, None, 2, 1, 0], [1, 1], []], ids=["both", "one side", "no rows"])
+def test_rows_pinned_apart_are_neither_lost_nor_sorted(spark, table, keys):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, rows = spark.conf.get(setting), [(key, key == 2) for key in keys]
+    with Scratch(spark) as scratch:
+        pinned = scratch.pin_apart(table("key bigint, flag boolean", rows).coalesce(1), "flag")
+        assert pinned.filter("NOT flag").collect() == [row for row in rows if not row[1]]
+        assert pinned.filter("flag").count() == rows_scanned(pinned.filter("flag")) == keys.count(2)
+    assert spark.conf.get(setting) == before
+
+
 def test_stray_quotes_and_blank_lines_give_the_rows_of_a_single_task(spark, tmp_path, ranges_of):
     generator, fields = random.Random(0), ['5" pipe', 'a"b"c', '"x\n,y"', '"""\n"', "plain", "", '""', "#1"]
     lines = [",".join(generator.choices(fields, k=3)) + "\n" * generator.randrange(1, 3) for _ in range(600)]
@@ -156,7 +189,7 @@ def test_only_a_record_that_runs_on_too_far_is_refused(spark, tmp_path, ranges_o
     assert_rows(read_csv(spark, written_by_another_tool(tmp_path / "long.csv", rows), SCHEMA), rows)
     # This file is damaged on purpose: the quote at byte 1,210 is never closed.
     (tmp_path / "open.csv").write_text("id,text\n" + "1,a\n" * 300 + '2,"b\n' + "3,c\n" * 1_500)
-    with pytest.raises(ValueError, match="at byte 2000 of .*open.csv"):
+    with pytest.raises(ValueError, match="at byte 2000 of .*open.csv runs on for 5212 more bytes"):
         read_csv(spark, str(tmp_path / "open.csv"), SCHEMA)
 
 
