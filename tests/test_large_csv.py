@@ -166,6 +166,31 @@ def test_supplied_fields_are_converted_once_however_they_are_spelled(spark, tmp_
             assert not re.search("RLIKE|cast|from_csv|MapInArrow", physical_plan(output))
 
 
+def test_judging_the_irregular_records_reads_no_others(spark, tmp_path, pinned_from):
+    # Repeated keys and gaps, with one padded number and one that is damaged on purpose in every twenty records.
+    records = (["1,a", ",", "2,"] * 6 + [" 3,b", "#####,c"]) * 10
+    (tmp_path / "one.csv").write_text("\n".join(["key,regular", *records]))
+    with Scratch(spark) as scratch:
+        supplied = read_supplied_csv(spark, str(tmp_path), "key bigint", scratch)
+        assert_rows(supplied.rows, ([(1, "a"), (None, None), (2, None)] * 6 + [(3, "b")]) * 10)
+        assert_rows(supplied.set_aside, [("#####", "c", "key")] * 10)
+        assert rows_scanned(pinned_from[-1]) == 20
+        assert 0 < rows_scanned(supplied.rows) <= len(records)
+
+
+@pytest.mark.parametrize(
+    ("records", "rows", "set_aside"),
+    [("", [], []), ("1,a\n", [(1, "a")], []), ("x,a\n", [], [("x", "a", "key")])],
+    ids=["none", "all regular", "all damaged on purpose"],
+)
+def test_a_supplied_csv_may_lack_either_kind_of_record(spark, tmp_path, records, rows, set_aside):
+    (tmp_path / "one.csv").write_text(f"key,note\n{records}")
+    with Scratch(spark) as scratch:
+        supplied = read_supplied_csv(spark, str(tmp_path), "key bigint", scratch)
+        assert_rows(supplied.rows, rows)
+        assert_rows(supplied.set_aside, set_aside)
+
+
 def test_only_irregular_records_are_left_to_be_judged_field_by_field():
     # The last three records are damaged on purpose.
     records = [b'1.0,"a,\n""b"""', b'"2",', b" 3,c", b"4", b"5,d,e", b"#####,f"]
