csv_infer_types: compare CSV headers without reading the other lines

Symptom: Making sure that all files share one header scanned every stored line, to look at one record per file.
Evidence: With 1,000,000 records, the comparison ran two scans of 1,008,637 lines each, because a record's number is known only after a join.
Fix: Header lines are stored with the few lines of multi-line records and marked is_header, so the comparison is one scan of that small partition.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 1024 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 6.43 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3910 -> 3425 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 64.41 -> 38.62 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1392 -> 937 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 6.43 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -199,11 +199,11 @@ def _header_and_records(spark: SparkSession, path: str, scratch: Scratch) -> tup
     header = list(spark.read.options(**{**_DIALECT, "header": False}, multiLine=True).csv(path).first() or ())
     header[:1] = [name and name.removeprefix("\ufeff") or None for name in header[:1]]
     records = read_records(spark, path, scratch)
-    headers = _with_fields(records.filter("number = 0"), ["string"] * len(header))
+    headers = _with_fields(records.filter("is_header"), ["string"] * len(header))
     is_same = F.array(*_places(header)).cast("array<string>").eqNullSafe(F.lit(header).cast("array<string>"))
     if stray := headers.filter(F.isnotnull("misfit") | ~is_same).agg(F.min("file")).first()[0]:
         raise ValueError(f"{stray} has another header than the other files")
-    return header, records.filter("number > 0").withColumn("number", F.col("number") - 1)
+    return header, records.filter("NOT is_header").drop("is_header").withColumn("number", F.col("number") - 1)
 
 
 def _places(header: Sequence[object]) -> list[str]:

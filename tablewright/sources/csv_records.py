@@ -3,7 +3,7 @@
 Spark's CSV reader gives such a file to a single task, because no task can tell whether the line at which its byte
 range starts lies inside quotes. Here Spark's text reader splits the file anyway, and each task reads its lines under
 both assumptions. A prefix sum over one row per range then picks the true one, and numbers the records. Only the lines
-of records that span several are shuffled.
+of headers, and of records that span several, are shuffled.
 
 Most lines are ``ordinary``, and only their parsing needs them. They are stored apart, so the other steps skip them.
 """
@@ -36,6 +36,7 @@ _HEADER_BYTES = 64 * 1024
 def read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
     """A row per ``record`` of each ``file``, as unparsed text, with its ``number`` in that file from 0.
 
+    The first record of a file ``is_header``. Filter on that column to find the headers without reading all lines.
     Blank lines between records are skipped. A quote that is never closed makes the rest of its file one record, and
     if that exceeds ``MAX_OVERHANG_BYTES``, the file is refused before any of it is shuffled.
     The files are read once, into ``scratch``, in ranges of at most ``spark.sql.files.maxPartitionBytes``.
@@ -54,17 +55,20 @@ def read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
     quoted_starts = starts.filter("starts_quoted").collect()
     _refuse_endless_records(quoted_starts)
 
-    parts = _numbered(_possible_parts(lines, quoted_starts), starts).filter("is_part")
+    is_header = F.col("number") == 0
+    is_joined = F.col("is_part") | is_header
+    parts = _numbered(_possible_parts(lines, quoted_starts), starts).filter(is_joined)
     in_order = F.sort_array(F.collect_list(F.struct("range", "place", "line")))["line"]
-    joined = parts.groupBy("file", "number").agg(F.array_join(in_order, separator))
-    whole = _numbered(lines, starts).filter(~F.col("is_part") & ~F.col("line").isin("", "\r"))
-    records = whole.select("file", "number", "line").union(joined)
-    return records.selectExpr("file", "number", r"IF(endswith(line, '\r'), left(line, len(line) - 1), line) AS record")
+    joined = parts.groupBy("file", "number").agg(is_header, F.array_join(in_order, separator))
+    whole = _numbered(lines, starts).filter(~is_joined)
+    records = whole.select("file", "number", F.lit(False).alias("is_header"), "line").union(joined)
+    record = r"IF(endswith(line, '\r'), left(line, len(line) - 1), line) AS record"
+    return records.selectExpr("file", "number", "is_header", record)
 
 
 def _is_ordinary() -> Column:
-    """The line does not end a batch, and is no part of a longer record unless its range starts inside quotes."""
-    return F.isnull("overhang") & ~_is_part(F.col("if_plain"))
+    """The line ends no batch, and unless its range starts inside quotes, is no header or part of a longer record."""
+    return F.isnull("overhang") & (F.col("if_plain.records") > 1) & ~_is_part(F.col("if_plain"))
 
 
 def _is_part(reading: Column) -> Column:
@@ -79,11 +83,12 @@ def _possible_parts(lines: DataFrame, quoted_starts: Sequence[Row]) -> DataFrame
 
 
 def _numbered(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``line`` as text, with the ``number`` of its record and whether it ``is_part`` of a longer one."""
+    """Each ``line`` of a record as text, with that record's ``number`` and whether it ``is_part`` of a longer one."""
     reading = _true_reading(F.col("starts_quoted"))
     number = F.col("records_before") + reading["records"] - 1
     placed = attach(lines, starts.drop("task", "overhang"), _RANGE, "inner")
-    return placed.withColumns({"number": number, "is_part": _is_part(reading), "line": F.col("line").cast("string")})
+    texts = placed.withColumns({"number": number, "is_part": _is_part(reading), "line": F.col("line").cast("string")})
+    return texts.filter(F.col("is_part") | ~F.col("line").isin("", "\r"))
 
 
 def _true_reading(starts_quoted: Column) -> Column:

@@ -11,8 +11,9 @@ import pytest
 
 from tablewright import cli
 from tablewright.operators.projection import empty_text_to_null
+from tablewright.sources import csv as csv_source
 from tablewright.sources import csv_records, files
-from tablewright.sources.csv import export_csv, read_csv, read_supplied_csv, read_written_csv
+from tablewright.sources.csv import export_csv, infer_csv, read_csv, read_supplied_csv, read_written_csv
 from tablewright.sources.csv_records import read_records
 from tablewright.sources.csv_tasks import convert_regular
 from tablewright.sources.file_tasks import copy_to_offsets
@@ -115,6 +116,35 @@ def test_each_file_of_a_folder_is_numbered_apart_and_may_be_compressed(spark, tm
     assert_rows(read_csv(spark, str(tmp_path), SCHEMA, "place"), [(0, 1, "x\ny"), (1, 2, None), (0, 3, "z")])
 
 
+def test_comparing_the_headers_of_a_folder_reads_few_other_lines(spark, tmp_path, monkeypatch):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("id,text\n" + "1,same\n,\n" * 500)
+    scanned, with_fields = [], csv_source._with_fields
+
+    def counting(records, types):
+        scanned.append(rows_scanned(records))
+        return with_fields(records, types)
+
+    monkeypatch.setattr(csv_source, "_with_fields", counting)
+    assert_rows(infer_csv(spark, str(tmp_path)).columns, [("id", 1, "number", 1_000), ("text", 2, "text", 1_000)])
+    for_headers, for_records = scanned
+    assert 0 < for_headers < 20 and 2_000 < for_records < 2_020
+
+
+def test_a_header_may_stand_between_blank_lines_and_span_ranges(spark, tmp_path, ranges_of):
+    name = "a long\n" * 30 + "name"
+    (tmp_path / "a.csv").write_text(f'id,"{name}"\n\n\n1,x\n1,x\n\n,\n')
+    (tmp_path / "b.csv").write_text("\n" * 120 + f'id,"{name}"\n2,\n')
+    ranges_of(100)
+    found = read_csv(spark, str(tmp_path), number_column="place")
+    assert found.columns == ["place", "id", name]
+    assert_rows(found, [(0, "1", "x"), (1, "1", "x"), (2, None, None), (0, "2", None)])
+
+    (tmp_path / "c.csv").write_text("\n" * 120 + "id,other\n3,y\n4,z\n")
+    with pytest.raises(ValueError, match="c.csv has another header"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_blank_and_repeated_names_are_told_apart_as_spark_does(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,,A,b\n1,2,3,4\n")
     assert read_csv(spark, str(tmp_path)).columns == spark.read.csv(str(tmp_path), header=True).columns
