clean_supplied_csv: clean the parsed rows without copying them again

Symptom: The rows of a supplied CSV were stored once parsed, then read and stored a second time before the cleaning looked at them.
Evidence: With 738,316 records, that copy read 700,583 rows and wrote 50.6 MB. With the two passes over it, it took 13.2 CPU seconds.
Fix: clean_homes can be told that its snapshot is pinned already, and clean_csv does so. Other callers keep the copy.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1660 -> 1609 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 10.92 -> 6.35 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4938 -> 4170 s, shuffle 9.73 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 65.46 -> 38.06 GB, longest task 19 -> 35 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -150,19 +150,23 @@ def require_recipe_columns(snapshot: DataFrame) -> None:
     require_columns(snapshot, [PARCEL_KEY, *HOME_COLUMNS, *REDUNDANT_COLUMNS])
 
 
-def clean_homes(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
+def clean_homes(snapshot: DataFrame, recipe: Recipe = STANDARD_RECIPE, is_pinned: bool = False) -> DataFrame:
     """The complete single-unit homes of a snapshot, with ``county``, ``home_age`` and ``error_quartile``.
 
-    The snapshot is assembled or parsed only once, and the result is pinned.
+    The snapshot is assembled or parsed only once, and the result is pinned. A snapshot that ``is_pinned`` already is
+    read where it lies instead of being copied first.
     """
-    return measured_homes(snapshot, [], recipe).rows
+    return measured_homes(snapshot, [], recipe, is_pinned).rows
 
 
-def measured_homes(snapshot: DataFrame, columns: Sequence[str], recipe: Recipe = STANDARD_RECIPE) -> MeasuredTable:
+def measured_homes(
+    snapshot: DataFrame, columns: Sequence[str], recipe: Recipe = STANDARD_RECIPE, is_pinned: bool = False
+) -> MeasuredTable:
     """``clean_homes``, with the figures of these columns taken while the homes are written."""
     require_recipe_columns(snapshot)
     with Scratch(snapshot.sparkSession) as scratch:
-        parcels = scratch.pin(empty_text_to_null(snapshot).filter(recipe.has_home_land_use() & recipe.is_single_unit()))
+        single_units = empty_text_to_null(snapshot).filter(recipe.has_home_land_use() & recipe.is_single_unit())
+        parcels = single_units if is_pinned else scratch.pin(single_units)
         conditions = [step.keep for step in _plan_steps(parcels, recipe) if not step.implied]
         kept = select_columns(parcels.filter(reduce(operator.and_, conditions)), HOME_COLUMNS, PARCEL_KEY)
         derived = {"county": county_number(), "home_age": years_since("yearbuilt", recipe.current_year)}

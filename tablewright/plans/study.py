@@ -71,7 +71,7 @@ def clean_csv(spark: SparkSession, path: str, output_dir: str, recipe: Recipe =
     """
     with Scratch(spark) as scratch, compiling_wide_rows(spark):
         supplied = read_supplied_csv(spark, path, SNAPSHOT_SCHEMA, scratch)
-        homes = clean_homes(supplied.rows, recipe)
+        homes = clean_homes(supplied.rows, recipe, is_pinned=True)
         return save_tables(output_dir, {"clean": homes, "set_aside": supplied.set_aside})["clean"]
 
 

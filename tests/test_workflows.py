@@ -11,8 +11,9 @@ from tablewright.plans.reports import BivariateReport, MultivariateReport, Univa
 from tablewright.plans.sales import merge_delivery, sale_history
 from tablewright.plans.snapshot import PropertyRoll, build_snapshot
 from tablewright.sources import saved
-from tablewright.sources.csv import read_written_csv
+from tablewright.sources.csv import export_csv, read_written_csv
 from tablewright.sources.saved import SavedTable
+from tablewright.sources.scratch import Scratch
 from tablewright.sources.tables import SALES, SCHEMAS
 from tests.helpers import NAN, assert_rows
 
@@ -132,6 +133,21 @@ def test_a_supplied_csv_without_a_named_column_is_refused(spark, tmp_path):
         study.clean_csv(spark, str(tmp_path / "homes.csv"), str(tmp_path / "output"))
 
 
+def test_a_supplied_csv_is_cleaned_without_a_second_copy_of_its_rows(spark, snapshot, tmp_path, monkeypatch):
+    shop = {"propertylandusetypeid": 31, "poolcnt": None}
+    gaps = [{"heatingorsystemdesc": ""}, {"transactiondate": None}, {"poolcnt": None}, dict.fromkeys(PLAIN_HOME)]
+    rows = snapshot({}, {"estimate_error": 2}, *gaps, *[shop] * 5)
+    rows = rows.union(snapshot({})).union(snapshot({}).selectExpr("bigint(NULL)", *PLAIN_HOME))
+    expected = clean_homes(rows).collect()
+    assert sorted(str(home.parcelid) for home in expected) == ["0", "0", "1", "2", "None"]
+
+    export_csv(rows, f"{tmp_path}/homes.csv")
+    copied, pin = [], Scratch.pin
+    monkeypatch.setattr(Scratch, "pin", lambda scratch, df: copied.extend(df.columns) or pin(scratch, df))
+    assert_rows(study.clean_csv(spark, f"{tmp_path}/homes.csv", f"{tmp_path}/output"), expected)
+    assert "parcelid" not in copied
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_deliveries_merge_in_any_order_and_twice(spark, table, tmp_path, order):
     deliveries = [
